@@ -30,7 +30,9 @@ def interest_segments(actions: DataFrame, output: str, segments: int = 8, min_cl
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("shares"))
-        assigned = KMeans(k=segments, seed=1, maxIter=20, tol=1e-3, predictionCol="segment").fit(points).transform(points)
+        # The row solver also copes with fewer different profiles than segments.
+        kmeans = KMeans(k=segments, seed=1, maxIter=20, tol=1e-3, solver="row", predictionCol="segment")
+        assigned = kmeans.fit(points).transform(points)
     users = replace_table(assigned.select("user_id", "click_count", "segment"), f"{output}/users")
     replace_table(_mean_profiles(counts, users), f"{output}/profiles")
     return users

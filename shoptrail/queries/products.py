@@ -93,7 +93,7 @@ def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.similar_products(ParquetTables(spark, data_dir).actions)
 
 
-SIMILAR_PRODUCTS_SQL = """
+APPROX_SIMILAR_PRODUCTS_SQL = """
 WITH audiences AS (
     SELECT click_product_id AS product, user_id, count(*) OVER (PARTITION BY click_product_id) AS size
     FROM user_visit_action WHERE click_product_id <> -1 GROUP BY click_product_id, user_id QUALIFY size >= 5

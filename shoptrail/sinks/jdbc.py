@@ -49,6 +49,8 @@ class Database:
         self._properties = {"batchsize": str(_INSERT_BATCH), **(properties or {})}
         self._sql_types = {**SQL_TYPES, **(sql_types or {})}
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        # Stands for null text while staged, since Spark cannot put a null into a VARCHAR of every database.
+        self._null_text = uuid.uuid4().hex
 
     def refresh(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table's rows but keep its definition, indexes and grants. Creates a missing table."""
@@ -98,7 +100,7 @@ class Database:
         staging = f"staging_{uuid.uuid4().hex[:16]}"
         self.execute(self._create(staging, numbered))
         try:
-            writer = numbered.write.option("numPartitions", self._connections)
+            writer = numbered.fillna(self._null_text).write.option("numPartitions", self._connections)
             writer.jdbc(self._url, staging, mode="append", properties=self._properties)
             loaded_once = self._count(staging) == numbered.count()
             yield staging if loaded_once else f"(SELECT DISTINCT * FROM {staging}) staged"
@@ -110,8 +112,9 @@ class Database:
         return f"CREATE TABLE {name} ({', '.join(columns)})"
 
     def _insert(self, name: str, rows: DataFrame, source: str) -> str:
-        columns = ", ".join(self._dialect.quoteIdentifier(column) for column in rows.columns)
-        return f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {source}"
+        kinds = {self._dialect.quoteIdentifier(column): kind for column, kind in rows.dtypes}
+        values = [f"NULLIF({column}, '{self._null_text}')" if kinds[column] == "string" else column for column in kinds]
+        return f"INSERT INTO {name} ({', '.join(kinds)}) SELECT {', '.join(values)} FROM {source}"
 
     def _count(self, name: str) -> int:
         with self._connection() as connection:
