@@ -11,7 +11,7 @@ from shoptrail.analytics.ads import USER_COUNTER_KEY, count_clicks
 from shoptrail.functions.formats import ratio
 from shoptrail.functions.times import DAY_MS, HOUR_MS, SECOND_MS, period_no, period_start
 from shoptrail.operators.graphs import connected_components
-from shoptrail.operators.joins import with_membership
+from shoptrail.operators.joins import lookup, with_membership
 from shoptrail.operators.ordered import running_total
 from shoptrail.operators.overlaps import connecting_links
 from shoptrail.workspace import materialize
@@ -33,34 +33,38 @@ def replay_bans(clicks: DataFrame, threshold: int = BAN_THRESHOLD, interval_s: i
     No loop over batches is needed. Until the ban all of a user's clicks are admitted, so the ban falls in
     the first batch in which any plain running count reaches the threshold.
     """
+    users = materialize(_user_peaks(clicks))
+    banned = materialize(users.where(F.col("peak") >= threshold).select("user_id"))
     interval_ms = interval_s * SECOND_MS
     batch_end = period_start(F.unix_millis("received_at"), interval_ms) + interval_ms
-    arrivals = count_clicks(clicks.withColumn("batch_end", batch_end), [*USER_COUNTER_KEY, "batch_end"])
-    count = F.col("click_count")
-    totals = arrivals.groupBy(*USER_COUNTER_KEY).agg(F.sum(count).alias("total"))
-    reaching = arrivals.join(totals.where(F.col("total") >= threshold), list(USER_COUNTER_KEY), "left_semi")
-    arrival_day = period_no(F.col("batch_end"), DAY_MS)
+    their_clicks = clicks.join(banned, "user_id", "left_semi").withColumn("batch_end", batch_end)
+    arrivals = materialize(count_clicks(their_clicks, [*USER_COUNTER_KEY, "batch_end"]))
+    count, arrival_hour = F.col("click_count"), period_no(F.col("batch_end"), HOUR_MS)
     bans = (
-        running_total(reaching, USER_COUNTER_KEY, ["batch_end"], arrival_day, count, "so_far")
-        .where(F.col("so_far") >= threshold)
+        running_total(arrivals, USER_COUNTER_KEY, ["batch_end"], arrival_hour, count, "reached")
+        .where(F.col("reached") >= threshold)
         .groupBy("user_id")
         .agg(F.min("batch_end").alias("banned_from_ms"))
     )
-    dropped = F.when(F.col("batch_end") > F.col("banned_from_ms"), count).otherwise(0)
-    return (
-        arrivals.join(bans, "user_id", "left")
+    losses = (
+        lookup(arrivals, bans, "user_id")
         .groupBy("user_id", "banned_from_ms")
-        .agg(F.sum(count - dropped).alias("admitted_clicks"), F.sum(dropped).alias("dropped_clicks"))
+        .agg(F.sum(F.when(F.col("batch_end") > F.col("banned_from_ms"), count)).alias("dropped"))
+    )
+    dropped = F.coalesce("dropped", F.lit(0))
+    return users.join(losses, "user_id", "left").select(
+        "user_id", "banned_from_ms", (F.col("clicks") - dropped).alias("admitted_clicks"), dropped.alias("dropped_clicks")
     )
 
 
+def _user_peaks(clicks: DataFrame) -> DataFrame:
+    """Each user's ``clicks``, and their ``peak`` on one ad in one day."""
+    counters = count_clicks(clicks, USER_COUNTER_KEY)
+    return counters.groupBy("user_id").agg(F.max("click_count").alias("peak"), F.sum("click_count").alias("clicks"))
+
+
 def threshold_sweep(clicks: DataFrame, thresholds: Sequence[int] = CANDIDATE_THRESHOLDS) -> DataFrame:
     """For each candidate threshold, the users it would ban and their share of all clicks."""
-    users = (
-        count_clicks(clicks, USER_COUNTER_KEY)
-        .groupBy("user_id")
-        .agg(F.max("click_count").alias("peak"), F.sum("click_count").alias("clicks"))
-    )
     outcomes = []
     for threshold in thresholds:
         banned = F.col("peak") >= threshold
@@ -73,7 +77,7 @@ def threshold_sweep(clicks: DataFrame, thresholds: Sequence[int] = CANDIDATE_THR
                 ratio(caught, F.sum("clicks")).alias("click_share"),
             )
         )
-    return users.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return _user_peaks(clicks).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def rolling_day_abuse(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
@@ -83,7 +87,7 @@ def rolling_day_abuse(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> Data
     running total, which many tasks can share for one user.
     """
     pair = ["user_id", "ad_id"]
-    suspects = (
+    suspects = materialize(
         clicks.groupBy(*pair, period_no(F.col("ts"), DAY_MS))
         .count()
         .groupBy(*pair)
@@ -94,7 +98,7 @@ def rolling_day_abuse(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> Data
         F.struct(F.col("ts").alias("at"), F.lit(1).alias("change")),
         F.struct((F.col("ts") + DAY_MS).alias("at"), F.lit(-1).alias("change")),
     )
-    timeline = materialize(
+    timeline = (
         clicks.join(suspects, pair)
         .select(*pair, "caught_daily", F.inline(changes))
         .groupBy(*pair, "caught_daily", "at")
@@ -117,7 +121,7 @@ def net_counts(clicks: DataFrame, blacklist: DataFrame, threshold: int = BAN_THR
 
     Unlike the live job, this takes back what a listed or over-limit user clicked before their ban.
     """
-    counters = count_clicks(clicks, USER_COUNTER_KEY)
+    counters = materialize(count_clicks(clicks, USER_COUNTER_KEY))
     count, abusive = F.col("click_count"), F.col("abusive")
     abusers = counters.where(count >= threshold).select("user_id").union(blacklist.select("user_id")).distinct()
     return (
@@ -146,4 +150,4 @@ def fraud_rings(clicks: DataFrame, blacklist: DataFrame, min_slots: int = 3) ->
         .groupBy("ring_id")
         .agg(F.count("*").alias("ring_size"), F.count_if("banned").alias("banned_members"))
     )
-    return rings.join(sizes, "ring_id").select("user_id", "ring_id", "ring_size", "banned_members")
+    return lookup(rings, sizes, "ring_id").select("user_id", "ring_id", "ring_size", "banned_members")

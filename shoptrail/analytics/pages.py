@@ -30,14 +30,14 @@ def page_views(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def in_session_order(views: DataFrame, before: int = 0, after: int = 0, by: Sequence[str] = ()) -> DataFrame:
     """`page_views` with the pages around them. A session runs by time text, and within a second by page."""
     order = ["action_time", "page_id"]
-    return with_neighbours(views, [*by, "session_id"], order, hour_text("action_time"), "page_id", before, after)
+    return with_neighbours(views, [*by, "session_id"], order, hour_text("action_time"), ["page_id"], before, after)
 
 
-def transition_counts(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def transition_counts(actions: DataFrame) -> DataFrame:
     """The ``view_count`` of each page and ``next_page_id``, which is null for views that lead nowhere."""
     return (
-        in_session_order(views, after=1, by=by)
-        .groupBy(*by, "page_id", F.col("next_1").alias("next_page_id"))
+        in_session_order(page_views(actions), after=1)
+        .groupBy("page_id", F.col("next_1_page_id").alias("next_page_id"))
         .agg(F.sum("weight").alias("view_count"))
     )
 
@@ -59,7 +59,7 @@ def flow_conversion(actions: DataFrame, hops: Sequence[Hop]) -> DataFrame:
 
     Jumps form over all pages before the flow is applied, so pages 1, 9, 2 hold no jump from 1 to 2.
     """
-    counts = hop_counts(transition_counts(page_views(actions)), literal_table(actions.sparkSession, hops, HOP_SCHEMA))
+    counts = hop_counts(transition_counts(actions), literal_table(actions.sparkSession, hops, HOP_SCHEMA))
     return counts.withColumn("conversion_rate", percent(ratio("jump_count", "visit_count"), leading_zero=False))
 
 
@@ -68,8 +68,8 @@ def transition_matrix(actions: DataFrame) -> DataFrame:
     visits = actions.groupBy("page_id").agg(F.count("*").alias("visit_count"))
     return (
         in_session_order(page_views(actions.where(is_session_step())), after=1)
-        .where(F.col("next_1").isNotNull())
-        .groupBy("page_id", F.col("next_1").alias("next_page_id"))
+        .where(F.col("next_1_page_id").isNotNull())
+        .groupBy("page_id", F.col("next_1_page_id").alias("next_page_id"))
         .agg(F.sum("weight").alias("jump_count"), F.count_distinct("session_id").alias("session_count"))
         .join(visits, "page_id")
         .withColumn("jump_rate", ratio("jump_count", "visit_count"))
@@ -78,7 +78,7 @@ def transition_matrix(actions: DataFrame) -> DataFrame:
 
 def top_paths(actions: DataFrame, length: int = 4, k: int = 100) -> DataFrame:
     """The ``k`` most travelled paths of ``length`` consecutive pages. Paths overlap."""
-    pages = ["page_id", *[f"next_{distance}" for distance in range(1, length)]]
+    pages = ["page_id", *[f"next_{step}_page_id" for step in range(1, length)]]
     paths = (
         in_session_order(page_views(actions.where(is_session_step())), after=length - 1)
         .where(F.col(pages[-1]).isNotNull())
@@ -96,9 +96,9 @@ def engagement(actions: DataFrame) -> DataFrame:
     views = timed_steps(actions).groupBy("session_id", "second", "page_id").agg(F.count("*").alias("weight"))
     hour = period_no(F.col("second"), HOUR_S)
     histogram = (
-        with_neighbours(views, ["session_id"], ["second", "page_id"], hour, "second", before=1, after=1)
-        .groupBy("page_id", (F.col("next_1") - F.col("second")).alias("dwell"))
-        .agg(F.sum("weight").alias("views"), F.count_if(F.col("previous_1").isNull()).alias("entries"))
+        with_neighbours(views, ["session_id"], ["second", "page_id"], hour, ["second"], before=1, after=1)
+        .groupBy("page_id", (F.col("next_1_second") - F.col("second")).alias("dwell"))
+        .agg(F.sum("weight").alias("views"), F.count_if(F.col("previous_1_second").isNull()).alias("entries"))
     )
     dwell, is_exit = F.col("dwell"), F.col("dwell").isNull()
     stays = F.when(~is_exit, F.col("views"))
@@ -152,10 +152,10 @@ def payment_probabilities(actions: DataFrame) -> DataFrame:
     Browsing is taken as a Markov chain: a view ends in a payment, in the next page or in leaving.
     """
     steps = actions.where(is_session_step()).withColumn("pays", F.col("pay_category_ids").isNotNull())
-    order = ["action_time", "page_id", "pays"]
+    views, order = page_views(steps, ["pays"]), ["action_time", "page_id", "pays"]
     outcomes = materialize(
-        with_neighbours(page_views(steps, ["pays"]), ["session_id"], order, hour_text("action_time"), "page_id", after=1)
-        .groupBy(F.col("page_id").alias("node"), "pays", F.col("next_1").alias("target"))
+        with_neighbours(views, ["session_id"], order, hour_text("action_time"), ["page_id"], after=1)
+        .groupBy(F.col("page_id").alias("node"), "pays", F.col("next_1_page_id").alias("target"))
         .agg(F.sum("weight").alias("views"))
     )
     paid = F.sum(F.when(F.col("pays"), F.col("views")).otherwise(0))

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import category_counts, sum_counts, top_categories
 from shoptrail.analytics.cohort import within_ages, within_dates
-from shoptrail.analytics.pages import HOP_SCHEMA, hop_counts, page_views, transition_counts
+from shoptrail.analytics.pages import HOP_SCHEMA, hop_counts
 from shoptrail.condition import Condition
 from shoptrail.functions.formats import ratio
+from shoptrail.functions.times import hour_text
+from shoptrail.operators.ordered import with_neighbours
 from shoptrail.sources.literals import literal_table
 
 # Conditions by task id. A task whose stored text is unusable has None.
 Tasks = Mapping[str, Condition | None]
 
+_STEP = "struct<task_id string, page_id bigint, next_page_id bigint>"
+
 
 def cohort_sizes(actions: DataFrame, users: DataFrame, tasks: Tasks) -> DataFrame:
     """Whether each task is ``usable`` and, if so, the actions, sessions and users of its cohort."""
@@ -50,15 +54,31 @@ def category_leaders(actions: DataFrame, users: DataFrame, tasks: Tasks, k: int
 
 
 def flow_conversions(actions: DataFrame, users: DataFrame, tasks: Tasks) -> DataFrame:
-    """Single-hop conversion along each task's own flow, within its own cohort."""
-    with_flow = {task_id: condition for task_id, condition in _usable(tasks).items() if condition.hops}
-    hops = [(task_id, *hop) for task_id, condition in with_flow.items() for hop in condition.hops]
-    views = page_views(_per_task(actions.join(users, "user_id"), with_flow), ["task_id"])
-    return hop_counts(
-        transition_counts(views, ["task_id"]),
-        literal_table(actions.sparkSession, hops, f"task_id string, {HOP_SCHEMA}"),
-        ["task_id"],
-    ).withColumn("jump_rate", ratio("jump_count", "visit_count"))
+    """Single-hop conversion along each task's own flow, within its own cohort.
+
+    The log is sorted once for all tasks. Each task has a lane: a column that holds the page on the rows of
+    its cohort and is null on the others, so that its jumps pass over those.
+    """
+    flows = {task_id: condition for task_id, condition in _usable(tasks).items() if condition.hops}
+    hops = [(task_id, *hop) for task_id, condition in flows.items() for hop in condition.hops]
+    lanes = {task_id: f"lane_{number}" for number, task_id in enumerate(flows)}
+    order = ["action_time", "page_id", *lanes.values()]
+    views = (
+        actions.join(users, "user_id")
+        .withColumns({lanes[task_id]: F.when(_in_cohort(flows[task_id]), F.col("page_id")) for task_id in flows})
+        .groupBy("session_id", *order)
+        .agg(F.count("*").alias("weight"))
+    )
+    if lanes:
+        views = with_neighbours(views, ["session_id"], order, hour_text("action_time"), [*lanes.values()], after=1)
+    steps = F.array(*[F.struct(F.lit(task_id), lane, f"next_1_{lane}").cast(_STEP) for task_id, lane in lanes.items()])
+    transitions = (
+        views.select(F.inline(steps.cast(f"array<{_STEP}>")), "weight")
+        .groupBy("task_id", "page_id", "next_page_id")
+        .agg(F.sum("weight").alias("view_count"))
+    )
+    wanted = literal_table(actions.sparkSession, hops, f"task_id string, {HOP_SCHEMA}")
+    return hop_counts(transitions, wanted, ["task_id"]).withColumn("jump_rate", ratio("jump_count", "visit_count"))
 
 
 def matching_sessions(actions: DataFrame, users: DataFrame, cities: DataFrame, tasks: Tasks) -> DataFrame:

@@ -21,8 +21,8 @@ def context_jumps(actions: DataFrame, first_test_day: str) -> DataFrame:
     """The number of ``jumps`` from each `CONTEXT` to each ``next_page_id``, apart by ``is_test``."""
     return (
         in_session_order(page_views(timed_steps(actions)), before=2)
-        .where(F.col("previous_1").isNotNull())
-        .groupBy("previous_2", "previous_1", "page_id", F.col("action_time") >= first_test_day)
+        .where(F.col("previous_1_page_id").isNotNull())
+        .groupBy("previous_2_page_id", "previous_1_page_id", "page_id", F.col("action_time") >= first_test_day)
         .agg(F.sum("weight"))
         .toDF(*CONTEXT, "next_page_id", "is_test", "jumps")
     )

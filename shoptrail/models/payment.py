@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.sessions import timed_steps
 from shoptrail.functions.actions import KINDS, action_kind, age_band
-from shoptrail.functions.times import time_text
+from shoptrail.functions.times import period_no, time_text
 from shoptrail.models.classifier import fit_classifier, with_score
 from shoptrail.models.evaluation import report_quality, roc_auc
 from shoptrail.workspace import materialize
@@ -25,10 +25,13 @@ def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
         F.min("second").alias("start"),
         F.coalesce(last_payment > F.min("second") + OPENING_S, F.lit(False)).alias("paid"),
     )
+    # An opening touches two periods at most. Joining on the period too keeps a long session's rows apart.
+    first_period = period_no(F.col("start"), OPENING_S)
+    outcomes = outcomes.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
     counts = {kind: F.count_if(F.col("kind") == kind) for kind in KINDS}
     openings = (
-        steps.withColumn("kind", action_kind())
-        .join(outcomes, "session_id")
+        steps.withColumns({"kind": action_kind(), "period": period_no(F.col("second"), OPENING_S)})
+        .join(outcomes.repartition("session_id", "period"), ["session_id", "period"])
         .where(F.col("second") <= F.col("start") + OPENING_S)
         .groupBy("session_id", "start", "paid")
         .agg(

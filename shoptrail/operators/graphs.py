@@ -1,4 +1,4 @@
-"""Graph algorithms over an edge table. Each iteration is a few joins, saved to the shared folder."""
+"""Graph algorithms over an edge table. Their state is saved to the shared folder as they iterate."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import lookup
 from shoptrail.workspace import IterationState, materialize
 
 # Up to this many states, a chain's matrix (8 MB at most) is solved directly.
 DIRECT_SOLVE_STATES = 1_000
+# A node with more outgoing edges than this sends its score from several tasks.
+_EDGES_PER_TILE = 10_000
+_ITERATIONS_PER_SAVE = 7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours from its least neighbour."""
     above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    return links.join(above, "parent", "left").select(
+    return lookup(links, above, "parent", "left").select(
         "node", F.coalesce("least", "parent").alias("parent"), F.col("least").isNotNull().alias("moved")
     )
 
@@ -42,7 +46,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     stays = F.col("parent") == F.col("least")
     return (
-        links.join(least, "node")
+        lookup(links, least, "node")
         .select(
             F.when(stays, F.col("node")).otherwise(F.col("parent")).alias("node"),
             F.col("least").alias("parent"),
@@ -56,28 +60,53 @@ def _small_star(links: DataFrame) -> DataFrame:
 def with_shares(edges: DataFrame) -> DataFrame:
     """Edges (``source``, ``target``, ``weight``) with each weight as a ``share`` of its source's total."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    return edges.join(totals, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share"))
+    share = F.col("weight") / F.col("total")
+    return lookup(edges, totals, "source").select("source", "target", share.alias("share"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` on an edge (``source``, ``target``, ``weight``).
 
-    Scores add up to 1, so whatever does not travel along an edge is shared evenly. That one number is
-    measured while an iteration is saved, which leaves one join and one aggregation per iteration.
+    All dead ends spread their score evenly, so they are lumped into one null node with an edge to every node
+    (Ipsen and Selee, "PageRank Computation, with Special Attention to Dangling Nodes", 2007). An iteration
+    then needs no global sum. It is one shuffle of the scores, and several share one shuffle of the edges.
     """
-    links = materialize(with_shares(materialize(edges)))
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    links = materialize(_lumped_links(materialize(edges)))
     state = IterationState(edges.sparkSession)
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    inflows, node_count = state.save(nodes.withColumn("inflow", F.lit(0.0)), F.count("*"))
-    score = F.lit(1 / max(node_count, 1))
-    for _ in range(iterations if node_count else 0):
-        sent = links.join(inflows, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (F.col("share") * score).alias("inflow")
-        )
-        received = sent.unionByName(inflows.withColumn("inflow", F.lit(0.0)))
-        inflows, travelled = state.save(received.groupBy("node").agg(F.sum("inflow").alias("inflow")), F.sum("inflow"))
-        score = damping * F.col("inflow") + (1 - damping * travelled) / node_count
-    return inflows.select("node", score.alias("score"))
+    source, share = F.col("source"), F.col("share")
+    receiver = [F.when(F.col("target_sends"), F.col("target")).alias("node"), F.col("target_tiles").alias("tiles")]
+    received = share * (damping * F.col("score") + F.when(source.isNull(), 1 - damping).otherwise(0))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("node_tile")
+    sends_along = [source.eqNullSafe(F.col("node")), F.col("tile") == F.col("node_tile")]
+
+    scores = links.where(source.isNull()).groupBy(*receiver).agg(F.sum(share).alias("score"))
+    for left in reversed(range(iterations)):
+        sent = links.join(scores.select("node", "score", every_tile), sends_along)
+        scores = sent.groupBy(*(receiver if left else ["target"])).agg(F.sum(received).alias("score"))
+        if left % _ITERATIONS_PER_SAVE == 1:
+            scores, _ = state.save(scores, F.sum("score"))
+    return scores.withColumnRenamed("target", "node")
+
+
+def _lumped_links(edges: DataFrame) -> DataFrame:
+    """The edges and those of the null node, each with its ``share``, its ``tile`` and facts about its target."""
+    ends = edges.select("source", "weight").union(edges.select("target", F.lit(None)))
+    nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("total"), F.count("weight").alias("degree")))
+    node_count = F.lit(max(nodes.count(), 1))
+    from_dead_ends = nodes.select(
+        F.col("source").alias("target"), F.lit(1).alias("weight"), node_count.alias("total"), node_count.alias("degree")
+    )
+    sends = F.col("degree") > 0
+    tiles = F.ceil(F.when(sends, F.col("degree")).otherwise(node_count) / _EDGES_PER_TILE)
+    return (
+        edges.join(nodes, "source")
+        .unionByName(from_dead_ends, allowMissingColumns=True)
+        .select("source", "target", F.col("weight") / F.col("total"), F.pmod(F.xxhash64("target"), tiles))
+        .toDF("source", "target", "share", "tile")
+        .join(nodes.select("source", sends, tiles).toDF("target", "target_sends", "target_tiles"), "target")
+    )
 
 
 def absorption_chances(

@@ -3,13 +3,16 @@
 A plain window sends all rows of a key to one task. These operators take ``slice_by``, an expression that
 never decreases along the order, such as the hour of the time. They work within each slice, and then join
 the slices up through a second window that sees only a few rows per slice.
+
+The two steps branch off the same window over the same columns. Spark therefore scans and shuffles the
+input once and lets both branches read that shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,34 +23,43 @@ def with_neighbours(
     key: Sequence[str],
     order: Sequence[str],
     slice_by: Column,
-    value: str,
+    values: Sequence[str],
     before: int = 0,
     after: int = 0,
 ) -> DataFrame:
-    """Add the non-null ``value`` of surrounding rows as ``previous_1``, ... and ``next_1``, ...
+    """Add the surrounding rows' ``values``, as ``previous_1_<value>``, ... and ``next_1_<value>``, ...
 
     ``counted`` has one row per key and order, whose ``weight`` is the number of equal rows it stands for.
     Equal rows are each other's neighbours, so a row comes back once for every different surrounding among
-    its copies, with ``weight`` divided accordingly. Rows with a null in key or order have no neighbours.
+    its copies, with ``weight`` divided accordingly.
+
+    Each value forms its own sequence, of the rows in which it is not null, so one sort can serve several
+    selections of rows. Rows with a null key or slice have no neighbours.
     """
-    rows = _unfold_copies(counted, before, after)
-    in_slice = Window.partitionBy(*key, slice_by).orderBy(*order, "copy_no")
-    across_slices = Window.partitionBy(*key).orderBy(*order, "copy_no")
-    offsets = {f"previous_{distance}": -distance for distance in range(1, before + 1)}
-    offsets |= {f"next_{distance}": distance for distance in range(1, after + 1)}
-
-    reach = max(before, after)
-    placed = reduce(and_, [F.col(name).isNotNull() for name in (*key, *order)])
-    near_end = (F.row_number().over(in_slice) <= reach) | F.lead(value, reach).over(in_slice).isNull()
-    rows = rows.select(
+    neighbours = {f"previous_{step}_{value}": (value, -step) for value in values for step in range(1, before + 1)}
+    neighbours |= {f"next_{step}_{value}": (value, step) for value in values for step in range(1, after + 1)}
+    placed = reduce(and_, [F.col(name).isNotNull() for name in (*key, "slice")])
+    in_slice = Window.partitionBy(*key, "slice").orderBy(*order, "copy_no")
+    across_slices = Window.partitionBy(*key, placed).orderBy(*order, "copy_no")
+
+    def near_an_end(value: str) -> Column:
+        earlier, later = (_shifted(value, side * max(before, after)).over(in_slice) for side in (-1, 1))
+        return F.col(value).isNotNull() & (earlier.isNull() | later.isNull())
+
+    rows = _unfold_copies(counted.withColumn("slice", slice_by), before, after).select(
         "*",
-        *[F.when(placed, F.lead(value, offset).over(in_slice)).alias(name) for name, offset in offsets.items()],
-        (placed & near_end).alias("at_edge"),
+        *[_shifted(*neighbour).over(in_slice).alias(name) for name, neighbour in neighbours.items()],
+        reduce(or_, map(near_an_end, values)).alias("at_edge"),
     )
     edges = rows.where("at_edge").withColumns(
-        {name: F.coalesce(name, F.lead(value, offset).over(across_slices)) for name, offset in offsets.items()}
+        {name: F.coalesce(name, _shifted(*neighbour).over(across_slices)) for name, neighbour in neighbours.items()}
     )
-    return rows.where(~F.col("at_edge")).unionByName(edges).drop("at_edge", "copy_no")
+    valid = {name: F.when(placed & F.col(value).isNotNull(), F.col(name)) for name, (value, _) in neighbours.items()}
+    return rows.where(~F.col("at_edge")).unionByName(edges).withColumns(valid).drop("slice", "at_edge", "copy_no")
+
+
+def _shifted(value: str, offset: int) -> Column:
+    return F.expr(f"{'lead' if offset > 0 else 'lag'}(`{value}`, {abs(offset)}) IGNORE NULLS")
 
 
 def _unfold_copies(counted: DataFrame, before: int, after: int) -> DataFrame:
@@ -63,55 +75,55 @@ def running_total(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_by: Column, value: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the non-null key's rows up to and including this one."""
-    sliced = rows.withColumn("slice", slice_by)
-    earlier_slices = (
-        sliced.groupBy(*key, "slice")
-        .agg(F.sum(value).alias("subtotal"))
-        .select(*key, "slice", F.sum("subtotal").over(_earlier_slices(key)).alias("carried"))
-    )
-    return (
-        sliced.withColumn(name, F.sum(value).over(_slice_so_far(key, order)))
-        .join(earlier_slices, [*key, "slice"])
-        .withColumn(name, F.col(name) + F.coalesce("carried", F.lit(0)))
-        .drop("slice", "carried")
-    )
+    summed = _fold_in_order(rows, key, order, slice_by, F.sum, value)
+    return summed.select(*rows.columns, (F.col("so_far") + F.coalesce("carried", F.lit(0))).alias(name))
 
 
 def with_latest_event(
-    rows: DataFrame,
-    events: DataFrame,
-    key: Sequence[str],
-    time: str,
-    slice_by: Column,
-    inclusive: bool = True,
+    rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, slice_by: Column, inclusive: bool = True
 ) -> DataFrame:
-    """An as-of join: add the struct ``event``, the key's latest event up to the row's time, or null.
+    """An as-of join: add the struct ``event``, the non-null key's latest event up to the row's time, or null.
 
-    ``events`` has one row per non-null key and time; the struct holds its time and its other columns.
-    Unless ``inclusive``, an event at the row's own time does not count.
+    ``events`` has one row per key and time; the struct holds its time and its other columns. Unless
+    ``inclusive``, an event at the row's own time does not count.
     """
     details = [name for name in events.columns if name not in (*key, time)]
-    timeline = rows.unionByName(
-        events.select(*key, time, F.struct(time, *details).alias("own_event")), allowMissingColumns=True
-    ).withColumn("slice", slice_by)
-    earlier_slices = (
-        timeline.groupBy(*key, "slice")
-        .agg(F.max("own_event").alias("latest"))
-        .select(*key, "slice", F.last("latest", ignorenulls=True).over(_earlier_slices(key)).alias("carried"))
-    )
-    is_row = F.col("own_event").isNull()
-    so_far = _slice_so_far(key, [time, is_row if inclusive else ~is_row])
-    return (
-        timeline.withColumn("event", F.last("own_event", ignorenulls=True).over(so_far))
-        .where(is_row)
-        .join(earlier_slices, [*key, "slice"])
-        .select(*rows.columns, F.coalesce("event", "carried").alias("event"))
+    packed = events.select(*key, time, F.struct(time, *details).alias("event"))
+    is_row = F.col("event").isNull()
+    latest = _fold_in_order(
+        rows.unionByName(packed, allowMissingColumns=True),
+        key,
+        [time, is_row if inclusive else ~is_row],
+        slice_by,
+        lambda event: F.last(event, ignorenulls=True),
+        F.col("event"),
     )
+    return latest.where(is_row).select(*rows.columns, F.coalesce("so_far", "carried").alias("event"))
 
 
-def _slice_so_far(key: Sequence[str], order: Sequence[Column | str]):
-    return Window.partitionBy(*key, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-
-def _earlier_slices(key: Sequence[str]):
-    return Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+def _fold_in_order(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    slice_by: Column,
+    fold: Callable[[Column], Column],
+    value: Column,
+) -> DataFrame:
+    """Add ``so_far``, the aggregate ``fold`` over the slice up to the row, and ``carried``, that over earlier slices."""
+    place = [*key, "slice"]
+    # Breaking ties by every column keeps the order repeatable, and keeps either branch from pruning one.
+    in_slice = Window.partitionBy(*place).orderBy(*order, *rows.columns)
+    earlier_slices = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    folded = (
+        rows.withColumn("slice", slice_by)
+        .where(reduce(and_, [F.col(name).isNotNull() for name in place]))
+        # Explicit, because the window would also accept rows that an earlier step left partitioned by key alone.
+        .repartition(*place)
+        .select(
+            "*",
+            fold(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)).alias("so_far"),
+            F.lead("slice").over(in_slice).isNull().alias("is_last"),
+        )
+    )
+    carried = folded.where("is_last").select(*place, fold(F.col("so_far")).over(earlier_slices).alias("carried"))
+    return folded.join(carried.where(F.col("carried").isNotNull()), place, "left")

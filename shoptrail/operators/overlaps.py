@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import tiled_join
+from shoptrail.operators.joins import lookup, tiled_join
 from shoptrail.operators.ordered import running_total
 from shoptrail.operators.ranking import top_k
 from shoptrail.workspace import materialize
@@ -71,7 +71,7 @@ def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     """Add the set's ``size``, the element's number of ``owners``, and its ``place`` in the set by rarity."""
     sizes = memberships.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     owners = memberships.groupBy("element").agg(F.count("*").alias("owners"))
-    rows = memberships.join(sizes, "owner").join(owners, "element")
+    rows = lookup(lookup(memberships, sizes, "owner"), owners, "element")
     rows = rows.withColumn("rarity", F.col("owners") * 256 + F.pmod(F.xxhash64("element"), F.lit(256)))
     slice_by = F.when(F.col("size") > _ELEMENTS_PER_TASK, F.col("rarity")).otherwise(0)
     return running_total(rows, ["owner"], ["rarity", "element"], slice_by, F.lit(1), "place").drop("rarity")
@@ -85,7 +85,7 @@ def connecting_links(memberships: DataFrame, min_shared: int) -> DataFrame:
     time. Only owners with different anchors are compared after that.
     """
     crowds = memberships.groupBy("element").agg(F.count("*").alias("owners"), F.min("owner").alias("leader"))
-    shared = materialize(memberships.join(crowds.where(F.col("owners") > 1), "element"))
+    shared = materialize(lookup(memberships, crowds.where(F.col("owners") > 1), "element"))
     anchors = (
         shared.groupBy("owner", "leader")
         .count()
@@ -119,7 +119,7 @@ def _pairs_across_anchors(rows: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "anchor")).anchor.alias("majority"), F.count("*").alias("anchors"))
         .where(F.col("anchors") > 1)
     )
-    mixed = rows.join(majorities, "element").withColumn("in_majority", F.col("anchor") == F.col("majority"))
+    mixed = lookup(rows, majorities, "element").withColumn("in_majority", F.col("anchor") == F.col("majority"))
     minority = mixed.where(~F.col("in_majority")).select(
         "element", "owners", F.col("owner").alias("other"), F.col("anchor").alias("other_anchor")
     )

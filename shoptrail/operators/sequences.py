@@ -14,7 +14,8 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialize
+from shoptrail.operators.joins import lookup
+from shoptrail.workspace import materialize, run_together
 
 MAX_PATTERN_LENGTH = 4
 # PrefixSpan finishes a prefix in one task only when at most this many items are left under it.
@@ -46,25 +47,30 @@ def steps_reached(events: DataFrame, pattern: Sequence[int], slice_by: Column) -
     return slices.groupBy("sequence").agg(chained.alias("reached"))
 
 
-def frequent_patterns(events: DataFrame, min_support: float) -> DataFrame:
+def frequent_patterns(events: DataFrame, min_support: float, shorten_above: int = 1_000) -> DataFrame:
     """Each ``pattern`` of up to four items held by at least ``min_support`` of the sequences.
 
-    Adds ``sequence_count`` and ``support``. Sequences are first shortened, without loss, to a size that
-    depends only on the number of frequent items, and then mined with Spark's PrefixSpan.
+    Adds ``sequence_count`` and ``support``. Spark's PrefixSpan needs each sequence in one row. So those with
+    more than ``shorten_above`` events are first cut down, without loss, to a size that depends only on the
+    number of frequent items.
     """
-    extents = materialize(
-        events.groupBy("sequence", "item").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    extents = events.groupBy("sequence", "item").agg(F.count("*").alias("events"))
+    totals = materialize(
+        extents.groupingSets([["sequence"], ["item"]], "sequence", "item").agg(
+            F.count("*").alias("sequences"), F.sum("events").alias("events")
+        )
     )
-    total = max(extents.select("sequence").distinct().count(), 1)
+    lengths = totals.where(F.col("sequence").isNotNull())
+    total = max(lengths.count(), 1)
     min_count = max(math.ceil(Fraction(str(min_support)) * total), 1)
-    frequent_items = extents.groupBy("item").count().where(F.col("count") >= min_count)
-    sequences = (
-        _decisive_events(events, extents, frequent_items)
-        .groupBy("sequence", "time")
-        .agg(F.collect_set("item").alias("items"))
-        .groupBy("sequence")
-        .agg(F.sort_array(F.collect_list(F.struct("time", "items")))["items"].alias("itemsets"))
+    frequent_items, long_sequences = run_together(
+        events.sparkSession,
+        lambda: materialize(totals.where(F.col("sequences") >= min_count).select("item").dropna()),
+        lambda: materialize(lengths.where(F.col("events") > shorten_above).select("sequence")),
     )
+    events = events.join(frequent_items, "item", "left_semi")
+    short = events.join(long_sequences, "sequence", "left_anti")
+    shortened = _decisive_events(lookup(events, long_sequences, "sequence", "left_semi"))
     miner = PrefixSpan(
         sequenceCol="itemsets",
         # Half a sequence below the count, so that floating-point error cannot move the cut.
@@ -72,31 +78,45 @@ def frequent_patterns(events: DataFrame, min_support: float) -> DataFrame:
         maxPatternLength=MAX_PATTERN_LENGTH,
         maxLocalProjDBSize=_ITEMS_PER_TASK,
     )
-    found = miner.findFrequentSequentialPatterns(materialize(sequences.select("itemsets")))
+    found = miner.findFrequentSequentialPatterns(materialize(_itemsets(short.unionByName(shortened))))
     pattern = F.flatten("sequence")
     return found.where((F.size(pattern) == F.size("sequence")) & (F.col("freq") >= min_count)).select(
         pattern.alias("pattern"), F.col("freq").alias("sequence_count"), (F.col("freq") / total).alias("support")
     )
 
 
-def _decisive_events(events: DataFrame, extents: DataFrame, items: DataFrame) -> DataFrame:
-    """The events that decide which patterns of up to four ``items`` a sequence holds.
+def _itemsets(events: DataFrame) -> DataFrame:
+    """Each sequence as ``itemsets``: for each of its times in order, the items at that time."""
+    timeline = F.sort_array(F.collect_set(F.struct("time", "item")))
+    times, length = F.col("times"), F.size("times")
+    bounds = F.filter(F.sequence(F.lit(0), length), lambda at: ~F.get(times, at).eqNullSafe(F.get(times, at - 1)))
+    starts, ends = (F.slice("bounds", first, F.size("bounds") - 1) for first in (1, 2))
+    return (
+        events.groupBy("sequence")
+        .agg(timeline["time"].alias("times"), timeline["item"].alias("items"))
+        .withColumn("bounds", bounds)
+        .select(F.zip_with(starts, ends, lambda start, end: F.slice("items", start + 1, end - start)).alias("itemsets"))
+    )
+
+
+def _decisive_events(events: DataFrame) -> DataFrame:
+    """The events that decide which patterns of up to four items a sequence holds.
 
     If it holds a, b, c, d at all, it does so through the first a, the first b after that, the last d and
     the last c before that. So the first and last times of all items cut the sequence into phases, and of
     each item only the earliest and the latest event per phase matter.
     """
+    events, time = materialize(events.distinct()), F.col("time")
     cuts = (
-        extents.join(items, "item", "left_semi")
+        events.groupBy("sequence", "item")
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
         .groupBy("sequence")
         .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
     )
-    time = F.col("time")
     phase = F.size(F.filter("firsts", lambda cut: cut < time)) + F.size(F.filter("lasts", lambda cut: cut <= time))
     return (
-        events.join(items, "item", "left_semi")
-        .join(cuts, "sequence")
-        .groupBy("sequence", "item", phase.alias("phase"))
+        lookup(events, cuts, "sequence")
+        .groupBy("sequence", "item", phase)
         .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("times"))
         .select("sequence", "item", F.explode("times").alias("time"))
     )

@@ -56,8 +56,6 @@ class ReportTable:
         value = F.col(self._by) if self._by else F.lit(_WHOLE_REPORT)
         covering = covering if self._by else [_WHOLE_REPORT]
         rows = rows.withColumn(_SNAPSHOT, _folder_name(value))
-        if self._by:
-            rows = by_partition(rows, _SNAPSHOT)
         if not (covering and Folder(self._spark, self._path).exists()):
             replace_partitions(rows, self._path, [_SNAPSHOT])
             return

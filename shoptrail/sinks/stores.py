@@ -97,16 +97,11 @@ class KeyedStore:
         if batch_id > 0 and batch_id % self._merge_every == 0:
             self._fold_before(batch_id, spans)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood ``before`` a batch.
-
-        ``matching`` holds some of the key columns, and narrows the read to those values before merging.
-        """
-        spans = _outermost([span for span in self._spans() if before is None or span.last < before])
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood ``before`` the newest batch."""
+        spans = self._current(before)
         rows = self._read(spans)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._merged(rows) if len(spans) > 1 else rows).select(*self.keys, *self._values)
+        return (self._merged(rows) if len(spans) > 1 else rows).drop(_VERSION)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that the newest batch wrote."""
@@ -145,6 +140,9 @@ class KeyedStore:
     def _read(self, spans: Sequence[_Span]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{span.folder}" for span in spans])
 
+    def _current(self, before: int | None) -> list[_Span]:
+        return _outermost([span for span in self._spans() if before is None or span.last < before])
+
     def _spans(self) -> list[_Span]:
         names = Folder(self._spark, self._path).finished_writes()
         found = (re.fullmatch(r"batches_(-?[0-9]+)_(-?[0-9]+)", name) for name in names)
@@ -154,10 +152,21 @@ class KeyedStore:
 class CounterStore(KeyedStore):
     """A keyed store of counters, in which an upsert inserts a new key and adds to a known one."""
 
+    def increments(self, before: int | None = None) -> DataFrame:
+        """Rows that add up to those of `read`. They save a shuffle for a reader who sums them anyway."""
+        return self._read(self._current(before)).drop(_VERSION)
+
     def _combine(self, value: str) -> Column:
         return F.sum(value)
 
 
+class MemberStore(KeyedStore):
+    """A keyed store whose writer adds each key only once, so that reading needs no merge."""
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 def _outermost(spans: Sequence[_Span]) -> list[_Span]:
     """The spans that no other one absorbs. Spans either nest or lie apart."""
     kept: list[_Span] = []

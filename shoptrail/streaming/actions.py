@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import categories, pages
 from shoptrail.condition import Hop
+from shoptrail.functions.actions import is_session_step
 from shoptrail.functions.formats import ratio
+from shoptrail.functions.times import hour_text
+from shoptrail.operators.joins import lookup
 from shoptrail.sinks.parquet import ReportTable
 from shoptrail.sinks.stores import CounterStore
 from shoptrail.sources.literals import literal_table
@@ -63,20 +66,33 @@ class LivePageConversion(StreamJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         self._views.upsert(pages.page_views(batch), batch_id)
         self._transitions.upsert(self._corrections(batch_id), batch_id)
-        counts = pages.hop_counts(self._transitions.read(), self._hops).drop("hop_no")
+        counts = pages.hop_counts(self._transitions.increments(), self._hops).drop("hop_no")
         self.rates.replace(counts.withColumn("jump_rate", ratio("jump_count", "visit_count")))
 
     def _corrections(self, batch_id: int) -> DataFrame:
         arrived = self._views.changes(batch_id)
-        known = self._views.read(before=batch_id, matching=arrived.select("session_id").distinct())
         both_versions = (
-            known.withColumn("sign", F.explode(F.lit([1, -1])))
+            self._surroundings(arrived, batch_id)
+            .withColumn("sign", F.explode(F.lit([1, -1])))
             .unionByName(arrived.withColumn("sign", F.lit(1)))
             .groupBy("sign", *self.COLUMNS)
             .agg(F.sum("weight").alias("weight"))
         )
         return (
-            pages.transition_counts(both_versions, ["sign"])
-            .groupBy(*self._transitions.keys)
-            .agg(F.sum(F.col("sign") * F.col("view_count")).alias("view_count"))
+            pages.in_session_order(both_versions, after=1, by=["sign"])
+            .groupBy("page_id", F.col("next_1_page_id").alias("next_page_id"))
+            .agg(F.sum(F.col("sign") * F.col("weight")).alias("view_count"))
         )
+
+    def _surroundings(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier views that new ones can end up next to.
+
+        Those are all views of a session in an hour that the batch touches, and only the first and the last
+        of its other hours. A session of weeks is thus not sorted again for every batch.
+        """
+        hour = hour_text("action_time")
+        touched = arrived.groupBy("session_id").agg(F.collect_set(hour).alias("hours"))
+        known = lookup(self._views.increments(before=batch_id).where(is_session_step()), touched, "session_id")
+        is_touched, view = F.array_contains("hours", hour), F.struct("action_time", "page_id", "weight")
+        ends = known.where(~is_touched).groupBy("session_id", hour).agg(F.array(F.min(view), F.max(view)).alias("ends"))
+        return known.where(is_touched).drop("hours").unionByName(ends.select("session_id", F.inline("ends")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.ads import orders_after_clicks
 from shoptrail.functions.times import HOUR_MS, period_no
 from shoptrail.operators.gaps import split_at_gaps
+from shoptrail.operators.joins import lookup
 from shoptrail.sinks.parquet import read_stored, replace_partitions
 from shoptrail.sinks.stores import BatchLog, CounterStore
 from shoptrail.sources.ad_lines import CLICK_COLUMNS, CLICK_SCHEMA, REJECT_SCHEMA, parse_clicks, rejected_lines
@@ -103,32 +104,31 @@ class ClickBursts(StreamJob):
             batch.groupBy("user_id", "ad_id", period_no(F.col("ts"), self._gap_ms).alias("period"))
             .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("weight"))
             .drop("period")
+            .persist()
         )
+        try:
+            self._runs.upsert(self._changes(arrived, batch_id), batch_id)
+        finally:
+            arrived.unpersist()
+
+    def _changes(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         reach = arrived.groupBy("user_id").agg(
             (F.min("first") - self._gap_ms).alias("since"), (F.max("last") + self._gap_ms).alias("until")
         )
-        nearby = (
-            self._live_runs(before=batch_id, matching=reach.select("user_id"))
-            .join(reach, "user_id")
-            .where((F.col("last") >= F.col("since")) & (F.col("first") <= F.col("until")))
-            .drop("since", "until")
-        )
+        is_near = (F.col("last") >= F.col("since")) & (F.col("first") <= F.col("until"))
+        nearby = self._net(lookup(self._runs.increments(before=batch_id), reach, "user_id").where(is_near))
         merged = split_at_gaps(arrived.unionByName(nearby), "user_id", "ad_id", self._gap_ms).drop("run_no")
-        changes = (
-            merged.unionByName(nearby.withColumn("weight", -F.col("weight")))
-            .groupBy(*self._runs.keys)
-            .agg(F.sum("weight").alias("weight"))
-        )
-        self._runs.upsert(changes.where(F.col("weight") != 0), batch_id)
+        return self._net(merged.unionByName(nearby.withColumn("weight", -F.col("weight"))))
+
+    def _net(self, increments: DataFrame) -> DataFrame:
+        return increments.groupBy(*self._runs.keys).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
 
     def bursts(self, min_clicks: int = 5) -> DataFrame:
         """The runs of at least ``min_clicks`` as they stand now."""
         return (
-            self._live_runs()
+            self._runs.read()
+            .where(F.col("weight") > 0)
             .groupBy("user_id", F.col("first").alias("first_ms"), F.col("last").alias("last_ms"))
             .agg(F.sum("weight").alias("click_count"), F.count("*").alias("ad_count"))
             .where(F.col("click_count") >= min_clicks)
         )
-
-    def _live_runs(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        return self._runs.read(before, matching).where(F.col("weight") > 0)

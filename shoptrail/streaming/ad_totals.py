@@ -12,7 +12,7 @@ from shoptrail.analytics.estimates import ad_reach
 from shoptrail.functions.formats import compose_key
 from shoptrail.functions.times import HOUR_MS, period_start
 from shoptrail.sinks.parquet import ReportTable
-from shoptrail.sinks.stores import BatchLog, CounterStore, KeyedStore
+from shoptrail.sinks.stores import BatchLog, CounterStore
 from shoptrail.sources.ad_lines import CLICK_SCHEMA, parse_clicks
 from shoptrail.sources.tables import Tables
 from shoptrail.streaming.job import StreamJob, UpsertJob
@@ -69,10 +69,10 @@ class RankingSnapshots(ReportTable):
         super().__init__(spark, path, "day string, area string, top_ads string", by="day")
         self._k = k
 
-    def refresh(self, totals: KeyedStore, days: Collection[str]) -> None:
+    def refresh(self, totals: DataFrame, days: Collection[str]) -> None:
         """Rank the given days anew from their running totals, and leave all other days alone."""
         if days:
-            self.replace(ads.area_rankings(totals.read().where(F.col("day").isin(*days)), self._k))
+            self.replace(ads.area_rankings(totals.where(F.col("day").isin(*days)), self._k))
 
 
 class AreaRankings(UpsertJob):
@@ -88,7 +88,7 @@ class AreaRankings(UpsertJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         touched = Observation()
         super().publish(batch.observe(touched, F.collect_set("day").alias("days")), batch_id)
-        self.rankings.refresh(self.results, touched.get["days"])
+        self.rankings.refresh(self.results.read(), touched.get["days"])
 
 
 class DumpedTotals(StreamJob):

@@ -36,7 +36,7 @@ class AuditedAdClickJob(AdClickJob):
             self.messages.read_batch(batch.batch_id)
             .select("outcome")
             .unionByName(self.blacklist.changes(batch.batch_id).select("user_id"), allowMissingColumns=True)
-            .unionByName(self.totals.read().select("click_count"), allowMissingColumns=True)
+            .unionByName(self.totals.increments().select("click_count"), allowMissingColumns=True)
         )
         outcome = F.col("outcome")
         row = entries.agg(

@@ -12,8 +12,8 @@ from shoptrail.analytics import counter_dumps
 from shoptrail.analytics.abuse import BAN_THRESHOLD
 from shoptrail.analytics.ads import CITY_TOTAL_KEY, USER_COUNTER_KEY, count_clicks
 from shoptrail.functions.formats import compose_key
-from shoptrail.operators.joins import with_membership
-from shoptrail.sinks.stores import BatchLog, CounterStore, KeyedStore
+from shoptrail.operators.joins import lookup, with_membership
+from shoptrail.sinks.stores import BatchLog, CounterStore, MemberStore
 from shoptrail.sources.ad_lines import CLICK_COLUMNS, CLICK_SCHEMA, parse_messages
 from shoptrail.streaming.ad_totals import CITY_TOTAL_KEYS, USER_COUNTER_KEYS, RankingSnapshots
 from shoptrail.streaming.job import StreamJob
@@ -51,7 +51,7 @@ class BlacklistJob(StreamJob):
         screened = f"{CLICK_SCHEMA}, batch_no int, line string, reason string, outcome string"
         self.messages = BatchLog(spark, f"{store}/messages", screened, partition_by=["outcome"])
         self.user_counters = CounterStore(spark, f"{store}/user_counters", USER_COUNTER_KEYS, "click_count bigint")
-        self.blacklist = KeyedStore(spark, f"{store}/blacklist", "user_id string", "ban_batch int")
+        self.blacklist = MemberStore(spark, f"{store}/blacklist", "user_id string", "ban_batch int")
 
     def take_over(self, blacklist: DataFrame, user_counter_dump: DataFrame) -> None:
         """Start from an earlier run's bans and counters. Has no effect on a store that is already in use."""
@@ -61,21 +61,30 @@ class BlacklistJob(StreamJob):
             lambda: self.user_counters.seed(counter_dumps.user_counters(user_counter_dump)),
         )
 
+    def plan(self, messages: DataFrame) -> DataFrame:
+        return parse_messages(messages)
+
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         self.update(self._screen(batch, batch_id))
 
     def update(self, batch: ScreenedBatch) -> None:
         """Raise the counters of the admitted clicks, and ban their users where one reaches the threshold."""
         self.user_counters.upsert(count_clicks(batch.admitted, USER_COUNTER_KEY), batch.batch_id)
-        raised = self.user_counters.changes(batch.batch_id).select(*USER_COUNTER_KEY)
-        # The filter on days repeats what the keys say, in a form that lets the scan skip all other days.
-        counters = self.user_counters.read(matching=raised).where(F.col("day").isin(batch.days))
-        banned = counters.where(F.col("click_count") >= self.threshold).select("user_id").distinct()
+        banned = (
+            self.user_counters.increments()
+            .where(F.col("day").isin(batch.days))
+            .join(self.user_counters.changes(batch.batch_id), list(USER_COUNTER_KEY), "left_semi")
+            .groupBy(*USER_COUNTER_KEY)
+            .agg(F.sum("click_count").alias("click_count"))
+            .where(F.col("click_count") >= self.threshold)
+            .select("user_id")
+            .distinct()
+        )
         self.blacklist.upsert(banned.withColumn("ban_batch", F.lit(batch.batch_no)), batch.batch_id)
 
     def _screen(self, messages: DataFrame, batch_id: int) -> ScreenedBatch:
         """Store the batch by outcome. This is its only pass over the source; later steps read the copy."""
-        flagged = with_membership(parse_messages(messages), self.blacklist.read(before=batch_id), "user_id", "banned")
+        flagged = with_membership(messages, self.blacklist.read(before=batch_id), "user_id", "banned")
         outcome = F.when(F.col("reason").isNotNull(), REJECTED).when(F.col("banned"), DROPPED).otherwise(ADMITTED)
         is_admitted = F.col("outcome") == ADMITTED
         seen = Observation()
@@ -99,8 +108,7 @@ class BlacklistJob(StreamJob):
         """Each banned user, with the batch of the ban and their admitted and dropped clicks."""
         blacklist = self.blacklist.read()
         clicks = (
-            self.messages.read()
-            .join(blacklist, "user_id", "left_semi")
+            lookup(self.messages.read(), blacklist, "user_id", "left_semi")
             .groupBy("user_id")
             .agg(*[F.count_if(F.col("outcome") == name).alias(f"{name}_clicks") for name in (ADMITTED, DROPPED)])
         )
@@ -120,7 +128,7 @@ class AdClickJob(BlacklistJob):
 
     def _update_totals(self, batch: ScreenedBatch) -> None:
         self.totals.upsert(count_clicks(batch.admitted, CITY_TOTAL_KEY), batch.batch_id)
-        self.rankings.refresh(self.totals, batch.days)
+        self.rankings.refresh(self.totals.increments(), batch.days)
 
     def key_value_export(self) -> DataFrame:
         """All results as (``store_key``, ``field``, ``content``), ready to load into a key-value store."""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.sinks.stores import KeyedStore
 from shoptrail.sources.replay import Replay
@@ -34,6 +35,21 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval_s: float | None = None) -> StreamingQuery:
         """Start a batch every ``interval_s`` without end or, without one, stop once the input is used up."""
+        return self._writer(streams, interval_s).start()
+
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process everything that has arrived, and return."""
+        _finish(self.start(*streams))
+
+    def replay(self, archive: Replay, deliveries: int | None = None) -> None:
+        """Process the archive's next ``deliveries``, or all that are left, as one batch each."""
+        writer = self._writer([archive.stream])
+        for _ in range(len(archive.pending) if deliveries is None else deliveries):
+            # Released while no query is listing files, since not every file system moves a folder in one step.
+            archive.release_next()
+            _finish(writer.start())
+
+    def _writer(self, streams: Sequence[DataFrame], interval_s: float | None = None) -> DataStreamWriter:
         trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
         return (
             self.plan(*streams)
@@ -41,22 +57,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store}/checkpoint")
             .foreachBatch(self.publish)
             .trigger(**trigger)
-            .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process everything that has arrived, and return."""
-        query = self.start(*streams)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
 
-    def replay(self, archive: Replay, deliveries: int | None = None) -> None:
-        """Process the archive's next ``deliveries``, or all that are left, as one batch each."""
-        for _ in range(len(archive.pending) if deliveries is None else deliveries):
-            archive.release_next()
-            self.catch_up(archive.stream)
+def _finish(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 class UpsertJob(StreamJob):

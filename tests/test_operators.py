@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import overlaps
+from shoptrail.operators import graphs, overlaps
 from shoptrail.operators.gaps import split_at_gaps
 from shoptrail.operators.graphs import absorption_chances, connected_components, page_rank
 from shoptrail.operators.itemsets import frequent_itemsets
@@ -52,7 +52,7 @@ def test_neighbours_hold_across_slices_and_copies(spark, rng, before, after):
 
     result = with_neighbours(
         frame(spark, rows, "key int, time int, value int, weight bigint"),
-        *(["key"], ["time", "value"], tens("time"), "value", before, after),
+        *(["key"], ["time", "value"], tens("time"), ["value"], before, after),
     )
 
     surroundings = [name for name in result.columns if name != "weight"]
@@ -137,7 +137,8 @@ def test_components_follow_long_chains(spark, rng):
     assert_same_rows(connected_components(frame(spark, edges, "source int, target int")), components_of(edges))
 
 
-def test_page_rank_equals_the_matrix_iteration(spark, rng):
+def test_page_rank_equals_the_matrix_iteration(spark, rng, monkeypatch):
+    monkeypatch.setattr(graphs, "_EDGES_PER_TILE", 2)
     weights = {(rng.randrange(20), rng.randrange(5, 25)): rng.randint(1, 9) for _ in range(70)}
     nodes = sorted({node for edge in weights for node in edge})
     matrix = np.array([[weights.get((source, target), 0.0) for target in nodes] for source in nodes])
@@ -188,12 +189,14 @@ def test_steps_need_strictly_increasing_times(spark, events):
     assert_same_rows(reached, expected)
 
 
-def test_shortened_sequences_hold_the_same_patterns(spark, events):
+@pytest.mark.parametrize("shorten_above", [0, 10, 1_000])
+def test_shortened_sequences_hold_the_same_patterns(spark, events, shorten_above):
     sequences = grouped(events).values()
     patterns = [list(pattern) for length in range(1, 5) for pattern in product([1, 2, 3, 4, 9], repeat=length)]
     counts = [sum(steps_held(group, pattern) == len(pattern) for group in sequences) for pattern in patterns]
     expected = [(p, n, n / len(sequences)) for p, n in zip(patterns, counts) if n * 10 >= len(sequences)]
-    assert_same_rows(frequent_patterns(frame(spark, events, "sequence int, time int, item int"), 0.1), expected)
+    table = frame(spark, events, "sequence int, time int, item int")
+    assert_same_rows(frequent_patterns(table, 0.1, shorten_above), expected)
 
 
 def membership_table(spark, sets):
