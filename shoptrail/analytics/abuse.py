@@ -51,9 +51,12 @@ def replay_bans(clicks: DataFrame, threshold: int = BAN_THRESHOLD, interval_s: i
         .groupBy("user_id", "banned_from_ms")
         .agg(F.sum(F.when(F.col("batch_end") > F.col("banned_from_ms"), count)).alias("dropped"))
     )
-    dropped = F.coalesce("dropped", F.lit(0))
+    dropped = F.zeroifnull("dropped")
     return users.join(losses, "user_id", "left").select(
-        "user_id", "banned_from_ms", (F.col("clicks") - dropped).alias("admitted_clicks"), dropped.alias("dropped_clicks")
+        "user_id",
+        "banned_from_ms",
+        (F.col("clicks") - dropped).alias("admitted_clicks"),
+        dropped.alias("dropped_clicks"),
     )
 
 
@@ -99,7 +102,7 @@ def rolling_day_abuse(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> Data
         F.struct((F.col("ts") + DAY_MS).alias("at"), F.lit(-1).alias("change")),
     )
     timeline = (
-        clicks.join(suspects, pair)
+        lookup(clicks, suspects, pair)
         .select(*pair, "caught_daily", F.inline(changes))
         .groupBy(*pair, "caught_daily", "at")
         .agg(F.sum("change").alias("change"))

@@ -40,13 +40,15 @@ def daily_ranking_documents(totals: DataFrame, k: int = 3) -> DataFrame:
     """One JSON object per day, from each area to its `top_ads`."""
     areas = F.sort_array(F.collect_list(F.struct("area", "ranked")))
     document = F.map_from_entries(F.transform(areas, lambda entry: F.struct(entry.area, ranking_entries(entry.ranked))))
-    return top_ads(totals, k).groupBy("day").agg(F.count("*").alias("area_count"), F.to_json(document).alias("rankings"))
+    days = top_ads(totals, k).groupBy("day")
+    return days.agg(F.count("*").alias("area_count"), F.to_json(document).alias("rankings"))
 
 
 def sliding_counts(clicks: DataFrame, length: str = "60 minutes", step: str = "10 minutes") -> DataFrame:
     """Each ad's clicks in overlapping, epoch-aligned periods. Works on tables and on streams."""
     periods = clicks.select("ad_id", F.window(F.timestamp_millis("ts"), length, step))
-    return count_clicks(periods.withColumn("period_start_ms", F.unix_millis("window.start")), ["ad_id", "period_start_ms"])
+    starts = periods.withColumn("period_start_ms", F.unix_millis("window.start"))
+    return count_clicks(starts, ["ad_id", "period_start_ms"])
 
 
 def audience_counts(clicks: DataFrame, users: DataFrame, blacklist: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ REST_LABEL = "其他"
 
 def located_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """The product clicks made in a known city, with its ``area`` and ``city_name``."""
-    return product_clicks(actions).join(cities, "city_id").select("area", "city_id", "city_name", "product_id", "user_id")
+    located = product_clicks(actions).join(cities, "city_id")
+    return located.select("area", "city_id", "city_name", "product_id", "user_id")
 
 
 def click_counts(clicks: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from shoptrail.operators.joins import spread
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
-_KEYWORD_GROUPS = 64
+_KEYWORD_GROUPS = 16
 _CATEGORY_BLOCKS = 4
 
 
@@ -66,10 +66,11 @@ def duration_quantiles(actions: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """The median, 90th and 99th percentile of session durations per start day, within 1/accuracy in rank."""
     fractions = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
     quantiles = F.percentile_approx("duration", list(fractions.values()), accuracy)
+    named = [quantiles[place].alias(name) for place, name in enumerate(fractions)]
     return (
         session_extents(actions)
         .groupBy(day_text(F.col("start") * SECOND_MS).alias("start_day"))
-        .agg(F.count("*").alias("session_count"), *[quantiles[place].alias(name) for place, name in enumerate(fractions)])
+        .agg(F.count("*").alias("session_count"), *named)
     )
 
 

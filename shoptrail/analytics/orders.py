@@ -16,6 +16,8 @@ from shoptrail.operators.itemsets import frequent_itemsets
 from shoptrail.operators.ordered import with_latest_event
 from shoptrail.operators.ranking import top_k
 
+PAYMENT_WAIT_S = 1_800
+
 
 def timed_orders(actions: DataFrame) -> DataFrame:
     """The actions that order products at a valid time, with the epoch ``second``. Works on streams too."""
@@ -34,7 +36,7 @@ def line_items(actions: DataFrame) -> DataFrame:
     )
 
 
-def match_payments(actions: DataFrame, max_wait_s: int = 1_800) -> DataFrame:
+def match_payments(actions: DataFrame, max_wait_s: int = PAYMENT_WAIT_S) -> DataFrame:
     """Each different order, with its user's first payment for the same products within ``max_wait_s``."""
     # Counting time backwards turns "the next payment" into "the latest one so far".
     countdown = (-F.col("second")).alias("countdown")
@@ -55,6 +57,17 @@ def match_payments(actions: DataFrame, max_wait_s: int = 1_800) -> DataFrame:
     )
 
 
+def unpaid_products(actions: DataFrame, max_wait_s: int = PAYMENT_WAIT_S) -> DataFrame:
+    """For each ordered product, how many of the orders holding it were not paid within ``max_wait_s``."""
+    return (
+        match_payments(actions, max_wait_s)
+        .withColumn("product_id", F.explode(basket("order_product_ids")))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("order_count"), F.count_if(F.col("wait_s").isNull()).alias("unpaid_count"))
+        .withColumn("unpaid_share", ratio("unpaid_count", "order_count"))
+    )
+
+
 def order_baskets(actions: DataFrame) -> DataFrame:
     """The different non-empty sets of ordered products as ``items``, with their number of orders as ``weight``."""
     return _filled_orders(actions).groupBy(basket("order_product_ids").alias("items")).agg(F.count("*").alias("weight"))
@@ -82,8 +95,10 @@ def bundle_candidates(actions: DataFrame, min_baskets: int = 5, max_size: int =
 def companion_products(actions: DataFrame, k: int = 5, min_baskets: int = 2) -> DataFrame:
     """For each product, the ``k`` products most often ordered with it, with confidence and lift."""
     singles, pairs = frequent_itemsets(order_baskets(actions), min_baskets, max_size=2)
-    both_ways = pairs.select(F.explode(F.array("items", F.reverse("items"))).alias("pair"), "basket_count").select(
-        F.col("pair")[0].alias("product_id"), F.col("pair")[1].alias("partner_id"), F.col("basket_count").alias("pair_count")
+    both_ways = (
+        pairs.withColumn("pair", F.explode(F.array("items", F.reverse("items"))))
+        .select(F.col("pair")[0], F.col("pair")[1], "basket_count")
+        .toDF("product_id", "partner_id", "pair_count")
     )
     best = top_k(both_ways, k, [F.desc("pair_count"), "partner_id"], ["product_id"])
     for role in ("product", "partner"):

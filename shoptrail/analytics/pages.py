@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.sessions import timed_steps
 from shoptrail.condition import Hop
-from shoptrail.functions.actions import is_session_step
+from shoptrail.functions.actions import event_day, is_session_step
 from shoptrail.functions.formats import hop_label, percent, ratio
 from shoptrail.functions.times import HOUR_S, hour_text, period_no
 from shoptrail.operators.graphs import absorption_chances
@@ -33,24 +33,28 @@ def in_session_order(views: DataFrame, before: int = 0, after: int = 0, by: Sequ
     return with_neighbours(views, [*by, "session_id"], order, hour_text("action_time"), ["page_id"], before, after)
 
 
-def transition_counts(actions: DataFrame) -> DataFrame:
+def transition_counts(actions: DataFrame, per: Sequence[Column] = ()) -> DataFrame:
     """The ``view_count`` of each page and ``next_page_id``, which is null for views that lead nowhere."""
     return (
         in_session_order(page_views(actions), after=1)
-        .groupBy("page_id", F.col("next_1_page_id").alias("next_page_id"))
+        .groupBy(*per, "page_id", F.col("next_1_page_id").alias("next_page_id"))
         .agg(F.sum("weight").alias("view_count"))
     )
 
 
-def hop_counts(transitions: DataFrame, hops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each of ``hops`` that occurs, its ``jump_count`` and the ``visit_count`` of its source page."""
-    on_hop = F.col("led_to") == F.col("next_page_id")
+def hop_rates(transitions: DataFrame, hops: DataFrame, by: Sequence[str] = (), min_jumps: int = 1) -> DataFrame:
+    """Per ``by`` and hop: its ``jump_count``, the ``visit_count`` of its source page, and the ``jump_rate``.
+
+    If ``hops`` has a column of ``by``, each value of that column has hops of its own.
+    """
+    jumps = F.when(F.col("led_to") == F.col("next_page_id"), F.col("view_count")).otherwise(0)
     return (
         transitions.withColumnRenamed("next_page_id", "led_to")
-        .join(hops, [*by, "page_id"])
+        .join(hops, [*[name for name in by if name in hops.columns], "page_id"])
         .groupBy(*by, hop_label("page_id", "next_page_id").alias("page_jump"), "hop_no")
-        .agg(F.sum(F.when(on_hop, F.col("view_count"))).alias("jump_count"), F.sum("view_count").alias("visit_count"))
-        .where(F.col("jump_count") > 0)
+        .agg(F.sum(jumps).alias("jump_count"), F.sum("view_count").alias("visit_count"))
+        .where(F.col("jump_count") >= min_jumps)
+        .withColumn("jump_rate", ratio("jump_count", "visit_count"))
     )
 
 
@@ -59,8 +63,17 @@ def flow_conversion(actions: DataFrame, hops: Sequence[Hop]) -> DataFrame:
 
     Jumps form over all pages before the flow is applied, so pages 1, 9, 2 hold no jump from 1 to 2.
     """
-    counts = hop_counts(transition_counts(actions), literal_table(actions.sparkSession, hops, HOP_SCHEMA))
-    return counts.withColumn("conversion_rate", percent(ratio("jump_count", "visit_count"), leading_zero=False))
+    rates = hop_rates(transition_counts(actions), literal_table(actions.sparkSession, hops, HOP_SCHEMA))
+    return rates.withColumn("conversion_rate", percent(F.col("jump_rate"), leading_zero=False)).drop("jump_rate")
+
+
+def daily_flow_conversion(actions: DataFrame, hops: Sequence[Hop]) -> DataFrame:
+    """The rate of each hop on every day with a visit to its source page, to show when a page broke.
+
+    Only views with a session and a valid time count. A jump belongs to the day of its first view.
+    """
+    transitions = transition_counts(timed_steps(actions), per=[event_day().alias("event_day")])
+    return hop_rates(transitions, literal_table(actions.sparkSession, hops, HOP_SCHEMA), ["event_day"], min_jumps=0)
 
 
 def transition_matrix(actions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import ID_LISTS
+from shoptrail.functions.actions import ID_LISTS, event_day
 from shoptrail.functions.lists import is_malformed_list
 from shoptrail.functions.times import calendar_day, epoch_seconds
 from shoptrail.operators.joins import with_membership
@@ -28,13 +28,8 @@ def with_verdict(actions: DataFrame, users: DataFrame, cities: DataFrame) -> Dat
         .when(~F.col("known_city"), "unknown_city")
         .otherwise(OK)
     )
-    looked_up = with_membership(with_membership(actions, cities, "city_id", "known_city"), users, "user_id", "known_user")
-    return looked_up.select(*actions.columns, verdict.alias("verdict"))
-
-
-def event_day() -> Column:
-    """The day on which an action happened, as opposed to the one it was logged under; null without a time."""
-    return F.when(epoch_seconds("action_time").isNotNull(), F.substring("action_time", 1, len("yyyy-MM-dd")))
+    located = with_membership(actions, cities, "city_id", "known_city")
+    return with_membership(located, users, "user_id", "known_user").select(*actions.columns, verdict.alias("verdict"))
 
 
 def without_resends(actions: DataFrame) -> DataFrame:

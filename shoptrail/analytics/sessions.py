@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import KINDS, action_kind
-from shoptrail.functions.formats import ratio
+from shoptrail.functions.formats import band_start, ratio
 from shoptrail.functions.times import HOUR_S, epoch_seconds, period_start, time_text
 from shoptrail.sources.literals import literal_table
 
@@ -62,8 +62,7 @@ def length_distribution(actions: DataFrame, bands: Mapping[str, Sequence[int]] =
     """The number and share of sessions in each band of duration and of steps, empty bands included."""
 
     def band_of(measure: str) -> Column:
-        reached = [F.when(F.col(measure) >= start, F.lit(start).cast("long")) for start in bands[measure]]
-        return F.struct(F.lit(measure).alias("measure"), F.array_max(F.array(*reached)).alias("band_start"))
+        return F.struct(F.lit(measure).alias("measure"), band_start(F.col(measure), bands[measure]).alias("band_start"))
 
     sessions = session_extents(actions).select(F.inline(F.array(*map(band_of, bands))), F.lit(1).alias("sessions"))
     every_band = literal_table(

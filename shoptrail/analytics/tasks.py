@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import category_counts, sum_counts, top_categories
 from shoptrail.analytics.cohort import within_ages, within_dates
-from shoptrail.analytics.pages import HOP_SCHEMA, hop_counts
+from shoptrail.analytics.pages import HOP_SCHEMA, hop_rates
 from shoptrail.condition import Condition
-from shoptrail.functions.formats import ratio
 from shoptrail.functions.times import hour_text
 from shoptrail.operators.ordered import with_neighbours
 from shoptrail.sources.literals import literal_table
@@ -36,7 +35,7 @@ def cohort_sizes(actions: DataFrame, users: DataFrame, tasks: Tasks) -> DataFram
         )
     )
     verdicts = [(task_id, condition is not None) for task_id, condition in tasks.items()]
-    counts = [F.when(F.col("usable"), F.coalesce(name, F.lit(0))).alias(name) for name in sizes.columns[1:]]
+    counts = [F.when(F.col("usable"), F.zeroifnull(name)).alias(name) for name in sizes.columns[1:]]
     return (
         literal_table(actions.sparkSession, verdicts, "task_id string, usable boolean")
         .join(sizes, "task_id", "left")
@@ -78,7 +77,7 @@ def flow_conversions(actions: DataFrame, users: DataFrame, tasks: Tasks) -> Data
         .agg(F.sum("weight").alias("view_count"))
     )
     wanted = literal_table(actions.sparkSession, hops, f"task_id string, {HOP_SCHEMA}")
-    return hop_counts(transitions, wanted, ["task_id"]).withColumn("jump_rate", ratio("jump_count", "visit_count"))
+    return hop_rates(transitions, wanted, ["task_id"])
 
 
 def matching_sessions(actions: DataFrame, users: DataFrame, cities: DataFrame, tasks: Tasks) -> DataFrame:

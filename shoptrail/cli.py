@@ -94,7 +94,8 @@ def _publish_reports(args: argparse.Namespace) -> None:
     if args.task and args.condition is None:
         run = ReportRun.for_stored_task(tables, destination, args.task)
     else:
-        run = ReportRun.for_condition(tables, destination, "{}" if args.condition is None else args.condition, args.task)
+        condition = "{}" if args.condition is None else args.condition
+        run = ReportRun.for_condition(tables, destination, condition, args.task)
     log.info("published %s for task %s", ", ".join(run.publish_all()), run.task_id)
 
 

@@ -55,16 +55,16 @@ class Condition:
         """Read a stored condition. Absent, null, empty and 0 values are unset; unknown fields are ignored."""
         fields = _checked_fields(text)
         return cls(
-            start_date=fields.get("startDate") or None,
-            end_date=fields.get("endDate") or None,
+            start_date=fields["startDate"] or None,
+            end_date=fields["endDate"] or None,
             start_age=_age(fields.get("startAge")),
             end_age=_age(fields.get("endAge")),
-            professionals=_values(fields.get("professionals")),
-            cities=_values(fields.get("city")),
-            genders=_values(fields.get("gender")),
-            keywords=_values(fields.get("keywords")),
-            category_ids=_values(fields.get("categoryIds")),
-            hops=flow_hops((fields.get("targetPageFlow") or "").split(",")),
+            professionals=_values(fields["professionals"]),
+            cities=_values(fields["city"]),
+            genders=_values(fields["gender"]),
+            keywords=_values(fields["keywords"]),
+            category_ids=_values(fields["categoryIds"]),
+            hops=flow_hops(fields["targetPageFlow"].split(",")),
         )
 
     @property
@@ -100,7 +100,8 @@ def _checked_fields(text: str | None) -> dict:
         for name in names:
             if fields.get(name) is not None and type(fields[name]) is not expected:
                 raise InvalidCondition(f"{name} must be {description}")
-    return fields
+    # JSON can spell half a surrogate pair, which no UTF-8 text holds and Spark cannot be handed.
+    return fields | {name: re.sub("[\ud800-\udfff]", "\ufffd", fields.get(name) or "") for name in _TEXT_FIELDS}
 
 
 def _reject_constant(name: str) -> None:
@@ -111,8 +112,8 @@ def _age(value: int | None) -> int | None:
     return max(-_BIGINT_MAX, min(value, _BIGINT_MAX)) if value else None
 
 
-def _values(text: str | None) -> tuple[str, ...]:
-    return tuple(value for value in (text or "").split(",") if value)
+def _values(text: str) -> tuple[str, ...]:
+    return tuple(value for value in text.split(",") if value)
 
 
 def _page_id(text: str) -> int | None:

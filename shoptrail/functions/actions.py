@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import epoch_seconds
+
 NO_ID = -1
 KINDS = ("search", "click", "order", "pay")
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
@@ -25,16 +27,25 @@ def is_session_step() -> Column:
     return F.col("session_id").isNotNull() & F.col("action_time").isNotNull()
 
 
-def action_kind() -> Column:
-    """The first of click, order, pay and search that applies; null for a plain page view."""
+def category_kind() -> Column:
+    """The first of click, order and pay that applies; null for a row that names no category."""
     return (
         F.when(is_category_click(), "click")
         .when(F.col("order_category_ids").isNotNull(), "order")
         .when(F.col("pay_category_ids").isNotNull(), "pay")
-        .when(F.col("search_keyword").isNotNull(), "search")
     )
 
 
+def action_kind() -> Column:
+    """The `category_kind`, or else search; null for a plain page view."""
+    return category_kind().when(F.col("search_keyword").isNotNull(), "search")
+
+
+def event_day() -> Column:
+    """The day on which an action happened, as opposed to the one it was logged under; null without a valid time."""
+    return F.when(epoch_seconds("action_time").isNotNull(), F.substring("action_time", 1, len("yyyy-MM-dd")))
+
+
 def search_term() -> Column:
     """The searched text in lower case without outer spaces; null if there is none."""
     trimmed = F.trim("search_keyword")

@@ -1,4 +1,4 @@
-"""Ratios, and the text forms in which reports and key-value stores present them."""
+"""Ratios and bands, and the text forms in which reports and key-value stores present them."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole)
 
 
+def band_start(value: Column, starts: Sequence[int]) -> Column:
+    """The greatest of ``starts`` that ``value`` reaches; null if it reaches none."""
+    return F.coalesce(*[F.when(value >= start, start) for start in sorted(starts, reverse=True)]).cast("long")
+
+
 def percent(share: Column, leading_zero: bool = True) -> Column:
     """A share as a percentage with two decimals, rounded half-even: ``0.50%`` or ``.50%``."""
     return F.call_function("format_number", share, F.lit("0.00%" if leading_zero else ".00%"))

@@ -53,14 +53,15 @@ def forecast_day(clicks: DataFrame, day: str, output: str, history_days: int = 5
         .select(
             "area",
             "hour_of_day",
-            F.coalesce("clicks", F.lit(0)).alias("actual_clicks"),
+            F.zeroifnull("clicks").alias("actual_clicks"),
             (F.col("daily_ordinary") * hour_share).alias("forecast_clicks"),
             (F.col("daily_clicks") / HOURS).alias("flat_clicks"),
         )
     )
     stored = replace_table(forecast, f"{output}/forecast")
     errors = [
-        F.sum(F.abs(F.col(f"{name}_clicks") - F.col("actual_clicks"))).alias(f"{name}_error") for name in ("forecast", "flat")
+        F.sum(F.abs(F.col(f"{name}_clicks") - F.col("actual_clicks"))).alias(f"{name}_error")
+        for name in ("forecast", "flat")
     ]
     report_quality(stored.agg(*errors), output)
     return stored.drop("flat_clicks")

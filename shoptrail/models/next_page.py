@@ -60,7 +60,8 @@ def predict(contexts: DataFrame, model: DataFrame) -> DataFrame:
     def level(depth: int, *keys: str) -> DataFrame:
         return model.where(F.col("depth") == depth).select(*keys, F.col("predicted_page_id").alias(f"at_{depth}"))
 
-    known = join_matching_nulls(contexts, level(2, *CONTEXT), CONTEXT, "left").join(level(1, "page_id"), "page_id", "left")
+    known = join_matching_nulls(contexts, level(2, *CONTEXT), CONTEXT, "left")
+    known = known.join(level(1, "page_id"), "page_id", "left")
     return known.select(*contexts.columns, F.coalesce("at_2", "at_1", level(0).scalar()).alias("predicted_page_id"))
 
 

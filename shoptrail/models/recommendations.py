@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.products import co_click_edges, product_clicks
+from shoptrail.functions.formats import ratio
 from shoptrail.models.evaluation import report_quality
-from shoptrail.operators.graphs import with_shares
 from shoptrail.operators.joins import spread
 from shoptrail.operators.ranking import number_rows, top_k
 from shoptrail.sinks.parquet import ReportFolder
@@ -15,6 +15,8 @@ from shoptrail.workspace import materialize, run_together
 
 _PAIR = ["user_id", "product_id"]
 _RANKS_PER_TASK = 4_096
+# Added to every product's co-clicks, so that one chance meeting of two rare products is no strong tie.
+_PRIOR_CLICKS = 20
 
 
 def click_histories(actions: DataFrame) -> DataFrame:
@@ -25,14 +27,17 @@ def click_histories(actions: DataFrame) -> DataFrame:
 def related_products(actions: DataFrame, neighbours: int = 15) -> DataFrame:
     """The nearest-neighbour model: what sessions click most around each product, and with what ``share``."""
     edges = materialize(co_click_edges(actions, reach=2))
-    return top_k(with_shares(edges), neighbours, [F.desc("share"), "target"], ["source"]).drop("ranks")
+    nearest = top_k(edges, neighbours, [F.desc("weight"), "target"], ["source"])
+    totals = edges.groupBy("source").agg((F.sum("weight") + _PRIOR_CLICKS).alias("total"))
+    return nearest.join(totals, "source").select("source", "target", ratio("weight", "total").alias("share"))
 
 
 def popular_unseen(histories: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` unclicked products with the most users, or all that are left, with their ``place``.
+    """Each user's ``k`` unclicked products with the most users, or all that are left.
 
-    A user who clicked n products finds them among the n + k most popular, so only those places are looked
-    up. The work is proportional to the histories, not to users times products.
+    Their ``score`` is the share of all users who clicked them. A user who clicked n products finds them among
+    the n + k most popular, so only those places are looked up. The work is proportional to the histories, not to
+    users times products.
     """
     popularity = number_rows(histories.groupBy("product_id").count(), [F.desc("count"), "product_id"], "place")
     depths = histories.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
@@ -41,21 +46,22 @@ def popular_unseen(histories: DataFrame, k: int) -> DataFrame:
         "user_id", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_TASK - 1, "depth"))).alias("place")
     )
     unseen = places.join(popularity, "place").join(histories, _PAIR, "left_anti")
-    return top_k(unseen, k, ["place"], ["user_id"]).select(*_PAIR, "place")
+    score = ratio("count", depths.agg(F.count("*")).scalar())
+    return top_k(unseen, k, ["place"], ["user_id"]).select(*_PAIR, score.alias("score"))
 
 
 def recommend(histories: DataFrame, related: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` best new products: those related to their history first, then popular ones."""
+    """Each user's ``k`` best new products, scored by their popularity plus their ties to the user's clicks."""
     suggested = (
         histories.join(related, F.col("product_id") == F.col("source"))
-        .select("user_id", F.col("target").alias("product_id"), (F.sqrt("clicks") * F.col("share")).alias("score"))
-        .unionByName(popular, allowMissingColumns=True)
+        .select("user_id", F.col("target").alias("product_id"), (F.col("clicks") * F.col("share")).alias("score"))
+        .unionByName(popular)
         .groupBy(*_PAIR)
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"))
+        .agg(F.sum("score").alias("score"))
         .join(histories, _PAIR, "left_anti")
     )
     # Sums of doubles differ in their last bits from run to run; that must not decide a tie.
-    best_first = [F.round("score", 9).desc_nulls_last(), F.asc_nulls_last("place"), "product_id"]
+    best_first = [F.round("score", 12).desc(), "product_id"]
     return top_k(suggested, k, best_first, ["user_id"]).select("user_id", "ranks", "product_id")
 
 

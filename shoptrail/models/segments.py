@@ -52,7 +52,7 @@ def _profiles(counts: DataFrame) -> DataFrame:
         )
     )
     axes = F.sequence(F.lit(0).cast("long"), F.lit(len(main)))
-    shares = F.transform(axes, lambda axis: F.coalesce(F.try_element_at("by_axis", axis), F.lit(0)) / F.col("click_count"))
+    shares = F.transform(axes, lambda axis: ratio(F.zeroifnull(F.try_element_at("by_axis", axis)), "click_count"))
     return users.select("user_id", "click_count", shares.alias("shares"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
+from shoptrail.sources.literals import literal_table
 from shoptrail.workspace import IterationState, materialize
 
 # Up to this many states, a chain's matrix (8 MB at most) is solved directly.
@@ -57,13 +58,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def with_shares(edges: DataFrame) -> DataFrame:
-    """Edges (``source``, ``target``, ``weight``) with each weight as a ``share`` of its source's total."""
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = F.col("weight") / F.col("total")
-    return lookup(edges, totals, "source").select("source", "target", share.alias("share"))
-
-
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` on an edge (``source``, ``target``, ``weight``).
 
@@ -87,7 +81,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         scores = sent.groupBy(*(receiver if left else ["target"])).agg(F.sum(received).alias("score"))
         if left % _ITERATIONS_PER_SAVE == 1:
             scores, _ = state.save(scores, F.sum("score"))
-    return scores.withColumnRenamed("target", "node")
+    return scores.where(F.col("target").isNotNull()).withColumnRenamed("target", "node")
 
 
 def _lumped_links(edges: DataFrame) -> DataFrame:
@@ -95,17 +89,22 @@ def _lumped_links(edges: DataFrame) -> DataFrame:
     ends = edges.select("source", "weight").union(edges.select("target", F.lit(None)))
     nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("total"), F.count("weight").alias("degree")))
     node_count = F.lit(max(nodes.count(), 1))
-    from_dead_ends = nodes.select(
+    from_null_node = nodes.select(
         F.col("source").alias("target"), F.lit(1).alias("weight"), node_count.alias("total"), node_count.alias("degree")
     )
+    # The null node's edges also carry the random jumps. An empty loop keeps it present if nothing flows into it.
+    loop = edges.sparkSession.range(1, numPartitions=1).select(
+        F.lit(0.0).alias("share"), F.lit(0).alias("tile"), F.ceil(node_count / _EDGES_PER_TILE).alias("target_tiles")
+    )
     sends = F.col("degree") > 0
     tiles = F.ceil(F.when(sends, F.col("degree")).otherwise(node_count) / _EDGES_PER_TILE)
     return (
         edges.join(nodes, "source")
-        .unionByName(from_dead_ends, allowMissingColumns=True)
+        .unionByName(from_null_node, allowMissingColumns=True)
         .select("source", "target", F.col("weight") / F.col("total"), F.pmod(F.xxhash64("target"), tiles))
         .toDF("source", "target", "share", "tile")
         .join(nodes.select("source", sends, tiles).toDF("target", "target_sends", "target_tiles"), "target")
+        .unionByName(loop, allowMissingColumns=True)
     )
 
 
@@ -126,7 +125,7 @@ def absorption_chances(
         steps[place[source], place[target]] = share
     chances = _solve_chances(steps, np.array([state.direct for state in few]))
     schema = f"node {states.schema['node'].dataType.simpleString()}, chance double"
-    return states.sparkSession.createDataFrame(zip(place, chances.tolist()), schema)
+    return literal_table(states.sparkSession, zip(place, chances.tolist()), schema)
 
 
 def _solve_chances(steps: np.ndarray, direct: np.ndarray) -> np.ndarray:
@@ -151,6 +150,6 @@ def _iterate_chances(states: DataFrame, moves: DataFrame, tolerance: float) -> D
             (F.col("share") * F.col("chance")).alias("chance"),
             (F.col("share") * F.col("open")).alias("open"),
         )
-        summed = first_step.unionByName(later).groupBy("node").agg(F.sum("chance").alias("chance"), F.sum("open").alias("open"))
-        known, error = state.save(summed, F.max("open"))
+        sums = [F.sum(name).alias(name) for name in ("chance", "open")]
+        known, error = state.save(first_step.unionByName(later).groupBy("node").agg(*sums), F.max("open"))
     return known.drop("open")

@@ -17,15 +17,16 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per ``key``, such that adaptive execution can split a hot key.
 
     It only does so if both sides come straight from a shuffle and no later step relies on the join's
     partitioning. An aggregate by the key, before or after the join, breaks that. Joining on a hash of the
     key as well gives the join a partitioning of its own.
     """
-    hashed = [side.withColumn("key_hash", F.hash(key)) for side in (rows, table)]
-    return hashed[0].join(hashed[1], [key, "key_hash"], how).drop("key_hash")
+    keys = [key] if isinstance(key, str) else key
+    rows, table = (side.withColumn("key_hash", F.hash(*keys)) for side in (rows, table))
+    return rows.join(table, [*keys, "key_hash"], how).drop("key_hash")
 
 
 def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:

@@ -38,7 +38,7 @@ def with_neighbours(
     """
     neighbours = {f"previous_{step}_{value}": (value, -step) for value in values for step in range(1, before + 1)}
     neighbours |= {f"next_{step}_{value}": (value, step) for value in values for step in range(1, after + 1)}
-    placed = reduce(and_, [F.col(name).isNotNull() for name in (*key, "slice")])
+    placed = _all_present([*key, "slice"])
     in_slice = Window.partitionBy(*key, "slice").orderBy(*order, "copy_no")
     across_slices = Window.partitionBy(*key, placed).orderBy(*order, "copy_no")
 
@@ -46,7 +46,7 @@ def with_neighbours(
         earlier, later = (_shifted(value, side * max(before, after)).over(in_slice) for side in (-1, 1))
         return F.col(value).isNotNull() & (earlier.isNull() | later.isNull())
 
-    rows = _unfold_copies(counted.withColumn("slice", slice_by), before, after).select(
+    rows = _unfold_copies(_by_slice(counted, key, slice_by), before, after).select(
         "*",
         *[_shifted(*neighbour).over(in_slice).alias(name) for name, neighbour in neighbours.items()],
         reduce(or_, map(near_an_end, values)).alias("at_edge"),
@@ -58,6 +58,15 @@ def with_neighbours(
     return rows.where(~F.col("at_edge")).unionByName(edges).withColumns(valid).drop("slice", "at_edge", "copy_no")
 
 
+def _by_slice(rows: DataFrame, key: Sequence[str], slice_by: Column) -> DataFrame:
+    """Explicit, because a window would also accept rows that an earlier step left partitioned by key alone."""
+    return rows.withColumn("slice", slice_by).repartition(*key, "slice")
+
+
+def _all_present(names: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(name).isNotNull() for name in names])
+
+
 def _shifted(value: str, offset: int) -> Column:
     return F.expr(f"{'lead' if offset > 0 else 'lag'}(`{value}`, {abs(offset)}) IGNORE NULLS")
 
@@ -76,7 +85,7 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the non-null key's rows up to and including this one."""
     summed = _fold_in_order(rows, key, order, slice_by, F.sum, value)
-    return summed.select(*rows.columns, (F.col("so_far") + F.coalesce("carried", F.lit(0))).alias(name))
+    return summed.select(*rows.columns, (F.col("so_far") + F.zeroifnull("carried")).alias(name))
 
 
 def with_latest_event(
@@ -109,16 +118,14 @@ def _fold_in_order(
     fold: Callable[[Column], Column],
     value: Column,
 ) -> DataFrame:
-    """Add ``so_far``, the aggregate ``fold`` over the slice up to the row, and ``carried``, that over earlier slices."""
+    """Add ``so_far``, the ``fold`` of the slice up to the row, and ``carried``, that of all earlier slices."""
     place = [*key, "slice"]
     # Breaking ties by every column keeps the order repeatable, and keeps either branch from pruning one.
     in_slice = Window.partitionBy(*place).orderBy(*order, *rows.columns)
     earlier_slices = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     folded = (
-        rows.withColumn("slice", slice_by)
-        .where(reduce(and_, [F.col(name).isNotNull() for name in place]))
-        # Explicit, because the window would also accept rows that an earlier step left partitioned by key alone.
-        .repartition(*place)
+        _by_slice(rows, key, slice_by)
+        .where(_all_present(place))
         .select(
             "*",
             fold(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)).alias("so_far"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import COUNTS_SCHEMA, category_counts
-from shoptrail.analytics.quality import event_day
+from shoptrail.functions.actions import event_day
 from shoptrail.sinks.stores import BatchLog, CounterStore
 from shoptrail.sources.literals import literal_table
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import abuse, ads, counter_dumps
+from shoptrail.analytics import abuse, ad_feed, ads, counter_dumps
 from shoptrail.plans.exports import rebuild_daily_rankings
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.ad_lines import CLICK_COLUMNS
@@ -144,6 +144,40 @@ SELECT ad_id, count(*) AS click_count, coalesce(orders, 0) AS order_count, coale
 FROM clicks LEFT JOIN credited USING (ad_id) GROUP BY ALL"""
 
 
+def ad_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's ad clicks arrived."""
+    return ad_feed.lateness(ParquetTables(spark, data_dir).ad_clicks)
+
+
+AD_FEED_LATENESS_SQL = f"""
+WITH {sql.AD_CLICKS}, arrivals AS (
+    SELECT epoch_us(received_at) // 1000 AS received, strftime(epoch_ms(received), '%Y-%m-%d') AS received_day,
+        received - ts AS delay
+    FROM clicks
+)
+SELECT received_day,
+    list_max([s FOR s IN [0, 5, 60, 600, 3600, 7200, 86400] IF s * 1000 <= delay])::BIGINT AS delay_from_s,
+    count(*) AS click_count,
+    sum(click_count) OVER (PARTITION BY received_day ORDER BY delay_from_s NULLS FIRST)
+        / sum(click_count) OVER (PARTITION BY received_day) AS share_so_far
+FROM arrivals GROUP BY received_day, delay_from_s"""
+
+
+def ad_unlisted_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The areas and cities in the ad feed that the city table does not list."""
+    tables = ParquetTables(spark, data_dir)
+    return ad_feed.unlisted_places(tables.ad_clicks, tables.cities)
+
+
+AD_UNLISTED_PLACES_SQL = f"""
+WITH {sql.AD_CLICKS}, places AS (SELECT area, city, count(*) AS click_count FROM clicks GROUP BY ALL)
+SELECT area, city, CASE WHEN '' IN (area, city) THEN 'incomplete'
+    WHEN EXISTS (FROM city_info c WHERE lower(trim(c.area, ' ')) = lower(trim(p.area, ' '))
+        AND lower(trim(city_name, ' ')) = lower(trim(city, ' '))) THEN 'case_or_spaces'
+    ELSE 'unknown' END AS problem, click_count
+FROM places p WHERE NOT EXISTS (FROM city_info c WHERE c.area = p.area AND city_name = city)"""
+
+
 def daily_ad_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's document of top ads per area from the dumped totals alone."""
     return rebuild_daily_rankings(ParquetTables(spark, data_dir), new_folder(spark, "daily-rankings"))

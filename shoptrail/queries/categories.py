@@ -67,4 +67,5 @@ def category_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 
 CATEGORY_COUNTS_INCREMENTAL_SQL = f"""
 WITH {sql.CATEGORY_EVENTS}
-SELECT strftime(t, '%Y-%m-%d') AS event_day, {sql.CATEGORY_COUNTS} FROM category_events WHERE t IS NOT NULL GROUP BY ALL"""
+SELECT strftime(t, '%Y-%m-%d') AS event_day, {sql.CATEGORY_COUNTS}
+FROM category_events WHERE t IS NOT NULL GROUP BY ALL"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import pages
+from shoptrail.condition import flow_hops
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.settings import STANDARD_FLOW
 from shoptrail.sources.tables import ParquetTables
@@ -25,6 +26,21 @@ FROM jumps JOIN (SELECT page_id, count(*) AS visit_count FROM typed GROUP BY ALL
 WHERE next_page_id IS NOT NULL GROUP BY page_id, next_page_id, visit_count"""
 
 
+def page_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion rate of each hop of the main page flow, day by day."""
+    return pages.daily_flow_conversion(ParquetTables(spark, data_dir).actions, flow_hops(STANDARD_FLOW))
+
+
+PAGE_CONVERSION_DAILY_SQL = f"""
+WITH {sql.TYPED_ACTIONS}, jumps AS (
+    SELECT t, page_id, lead(page_id) OVER ({sql.SESSION_ORDER}) AS next_page FROM timed_steps
+)
+SELECT strftime(t, '%Y-%m-%d') AS event_day, page_id || '->' || (page_id + 1) AS page_jump, page_id AS hop_no,
+    count(*) FILTER (next_page = page_id + 1) AS jump_count, count(*) AS visit_count,
+    jump_count / visit_count AS jump_rate
+FROM jumps WHERE page_id BETWEEN 1 AND 6 GROUP BY event_day, page_id"""
+
+
 def page_flow_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that get through each step of the main page flow, detours allowed."""
     return pages.funnel(ParquetTables(spark, data_dir).actions, STANDARD_FLOW)

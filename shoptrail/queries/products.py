@@ -137,6 +137,21 @@ FROM lists o LEFT JOIN lists p
 WHERE len(o.ordered) > 0 GROUP BY ALL"""
 
 
+def unpaid_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the orders holding each product stay unpaid."""
+    return orders.unpaid_products(ParquetTables(spark, data_dir).actions)
+
+
+UNPAID_ORDER_PRODUCTS_SQL = f"""
+WITH items AS (
+    SELECT unnest(list_distinct(string_split(order_product_ids, ','))) AS product_id, pay_time
+    FROM ({ORDER_PAYMENT_MATCHING_SQL})
+)
+SELECT product_id, count(*) AS order_count, count(*) - count(pay_time) AS unpaid_count,
+    unpaid_count / order_count AS unpaid_share
+FROM items WHERE product_id <> '' GROUP BY product_id"""
+
+
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to five products that at least five orders contain."""
     return orders.bundle_candidates(ParquetTables(spark, data_dir).actions)

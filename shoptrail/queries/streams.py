@@ -56,7 +56,8 @@ def ad_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AD_BLACKLIST_SQL = f"""
 WITH {sql.SCREENED_CLICKS}
-SELECT user_id, ban_batch, count(*) FILTER (admitted) AS admitted_clicks, count(*) FILTER (NOT admitted) AS dropped_clicks
+SELECT user_id, ban_batch, count(*) FILTER (admitted) AS admitted_clicks,
+    count(*) FILTER (NOT admitted) AS dropped_clicks
 FROM screened WHERE ban_batch IS NOT NULL GROUP BY ALL"""
 
 
@@ -141,7 +142,8 @@ def ad_clicks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.results.read()
 
 
-AD_CLICKS_DAILY_SQL = f"WITH {sql.AD_CLICKS} SELECT day, area, city, ad_id, count(*) AS click_count FROM clicks GROUP BY ALL"
+AD_CLICKS_DAILY_SQL = f"""
+WITH {sql.AD_CLICKS} SELECT day, area, city, ad_id, count(*) AS click_count FROM clicks GROUP BY ALL"""
 
 
 def area_ads_top3(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +214,8 @@ WITH {sql.AD_CLICKS}, clock AS (
     SELECT batch_no, max(max(ts)) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
     FROM clicks GROUP BY batch_no
 ), judged AS (
-    SELECT ad_id, ts // 3600000 * 3600000 AS hour_start_ms, coalesce(hour_start_ms + 3 * 3600000 <= latest, false) AS late
+    SELECT ad_id, ts // 3600000 * 3600000 AS hour_start_ms,
+        coalesce(hour_start_ms + 3 * 3600000 <= latest, false) AS late
     FROM clicks JOIN clock USING (batch_no)
 )
 SELECT ad_id, hour_start_ms, count(*) FILTER (NOT late) AS on_time_clicks, count(*) FILTER (late) AS late_clicks
@@ -306,6 +309,7 @@ def stream_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_PAGE_CONVERSION_SQL = f"""
 WITH {sql.TYPED_ACTIONS}, jumps AS (SELECT page_id, lead(page_id) OVER ({sql.SESSION_ORDER}) AS next_page FROM steps)
-SELECT page_id || '->' || next_page AS page_jump, count(*) AS jump_count, visit_count, jump_count / visit_count AS jump_rate
+SELECT page_id || '->' || next_page AS page_jump, count(*) AS jump_count, visit_count,
+    jump_count / visit_count AS jump_rate
 FROM jumps JOIN (SELECT page_id, count(*) AS visit_count FROM typed GROUP BY ALL) USING (page_id)
 WHERE page_id BETWEEN 1 AND 6 AND next_page = page_id + 1 GROUP BY page_jump, visit_count"""

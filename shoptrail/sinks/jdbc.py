@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, single_machine_root
 
 URL_SETTING = "spark.shoptrail.jdbc.url"
 
@@ -155,5 +155,5 @@ def configured_database(spark: SparkSession) -> Database:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:reports_{uuid.uuid4().hex};create=true"
+    url = f"jdbc:derby:{single_machine_root()}/reports-{uuid.uuid4().hex};create=true"
     return Database(spark, url, sql_types={"string": "VARCHAR(32672)"})

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """``rows`` as constants in the plan: no Python worker starts, and the planner knows they are few."""
-    structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(structs))
+    """``rows`` as one constant in the plan: no Python worker starts, and the planner knows they are few."""
+    columns = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(columns.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(columns))))

@@ -7,7 +7,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame
 
 from shoptrail.sources.streams import file_stream
-from shoptrail.workspace import Folder, new_folder
+from shoptrail.workspace import Folder, scratch_folder
 
 _PREFIX = "delivery="
 
@@ -21,7 +21,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, delivery: Column):
         self._spark = rows.sparkSession
-        root = new_folder(self._spark, "replay")
+        root = scratch_folder(self._spark, "replay")
         self._staged, self._released = f"{root}/staged", f"{root}/released"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._staged)
         Folder(self._spark, self._released).create()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import categories, pages
 from shoptrail.condition import Hop
 from shoptrail.functions.actions import is_session_step
-from shoptrail.functions.formats import ratio
 from shoptrail.functions.times import hour_text
 from shoptrail.operators.joins import lookup
 from shoptrail.sinks.parquet import ReportTable
@@ -22,7 +21,7 @@ from shoptrail.streaming.job import StreamJob
 class LiveTopCategories(StreamJob):
     """Republishes the ``k`` best categories after each batch."""
 
-    COLUMNS = ("search_keyword", "click_category_id", "order_category_ids", "pay_category_ids")
+    COLUMNS = ("click_category_id", "order_category_ids", "pay_category_ids")
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, store: str, k: int = 10):
@@ -66,8 +65,7 @@ class LivePageConversion(StreamJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         self._views.upsert(pages.page_views(batch), batch_id)
         self._transitions.upsert(self._corrections(batch_id), batch_id)
-        counts = pages.hop_counts(self._transitions.increments(), self._hops).drop("hop_no")
-        self.rates.replace(counts.withColumn("jump_rate", ratio("jump_count", "visit_count")))
+        self.rates.replace(pages.hop_rates(self._transitions.increments(), self._hops).drop("hop_no"))
 
     def _corrections(self, batch_id: int) -> DataFrame:
         arrived = self._views.changes(batch_id)

@@ -114,7 +114,7 @@ class DumpedTotals(StreamJob):
         carried, added = F.col("carried"), F.col("added")
         return self._counters.read().select(
             "counter_key",
-            (F.coalesce(carried, F.lit(0)) + added).alias("counter_value"),
+            (F.zeroifnull(carried) + added).alias("counter_value"),
             F.when(carried.isNull(), "inserted").when(added > 0, "updated").otherwise("kept").alias("outcome"),
         )
 

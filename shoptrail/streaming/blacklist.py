@@ -12,7 +12,7 @@ from shoptrail.analytics import counter_dumps
 from shoptrail.analytics.abuse import BAN_THRESHOLD
 from shoptrail.analytics.ads import CITY_TOTAL_KEY, USER_COUNTER_KEY, count_clicks
 from shoptrail.functions.formats import compose_key
-from shoptrail.operators.joins import lookup, with_membership
+from shoptrail.operators.joins import with_membership
 from shoptrail.sinks.stores import BatchLog, CounterStore, MemberStore
 from shoptrail.sources.ad_lines import CLICK_COLUMNS, CLICK_SCHEMA, parse_messages
 from shoptrail.streaming.ad_totals import CITY_TOTAL_KEYS, USER_COUNTER_KEYS, RankingSnapshots
@@ -106,13 +106,9 @@ class BlacklistJob(StreamJob):
 
     def bans(self) -> DataFrame:
         """Each banned user, with the batch of the ban and their admitted and dropped clicks."""
-        blacklist = self.blacklist.read()
-        clicks = (
-            lookup(self.messages.read(), blacklist, "user_id", "left_semi")
-            .groupBy("user_id")
-            .agg(*[F.count_if(F.col("outcome") == name).alias(f"{name}_clicks") for name in (ADMITTED, DROPPED)])
-        )
-        return blacklist.join(clicks, "user_id", "left").fillna(0, clicks.columns[1:])
+        counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_clicks") for name in (ADMITTED, DROPPED)]
+        clicks = self.messages.read().groupBy("user_id").agg(*counts)
+        return self.blacklist.read().join(clicks, "user_id", "left").fillna(0, clicks.columns[1:])
 
 
 class AdClickJob(BlacklistJob):

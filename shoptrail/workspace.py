@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH = f"scratch-{uuid.uuid4().hex}"
 
 
 class Folder:
@@ -51,23 +52,36 @@ class Folder:
         """Delete the folder. Only for folders that the caller created earlier in the same run."""
         self._files.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Like `remove`, but when the application ends."""
+        self._files.deleteOnExit(self._path)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside the folder that all executors share."""
-    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Like `new_folder`, for intermediate data that is removed when the application ends."""
+    scratch = Folder(spark, f"{_shared_root(spark)}/{_SCRATCH}")
+    scratch.create()
+    scratch.remove_at_exit()
+    return new_folder(spark, f"{_SCRATCH}/{label}")
 
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _single_machine_root()
+    return single_machine_root()
 
 
 @functools.cache
-def _single_machine_root() -> str:
+def single_machine_root() -> str:
+    """A temporary folder of this process, for local mode only."""
     root = tempfile.mkdtemp(prefix="shoptrail-")
     atexit.register(shutil.rmtree, root, ignore_errors=True)
     return root
@@ -79,7 +93,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives any executor and cuts the lineage. It also shows the planner the
     true size, so that later joins broadcast it exactly when it is small.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -97,7 +111,7 @@ class IterationState:
     def save(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Store ``rows``; return them with the aggregate ``measure``, which is taken during the write."""
         observation = Observation()
-        replaced, self._path = self._path, new_folder(self._spark, "iteration")
+        replaced, self._path = self._path, scratch_folder(self._spark, "iteration")
         stored = _write_and_read(rows.observe(observation, measure.alias("measure")), self._path)
         if replaced:
             Folder(self._spark, replaced).remove()

@@ -62,14 +62,15 @@ DELIVERIES = (-1, 2, 7)
 def odd_tables(seed=5):
     rng = random.Random(seed)
     ages = [None, -1, 0, 5, 24, 25, 30, 30, 40, 50, 51, 150]
+    trades, genders, sellers = [None, "cook", "Cook "], [None, "", "F", "M"], [None, "own", "OWN"]
+    users = [
+        (user, f"u{user}", None, rng.choice(ages), rng.choice(trades), rng.choice(genders))
+        for user in [*range(1, 7), *range(8, 28), 5_000_000_000]
+    ]
     return {
         "user_visit_action": _actions(rng),
-        "user_info": [
-            (user, f"u{user}", None, rng.choice(ages), rng.choice([None, "cook", "Cook "]), rng.choice([None, "", "F", "M"]))
-            for user in [*range(1, 7), *range(8, 28), 5_000_000_000]
-        ]
-        + [(7, "guest", "", 33, "cook", "M")],
-        "product_info": [(product, rng.choice([None, "mug"]), rng.choice([None, "own", "OWN"])) for product in range(-1, 18)],
+        "user_info": [*users, (7, "guest", "", 33, "cook", "M")],
+        "product_info": [(product, rng.choice([None, "mug"]), rng.choice(sellers)) for product in range(-1, 18)],
         "city_info": CITIES,
         "task_condition": _tasks(),
         "ads_log": _ad_messages(rng),

@@ -72,8 +72,8 @@ def test_compaction_stores_each_different_row_under_its_own_day(spark, tables, s
 
 def test_sampled_sessions_are_exported_whole(spark, tables, store):
     sample = exports.export_session_sample(tables, store)
-    sampled = [row.session_id for row in sample.collect()]
-    assert rows_of(spark.read.parquet(f"{store}/actions")) == rows_of(tables.actions.where(F.col("session_id").isin(sampled)))
+    is_sampled = F.col("session_id").isin([row.session_id for row in sample.collect()])
+    assert rows_of(spark.read.parquet(f"{store}/actions")) == rows_of(tables.actions.where(is_sampled))
 
 
 def test_rebuilding_rankings_leaves_other_days_and_sets_bad_keys_aside(spark, tmp_path, store):
@@ -88,7 +88,8 @@ def test_rebuilding_rankings_leaves_other_days_and_sets_bad_keys_aside(spark, tm
 def test_weeks_come_from_sketches_of_days_no_longer_in_the_log(spark, tmp_path, store):
     for day in ("2024-01-09", "2024-01-14"):
         rows = [action("", f"{day} 10:00:00"), action(day, f"{day} 11:00:00"), action(None, f"{day} 12:00:00")]
-        estimates = exports.update_visitor_sketches(ParquetTables(spark, write_tables(tmp_path / day, user_visit_action=rows)), store)
+        folder = write_tables(tmp_path / day, user_visit_action=rows)
+        estimates = exports.update_visitor_sketches(ParquetTables(spark, folder), store)
     assert rows_of(estimates.where("span = 'week'")) == [("week", "2024-01-08", 6, 1, 3)]
 
 

@@ -33,7 +33,8 @@ def test_an_unusable_condition_fails_before_any_write(odd_shop, store, condition
 
 def test_the_ad_job_takes_its_threshold(spark, tmp_path, store):
     Inbox(spark, tmp_path / "inbox", "ads_log").deliver([message(number, "5,N,Ash,u,1") for number in range(3)])
-    assert cli.main(["ads", "--folder", str(tmp_path / "inbox"), "--store", store, "--threshold", "3", "--once", "--audit"]) == 0
+    places = ["--folder", str(tmp_path / "inbox"), "--store", store]
+    assert cli.main(["ads", *places, "--threshold", "3", "--once", "--audit"]) == 0
     assert rows_of(AuditedAdClickJob(spark, store).ledger.read()) == [(0, 0, 0, 3, 1, 3)]
 
 

@@ -28,6 +28,10 @@ def test_unusable_conditions_are_refused(text):
         Condition.from_json(text)
 
 
+def test_half_a_surrogate_pair_becomes_the_replacement_character():
+    assert Condition.from_json(r'{"keywords": "\ud83c,\ud83c\udf31"}').keywords == ("\ufffd", "🌱")
+
+
 def test_a_repeated_hop_keeps_its_first_place():
     assert flow_hops([1, 2, 1, 2, 3, 3]) == (Hop(1, 1, 2), Hop(2, 2, 1), Hop(4, 2, 3), Hop(5, 3, 3))
 

@@ -23,14 +23,16 @@ def test_times_are_utc_and_come_back_unchanged(spark):
 
 
 def test_the_day_changes_at_utc_midnight(spark):
-    days = frame(spark, [(0,), (1553126399999,), (1553126400000,), (10**13 - 1,)], "ts bigint")
-    assert rows_of(days.select(day_text(F.col("ts")))) == [("1970-01-01",), ("2019-03-20",), ("2019-03-21",), ("2286-11-20",)]
+    days = {0: "1970-01-01", 1553126399999: "2019-03-20", 1553126400000: "2019-03-21", 10**13 - 1: "2286-11-20"}
+    times = frame(spark, [(ts,) for ts in days], "ts bigint")
+    assert dict(times.select("ts", day_text(F.col("ts"))).collect()) == days
 
 
 def test_percentages_follow_the_exact_binary_value_half_even(spark):
     fractions = [(part, whole) for whole in (3, 32, 160, 800, 20_000) for part in range(min(whole, 400) + 1)]
     share = F.col("part") / F.col("whole")
-    shown = frame(spark, fractions, "part int, whole int").select("*", percent(share), percent(share, leading_zero=False))
+    table = frame(spark, fractions, "part int, whole int")
+    shown = table.select("*", percent(share), percent(share, leading_zero=False))
     for part, whole, with_zero, without_zero in shown.collect():
         assert with_zero == f"{part / whole * 100:.2f}%"
         assert without_zero == with_zero.removeprefix("0")

@@ -13,9 +13,9 @@ from shoptrail.sources.tables import ParquetTables
 from tests.support import action, assert_same_rows, duck, frame, rows_of
 
 
-@pytest.fixture(scope="module")
-def sample(spark, data_root):
-    return ParquetTables(spark, data_root / "sf0.1")
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def sample(request, spark, data_root):
+    return ParquetTables(spark, data_root / request.param)
 
 
 @pytest.fixture(scope="module")
@@ -104,17 +104,15 @@ class TestRecommendations:
             WHERE click_product_id <> -1 AND action_date {comparison} '{FIRST_TEST_DAY}' GROUP BY ALL"""
         return defaultdict(set, {user: set(products) for user, products in exact(tables, sql)})
 
-    @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-    def test_more_hits_than_popular_products(self, spark, data_root, store, size):
-        tables = ParquetTables(spark, data_root / size)
-        seen, later = self.clicked(tables, "<"), self.clicked(tables, ">=")
+    def test_more_hits_than_popular_products(self, spark, sample, store):
+        seen, later = self.clicked(sample, "<"), self.clicked(sample, ">=")
         users = Counter(product for products in seen.values() for product in products)
         popular = sorted(users, key=lambda product: (-users[product], product))
         baseline = sum(
             len(later[user].intersection([product for product in popular[: len(own) + 10] if product not in own][:10]))
             for user, own in seen.items()
         )
-        offers = recommendations.train_and_publish(tables.actions, FIRST_TEST_DAY, store).collect()
+        offers = recommendations.train_and_publish(sample.actions, FIRST_TEST_DAY, store).collect()
         hits = sum(product in later[user] for user, _, product in offers)
         assert tuple(quality(spark, store)) == (hits, baseline)
         assert hits > baseline
@@ -133,14 +131,15 @@ class TestRecommendations:
 class TestSegments:
     def test_eight_segments_explain_much_of_the_variance(self, spark, sample, store):
         found = segments.interest_segments(sample.actions, store).toArrow().to_pandas().set_index("user_id")
-        clicks = exact(sample, "SELECT user_id, click_category_id, count(*) FROM typed WHERE kind = 'click' GROUP BY ALL")
-        counts = pd.DataFrame(clicks).pivot(index=0, columns=1, values=2).fillna(0)
+        clicks = "SELECT user_id, click_category_id, count(*) FROM typed WHERE kind = 'click' GROUP BY ALL"
+        counts = pd.DataFrame(exact(sample, clicks)).pivot(index=0, columns=1, values=2).fillna(0)
         counts = counts[counts.sum(axis=1) >= 5]
         assert found.click_count.to_dict() == counts.sum(axis=1).to_dict()
         shares = counts.div(counts.sum(axis=1), axis=0)
         by_segment = shares.groupby(found.segment)
         assert sorted(by_segment.groups) == list(range(8))
-        assert ((shares - by_segment.transform("mean")) ** 2).sum().sum() < 0.7 * ((shares - shares.mean()) ** 2).sum().sum()
+        within, overall = (shares - by_segment.transform("mean")) ** 2, (shares - shares.mean()) ** 2
+        assert within.sum().sum() < 0.7 * overall.sum().sum()
         sizes, means = by_segment.size(), by_segment.mean()
         for segment, size, category, share in spark.read.parquet(f"{store}/profiles").collect():
             assert (size, share) == pytest.approx((sizes[segment], means.loc[segment, category]))
@@ -148,14 +147,16 @@ class TestSegments:
     def test_equal_profiles_share_a_segment_even_with_few_users(self, spark, store):
         clicks = {1: [1, 2] * 3, 2: [1, 2] * 5, 3: [2**40] * 5, 4: [1, None, -1, 1, 1, 1]}
         rows = [action(user_id=user, click_category_id=category) for user in clicks for category in clicks[user]]
-        found = {row.user_id: row.segment for row in segments.interest_segments(frame(spark, rows, "user_visit_action"), store).collect()}
+        assigned = segments.interest_segments(frame(spark, rows, "user_visit_action"), store)
+        found = dict(assigned.select("user_id", "segment").collect())
         assert found.keys() == {1, 2, 3} and found[1] == found[2] != found[3]
 
 
 class TestForecast:
     def test_the_daily_rhythm_beats_a_flat_mean(self, spark, sample, store):
         found = forecast.forecast_day(sample.ad_clicks, FORECAST_DAY, store).collect()
-        flat = dict(exact(sample, "SELECT area, count(*) / 120 FROM clicks WHERE day BETWEEN '2024-01-23' AND '2024-01-27' GROUP BY ALL"))
+        means = "SELECT area, count(*) / 120 FROM clicks WHERE day BETWEEN '2024-01-23' AND '2024-01-27' GROUP BY ALL"
+        flat = dict(exact(sample, means))
         error = sum(abs(row.forecast_clicks - row.actual_clicks) for row in found)
         flat_error = sum(abs(flat.get(row.area, 0) - row.actual_clicks) for row in found)
         assert tuple(quality(spark, store)) == pytest.approx((error, flat_error))
@@ -180,7 +181,8 @@ class TestVectors:
             FROM steps WHERE click_product_id <> -1 AND action_date >= '{FIRST_TEST_DAY}' QUALIFY a <> b ORDER BY ALL"""
         pairs = [pair for pair in exact(sample, later) if vector.keys() >= set(pair)]
         firsts, seconds = (np.array([vector[product] for product in side]) for side in zip(*pairs))
-        together, by_chance = (firsts * seconds).sum(axis=1), (firsts * np.random.default_rng(0).permutation(seconds)).sum(axis=1)
+        shuffled = np.random.default_rng(0).permutation(seconds)
+        together, by_chance = (firsts * seconds).sum(axis=1), (firsts * shuffled).sum(axis=1)
         assert area_under_curve([*together, *by_chance], [True] * len(pairs) + [False] * len(pairs)) > 0.65
 
     def test_every_clicked_product_gets_a_unit_vector(self, spark, odd):

@@ -50,10 +50,8 @@ def test_neighbours_hold_across_slices_and_copies(spark, rng, before, after):
         expected.update((key, *row, *[values.get(place + step) for step in offsets]) for place, row in enumerate(rows))
     rows = [(*row, weight) for row, weight in counted.items()] + [(None, 5, 1, 3), (0, None, 1, 2)]
 
-    result = with_neighbours(
-        frame(spark, rows, "key int, time int, value int, weight bigint"),
-        *(["key"], ["time", "value"], tens("time"), ["value"], before, after),
-    )
+    table = frame(spark, rows, "key int, time int, value int, weight bigint")
+    result = with_neighbours(table, ["key"], ["time", "value"], tens("time"), ["value"], before, after)
 
     surroundings = [name for name in result.columns if name != "weight"]
     assert_same_rows(result.groupBy(*surroundings).sum("weight"), [(*row, n) for row, n in expected.items()])
@@ -79,8 +77,8 @@ def test_latest_event_is_found_in_any_earlier_slice(spark, rng, inclusive):
         (key, time, max((at for owner, at in events if owner == key and at < time + inclusive), default=None))
         for key, time in rows
     ]
-    schema = "key int, time int"
-    result = with_latest_event(frame(spark, rows, schema), frame(spark, events, schema), ["key"], "time", tens("time"), inclusive)
+    sides = [frame(spark, side, "key int, time int") for side in (rows, events)]
+    result = with_latest_event(*sides, ["key"], "time", tens("time"), inclusive)
     assert_same_rows(result.select("key", "time", "event.time"), expected)
 
 
@@ -137,9 +135,12 @@ def test_components_follow_long_chains(spark, rng):
     assert_same_rows(connected_components(frame(spark, edges, "source int, target int")), components_of(edges))
 
 
-def test_page_rank_equals_the_matrix_iteration(spark, rng, monkeypatch):
+@pytest.mark.parametrize("dead_ends", [True, False])
+def test_page_rank_equals_the_matrix_iteration(spark, rng, monkeypatch, dead_ends):
     monkeypatch.setattr(graphs, "_EDGES_PER_TILE", 2)
     weights = {(rng.randrange(20), rng.randrange(5, 25)): rng.randint(1, 9) for _ in range(70)}
+    if not dead_ends:
+        weights |= {(node, 0): 1 for node in range(25)}
     nodes = sorted({node for edge in weights for node in edge})
     matrix = np.array([[weights.get((source, target), 0.0) for target in nodes] for source in nodes])
     matrix[matrix.sum(axis=1) == 0] = 1
@@ -200,7 +201,8 @@ def test_shortened_sequences_hold_the_same_patterns(spark, events, shorten_above
 
 
 def membership_table(spark, sets):
-    return frame(spark, [(owner, element) for owner, group in enumerate(sets) for element in group], "owner int, element int")
+    rows = [(owner, element) for owner, group in enumerate(sets) for element in group]
+    return frame(spark, rows, "owner int, element int")
 
 
 @pytest.mark.parametrize(("minimum", "min_size"), [(0.5, 5), (0.3, 1), (1.0, 1)])
@@ -227,5 +229,5 @@ def test_connecting_links_give_the_same_components_as_all_links(spark, rng, min_
 
 
 def test_a_large_group_in_step_needs_one_link_per_member(spark):
-    memberships = spark.range(30_000).select((F.col("id") % 10_000).alias("owner"), F.floor(F.col("id") / 10_000).alias("element"))
+    memberships = spark.range(10_000).select("id", F.explode(F.lit([1, 2, 3]))).toDF("owner", "element")
     assert overlaps.connecting_links(memberships, 3).count() == 9_999

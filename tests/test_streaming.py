@@ -21,6 +21,7 @@ BATCHES = {
     "ads_log": [[row for row in ODD["ads_log"] if row[1] == number] for number in DELIVERIES],
     "user_visit_action": [ODD["user_visit_action"][start::3] for start in range(3)],
 }
+EXACT_REACH = f"WITH {AD_CLICKS} SELECT day, ad_id, count(*), count(DISTINCT user_id) FROM clicks GROUP BY ALL"
 
 
 def crash_after_writing(job, *inputs):
@@ -70,7 +71,7 @@ def expected(odd_shop):
         (ad_totals.DailyTotals, streams.AD_CLICKS_DAILY_SQL),
         (ad_totals.UserCounters, f"SELECT day, user_id, ad_id, click_count FROM ({streams.STREAM_USER_AD_COUNTS_SQL})"),
         (ad_totals.LastHourCounts, streams.STREAM_AD_CLICKS_LAST_HOUR_SQL),
-        (ad_totals.DailyReach, f"WITH {AD_CLICKS} SELECT day, ad_id, count(*), count(DISTINCT user_id) FROM clicks GROUP BY ALL"),
+        (ad_totals.DailyReach, EXACT_REACH),
     ],
     ids=["daily totals", "user counters", "last hour", "reach"],
 )
@@ -138,7 +139,8 @@ def test_the_whole_ad_click_job(run_with_restarts, expected):
 
 def test_blacklist_taken_over(spark, odd_shop, run_with_restarts, expected):
     tables = ParquetTables(spark, odd_shop)
-    job = run_with_restarts(blacklist.BlacklistJob, prepare=lambda job: job.take_over(tables.banned_users, tables.user_counters))
+    earlier = tables.banned_users, tables.user_counters
+    job = run_with_restarts(blacklist.BlacklistJob, prepare=lambda job: job.take_over(*earlier))
     assert_same_rows(job.bans().drop("admitted_clicks"), expected(streams.AD_BLACKLIST_WARM_START_SQL))
 
 
@@ -147,6 +149,7 @@ def test_a_ban_starts_with_the_next_batch_of_a_running_job(spark, tmp_path, stor
         ["1553040000000,N,Ash,u1,1", "1553040001000,N,Birch,u2,1", "1553126399999,N,Ash,u3,2"],
         ["1553040002000,N,Ash,u1,1", "1553040003000,N,Ash,u1,3", "1553126400000,N,Ash,u3,2"],
         ["bad,line"],
+        [],
         ["1553126401000,S,Dune,u1,4", "1553040004000,N,Birch,u2,4"],
     ]
     inbox, job = Inbox(spark, tmp_path / "inbox", "ads_log"), blacklist.AdClickJob(spark, store, threshold=2)
@@ -159,7 +162,10 @@ def test_a_ban_starts_with_the_next_batch_of_a_running_job(spark, tmp_path, stor
         query.stop()
     assert rows_of(job.bans()) == [("u1", 1, 3, 1)]
     assert job.admitted_clicks().count() == 7
-    assert rows_of(job.rankings.read()) == [("2019-03-20", "N", '[{"1":3},{"2":1},{"3":1}]'), ("2019-03-21", "N", '[{"2":1}]')]
+    assert rows_of(job.rankings.read()) == [
+        ("2019-03-20", "N", '[{"1":3},{"2":1},{"3":1}]'),
+        ("2019-03-21", "N", '[{"2":1}]'),
+    ]
 
 
 def test_a_batch_republishes_only_the_days_it_touches(spark, tmp_path, store):
@@ -195,7 +201,8 @@ def test_a_late_row_breaks_a_published_jump(spark, tmp_path, store):
 def test_kafka_records_become_messages_with_different_ids(spark):
     received = datetime(2024, 1, 22, tzinfo=timezone.utc)
     records = [(partition, offset, received, "5,岚,Ash,u,1".encode()) for partition in (0, 1) for offset in (0, 1)]
-    messages = messages_from_records(frame(spark, records, "partition int, offset bigint, timestamp timestamp, value binary"))
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    messages = messages_from_records(frame(spark, records, schema))
     assert messages.dtypes == frame(spark, [], "ads_log").dtypes
     assert len({row.msg_id for row in messages.collect()}) == 4
     assert messages.first().line == "5,岚,Ash,u,1"
