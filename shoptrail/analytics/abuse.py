@@ -11,20 +11,21 @@ from shoptrail.analytics.ads import USER_COUNTER_KEY, count_clicks
 from shoptrail.functions.formats import ratio
 from shoptrail.functions.times import DAY_MS, HOUR_MS, SECOND_MS, period_no, period_start
 from shoptrail.operators.graphs import connected_components
-from shoptrail.operators.joins import lookup, with_membership
+from shoptrail.operators.joins import lookup, skew_join, with_membership
 from shoptrail.operators.ordered import running_total
 from shoptrail.operators.overlaps import connecting_links
 from shoptrail.workspace import materialize
 
 # A user is banned on reaching this many clicks on one ad in one day.
 BAN_THRESHOLD = 100
+# The live job cuts a batch this often, and a ban takes effect with the next one.
 BATCH_INTERVAL_S = 5
 CANDIDATE_THRESHOLDS = (10, 20, 50, 100, 200, 500)
 
 
 def without_banned(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The clicks of users who are not on the blacklist, by exact text."""
-    return clicks.join(blacklist, "user_id", "left_anti").select(*clicks.columns)
+    return skew_join(clicks, blacklist, "user_id", "left_anti").select(*clicks.columns)
 
 
 def replay_bans(clicks: DataFrame, threshold: int = BAN_THRESHOLD, interval_s: int = BATCH_INTERVAL_S) -> DataFrame:
@@ -37,7 +38,7 @@ def replay_bans(clicks: DataFrame, threshold: int = BAN_THRESHOLD, interval_s: i
     banned = materialize(users.where(F.col("peak") >= threshold).select("user_id"))
     interval_ms = interval_s * SECOND_MS
     batch_end = period_start(F.unix_millis("received_at"), interval_ms) + interval_ms
-    their_clicks = clicks.join(banned, "user_id", "left_semi").withColumn("batch_end", batch_end)
+    their_clicks = skew_join(clicks, banned, "user_id", "left_semi").withColumn("batch_end", batch_end)
     arrivals = materialize(count_clicks(their_clicks, [*USER_COUNTER_KEY, "batch_end"]))
     count, arrival_hour = F.col("click_count"), period_no(F.col("batch_end"), HOUR_MS)
     bans = (
@@ -102,7 +103,7 @@ def rolling_day_abuse(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> Data
         F.struct((F.col("ts") + DAY_MS).alias("at"), F.lit(-1).alias("change")),
     )
     timeline = (
-        lookup(clicks, suspects, pair)
+        skew_join(clicks, suspects, pair)
         .select(*pair, "caught_daily", F.inline(changes))
         .groupBy(*pair, "caught_daily", "at")
         .agg(F.sum("change").alias("change"))
@@ -125,10 +126,10 @@ def net_counts(clicks: DataFrame, blacklist: DataFrame, threshold: int = BAN_THR
     Unlike the live job, this takes back what a listed or over-limit user clicked before their ban.
     """
     counters = materialize(count_clicks(clicks, USER_COUNTER_KEY))
-    count, abusive = F.col("click_count"), F.col("abusive")
+    count, abusive = F.col("click_count"), F.col("listed").isNotNull()
     abusers = counters.where(count >= threshold).select("user_id").union(blacklist.select("user_id")).distinct()
     return (
-        with_membership(counters, abusers, "user_id", "abusive")
+        counters.join(abusers.withColumn("listed", F.lit(True)), "user_id", "left")
         .groupBy("day", "ad_id")
         .agg(
             F.sum(count).alias("gross_clicks"),

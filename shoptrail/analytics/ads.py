@@ -110,24 +110,23 @@ def order_attribution(clicks: DataFrame, actions: DataFrame, lookback_ms: int =
 def orders_after_clicks(clicks: DataFrame, actions: DataFrame, within_ms: int = HOUR_MS) -> DataFrame:
     """Every click and order of one user where the order follows within ``within_ms``. Works on streams too.
 
-    A click is offered to its own period and the next, and the period is part of the join key. A busy user
-    thus spreads over many tasks, and an order meets only the clicks near it.
+    Time is cut into periods of that length, and an order looks into its own period and the one before. With
+    the period in the join key, a busy user spreads over many tasks and an order meets only nearby clicks.
     """
-    period = period_no(F.col("ts"), within_ms)
-    offers = clicks.select(
-        "msg_id", "ad_id", "ts", F.col("user_id").alias("user"), F.explode(F.array(period, period + 1)).alias("period")
-    )
     ordered_ms = F.col("second") * SECOND_MS
+    period = period_no(ordered_ms, within_ms)
     orders = timed_orders(actions).select(
         "user_id",
         "session_id",
         "action_time",
         "second",
         F.col("user_id").cast("string").alias("user"),
-        period_no(ordered_ms, within_ms).alias("period"),
+        F.explode(F.array(period - 1, period)).alias("period"),
     )
     return (
-        offers.join(orders, ["user", "period"])
+        clicks.select("msg_id", "ad_id", "ts", F.col("user_id").alias("user"))
+        .withColumn("period", period_no(F.col("ts"), within_ms))
+        .join(orders, ["user", "period"])
         .withColumn("lag_ms", ordered_ms - F.col("ts"))
         .where(F.col("lag_ms").between(0, within_ms))
         .select("msg_id", "ad_id", "user_id", "session_id", "action_time", "lag_ms")

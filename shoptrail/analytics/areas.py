@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.products import product_clicks
 from shoptrail.functions.formats import percent, ratio
+from shoptrail.operators.joins import skew_join
 from shoptrail.operators.ranking import rank_by_count, top_k_with_ties
 
 # The word for "other", under which a remark sums up the remaining cities.
@@ -17,7 +18,7 @@ REST_LABEL = "其他"
 
 def located_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """The product clicks made in a known city, with its ``area`` and ``city_name``."""
-    located = product_clicks(actions).join(cities, "city_id")
+    located = skew_join(product_clicks(actions), cities, "city_id")
     return located.select("area", "city_id", "city_name", "product_id", "user_id")
 
 
@@ -89,7 +90,8 @@ def click_rollup(actions: DataFrame, cities: DataFrame, products: DataFrame) ->
     Users and products are de-duplicated at the finest level before they are copied to the coarser ones.
     """
     levels = ["area", "city_name", "extend_info"]
-    clicks = located_clicks(actions, cities).join(products, "product_id", "left")
+    sellers = products.select("product_id", "extend_info")
+    clicks = skew_join(located_clicks(actions, cities), sellers, "product_id", "left")
     finest = clicks.unpivot(levels, ["user_id", "product_id"], "role", "id").groupBy(*levels, "role", "id").count()
     depth = F.col("depth")
     is_user = F.col("role") == "user_id"

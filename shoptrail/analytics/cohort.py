@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.condition import Condition
+from shoptrail.operators.joins import skew_join
 
 
 def within_dates(condition: Condition) -> Column:
@@ -32,5 +33,5 @@ def select_cohort(actions: DataFrame, users: DataFrame, condition: Condition) ->
 
     Bounds enter the plan as literals, never as query text, and reach the scans as pushed filters.
     """
-    members = users.where(within_ages(condition))
-    return actions.where(within_dates(condition)).join(members, "user_id", "left_semi").select(*actions.columns)
+    members = users.where(within_ages(condition)).select("user_id")
+    return skew_join(actions.where(within_dates(condition)), members, "user_id", "left_semi").select(*actions.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_category_click, is_session_step, search_term
 from shoptrail.functions.times import hour_text
+from shoptrail.operators.joins import skew_join
 from shoptrail.operators.ordered import with_latest_event
 from shoptrail.operators.ranking import top_k
 
@@ -19,8 +20,7 @@ def searches(actions: DataFrame) -> DataFrame:
 def top_keywords(actions: DataFrame, cities: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most searched keywords of each area, with the number of users behind them."""
     counts = (
-        searches(actions)
-        .join(cities, "city_id")
+        skew_join(searches(actions), cities, "city_id")
         .groupBy("area", "keyword")
         .agg(F.count("*").alias("search_count"), F.count_distinct("user_id").alias("user_count"))
     )

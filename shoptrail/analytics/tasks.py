@@ -13,6 +13,7 @@ from shoptrail.analytics.cohort import within_ages, within_dates
 from shoptrail.analytics.pages import HOP_SCHEMA, hop_rates
 from shoptrail.condition import Condition
 from shoptrail.functions.times import hour_text
+from shoptrail.operators.joins import skew_join
 from shoptrail.operators.ordered import with_neighbours
 from shoptrail.sources.literals import literal_table
 
@@ -48,7 +49,7 @@ def category_leaders(actions: DataFrame, users: DataFrame, tasks: Tasks, k: int
 
     A cohort is decided by date and age alone, so the log is counted by those two before it meets the tasks.
     """
-    cells = category_counts(actions.join(users, "user_id"), ["action_date", "age"])
+    cells = category_counts(_with_traits(actions, users), ["action_date", "age"])
     return top_categories(sum_counts(_per_task(cells, tasks), ["task_id"]), k, ["task_id"])
 
 
@@ -63,7 +64,7 @@ def flow_conversions(actions: DataFrame, users: DataFrame, tasks: Tasks) -> Data
     lanes = {task_id: f"lane_{number}" for number, task_id in enumerate(flows)}
     order = ["action_time", "page_id", *lanes.values()]
     views = (
-        actions.join(users, "user_id")
+        _with_traits(actions, users)
         .withColumns({lanes[task_id]: F.when(_in_cohort(flows[task_id]), F.col("page_id")) for task_id in flows})
         .groupBy("session_id", *order)
         .agg(F.count("*").alias("weight"))
@@ -82,7 +83,8 @@ def flow_conversions(actions: DataFrame, users: DataFrame, tasks: Tasks) -> Data
 
 def matching_sessions(actions: DataFrame, users: DataFrame, cities: DataFrame, tasks: Tasks) -> DataFrame:
     """Each task's sessions in which every list of the condition is met by some row of the cohort."""
-    rows = actions.where(F.col("session_id").isNotNull()).join(users, "user_id").join(cities, "city_id", "left")
+    located = skew_join(actions.where(F.col("session_id").isNotNull()), cities, "city_id", "left")
+    rows = _with_traits(located, users, "professional", "gender")
     verdicts = [
         F.when(_in_cohort(condition), F.struct(F.lit(task_id), _unmet_lists(condition)))
         for task_id, condition in _usable(tasks).items()
@@ -110,6 +112,11 @@ def _unmet_lists(condition: Condition) -> Column:
     return reduce(Column.bitwiseOR, bits, F.lit(0))
 
 
+def _with_traits(actions: DataFrame, users: DataFrame, *traits: str) -> DataFrame:
+    """The actions of registered users, with their ``age`` and further ``traits``."""
+    return skew_join(actions, users.select("user_id", "age", *traits), "user_id")
+
+
 def _per_task(rows: DataFrame, tasks: Tasks) -> DataFrame:
     """One copy of each row, with ``task_id``, for every cohort that holds its ``action_date`` and ``age``."""
     holders = [F.when(_in_cohort(condition), F.lit(task_id)) for task_id, condition in _usable(tasks).items()]

@@ -10,6 +10,7 @@ from shoptrail.functions.actions import KINDS, action_kind, is_category_click
 from shoptrail.functions.formats import ratio
 from shoptrail.functions.times import calendar_day, time_text
 from shoptrail.operators.gaps import split_at_gaps
+from shoptrail.operators.joins import skew_join
 
 
 def dated_actions(actions: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def rolling_active_users(actions: DataFrame, cities: DataFrame, days: int = 7) -
     An active day covers the following ones until the user is active again. Each user thus counts once per
     day covered, and no second de-duplication is needed.
     """
-    user_days = dated_actions(actions).join(cities, "city_id").select("area", "user_id", "day").distinct()
+    user_days = skew_join(dated_actions(actions), cities, "city_id").select("area", "user_id", "day").distinct()
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("area", "user_id").orderBy("day")), "day")
     return (
         user_days.withColumn("covered", F.least(until_next, F.lit(days)))

@@ -5,21 +5,21 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from shoptrail.analytics.abuse import BAN_THRESHOLD, BATCH_INTERVAL_S
 from shoptrail.condition import InvalidCondition
 from shoptrail.plans.reports import Destination, ReportRun
-from shoptrail.plans.warehouse import load_warehouse
+from shoptrail.plans.warehouse import WAREHOUSE_TABLES, load_warehouse
 from shoptrail.queries.catalog import all_queries
 from shoptrail.session import open_session
 from shoptrail.sinks.console import print_report
 from shoptrail.sinks.jdbc import Database
 from shoptrail.sinks.parquet import ReportFolder
 from shoptrail.sources.schemas import SCHEMAS, SchemaMismatch
-from shoptrail.sources.streams import BACKLOG_BYTES_PER_BATCH, file_stream, kafka_messages
+from shoptrail.sources.streams import BACKLOG_BYTES_PER_BATCH, file_stream, kafka_messages, text_messages
 from shoptrail.sources.tables import CatalogTables, ParquetTables
 from shoptrail.streaming.audit import AuditedAdClickJob
 from shoptrail.streaming.blacklist import AdClickJob
@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         return options
@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     source = ads.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     source.add_argument("--folder", help="folder in which Parquet files of ad messages arrive")
+    source.add_argument("--text", metavar="FOLDER", help="folder in which text files of ad lines arrive")
     ads.add_argument("--topic", default="ads_log", help="Kafka topic (default: %(default)s)")
     ads.add_argument("--store", required=True, help="shared folder for the checkpoint and all results")
     ads.add_argument("--threshold", type=int, default=BAN_THRESHOLD, help="clicks to a ban (default: %(default)s)")
@@ -76,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--input", required=True, help="folder of Parquet tables")
     load.add_argument("--database", required=True, help="catalog database to fill")
     load.add_argument("--location", help="folder for the tables' data (default: the catalog's own)")
+    load.add_argument("--tables", nargs="+", choices=SCHEMAS, default=WAREHOUSE_TABLES, help="default: %(default)s")
 
     query = command("query", _run_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="a name from the list command")
@@ -115,6 +117,8 @@ def _run_ad_job(args: argparse.Namespace) -> None:
         job.take_over(earlier.banned_users, earlier.user_counters)
     if args.kafka:
         messages = kafka_messages(spark, args.kafka, args.topic)
+    elif args.text:
+        messages = text_messages(spark, args.text)
     else:
         messages = file_stream(spark, args.folder, SCHEMAS["ads_log"], BACKLOG_BYTES_PER_BATCH)
     job.start(messages, interval_s=None if args.once else args.interval).awaitTermination()
@@ -123,7 +127,7 @@ def _run_ad_job(args: argparse.Namespace) -> None:
 def _load_warehouse(args: argparse.Namespace) -> None:
     """Load the action log and the master tables into a catalog database."""
     spark = open_session("shoptrail load", hive=True)
-    load_warehouse(ParquetTables(spark, args.input), args.database, args.location)
+    load_warehouse(ParquetTables(spark, args.input), args.database, args.location, args.tables)
 
 
 def _run_query(args: argparse.Namespace) -> None:

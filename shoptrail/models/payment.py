@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.sessions import timed_steps
 from shoptrail.functions.actions import KINDS, action_kind, age_band
-from shoptrail.functions.times import period_no, time_text
+from shoptrail.functions.times import time_text
 from shoptrail.models.classifier import fit_classifier, with_score
 from shoptrail.models.evaluation import report_quality, roc_auc
+from shoptrail.operators.ranking import top_k
 from shoptrail.workspace import materialize
 
 OPENING_S = 60
@@ -18,37 +19,39 @@ FEATURES = ("steps", *KINDS, "unpaid_order", "active_share", "last_page", "profe
 
 
 def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
-    """Per session: its ``start``, the `FEATURES` of its opening and user, and whether it ``paid`` afterwards."""
+    """Per session: its ``start``, the `FEATURES` of its opening and user, and whether it ``paid`` afterwards.
+
+    Rows are counted per second first. The opening then lies within a fixed number of a session's rows, which
+    a top-k cut finds without gathering the session.
+    """
     steps = timed_steps(actions)
-    last_payment = F.max(F.when(F.col("pay_category_ids").isNotNull(), F.col("second")))
-    outcomes = steps.groupBy("session_id").agg(
-        F.min("second").alias("start"),
-        F.coalesce(last_payment > F.min("second") + OPENING_S, F.lit(False)).alias("paid"),
+    counts = {"steps": F.count("*"), **{kind: F.count_if(action_kind() == kind) for kind in KINDS}}
+    seconds = steps.groupBy("session_id", "second").agg(
+        F.min("user_id").alias("user_id"),
+        F.max("page_id").alias("page_id"),
+        *[count.alias(name) for name, count in counts.items()],
     )
-    # An opening touches two periods at most. Joining on the period too keeps a long session's rows apart.
-    first_period = period_no(F.col("start"), OPENING_S)
-    outcomes = outcomes.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-    counts = {kind: F.count_if(F.col("kind") == kind) for kind in KINDS}
     openings = (
-        steps.withColumns({"kind": action_kind(), "period": period_no(F.col("second"), OPENING_S)})
-        .join(outcomes.repartition("session_id", "period"), ["session_id", "period"])
+        top_k(seconds, OPENING_S + 1, ["second"], ["session_id"])
+        .withColumn("start", F.min("second").over(Window.partitionBy("session_id")))
         .where(F.col("second") <= F.col("start") + OPENING_S)
-        .groupBy("session_id", "start", "paid")
+        .groupBy("session_id", "start")
         .agg(
             F.min("user_id").alias("user_id"),
-            F.log1p(F.count("*")).alias("steps"),
-            *[F.log1p(count).alias(kind) for kind, count in counts.items()],
-            (counts["order"] > counts["pay"]).alias("unpaid_order"),
+            (F.sum("order") > F.sum("pay")).alias("unpaid_order"),
             ((F.max("second") - F.col("start")) / OPENING_S).alias("active_share"),
-            F.max(F.struct("second", "page_id")).page_id.cast("string").alias("last_page"),
+            F.max_by("page_id", "second").cast("string").alias("last_page"),
+            *[F.log1p(F.sum(name)).alias(name) for name in counts],
         )
     )
-    traits = users.select(
-        "user_id",
-        *[F.lower(F.trim(name)).alias(name) for name in ("professional", "gender")],
-        age_band().cast("string").alias("age_band"),
+    payments = steps.where(F.col("pay_category_ids").isNotNull())
+    traits = users.select("user_id", "professional", "gender", age_band().cast("string").alias("age_band"))
+    paid = F.coalesce(F.col("last_payment") > F.col("start") + OPENING_S, F.lit(False))
+    return (
+        openings.join(payments.groupBy("session_id").agg(F.max("second").alias("last_payment")), "session_id", "left")
+        .join(traits, "user_id", "left")
+        .select("session_id", "start", paid.alias("paid"), *FEATURES)
     )
-    return openings.join(traits, "user_id", "left").select("session_id", "start", "paid", *FEATURES)
 
 
 def train_and_score(actions: DataFrame, users: DataFrame, first_test_day: str, output: str) -> DataFrame:

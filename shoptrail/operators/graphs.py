@@ -63,7 +63,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     All dead ends spread their score evenly, so they are lumped into one null node with an edge to every node
     (Ipsen and Selee, "PageRank Computation, with Special Attention to Dangling Nodes", 2007). An iteration
-    then needs no global sum. It is one shuffle of the scores, and several share one shuffle of the edges.
+    then needs no global sum. It shuffles only scores, and several share one shuffle of the edges.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -118,7 +118,7 @@ def absorption_chances(
     """
     few = states.select("node", "direct").limit(direct_limit + 1).collect()
     if not 0 < len(few) <= direct_limit:
-        return _iterate_chances(states, moves, tolerance)
+        return _iterate_chances(*_without_loops(states, moves), tolerance)
     place = {state.node: number for number, state in enumerate(few)}
     steps = np.zeros((len(few), len(few)))
     for source, target, share in moves.select("source", "target", "share").collect():
@@ -139,6 +139,19 @@ def _solve_chances(steps: np.ndarray, direct: np.ndarray) -> np.ndarray:
     return chances
 
 
+def _without_loops(states: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chain as seen when it leaves a node. Staying changes no chance, but would slow the iteration down."""
+    is_loop = F.col("source") == F.col("target")
+    loops = moves.where(is_loop).select("source", F.col("share").alias("stays"))
+    leaves = 1 - F.zeroifnull("stays")
+    states = states.join(loops, F.col("node") == F.col("source"), "left")
+    moves = moves.where(~is_loop).join(loops, "source", "left")
+    return (
+        materialize(states.select("node", (F.col("direct") / leaves).alias("direct"))),
+        materialize(moves.select("source", "target", (F.col("share") / leaves).alias("share"))),
+    )
+
+
 def _iterate_chances(states: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
     """Look one step further per iteration. ``open``, the chance of being undecided yet, bounds the error."""
     state = IterationState(states.sparkSession)

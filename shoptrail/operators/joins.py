@@ -1,38 +1,90 @@
-"""Equi-joins with a twist. None forces a broadcast: Spark decides that from the measured size."""
+"""Equi-joins for data in which one key can hold much of the rows."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from this share of the rows on, so there are at most a thousand.
+HOT_SHARE = 0.001
 TILE_ROWS = 512
+_SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 10
+# Salts land on partitions at random, so a key needs several for each partition that it should fill.
+_SALTS_PER_PARTITION = 8
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on ``keys`` in which null is a value like any other."""
-    renamed = {key: f"right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join raw log rows to a stored table with one row per ``key``: inner, left, semi or anti.
+
+    A table within Spark's broadcast limit is broadcast. Beyond it, the keys that are hot in a sample get
+    salts in proportion to their share. Adaptive execution is not enough here: it measures skew in
+    compressed bytes, and copies of one row compress to almost nothing.
+    """
+    keys = _hashable_keys(rows, table, key)
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    salts = _salt_counts(rows, F.xxhash64(*keys))
+    # The input partition tells copies apart and, unlike a random number, is the same when a task is retried.
+    rows = rows.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
+    table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(table, [*keys, "salt"], how).drop("salt")
+
+
+def _salt_counts(rows: DataFrame, key_hash: Column) -> Column:
+    sampled = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
+    shares = sampled.withColumn("share", F.col("count") / sampled.agg(F.sum("count")).scalar())
+    hot = shares.where((F.col("share") >= HOT_SHARE) & (F.col("count") >= _MIN_SAMPLED_ROWS)).collect()
+    all_salts = _shuffle_partitions(rows) * _SALTS_PER_PARTITION
+    # Counts are powers of two, so that a row tests a few sets instead of a thousand keys.
+    by_count = defaultdict(list)
+    for value, _, share in hot:
+        by_count[2 ** int(share * all_salts).bit_length()].append(value)
+    return F.coalesce(*[F.when(key_hash.isin(values), count) for count, values in by_count.items()], F.lit(1))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the boolean ``name``: whether the row's ``key`` is in ``members``, where it must be unique."""
+    flagged = skew_join(rows, members.select(key, F.lit(True).alias(name)), key, "left")
+    return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per ``key``, such that adaptive execution can split a hot key.
+    """Join different rows to an aggregate with one row per ``key``, such that Spark can split a hot key.
 
-    It only does so if both sides come straight from a shuffle and no later step relies on the join's
-    partitioning. An aggregate by the key, before or after the join, breaks that. Joining on a hash of the
-    key as well gives the join a partitioning of its own.
+    Adaptive execution only does so if both sides come straight from a shuffle and no later step relies on
+    the join's partitioning. An aggregate by the key, before or after the join, breaks that. Joining on a
+    hash of the key as well gives the join a partitioning of its own.
     """
-    keys = [key] if isinstance(key, str) else key
+    keys = _hashable_keys(rows, table, key)
     rows, table = (side.withColumn("key_hash", F.hash(*keys)) for side in (rows, table))
     return rows.join(table, [*keys, "key_hash"], how).drop("key_hash")
 
 
-def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the boolean ``name``: whether the row's ``key`` is in ``members``, where it must be unique."""
-    flagged = lookup(rows, members.select(key, F.lit(True).alias(name)), key, "left")
-    return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))
+def _hashable_keys(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> list[str]:
+    keys = [key] if isinstance(key, str) else list(key)
+    if any(left.schema[name].dataType != right.schema[name].dataType for name in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
+    return keys
+
+
+def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on ``keys`` in which null is a value like any other."""
+    renamed = {key: f"right_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -40,7 +92,7 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
     The explicit number stops adaptive execution from merging partitions that only look small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(_shuffle_partitions(rows), *by)
 
 
 def tiled_join(

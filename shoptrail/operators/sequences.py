@@ -14,7 +14,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, skew_join
 from shoptrail.workspace import materialize, run_together
 
 MAX_PATTERN_LENGTH = 4
@@ -68,9 +68,9 @@ def frequent_patterns(events: DataFrame, min_support: float, shorten_above: int
         lambda: materialize(totals.where(F.col("sequences") >= min_count).select("item").dropna()),
         lambda: materialize(lengths.where(F.col("events") > shorten_above).select("sequence")),
     )
-    events = events.join(frequent_items, "item", "left_semi")
-    short = events.join(long_sequences, "sequence", "left_anti")
-    shortened = _decisive_events(lookup(events, long_sequences, "sequence", "left_semi"))
+    events = skew_join(events, frequent_items, "item", "left_semi")
+    short = skew_join(events, long_sequences, "sequence", "left_anti")
+    shortened = _decisive_events(skew_join(events, long_sequences, "sequence", "left_semi"))
     miner = PrefixSpan(
         sequenceCol="itemsets",
         # Half a sequence below the count, so that floating-point error cannot move the cut.

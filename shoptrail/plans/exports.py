@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shoptrail.analytics import ads, counter_dumps, estimates, sessions
+from shoptrail.operators.joins import skew_join
 from shoptrail.sinks.parquet import ReportTable, read_stored, replace_partitions, replace_table
 from shoptrail.sources.tables import Tables
 from shoptrail.workspace import run_together
@@ -14,7 +15,8 @@ def export_session_sample(tables: Tables, output: str, one_in: int = 10) -> Data
     """Write an hourly sample to ``<output>/sessions`` and all its actions to ``<output>/actions``."""
     actions = tables.actions
     sample = replace_table(sessions.sample_by_hour(actions, one_in), f"{output}/sessions")
-    replace_table(actions.join(sample, "session_id", "left_semi").select(*actions.columns), f"{output}/actions")
+    detail = skew_join(actions, sample.select("session_id"), "session_id", "left_semi")
+    replace_table(detail.select(*actions.columns), f"{output}/actions")
     return sample
 
 

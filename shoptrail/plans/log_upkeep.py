@@ -30,14 +30,14 @@ def validate_actions(tables: Tables, output: str) -> DataFrame:
 
 
 def compact_actions(tables: Tables, output: str) -> DataFrame:
-    """Write the log without resent rows, partitioned by the day on which each action happened.
+    """Write the log without resent rows to ``<output>/compacted``, partitioned by the day of each action.
 
     Rows without a valid time go to the null partition. Returns what was kept and removed per day.
     """
     kept = by_partition(quality.without_resends(tables.actions), "event_day")
-    return quality.compaction_summary(tables.actions, replace_table(kept, output, ["event_day"]))
+    return quality.compaction_summary(tables.actions, replace_table(kept, f"{output}/compacted", ["event_day"]))
 
 
 def quarantine_ad_lines(tables: Tables, output: str) -> DataFrame:
-    """Write the archived ad lines that are no clicks, with their reasons, and return them as stored."""
-    return replace_table(rejected_lines(tables.ad_messages), output)
+    """Write the archived ad lines that are no clicks to ``<output>/rejected_lines``, with their reasons."""
+    return replace_table(rejected_lines(tables.ad_messages), f"{output}/rejected_lines")

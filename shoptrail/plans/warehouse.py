@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from shoptrail.analytics import areas
@@ -11,15 +12,17 @@ from shoptrail.workspace import run_together
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 
 
-def load_warehouse(files: ParquetTables, database: str, location: str | None = None) -> CatalogTables:
-    """Replace `WAREHOUSE_TABLES` in ``database`` with the files' rows, unchanged.
+def load_warehouse(
+    files: ParquetTables, database: str, location: str | None = None, names: Sequence[str] = WAREHOUSE_TABLES
+) -> CatalogTables:
+    """Replace the tables ``names`` in ``database`` with the files' rows, unchanged.
 
     All files are checked before the first table is touched. With a ``location``, the tables' data goes
     there instead of into the catalog's own folder. The log is not partitioned here, because a partition
     value cannot tell empty text from null; `plans.log_upkeep` writes the partitioned copies.
     """
     spark = files.spark
-    run_together(spark, *[partial(files.check, name) for name in WAREHOUSE_TABLES])
+    run_together(spark, *[partial(files.check, name) for name in names])
     placement = "LOCATION :location" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placement}", {"location": location})
 
@@ -27,7 +30,7 @@ def load_warehouse(files: ParquetTables, database: str, location: str | None = N
         writer = files.table(name).write.format("parquet").mode("overwrite")
         (writer.option("path", f"{location}/{name}") if location else writer).saveAsTable(quoted(database, name))
 
-    run_together(spark, *[partial(replace, name) for name in WAREHOUSE_TABLES])
+    run_together(spark, *[partial(replace, name) for name in names])
     return CatalogTables(spark, database)
 
 

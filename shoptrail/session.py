@@ -19,7 +19,12 @@ DEFAULTS = {
 
 def open_session(name: str, hive: bool = False) -> SparkSession:
     """Open a session on whatever cluster ``spark-submit`` names, optionally with the Hive metastore."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        # Recording the call site of every column expression would slow down each batch of a stream.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
     for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:

@@ -20,6 +20,13 @@ _SEED = -1
 _VERSION = "written_in"
 
 
+class StoreAhead(ValueError):
+    """A stream is about to overwrite older batches, most likely because its checkpoint was lost."""
+
+    def __init__(self, path: str, batch_id: int):
+        super().__init__(f"{path} is ahead of batch {batch_id}; it belongs to another checkpoint")
+
+
 def _write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
@@ -33,6 +40,9 @@ class BatchLog:
         self._schema = StructType.fromDDL(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch. Only the newest batch may be stored again."""
+        if Folder(self._spark, f"{self._path}/batch={batch_id + 1}").exists():
+            raise StoreAhead(self._path, batch_id)
         _write_folder(rows.select(*self._schema.names), f"{self._path}/batch={batch_id}", self._partition_by)
 
     def read(self) -> DataFrame:
@@ -92,7 +102,7 @@ class KeyedStore:
         """Apply one batch's changes, one row per key. Only the newest batch may be applied again."""
         spans = self._spans()
         if any(span.last > batch_id for span in spans):
-            raise ValueError(f"{self._path} is ahead of batch {batch_id}; it belongs to another checkpoint")
+            raise StoreAhead(self._path, batch_id)
         self._write(self._stamped(rows, batch_id), _Span(batch_id, batch_id))
         if batch_id > 0 and batch_id % self._merge_every == 0:
             self._fold_before(batch_id, spans)

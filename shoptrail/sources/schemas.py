@@ -40,7 +40,7 @@ SCHEMAS = {
 
 
 class SchemaMismatch(ValueError):
-    """A table lacks a declared column or holds it with another type."""
+    """A table is missing, lacks a declared column or holds it with another type."""
 
 
 def bind_schema(rows: DataFrame, table: str) -> DataFrame:

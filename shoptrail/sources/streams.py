@@ -20,6 +20,17 @@ def file_stream(
     return reader.parquet(path)
 
 
+def text_messages(spark: SparkSession, path: str, bytes_per_batch: int = BACKLOG_BYTES_PER_BATCH) -> DataFrame:
+    """The lines of the text files that appear under ``path``, as ad messages without ids or deliveries."""
+    lines = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(path)
+    return lines.select(
+        F.lit(None).cast("long").alias("msg_id"),
+        F.lit(None).cast("int").alias("batch_no"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def kafka_messages(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
     """The ad messages of a Kafka topic. Needs Spark's Kafka connector on the class path.
 

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources.ad_lines import parse_clicks
-from shoptrail.sources.schemas import SCHEMAS, bind_schema
+from shoptrail.sources.schemas import SCHEMAS, SchemaMismatch, bind_schema
 from shoptrail.sources.streams import BACKLOG_BYTES_PER_BATCH, file_stream
 
 
@@ -70,7 +70,8 @@ class ParquetTables(Tables):
         self.folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        schema = SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet").selectExpr(*schema.names)
 
     def check(self, name: str) -> None:
         """Raise `SchemaMismatch` if the files differ from the declaration; a read would only give nulls."""
@@ -90,7 +91,10 @@ class CatalogTables(Tables):
         self.database = database
 
     def table(self, name: str) -> DataFrame:
-        return bind_schema(self.spark.table(quoted(self.database, name)), name)
+        identifier = quoted(self.database, name)
+        if not self.spark.catalog.tableExists(identifier):
+            raise SchemaMismatch(f"the database {self.database} has no table {name}")
+        return bind_schema(self.spark.table(identifier), name)
 
 
 def quoted(*names: str) -> str:

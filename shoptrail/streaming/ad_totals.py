@@ -14,12 +14,14 @@ from shoptrail.functions.times import HOUR_MS, period_start
 from shoptrail.sinks.parquet import ReportTable
 from shoptrail.sinks.stores import BatchLog, CounterStore
 from shoptrail.sources.ad_lines import CLICK_SCHEMA, parse_clicks
+from shoptrail.sources.literals import literal_table
 from shoptrail.sources.tables import Tables
 from shoptrail.streaming.job import StreamJob, UpsertJob
 from shoptrail.workspace import run_together
 
 CITY_TOTAL_KEYS = "day string, area string, city string, ad_id string"
 USER_COUNTER_KEYS = "day string, user_id string, ad_id string"
+_CLOCK_SCHEMA = "latest_ts bigint"
 
 
 class DailyTotals(UpsertJob):
@@ -145,7 +147,7 @@ class ClosedHours(StreamJob):
     def __init__(self, spark: SparkSession, store: str, grace_ms: int = 2 * HOUR_MS):
         super().__init__(spark, store)
         self._grace_ms = grace_ms
-        self._clock = BatchLog(spark, f"{store}/clock", "latest_ts bigint")
+        self._clock = BatchLog(spark, f"{store}/clock", _CLOCK_SCHEMA)
         self.late_clicks = BatchLog(spark, f"{store}/late_clicks", CLICK_SCHEMA)
         self.results = CounterStore(
             spark, f"{store}/results", "ad_id string, hour_start_ms bigint", "on_time_clicks bigint, late_clicks bigint"
@@ -158,12 +160,14 @@ class ClosedHours(StreamJob):
         latest = F.lit(self._clock.read_batch(batch_id - 1).first().latest_ts if batch_id else None).cast("long")
         is_late = F.coalesce(F.col("hour_start_ms") + HOUR_MS + self._grace_ms <= latest, F.lit(False))
         counts = batch.groupBy(*self.results.keys).agg(
-            F.count_if(~is_late).alias("on_time_clicks"), F.count_if(is_late).alias("late_clicks")
-        )
-        clock = batch.agg(F.greatest(F.max("ts"), latest).alias("latest_ts"))
-        run_together(
-            self.spark,
-            lambda: self.results.upsert(counts, batch_id),
-            lambda: self.late_clicks.append(batch.where(is_late), batch_id),
-            lambda: self._clock.append(clock, batch_id),
+            F.count_if(~is_late).alias("on_time_clicks"),
+            F.count_if(is_late).alias("late_clicks"),
+            F.max("ts").alias("latest_ts"),
         )
+
+        def count_and_move_clock() -> None:
+            clock = Observation()
+            self.results.upsert(counts.observe(clock, F.greatest(F.max("latest_ts"), latest).alias("ts")), batch_id)
+            self._clock.append(literal_table(self.spark, [(clock.get["ts"],)], _CLOCK_SCHEMA), batch_id)
+
+        run_together(self.spark, count_and_move_clock, lambda: self.late_clicks.append(batch.where(is_late), batch_id))

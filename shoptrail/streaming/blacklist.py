@@ -55,9 +55,10 @@ class BlacklistJob(StreamJob):
 
     def take_over(self, blacklist: DataFrame, user_counter_dump: DataFrame) -> None:
         """Start from an earlier run's bans and counters. Has no effect on a store that is already in use."""
+        banned = blacklist.select("user_id", F.lit(None).cast("int").alias("ban_batch")).distinct()
         run_together(
             self.spark,
-            lambda: self.blacklist.seed(blacklist.withColumn("ban_batch", F.lit(None).cast("int"))),
+            lambda: self.blacklist.seed(banned),
             lambda: self.user_counters.seed(counter_dumps.user_counters(user_counter_dump)),
         )
 

@@ -34,6 +34,8 @@ def test_the_warehouse_holds_the_files_unchanged(spark, tables, store, own_locat
         stored = load_warehouse(tables, database, store if own_location else None)
     for name in WAREHOUSE_TABLES:
         assert rows_of(stored.table(name)) == rows_of(tables.table(name))
+    with pytest.raises(SchemaMismatch, match="no table task_condition"):
+        stored.table("task_condition")
 
 
 def test_a_bad_file_stops_the_load_before_anything_is_replaced(spark, tmp_path):
@@ -66,8 +68,9 @@ def test_validation_stores_every_row_once_and_unchanged(spark, tables, store):
 def test_compaction_stores_each_different_row_under_its_own_day(spark, tables, store):
     for _ in range(2):
         log_upkeep.compact_actions(tables, store)
-    assert rows_of(spark.read.parquet(store).drop("event_day")) == rows_of(tables.actions.distinct())
-    assert {"event_day=2024-01-20", "event_day=__HIVE_DEFAULT_PARTITION__"} <= set(os.listdir(store))
+    table = f"{store}/compacted"
+    assert rows_of(spark.read.parquet(table).drop("event_day")) == rows_of(tables.actions.distinct())
+    assert {"event_day=2024-01-20", "event_day=__HIVE_DEFAULT_PARTITION__"} <= set(os.listdir(table))
 
 
 def test_sampled_sessions_are_exported_whole(spark, tables, store):

@@ -38,6 +38,14 @@ def test_the_ad_job_takes_its_threshold(spark, tmp_path, store):
     assert rows_of(AuditedAdClickJob(spark, store).ledger.read()) == [(0, 0, 0, 3, 1, 3)]
 
 
+def test_the_ad_job_reads_text_files_and_takes_over_earlier_bans(spark, tmp_path, odd_shop, store):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "clicks.log").write_text("5,N,Ash,u,1\n5,N,Ash,nobody,1\nno click\n")
+    places = ["--text", str(tmp_path / "inbox"), "--store", store, "--take-over", odd_shop]
+    assert cli.main(["ads", *places, "--once", "--audit"]) == 0
+    assert rows_of(AuditedAdClickJob(spark, store).ledger.read()) == [(0, 1, 1, 1, 0, 1)]
+
+
 def test_a_streaming_query_runs_with_the_default_settings(spark, odd_shop, store):
     assert cli.main(["query", "ad_clicks_daily", "--input", odd_shop, "--output", store]) == 0
     assert not spark.read.parquet(f"{store}/ad_clicks_daily").isEmpty()

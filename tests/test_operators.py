@@ -12,7 +12,7 @@ from shoptrail.operators import graphs, overlaps
 from shoptrail.operators.gaps import split_at_gaps
 from shoptrail.operators.graphs import absorption_chances, connected_components, page_rank
 from shoptrail.operators.itemsets import frequent_itemsets
-from shoptrail.operators.joins import tiled_join
+from shoptrail.operators.joins import lookup, tiled_join
 from shoptrail.operators.ordered import running_total, with_latest_event, with_neighbours
 from shoptrail.operators.ranking import number_rows, rank_by_count
 from shoptrail.operators.sequences import frequent_patterns, steps_reached
@@ -120,6 +120,11 @@ def test_tiled_join_pairs_every_row_once(spark, rng):
     assert_same_rows(result, expected)
 
 
+def test_lookup_refuses_keys_that_would_never_match(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(frame(spark, [(1,)], "key int"), frame(spark, [(1,)], "key bigint"), "key")
+
+
 def components_of(edges):
     groups = []
     for edge in edges:
@@ -153,8 +158,9 @@ def test_page_rank_equals_the_matrix_iteration(spark, rng, monkeypatch, dead_end
 
 @pytest.mark.parametrize("direct_limit", [100, 2], ids=["solved", "iterated"])
 def test_absorption_chances_solve_the_chain(spark, direct_limit):
-    states = frame(spark, [(1, 0.0), (2, 0.5), (3, 0.0), (4, 1.0)], "node int, direct double")
-    moves = frame(spark, [(1, 2, 0.1), (2, 1, 0.1), (1, 3, 0.5), (3, 3, 0.1)], "source int, target int, share double")
+    states = frame(spark, [(1, 0.0), (2, 0.5), (3, 0.0), (4, 2.0**-30)], "node int, direct double")
+    shares = [(1, 2, 0.1), (2, 1, 0.1), (1, 3, 0.5), (3, 3, 0.1), (4, 4, 1 - 2.0**-30)]
+    moves = frame(spark, shares, "source int, target int, share double")
     chances = dict(absorption_chances(states, moves, direct_limit).collect())
     assert chances == pytest.approx({1: 0.05 / 0.99, 2: 0.5 / 0.99, 3: 0, 4: 1}, abs=1e-11)
     assert chances[3] == 0

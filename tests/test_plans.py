@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the analyses scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import ads, areas, categories, estimates, orders, pages, search, sessions, tasks, users
 from shoptrail.analytics.cohort import select_cohort
 from shoptrail.condition import Condition
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, skew_join
 from shoptrail.operators.ordered import running_total, with_neighbours
 from shoptrail.queries.settings import STANDARD_CONDITION
 from shoptrail.sources.tables import ParquetTables
@@ -64,6 +65,11 @@ def cohort(tables):
     return select_cohort(tables.actions, tables.users, CONDITION)
 
 
+def busiest_task_share(df):
+    by_task = Counter(df.select(F.spark_partition_id()).collect())
+    return max(by_task.values()) / by_task.total()
+
+
 def final_plan(df):
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -94,6 +100,27 @@ def test_a_lookup_between_two_aggregates_is_split_on_its_hot_key(skewed):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.col("id") / F.col("count"))))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_copies_of_a_row_are_joined_by_many_tasks(cluster_like, how):
+    number = F.col("id")
+    key = F.when(number % 4 == 0, 0).when(number % 4 == 1, F.when(number % 8 == 1, -1)).otherwise(number)
+    rows = cluster_like.range(40_000, numPartitions=64).select(key.alias("key"))
+    table = cluster_like.range(20_000).select(number.alias("key"), (number * 2).alias("value"))
+
+    joined, plain = skew_join(rows, table, "key", how), rows.join(table, "key", how)
+
+    assert Counter(joined.collect()) == Counter(plain.collect())
+    # Whatever the kind of join, one key holds at least a quarter of its result.
+    assert busiest_task_share(plain) >= 0.25
+    assert busiest_task_share(joined) < 0.22
+
+
+def test_only_a_table_within_the_limit_is_broadcast_whole(spark):
+    rows = spark.range(1_000).hint("shuffle_merge")
+    assert "BroadcastHashJoin" in final_plan(skew_join(rows, spark.range(1_000), "id"))
+    assert "BroadcastHashJoin" not in final_plan(skew_join(rows, spark.range(2_000_000), "id"))
+
+
 def test_a_hot_key_is_ordered_by_many_tasks(skewed):
     by_hundreds = F.floor(F.col("id") / 100)
     for result in (

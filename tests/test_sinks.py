@@ -104,12 +104,13 @@ def test_a_store_is_seeded_once(spark, store):
     assert rows_of(counters.read()) == [("a", 11)]
 
 
-def test_a_store_refuses_a_checkpoint_that_starts_over(spark, store):
-    counters = CounterStore(spark, store, "name string", "amount bigint")
-    for batch_id in (0, 1):
-        counters.upsert(table(spark, ("a", 1)), batch_id)
-    with pytest.raises(ValueError, match="another checkpoint"):
-        counters.upsert(table(spark, ("a", 1)), 0)
+def test_stores_refuse_a_checkpoint_that_starts_over(spark, store):
+    counters, log = CounterStore(spark, store, "name string", "amount bigint"), BatchLog(spark, f"{store}-log", SCHEMA)
+    for write in (counters.upsert, log.append):
+        for batch_id in (0, 1):
+            write(table(spark, ("a", 1)), batch_id)
+        with pytest.raises(ValueError, match="another checkpoint"):
+            write(table(spark, ("a", 1)), 0)
 
 
 @pytest.mark.parametrize(("kind", "expected"), [(CounterStore, (45, 36)), (KeyedStore, (9, 8))])
