@@ -312,4 +312,4 @@ WITH {sql.TYPED_ACTIONS}, jumps AS (SELECT page_id, lead(page_id) OVER ({sql.SES
 SELECT page_id || '->' || next_page AS page_jump, count(*) AS jump_count, visit_count,
     jump_count / visit_count AS jump_rate
 FROM jumps JOIN (SELECT page_id, count(*) AS visit_count FROM typed GROUP BY ALL) USING (page_id)
-WHERE page_id BETWEEN 1 AND 6 AND next_page = page_id + 1 GROUP BY page_jump, visit_count"""
+WHERE page_id BETWEEN 1 AND 6 AND next_page = page_id::HUGEINT + 1 GROUP BY page_jump, visit_count"""
