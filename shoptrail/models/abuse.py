@@ -12,7 +12,7 @@ from shoptrail.functions.times import DAY_MS, HOUR_MS, SECOND_MS, period_no
 from shoptrail.models.classifier import fit_classifier, with_score
 from shoptrail.models.evaluation import report_quality, roc_auc
 from shoptrail.operators.joins import with_membership
-from shoptrail.workspace import materialize, new_folder, run_together
+from shoptrail.workspace import materialize, run_together, scratch_folder
 
 _FACETS = ("ad_id", "city", "day_no", "hour_no", "minute_no")
 _NIGHT_ENDS_AT = 6
@@ -54,7 +54,7 @@ def train_and_score(clicks: DataFrame, blacklist: DataFrame, output: str, folds:
     fold = F.pmod(F.xxhash64("first_minute", "click_count"), F.lit(folds))
 
     def score_fold(number: int) -> DataFrame:
-        model = fit_classifier(users.where(fold != number), FEATURES, "banned", new_folder(spark, "fold"))
+        model = fit_classifier(users.where(fold != number), FEATURES, "banned", scratch_folder(spark, "fold"))
         return with_score(users.where(fold == number), model)
 
     fit_all = partial(fit_classifier, users, FEATURES, "banned", f"{output}/model")

@@ -1,20 +1,24 @@
-"""The Spark session that the command line runs on."""
+"""Opening a Spark session, and the settings that the jobs want unless the deployment has chosen its own."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-# Applied only where the deployment has made no choice of its own.
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split the hot keys of a join even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Running totals never expire, so their state has to live on disk instead of the heap.
+# Running totals never expire, so their state has to live on disk instead of the heap.
+DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split the hot keys of a join even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **DISK_STATE,
+}
 
 
 def open_session(name: str, hive: bool = False) -> SparkSession:
@@ -26,7 +30,16 @@ def open_session(name: str, hive: bool = False) -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
-    for key, value in DEFAULTS.items():
+    set_if_unset(spark, DEFAULTS)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
+
+
+def is_local_mode(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

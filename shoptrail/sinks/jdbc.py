@@ -10,6 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.session import is_local_mode
 from shoptrail.workspace import materialize, single_machine_root
 
 URL_SETTING = "spark.shoptrail.jdbc.url"
@@ -152,8 +153,9 @@ def configured_database(spark: SparkSession) -> Database:
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local_mode(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:{single_machine_root()}/reports-{uuid.uuid4().hex};create=true"
     return Database(spark, url, sql_types={"string": "VARCHAR(32672)"})

@@ -7,10 +7,11 @@ not finish is not read. Together with Spark's checkpoint, this makes every batch
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,8 +76,8 @@ class _Span(NamedTuple):
         return self != other and self.first <= other.first and other.last <= self.last
 
 
-class KeyedStore:
-    """A table with one row per key, in which an upsert replaces the key's values.
+class KeyedStore(ABC):
+    """A table with one row per key. Subclasses say what an upsert does to a key that is already there.
 
     An upsert writes the changed keys alone, so its cost does not grow with the store. Readers merge the
     folders. To keep those few, every ``merge_every`` of them are folded into one, then every
@@ -88,7 +89,7 @@ class KeyedStore:
         if merge_every < 2:
             raise ValueError("merge_every must be at least 2")
         self._spark, self._path, self._merge_every = spark, path, merge_every
-        self._schema = f"{keys}, {values}, {_VERSION} bigint"
+        self._schema = f"{keys}, {values}"
         self.keys = StructType.fromDDL(keys).names
         self._values = StructType.fromDDL(values).names
         self._created: set[_Span] = set()
@@ -96,33 +97,29 @@ class KeyedStore:
     def seed(self, rows: DataFrame) -> None:
         """Load starting state, one row per key. Does nothing once the store holds anything."""
         if not self._spans():
-            self._write(self._stamped(rows, _SEED), _Span(_SEED, _SEED))
+            self.upsert(rows, _SEED)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch's changes, one row per key. Only the newest batch may be applied again."""
         spans = self._spans()
         if any(span.last > batch_id for span in spans):
             raise StoreAhead(self._path, batch_id)
-        self._write(self._stamped(rows, batch_id), _Span(batch_id, batch_id))
+        self._write(rows.select(*self.keys, *self._values), _Span(batch_id, batch_id))
         if batch_id > 0 and batch_id % self._merge_every == 0:
             self._fold_before(batch_id, spans)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` the newest batch."""
         spans = self._current(before)
-        rows = self._read(spans)
-        return (self._merged(rows) if len(spans) > 1 else rows).drop(_VERSION)
+        return self._merged(self._read(spans)) if len(spans) > 1 else self._read(spans)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that the newest batch wrote."""
-        return self._read([_Span(batch_id, batch_id)]).drop(_VERSION)
-
-    def _combine(self, value: str) -> Column:
-        return F.max_by(value, _VERSION)
+        return self._read([_Span(batch_id, batch_id)])
 
+    @abstractmethod
     def _merged(self, rows: DataFrame) -> DataFrame:
-        values = [self._combine(value).alias(value) for value in self._values]
-        return rows.groupBy(*self.keys).agg(*values, F.max(_VERSION).alias(_VERSION))
+        """The rows of several folders, reduced to one per key."""
 
     def _fold_before(self, batch_id: int, spans: Sequence[_Span]) -> None:
         """Fold finished batches. Their folders stay until the next fold, for readers that are under way."""
@@ -138,9 +135,6 @@ class KeyedStore:
             rows = self._merged(self._read([span for span in current if folded.absorbs(span)]))
             self._write(rows.sortWithinPartitions(*self.keys), folded)
 
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self.keys, *self._values, F.lit(batch_id).cast("long").alias(_VERSION))
-
     def _write(self, rows: DataFrame, span: _Span) -> None:
         path = f"{self._path}/{span.folder}"
         if not Folder(self._spark, path).exists():
@@ -159,15 +153,31 @@ class KeyedStore:
         return [_Span(int(match[1]), int(match[2])) for match in found if match]
 
 
+class LatestValueStore(KeyedStore):
+    """A keyed store in which an upsert replaces a known key's values."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: str, values: str, merge_every: int = 16):
+        super().__init__(spark, path, keys, f"{values}, {_VERSION} bigint", merge_every)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        super().upsert(rows.withColumn(_VERSION, F.lit(batch_id).cast("long")), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).drop(_VERSION)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.max_by(value, _VERSION).alias(value) for value in self._values])
+
+
 class CounterStore(KeyedStore):
-    """A keyed store of counters, in which an upsert inserts a new key and adds to a known one."""
+    """A keyed store in which an upsert adds to a known key's values."""
 
     def increments(self, before: int | None = None) -> DataFrame:
         """Rows that add up to those of `read`. They save a shuffle for a reader who sums them anyway."""
-        return self._read(self._current(before)).drop(_VERSION)
+        return self._read(self._current(before))
 
-    def _combine(self, value: str) -> Column:
-        return F.sum(value)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(value).alias(value) for value in self._values])
 
 
 class MemberStore(KeyedStore):

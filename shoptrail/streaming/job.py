@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.sinks.stores import KeyedStore
+from shoptrail.session import DISK_STATE, is_local_mode, set_if_unset
+from shoptrail.sinks.stores import LatestValueStore
 from shoptrail.sources.replay import Replay
 
 
@@ -50,6 +51,8 @@ class StreamJob(ABC):
             _finish(writer.start())
 
     def _writer(self, streams: Sequence[DataFrame], interval_s: float | None = None) -> DataStreamWriter:
+        if not is_local_mode(self.spark):
+            set_if_unset(self.spark, DISK_STATE)
         trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
         return (
             self.plan(*streams)
@@ -77,7 +80,7 @@ class UpsertJob(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, keys: str, values: str = "click_count bigint"):
         super().__init__(spark, store)
-        self.results = KeyedStore(spark, f"{store}/results", keys, values)
+        self.results = LatestValueStore(spark, f"{store}/results", keys, values)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         self.results.upsert(batch, batch_id)

@@ -14,6 +14,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shoptrail.session import is_local_mode
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCRATCH = f"scratch-{uuid.uuid4().hex}"
 
@@ -40,9 +42,7 @@ class Folder:
 
     def finished_writes(self) -> list[str]:
         """The names of the subfolders in which Spark completed a write."""
-        return [
-            name for name in self.names() if self._files.exists(self._to_path(self._path, f"{name}/_SUCCESS"))
-        ]
+        return [name for name in self.names() if self._files.exists(self._to_path(self._path, f"{name}/_SUCCESS"))]
 
     def move_to(self, target: str) -> None:
         if not self._files.rename(self._path, self._to_path(target)):
@@ -74,7 +74,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local_mode(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return single_machine_root()
 

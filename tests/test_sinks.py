@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.sinks.console import print_report
 from shoptrail.sinks.jdbc import configured_database
 from shoptrail.sinks.parquet import ReportFolder, ReportTable
-from shoptrail.sinks.stores import BatchLog, CounterStore, KeyedStore
+from shoptrail.sinks.stores import BatchLog, CounterStore, LatestValueStore
 from tests.support import assert_same_rows, frame, rows_of
 
 SCHEMA = "name string, amount bigint"
@@ -89,7 +89,7 @@ def test_a_log_holds_each_batch_once_and_no_unfinished_one(spark, store):
 
 
 def test_an_upsert_replaces_only_its_keys(spark, store):
-    keyed = KeyedStore(spark, store, "name string", "amount bigint")
+    keyed = LatestValueStore(spark, store, "name string", "amount bigint")
     keyed.upsert(table(spark, ("a", 5), ("b", 5), (None, 5)), 0)
     keyed.upsert(table(spark, ("a", None), (None, 1), ("c", 1)), 1)
     assert rows_of(keyed.read()) == [(None, 1), ("a", None), ("b", 5), ("c", 1)]
@@ -113,7 +113,7 @@ def test_stores_refuse_a_checkpoint_that_starts_over(spark, store):
             write(table(spark, ("a", 1)), 0)
 
 
-@pytest.mark.parametrize(("kind", "expected"), [(CounterStore, (45, 36)), (KeyedStore, (9, 8))])
+@pytest.mark.parametrize(("kind", "expected"), [(CounterStore, (45, 36)), (LatestValueStore, (9, 8))])
 def test_folding_keeps_the_values_and_bounds_the_folders(spark, store, kind, expected):
     keyed = kind(spark, store, "name string", "amount bigint", merge_every=2)
     keyed.seed(table(spark, ("seeded", 1)))
