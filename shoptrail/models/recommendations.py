@@ -39,14 +39,15 @@ def popular_unseen(histories: DataFrame, k: int) -> DataFrame:
     the n + k most popular, so only those places are looked up. The work is proportional to the histories, not to
     users times products.
     """
-    popularity = number_rows(histories.groupBy("product_id").count(), [F.desc("count"), "product_id"], "place")
+    audiences = histories.groupBy("product_id").agg(F.count("*").alias("users"))
+    popularity = number_rows(audiences, [F.desc("users"), "product_id"], "place")
     depths = histories.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
     blocks = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_TASK))))
     places = spread(blocks, "user_id", "start").select(
         "user_id", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_TASK - 1, "depth"))).alias("place")
     )
     unseen = places.join(popularity, "place").join(histories, _PAIR, "left_anti")
-    score = ratio("count", depths.agg(F.count("*")).scalar())
+    score = ratio("users", depths.agg(F.count("*")).scalar())
     return top_k(unseen, k, ["place"], ["user_id"]).select(*_PAIR, score.alias("score"))
 
 

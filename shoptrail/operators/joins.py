@@ -62,7 +62,7 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str) ->
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join different rows to an aggregate with one row per ``key``, such that Spark can split a hot key.
+    """Join de-duplicated rows to an aggregate with one row per ``key``, such that Spark can split a hot key.
 
     Adaptive execution only does so if both sides come straight from a shuffle and no later step relies on
     the join's partitioning. An aggregate by the key, before or after the join, breaks that. Joining on a

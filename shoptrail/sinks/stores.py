@@ -42,11 +42,15 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch. Only the newest batch may be stored again."""
+        self.check_not_ahead(batch_id)
+        _write_folder(rows.select(*self._schema.names), f"{self._path}/batch={batch_id}", self._partition_by)
+
+    def check_not_ahead(self, batch_id: int) -> None:
         if Folder(self._spark, f"{self._path}/batch={batch_id + 1}").exists():
             raise StoreAhead(self._path, batch_id)
-        _write_folder(rows.select(*self._schema.names), f"{self._path}/batch={batch_id}", self._partition_by)
 
     def read(self) -> DataFrame:
+        """The rows of all finished batches."""
         return self._read(Folder(self._spark, self._path).finished_writes())
 
     def read_batch(self, batch_id: int) -> DataFrame:

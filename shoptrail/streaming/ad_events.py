@@ -24,6 +24,7 @@ class AdIngest(StreamJob):
         self.quarantine = BatchLog(spark, f"{store}/quarantine", REJECT_SCHEMA)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
+        self.quarantine.check_not_ahead(batch_id)
         # Within a day each batch has its own partition, which a repeated batch replaces.
         clicks = parse_clicks(batch).select(*CLICK_COLUMNS, F.lit(batch_id).alias("batch"))
         run_together(
@@ -33,6 +34,7 @@ class AdIngest(StreamJob):
         )
 
     def clicks(self) -> DataFrame:
+        """The typed table as it stands now."""
         return read_stored(self.spark, f"{self.store}/clicks", CLICK_SCHEMA).select(*CLICK_COLUMNS)
 
 

@@ -65,6 +65,7 @@ def restart_drill(spark: SparkSession, archive: Replay, store: str, threshold: i
     """Replay half of the archive, break off, finish with a new job, and return the ledger.
 
     The new job has only ``store`` to go by, and Spark hands it the last written batch a second time.
+    Spark logs the planned stop as an error.
     """
     if archive.pending:
         AuditedAdClickJob(spark, store, threshold).replay(archive, math.ceil(len(archive.pending) / 2) - 1)

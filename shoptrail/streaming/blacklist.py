@@ -84,7 +84,7 @@ class BlacklistJob(StreamJob):
         self.blacklist.upsert(banned.withColumn("ban_batch", F.lit(batch.batch_no)), batch.batch_id)
 
     def _screen(self, messages: DataFrame, batch_id: int) -> ScreenedBatch:
-        """Store the batch by outcome. This is its only pass over the source; later steps read the copy."""
+        """Store the batch by outcome. Later steps read that copy instead of parsing the source again."""
         flagged = with_membership(messages, self.blacklist.read(before=batch_id), "user_id", "banned")
         outcome = F.when(F.col("reason").isNotNull(), REJECTED).when(F.col("banned"), DROPPED).otherwise(ADMITTED)
         is_admitted = F.col("outcome") == ADMITTED
@@ -99,6 +99,7 @@ class BlacklistJob(StreamJob):
         return ScreenedBatch(batch_id, seen.get["batch_no"], admitted, list(seen.get["days"]))
 
     def admitted_clicks(self) -> DataFrame:
+        """The clicks that passed the blacklist, for jobs further down the line."""
         return self.messages.read().where(F.col("outcome") == ADMITTED).select(*CLICK_COLUMNS)
 
     def quarantine(self) -> DataFrame:
