@@ -107,11 +107,12 @@ def order_attribution(clicks: DataFrame, actions: DataFrame, lookback_ms: int =
     return count_clicks(clicks, ["ad_id"]).join(credited, "ad_id", "left").fillna(0)
 
 
-def orders_after_clicks(clicks: DataFrame, actions: DataFrame, within_ms: int = HOUR_MS) -> DataFrame:
+def orders_after_clicks(clicks: DataFrame, actions: DataFrame, within_ms: int = HOUR_MS, salts: int = 4) -> DataFrame:
     """Every click and order of one user where the order follows within ``within_ms``. Works on streams too.
 
-    Time is cut into periods of that length, and an order looks into its own period and the one before. With
-    the period in the join key, a busy user spreads over many tasks and an order meets only nearby clicks.
+    Time is cut into periods of that length, and an order looks into its own period and the one before, so it
+    meets only nearby clicks. A live batch lies within one period, so a user's clicks are also dealt over
+    ``salts`` keys, and the much rarer orders are copied to each of them.
     """
     ordered_ms = F.col("second") * SECOND_MS
     period = period_no(ordered_ms, within_ms)
@@ -126,7 +127,8 @@ def orders_after_clicks(clicks: DataFrame, actions: DataFrame, within_ms: int =
     return (
         clicks.select("msg_id", "ad_id", "ts", F.col("user_id").alias("user"))
         .withColumn("period", period_no(F.col("ts"), within_ms))
-        .join(orders, ["user", "period"])
+        .withColumn("salt", F.pmod(F.hash("msg_id", "ts"), F.lit(salts)))
+        .join(orders.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), ["user", "period", "salt"])
         .withColumn("lag_ms", ordered_ms - F.col("ts"))
         .where(F.col("lag_ms").between(0, within_ms))
         .select("msg_id", "ad_id", "user_id", "session_id", "action_time", "lag_ms")

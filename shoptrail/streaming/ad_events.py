@@ -69,16 +69,17 @@ class OrderMatches(StreamJob):
     """Joins the ad stream with the action stream, reporting each order that follows a click closely.
 
     Either side may arrive first, and any time later, so both are kept in Spark's state without expiry.
+    More ``salts`` share a busy user among more tasks; the number must not change for an existing store.
     """
 
-    def __init__(self, spark: SparkSession, store: str, within_ms: int = HOUR_MS):
+    def __init__(self, spark: SparkSession, store: str, within_ms: int = HOUR_MS, salts: int = 4):
         super().__init__(spark, store)
-        self._within_ms = within_ms
+        self._within_ms, self._salts = within_ms, salts
         schema = "msg_id bigint, ad_id string, user_id bigint, session_id string, action_time string, lag_ms bigint"
         self.matches = BatchLog(spark, f"{store}/matches", schema)
 
     def plan(self, messages: DataFrame, actions: DataFrame) -> DataFrame:
-        return orders_after_clicks(parse_clicks(messages), actions, self._within_ms)
+        return orders_after_clicks(parse_clicks(messages), actions, self._within_ms, self._salts)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         self.matches.append(batch, batch_id)
