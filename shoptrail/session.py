@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,6 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    **DISK_STATE,
 }
 
 
@@ -30,14 +30,30 @@ def open_session(name: str, hive: bool = False) -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
-    set_if_unset(spark, DEFAULTS)
+    _set_if_unset(spark, DEFAULTS)
     return spark
 
 
-def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+@contextmanager
+def state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the state of a stream that starts within the block. Its checkpoint then keeps them.
+
+    A cluster keeps state on disk. Local mode gets one state partition per core instead of Spark's 200.
+    """
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    added = _set_if_unset(spark, per_core if is_local_mode(spark) else DISK_STATE)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def is_local_mode(spark: SparkSession) -> bool:

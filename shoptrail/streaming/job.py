@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.session import DISK_STATE, is_local_mode, set_if_unset
+from shoptrail.session import state_defaults
 from shoptrail.sinks.stores import LatestValueStore
 from shoptrail.sources.replay import Replay
 
@@ -36,7 +36,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval_s: float | None = None) -> StreamingQuery:
         """Start a batch every ``interval_s`` without end or, without one, stop once the input is used up."""
-        return self._writer(streams, interval_s).start()
+        return self._start(self._writer(streams, interval_s))
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, and return."""
@@ -48,11 +48,13 @@ class StreamJob(ABC):
         for _ in range(len(archive.pending) if deliveries is None else deliveries):
             # Released while no query is listing files, since not every file system moves a folder in one step.
             archive.release_next()
-            _finish(writer.start())
+            _finish(self._start(writer))
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        with state_defaults(self.spark):
+            return writer.start()
 
     def _writer(self, streams: Sequence[DataFrame], interval_s: float | None = None) -> DataStreamWriter:
-        if not is_local_mode(self.spark):
-            set_if_unset(self.spark, DISK_STATE)
         trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
         return (
             self.plan(*streams)

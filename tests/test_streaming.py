@@ -2,10 +2,12 @@
 
 import os
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail import session
 from shoptrail.condition import flow_hops
 from shoptrail.queries import streams, upkeep
 from shoptrail.queries.settings import STANDARD_FLOW
@@ -178,6 +180,14 @@ def test_a_batch_republishes_only_the_days_it_touches(spark, tmp_path, store):
     assert files[0][0] == files[1][0] and files[0][1] != files[1][1]
 
 
+def test_a_cluster_keeps_state_on_disk_without_changing_the_session(spark, monkeypatch, run_with_restarts, expected):
+    monkeypatch.setattr(session, "is_local_mode", lambda spark: False)
+    job = run_with_restarts(ad_totals.DailyTotals)
+    assert_same_rows(job.results.read(), expected(streams.AD_CLICKS_DAILY_SQL))
+    assert "RocksDBStateStoreProvider" in Path(job.store, "checkpoint/offsets/0").read_text()
+    assert all(spark.conf.get(key, None) is None for key in session.DISK_STATE)
+
+
 def test_a_late_click_unites_two_bursts(spark, tmp_path, store):
     inbox, job = Inbox(spark, tmp_path / "inbox", "ads_log"), ad_events.ClickBursts(spark, store)
     found = []
