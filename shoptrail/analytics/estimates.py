@@ -12,12 +12,11 @@ from shoptrail.analytics.sessions import session_extents
 from shoptrail.analytics.users import dated_actions
 from shoptrail.functions.actions import is_category_click
 from shoptrail.functions.times import SECOND_MS, day_text
-from shoptrail.operators.joins import spread
+from shoptrail.operators.joins import shuffle_partitions, spread
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
 _KEYWORD_GROUPS = 16
-_CATEGORY_BLOCKS = 4
 
 
 def distinct_sketch(column: str) -> Column:
@@ -107,8 +106,9 @@ def category_overlap(actions: DataFrame) -> DataFrame:
         .groupBy(F.col("click_category_id").alias("category"))
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("audience"))
     )
-    own_block = F.pmod(F.hash("category"), F.lit(_CATEGORY_BLOCKS))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(_CATEGORY_BLOCKS - 1)))
+    blocks = math.isqrt(shuffle_partitions(actions)) + 2
+    own_block = F.pmod(F.hash("category"), F.lit(blocks))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     rows = audiences.select("*", own_block, every_block).toDF("category_a", "audience_a", "row", "column")
     columns = audiences.select("*", every_block, own_block).toDF("category_b", "audience_b", "row", "column")
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))

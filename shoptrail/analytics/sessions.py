@@ -11,6 +11,7 @@ from shoptrail.functions.actions import KINDS, action_kind
 from shoptrail.functions.formats import band_start, ratio
 from shoptrail.functions.times import HOUR_S, epoch_seconds, period_start, time_text
 from shoptrail.sources.literals import literal_table
+from shoptrail.workspace import materialize
 
 # The lower end of each band: seconds for the duration, rows for the steps.
 LENGTH_BANDS = {"duration": (0, 10, 30, 60, 180, 600, 1800), "steps": (1, 4, 7, 10, 30, 60)}
@@ -86,7 +87,7 @@ def sample_by_hour(actions: DataFrame, one_in: int = 10) -> DataFrame:
     Digests are bucketed by their first byte: counts decide which buckets are taken, and only single
     buckets are sorted, never a whole hour.
     """
-    sessions = session_extents(actions).select(
+    sessions = materialize(session_extents(actions)).select(
         "session_id",
         "steps",
         period_start(F.col("start"), HOUR_S).alias("hour"),

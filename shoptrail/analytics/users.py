@@ -9,8 +9,9 @@ from shoptrail.analytics.sessions import timed_actions
 from shoptrail.functions.actions import KINDS, action_kind, is_category_click
 from shoptrail.functions.formats import ratio
 from shoptrail.functions.times import calendar_day, time_text
-from shoptrail.operators.gaps import split_at_gaps
+from shoptrail.operators.gaps import event_spans, split_at_gaps
 from shoptrail.operators.joins import skew_join
+from shoptrail.workspace import materialize
 
 
 def dated_actions(actions: DataFrame) -> DataFrame:
@@ -20,9 +21,9 @@ def dated_actions(actions: DataFrame) -> DataFrame:
 
 def visits(actions: DataFrame, gap_s: int = 1_800) -> DataFrame:
     """Each user's visits: stretches of activity without a pause above ``gap_s``, whatever the session ids."""
-    events = timed_actions(actions).withColumns({"first": F.col("second"), "last": F.col("second"), "weight": F.lit(1)})
+    spans = materialize(event_spans(timed_actions(actions), "user_id", "session_id", F.col("second"), gap_s))
     return (
-        split_at_gaps(events, "user_id", "session_id", gap_s)
+        split_at_gaps(spans, "user_id", "session_id", gap_s)
         .groupBy("user_id", "run_no", "first", "last")
         .agg(F.sum("weight").alias("action_count"), F.count("session_id").alias("session_count"))
         .select(

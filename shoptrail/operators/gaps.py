@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period_no
 
 
+def event_spans(events: DataFrame, key: str, member: str, time: Column, gap: int) -> DataFrame:
+    """Single events as far fewer spans. `split_at_gaps` reads its input twice, so these are worth keeping."""
+    points = events.withColumns({"first": time, "last": time, "weight": F.lit(1)})
+    return _per_period(points, key, member, gap).drop("period")
+
+
+def _per_period(spans: DataFrame, key: str, member: str, gap: int) -> DataFrame:
+    return spans.groupBy(key, period_no(F.col("first"), gap).alias("period"), member).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("weight").alias("weight")
+    )
+
+
 def split_at_gaps(spans: DataFrame, key: str, member: str, gap: int) -> DataFrame:
     """Merge the spans of each non-null ``key`` into runs that are more than ``gap`` apart.
 
@@ -19,9 +31,7 @@ def split_at_gaps(spans: DataFrame, key: str, member: str, gap: int) -> DataFram
     Spans that start within the same period of length ``gap`` always share a run. So the window over a key
     sees one row per period, however many events the key has.
     """
-    parts = spans.groupBy(key, period_no(F.col("first"), gap).alias("period"), member).agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("weight").alias("weight")
-    )
+    parts = _per_period(spans, key, member, gap)
     in_order = Window.partitionBy(key).orderBy("period")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_run = F.coalesce(F.col("first") - reached > gap, F.lit(True))

@@ -38,7 +38,7 @@ def _salt_counts(rows: DataFrame, key_hash: Column) -> Column:
     sampled = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
     shares = sampled.withColumn("share", F.col("count") / sampled.agg(F.sum("count")).scalar())
     hot = shares.where((F.col("share") >= HOT_SHARE) & (F.col("count") >= _MIN_SAMPLED_ROWS)).collect()
-    all_salts = _shuffle_partitions(rows) * _SALTS_PER_PARTITION
+    all_salts = shuffle_partitions(rows) * _SALTS_PER_PARTITION
     # Counts are powers of two, so that a row tests a few sets instead of a thousand keys.
     by_count = defaultdict(list)
     for value, _, share in hot:
@@ -46,7 +46,8 @@ def _salt_counts(rows: DataFrame, key_hash: Column) -> Column:
     return F.coalesce(*[F.when(key_hash.isin(values), count) for count, values in by_count.items()], F.lit(1))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -92,7 +93,7 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
     The explicit number stops adaptive execution from merging partitions that only look small.
     """
-    return rows.repartition(_shuffle_partitions(rows), *by)
+    return rows.repartition(shuffle_partitions(rows), *by)
 
 
 def tiled_join(

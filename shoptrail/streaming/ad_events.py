@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import orders_after_clicks
-from shoptrail.functions.times import HOUR_MS, period_no
-from shoptrail.operators.gaps import split_at_gaps
+from shoptrail.functions.times import HOUR_MS
+from shoptrail.operators.gaps import event_spans, split_at_gaps
 from shoptrail.operators.joins import lookup
 from shoptrail.sinks.parquet import read_stored, replace_partitions
 from shoptrail.sinks.stores import BatchLog, CounterStore
@@ -96,19 +96,14 @@ class ClickBursts(StreamJob):
     def __init__(self, spark: SparkSession, store: str, gap_ms: int = 60_000):
         super().__init__(spark, store)
         self._gap_ms = gap_ms
-        keys = "last bigint, first bigint, user_id string, ad_id string"
+        keys = "user_id string, first bigint, last bigint, ad_id string"
         self._runs = CounterStore(spark, f"{store}/runs", keys, "weight bigint")
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return parse_clicks(messages).select("user_id", "ad_id", "ts")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = (
-            batch.groupBy("user_id", "ad_id", period_no(F.col("ts"), self._gap_ms).alias("period"))
-            .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("weight"))
-            .drop("period")
-            .persist()
-        )
+        arrived = event_spans(batch, "user_id", "ad_id", F.col("ts"), self._gap_ms).persist()
         try:
             self._runs.upsert(self._changes(arrived, batch_id), batch_id)
         finally:
