@@ -10,6 +10,8 @@ from shoptrail.workspace import materialize
 
 # A long basket is extended by several tasks, each starting from this many of its items.
 _ITEMS_PER_TASK = 32
+# Longer baskets are looked into rather than enumerated, wherever that leaves the result exact.
+_GIANT_ITEMS = 1_000
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> list[DataFrame]:
@@ -28,10 +30,15 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> list
             F.col("items").alias("tail"),
         )
     )
-    candidates = tails.select("basket", "weight", "prefix", F.explode("tail").alias("item"))
+    giants = _giants(tails, min_count - 1)
+    singles = tails.select("basket", "weight", "prefix", F.explode("tail").alias("item"))
+    is_giant = F.col("basket").isin(giants)
+    candidates = singles.where(~is_giant)
     levels = []
     while True:
         counts = candidates.groupBy("prefix", "item").agg(F.sum("weight").alias("basket_count"))
+        if giants:
+            counts = _plus_giants(counts, singles.where(is_giant).drop("prefix"))
         frequent = materialize(counts.where(F.col("basket_count") >= min_count))
         levels.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "basket_count"))
         if len(levels) == max_size:
@@ -45,6 +52,30 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> list
         candidates = _extend(materialize(tails))
 
 
+def _giants(tails: DataFrame, max_weight: int) -> list[int]:
+    """The longest giant baskets that weigh ``max_weight`` at most, too little to make a set frequent alone."""
+    longest = tails.where(F.size("tail") > _GIANT_ITEMS).orderBy(F.size("tail").desc()).limit(max_weight)
+    giants = []
+    for basket, weight in longest.select("basket", "weight").collect():
+        if weight <= max_weight:
+            giants.append(basket)
+            max_weight -= weight
+    return giants
+
+
+def _plus_giants(counts: DataFrame, giant_items: DataFrame) -> DataFrame:
+    """Add to the count of each set the giant baskets that hold all of its members."""
+    held = (
+        counts.withColumn("member", F.explode(F.array_append("prefix", F.col("item"))))
+        .join(giant_items.withColumnRenamed("item", "member"), "member")
+        .groupBy("prefix", "item", "basket", "weight")
+        .count()
+        .where(F.col("count") == F.size("prefix") + 1)
+        .select("prefix", "item", F.col("weight").alias("basket_count"))
+    )
+    return counts.unionByName(held).groupBy("prefix", "item").agg(F.sum("basket_count").alias("basket_count"))
+
+
 def _extend(tails: DataFrame) -> DataFrame:
     """Move each item of a basket's tail to the prefix in turn, and offer the items after it."""
     last = F.size("tail") - 1

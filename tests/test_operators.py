@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import graphs, overlaps
+from shoptrail.operators import graphs, itemsets, overlaps
 from shoptrail.operators.gaps import split_at_gaps
 from shoptrail.operators.graphs import absorption_chances, connected_components, page_rank
 from shoptrail.operators.itemsets import frequent_itemsets
@@ -166,7 +166,9 @@ def test_absorption_chances_solve_the_chain(spark, direct_limit):
     assert chances[3] == 0
 
 
-def test_itemsets_count_long_and_repeated_baskets_whole(spark, rng):
+@pytest.mark.parametrize("giant_above", [1_000, 20])
+def test_itemsets_count_long_and_repeated_baskets_whole(spark, rng, monkeypatch, giant_above):
+    monkeypatch.setattr(itemsets, "_GIANT_ITEMS", giant_above)
     baskets = Counter(tuple(sorted(rng.sample(range(12), rng.randint(1, 6)))) for _ in range(80))
     baskets.update([tuple(range(70)), tuple(range(0, 90, 2)), tuple(range(0, 90, 3))] + [(80, 81, 82, 83)] * 3)
     table = frame(spark, [(list(items), weight) for items, weight in baskets.items()], "items array<int>, weight int")
