@@ -157,12 +157,12 @@ def _iterate_chances(states: DataFrame, moves: DataFrame, tolerance: float) -> D
     state = IterationState(states.sparkSession)
     first_step = states.select("node", F.col("direct").alias("chance"), F.lit(0.0).alias("open"))
     known, error = state.save(first_step.withColumn("open", F.lit(1.0)), F.max("open"))
+    measures = ("chance", "open")
     while error and error > tolerance:
-        later = moves.join(known, F.col("target") == F.col("node")).select(
-            F.col("source").alias("node"),
-            (F.col("share") * F.col("chance")).alias("chance"),
-            (F.col("share") * F.col("open")).alias("open"),
-        )
-        sums = [F.sum(name).alias(name) for name in ("chance", "open")]
-        known, error = state.save(first_step.unionByName(later).groupBy("node").agg(*sums), F.max("open"))
+        for _ in range(_ITERATIONS_PER_SAVE):
+            later = lookup(moves, known.withColumnRenamed("node", "target"), "target").select(
+                F.col("source").alias("node"), *[(F.col("share") * F.col(name)).alias(name) for name in measures]
+            )
+            known = first_step.unionByName(later).groupBy("node").agg(*[F.sum(name).alias(name) for name in measures])
+        known, error = state.save(known, F.max("open"))
     return known.drop("open")
