@@ -36,26 +36,23 @@ def with_neighbours(
     Each value forms its own sequence, of the rows in which it is not null, so one sort can serve several
     selections of rows. Rows with a null key or slice have no neighbours.
     """
-    neighbours = {f"previous_{step}_{value}": (value, -step) for value in values for step in range(1, before + 1)}
-    neighbours |= {f"next_{step}_{value}": (value, step) for value in values for step in range(1, after + 1)}
+    reach = max(before, after)
+    offsets = [*range(-1, -before - 1, -1), *range(1, after + 1)]
+    neighbours = {_shifted_name(value, offset): (value, offset) for value in values for offset in offsets}
+    farthest = {_shifted_name(value, offset): (value, offset) for value in values for offset in (-reach, reach)}
     placed = _all_present([*key, "slice"])
     in_slice = Window.partitionBy(*key, "slice").orderBy(*order, "copy_no")
     across_slices = Window.partitionBy(*key, placed).orderBy(*order, "copy_no")
 
-    def near_an_end(value: str) -> Column:
-        earlier, later = (_shifted(value, side * max(before, after)).over(in_slice) for side in (-1, 1))
-        return F.col(value).isNotNull() & (earlier.isNull() | later.isNull())
-
-    rows = _unfold_copies(_by_slice(counted, key, slice_by), before, after).select(
-        "*",
-        *[_shifted(*neighbour).over(in_slice).alias(name) for name, neighbour in neighbours.items()],
-        reduce(or_, map(near_an_end, values)).alias("at_edge"),
+    rows = _unfold_copies(_by_slice(counted, key, slice_by), before, after).withColumns(
+        {name: _shifted(*neighbour).over(in_slice) for name, neighbour in (neighbours | farthest).items()}
     )
-    edges = rows.where("at_edge").withColumns(
+    at_edge = reduce(or_, [F.col(value).isNotNull() & F.col(name).isNull() for name, (value, _) in farthest.items()])
+    edges = rows.where(at_edge).withColumns(
         {name: F.coalesce(name, _shifted(*neighbour).over(across_slices)) for name, neighbour in neighbours.items()}
     )
     valid = {name: F.when(placed & F.col(value).isNotNull(), F.col(name)) for name, (value, _) in neighbours.items()}
-    return rows.where(~F.col("at_edge")).unionByName(edges).withColumns(valid).drop("slice", "at_edge", "copy_no")
+    return rows.where(~at_edge).unionByName(edges).withColumns(valid).select(*counted.columns, *neighbours)
 
 
 def _by_slice(rows: DataFrame, key: Sequence[str], slice_by: Column) -> DataFrame:
@@ -67,6 +64,10 @@ def _all_present(names: Sequence[str]) -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in names])
 
 
+def _shifted_name(value: str, offset: int) -> str:
+    return f"{'next' if offset > 0 else 'previous'}_{abs(offset)}_{value}"
+
+
 def _shifted(value: str, offset: int) -> Column:
     return F.expr(f"{'lead' if offset > 0 else 'lag'}(`{value}`, {abs(offset)}) IGNORE NULLS")
 

@@ -15,7 +15,7 @@ from shoptrail.sinks.parquet import ReportTable
 log = logging.getLogger(__name__)
 
 # Conditions become part of the plan, so this bounds its size. More tasks take more passes over the log.
-TASKS_PER_PASS = 60
+TASKS_PER_PASS = 30
 
 
 def task_passes(task_table: DataFrame, per_pass: int = TASKS_PER_PASS) -> Iterator[Tasks]:
