@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,14 +34,19 @@ def open_session(name: str, hive: bool = False) -> SparkSession:
     return spark
 
 
-@contextmanager
-def state_defaults(spark: SparkSession) -> Iterator[None]:
+def state_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for the state of a stream that starts within the block. Its checkpoint then keeps them.
 
     A cluster keeps state on disk. Local mode gets one state partition per core instead of Spark's 200.
     """
     per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    added = _set_if_unset(spark, per_core if is_local_mode(spark) else DISK_STATE)
+    return temporary_defaults(spark, per_core if is_local_mode(spark) else DISK_STATE)
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session leaves open."""
+    added = _set_if_unset(spark, settings)
     try:
         yield
     finally:

@@ -14,10 +14,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shoptrail.session import is_local_mode
+from shoptrail.session import is_local_mode, temporary_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCRATCH = f"scratch-{uuid.uuid4().hex}"
+# Without this, the shuffle files of a finished step stay on disk until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Folder:
@@ -102,7 +104,7 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 
 class IterationState:
-    """The materialized state of an iterative job. Saving a state removes the one it replaces."""
+    """The materialized state of an iterative job. Saving a state frees its shuffles and the state it replaces."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -110,13 +112,19 @@ class IterationState:
 
     def save(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Store ``rows``; return them with the aggregate ``measure``, which is taken during the write."""
-        observation = Observation()
-        replaced, self._path = self._path, scratch_folder(self._spark, "iteration")
-        stored = _write_and_read(rows.observe(observation, measure.alias("measure")), self._path)
-        if replaced:
-            Folder(self._spark, replaced).remove()
+        observation, path = Observation(), scratch_folder(self._spark, "iteration")
+        with temporary_defaults(self._spark, _FREE_SHUFFLES):
+            stored = _write_and_read(rows.observe(observation, measure.alias("measure")), path)
+        self.release()
+        self._path = path
         return stored, observation.get["measure"]
 
+    def release(self) -> None:
+        """Remove the saved state, once nothing is going to read it again."""
+        if self._path:
+            Folder(self._spark, self._path).remove()
+        self._path = None
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time; wait for all, then return or raise in order."""
