@@ -22,10 +22,11 @@ def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how:
 
     A table within Spark's broadcast limit is broadcast. Beyond it, the keys that are hot in a sample get
     salts in proportion to their share. Adaptive execution is not enough here: it measures skew in
-    compressed bytes, and copies of one row compress to almost nothing.
+    compressed bytes, and copies of one row compress to almost nothing. Filter ``rows`` first: Spark moves no
+    filter below a salt. Where rows can be aggregated first, do that and use `lookup`.
     """
     keys = _hashable_keys(rows, table, key)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     salts = _salt_counts(rows, F.xxhash64(*keys))
     # The input partition tells copies apart and, unlike a random number, is the same when a task is retried.
@@ -51,7 +52,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner puts the table's size within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
@@ -76,7 +78,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
 
 def _hashable_keys(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> list[str]:
     keys = [key] if isinstance(key, str) else list(key)
-    if any(left.schema[name].dataType != right.schema[name].dataType for name in keys):
+    if any(left.schema[name].simpleString() != right.schema[name].simpleString() for name in keys):
         raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
     return keys
 

@@ -9,7 +9,7 @@ from shoptrail.plans.exports import rebuild_daily_rankings
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.ad_lines import CLICK_COLUMNS
 from shoptrail.sources.tables import ParquetTables
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import job_folder
 
 
 def blacklist_filtered_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ FROM places p WHERE NOT EXISTS (FROM city_info c WHERE c.area = p.area AND city_
 
 def daily_ad_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's document of top ads per area from the dumped totals alone."""
-    return rebuild_daily_rankings(ParquetTables(spark, data_dir), new_folder(spark, "daily-rankings"))
+    return rebuild_daily_rankings(ParquetTables(spark, data_dir), job_folder(spark, "daily-rankings"))
 
 
 DAILY_AD_RANKINGS_SQL = f"""

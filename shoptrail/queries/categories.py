@@ -9,7 +9,7 @@ from shoptrail.plans.deliveries import DailyCategoryCounts, delivery_filters
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.settings import DELIVERY_CUTOFFS
 from shoptrail.sources.tables import ParquetTables
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import job_folder
 
 
 def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ WHERE today.ranks <= 10"""
 def category_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into stored daily category counts, one weekly delivery after the other."""
     actions = ParquetTables(spark, data_dir).actions
-    counts = DailyCategoryCounts(spark, new_folder(spark, "daily-categories"))
+    counts = DailyCategoryCounts(spark, job_folder(spark, "daily-categories"))
     for week, in_delivery in enumerate(delivery_filters(DELIVERY_CUTOFFS), start=1):
         counts.merge(f"week-{week}", actions.where(in_delivery))
     return counts.read()

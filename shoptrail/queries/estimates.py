@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.analytics import estimates
 from shoptrail.plans.exports import update_visitor_sketches
 from shoptrail.sources.tables import ParquetTables
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import job_folder
 
 
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per day, and estimate users and sessions per day, week and month from them."""
-    return update_visitor_sketches(ParquetTables(spark, data_dir), new_folder(spark, "visitor-sketches"))
+    return update_visitor_sketches(ParquetTables(spark, data_dir), job_folder(spark, "visitor-sketches"))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from shoptrail.analytics import tasks
 from shoptrail.plans.stored_tasks import run_stored_tasks
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.tables import ParquetTables, Tables
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import job_folder
 
 
 def _for_every_task(tables: Tables, analysis: Callable[..., DataFrame], *further_inputs: DataFrame) -> DataFrame:
     bound = partial(analysis, tables.actions, tables.users, *further_inputs)
-    return run_stored_tasks(tables.tasks, bound, new_folder(tables.spark, "tasks"))
+    return run_stored_tasks(tables.tasks, bound, job_folder(tables.spark, "tasks"))
 
 
 def task_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from shoptrail.plans import log_upkeep
 from shoptrail.plans.warehouse import WAREHOUSE_TABLES, load_warehouse
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.tables import ParquetTables
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import job_folder
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log and the master tables into the database ``shoptrail``, and profile them from there."""
-    stored = load_warehouse(ParquetTables(spark, data_dir), "shoptrail", new_folder(spark, "warehouse"))
+    stored = load_warehouse(ParquetTables(spark, data_dir), "shoptrail", job_folder(spark, "warehouse"))
     return column_profiles({name: stored.table(name) for name in WAREHOUSE_TABLES})
 
 
@@ -30,7 +30,7 @@ WAREHOUSE_LOAD_SQL = " UNION ALL ".join(
 
 def action_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the log into good and quarantined rows, and count them by date and verdict."""
-    return log_upkeep.validate_actions(ParquetTables(spark, data_dir), new_folder(spark, "validated-actions"))
+    return log_upkeep.validate_actions(ParquetTables(spark, data_dir), job_folder(spark, "validated-actions"))
 
 
 ACTION_LOG_VALIDATION_SQL = f"""
@@ -51,7 +51,7 @@ SELECT action_date, verdict, count(*) AS action_count FROM judged GROUP BY ALL""
 
 def action_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the log without resent rows, by the day of the action, and count what changed."""
-    return log_upkeep.compact_actions(ParquetTables(spark, data_dir), new_folder(spark, "compacted-actions"))
+    return log_upkeep.compact_actions(ParquetTables(spark, data_dir), job_folder(spark, "compacted-actions"))
 
 
 ACTION_LOG_COMPACTION_SQL = f"""
@@ -63,7 +63,7 @@ FROM (SELECT *, count(*) AS copies FROM typed GROUP BY ALL) GROUP BY event_day""
 
 def ad_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the ad lines that cannot be parsed, and list them with their reasons."""
-    return log_upkeep.quarantine_ad_lines(ParquetTables(spark, data_dir), new_folder(spark, "ad-rejects"))
+    return log_upkeep.quarantine_ad_lines(ParquetTables(spark, data_dir), job_folder(spark, "ad-rejects"))
 
 
 AD_LOG_REJECTS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -13,5 +13,10 @@ from pyspark.sql.types import ArrayType, StructType
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """``rows`` as one constant in the plan: no Python worker starts, and the planner knows they are few."""
     columns = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(columns.names, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(columns))))
+    constant = literal_value([dict(zip(columns.names, row)) for row in rows], ArrayType(columns))
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
+
+
+def literal_value(value: list | dict, kind: ArrayType | str) -> Column:
+    """A nested value as one constant, where ``lit`` would build an expression for every element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import atexit
+import contextvars
 import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.session import is_local_mode, temporary_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STORE_SETTING = "spark.shoptrail.store"
 _SCRATCH = f"scratch-{uuid.uuid4().hex}"
 # Without this, the shuffle files of a finished step stay on disk until the next garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_scratch_in_scope: contextvars.ContextVar[list[Folder]] = contextvars.ContextVar("scratch_in_scope")
 
 
 class Folder:
@@ -33,6 +38,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Like `exists`, for a path that may be a pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -42,9 +51,15 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
-    def finished_writes(self) -> list[str]:
-        """The names of the subfolders in which Spark completed a write."""
-        return [name for name in self.names() if self._files.exists(self._to_path(self._path, f"{name}/_SUCCESS"))]
+    def is_finished_write(self) -> bool:
+        """Whether Spark completed a write into the folder."""
+        return self._files.exists(self._to_path(self._path, "_SUCCESS"))
+
+    def touch(self, name: str, modified_ms: int = -1) -> None:
+        """Create an empty file ``name`` unless there is one, and optionally set its time."""
+        file = self._to_path(self._path, name)
+        self._files.createNewFile(file)
+        self._files.setTimes(file, modified_ms, -1)
 
     def move_to(self, target: str) -> None:
         if not self._files.rename(self._path, self._to_path(target)):
@@ -64,12 +79,38 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Like `new_folder`, for intermediate data that is removed when the application ends."""
-    scratch = Folder(spark, f"{_shared_root(spark)}/{_SCRATCH}")
+def store_folder(spark: SparkSession, label: str) -> str | None:
+    """The folder ``label`` in the store that `STORE_SETTING` names, the same in every run; None without a store."""
+    store = spark.conf.get(STORE_SETTING, None)
+    return f"{store.rstrip('/')}/{label}" if store else None
+
+
+def job_folder(spark: SparkSession, label: str) -> str:
+    """Where a ready-made query keeps its models, checkpoints and tables: in the store if there is one, else anew."""
+    return store_folder(spark, label) or new_folder(spark, label)
+
+
+def scratch_folder(spark: SparkSession, label: str, inside: str | None = None) -> str:
+    """Like `new_folder`, for intermediate data. It is removed by `freeing_scratch`, or when the application ends."""
+    root = f"{inside or _shared_root(spark)}/{_SCRATCH}"
+    scratch, path = Folder(spark, root), f"{root}/{label}-{uuid.uuid4().hex}"
     scratch.create()
     scratch.remove_at_exit()
-    return new_folder(spark, f"{_SCRATCH}/{label}")
+    _scratch_in_scope.get([]).append(Folder(spark, path))
+    return path
+
+
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove the intermediate data made within the block at its end. For jobs that store their results."""
+    folders: list[Folder] = []
+    outer = _scratch_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -110,8 +151,9 @@ class IterationState:
         self._spark = spark
         self._path: str | None = None
 
-    def save(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Store ``rows``; return them with the aggregate ``measure``, which is taken during the write."""
+    def save(self, rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+        """Store ``rows``; return them with the aggregate ``measure`` or their count, taken during the write."""
+        measure = F.count("*") if measure is None else measure
         observation, path = Observation(), scratch_folder(self._spark, "iteration")
         with temporary_defaults(self._spark, _FREE_SHUFFLES):
             stored = _write_and_read(rows.observe(observation, measure.alias("measure")), path)
@@ -129,5 +171,6 @@ class IterationState:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time; wait for all, then return or raise in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(contextvars.copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Some tests add up the rows of their stages, so Spark must not forget any. Their tasks it may.
+        .config("spark.ui.retainedStages", "1000000")
+        .config("spark.ui.retainedTasks", "1")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # A zone with an odd offset and daylight saving: no result may depend on it.

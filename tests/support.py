@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -68,6 +69,24 @@ def duck(folder):
     return connection
 
 
+@contextmanager
+def work_done(spark):
+    """Yields a dict that afterwards holds the rows that the block's Spark jobs ``read`` and ``shuffled``."""
+    context, work = spark.sparkContext._jsc.sc(), {}
+
+    def newest_stage():
+        spark.range(1).count()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+
+    before = newest_stage()
+    yield work
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(before + 1, newest_stage())]
+    work["read"] = sum(stage.inputRecords() for stage in stages)
+    work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def rows_of(df):
     return in_order(tuple(row) for row in df.collect())
 

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.sinks.jdbc import configured_database
-from shoptrail.workspace import SHARED_FOLDER_SETTING, IterationState, new_folder, run_together
+from shoptrail.workspace import (
+    SHARED_FOLDER_SETTING,
+    IterationState,
+    freeing_scratch,
+    materialize,
+    new_folder,
+    run_together,
+)
 
 
 def session_on(master, settings):
@@ -43,3 +50,13 @@ def test_side_by_side_actions_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_a_job_frees_its_own_intermediate_data_and_no_other(spark):
+    def stored_file():
+        return materialize(spark.range(1)).inputFiles()[0].removeprefix("file://")
+
+    outside = stored_file()
+    with freeing_scratch():
+        inside = [stored_file(), *run_together(spark, stored_file)]
+    assert [*map(os.path.exists, [outside, *inside])] == [True, False, False]
