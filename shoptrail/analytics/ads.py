@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.orders import timed_orders
@@ -14,6 +14,7 @@ from shoptrail.functions.times import DAY_MS, HOUR_MS, SECOND_MS, period_no, per
 from shoptrail.operators.ordered import with_latest_event
 from shoptrail.operators.ranking import top_k
 
+AREA_TOTAL_KEY = ("day", "area", "ad_id")
 CITY_TOTAL_KEY = ("day", "area", "city", "ad_id")
 USER_COUNTER_KEY = ("user_id", "day", "ad_id")
 
@@ -23,17 +24,23 @@ def count_clicks(clicks: DataFrame, by: Sequence[str]) -> DataFrame:
     return clicks.groupBy(*by).agg(F.count("*").alias("click_count"))
 
 
-def top_ads(totals: DataFrame, k: int = 3) -> DataFrame:
-    """Per day and area, the array ``ranked`` of the ``k`` ads with the greatest summed ``click_count``."""
-    per_ad = totals.groupBy("day", "area", "ad_id").agg(F.sum("click_count").alias("click_count"))
+def top_ads(totals: DataFrame, k: int = 3, combine: Callable[[str], Column] = F.sum) -> DataFrame:
+    """Per day and area, the array ``ranked`` of the ``k`` ads with the greatest combined ``click_count``."""
+    per_ad = totals.groupBy(*AREA_TOTAL_KEY).agg(combine("click_count").alias("click_count"))
     best = top_k(per_ad, k, [F.desc("click_count"), "ad_id"], ["day", "area"])
     ranked = F.sort_array(F.collect_list(F.struct("ranks", "ad_id", "click_count")))
     return best.groupBy("day", "area").agg(ranked.alias("ranked"))
 
 
-def area_rankings(totals: DataFrame, k: int = 3) -> DataFrame:
-    """`top_ads` as the JSON text ``top_ads``."""
-    return top_ads(totals, k).select("day", "area", F.to_json(ranking_entries(F.col("ranked"))).alias("top_ads"))
+def revised_rankings(rankings: DataFrame, changed_totals: DataFrame, k: int = 3) -> DataFrame:
+    """The JSON text ``top_ads`` per day and area, from the earlier one and the running totals that changed since.
+
+    Totals only grow, so the new leaders are among the earlier leaders and the changed ads.
+    """
+    entries = rankings.withColumn("entry", F.explode(F.from_json("top_ads", "array<map<string, long>>")))
+    leaders = entries.select("day", "area", F.explode("entry").alias("ad_id", "click_count"))
+    ranked = top_ads(leaders.unionByName(changed_totals), k, combine=F.max)
+    return ranked.select("day", "area", F.to_json(ranking_entries(F.col("ranked"))).alias("top_ads"))
 
 
 def daily_ranking_documents(totals: DataFrame, k: int = 3) -> DataFrame:
@@ -107,7 +114,7 @@ def order_attribution(clicks: DataFrame, actions: DataFrame, lookback_ms: int =
     return count_clicks(clicks, ["ad_id"]).join(credited, "ad_id", "left").fillna(0)
 
 
-def orders_after_clicks(clicks: DataFrame, actions: DataFrame, within_ms: int = HOUR_MS, salts: int = 4) -> DataFrame:
+def orders_after_clicks(clicks: DataFrame, actions: DataFrame, salts: int, within_ms: int = HOUR_MS) -> DataFrame:
     """Every click and order of one user where the order follows within ``within_ms``. Works on streams too.
 
     Time is cut into periods of that length, and an order looks into its own period and the one before, so it

@@ -19,17 +19,18 @@ from shoptrail.plans.deliveries import delivery_no
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.settings import DELIVERY_CUTOFFS, STANDARD_FLOW
 from shoptrail.sources.replay import Replay
+from shoptrail.sources.streams import StartPosition
 from shoptrail.sources.tables import ParquetTables
-from shoptrail.streaming import actions, ad_events, ad_totals, audit, blacklist
-from shoptrail.workspace import new_folder
+from shoptrail.streaming import actions, ad_events, ad_totals, audit, blacklist, expiry
+from shoptrail.workspace import job_folder
 
 
 def _ad_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetTables(spark, data_dir).stream("ads_log")
 
 
-def _ad_deliveries(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(ParquetTables(spark, data_dir).ad_messages, F.col("batch_no"))
+def _ad_deliveries(spark: SparkSession, data_dir: str, per_batch: int | None = None) -> Replay:
+    return Replay(ParquetTables(spark, data_dir).ad_messages, F.col("batch_no"), per_batch)
 
 
 def _weekly_actions(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Replay:
@@ -39,7 +40,7 @@ def _weekly_actions(spark: SparkSession, data_dir: str, columns: Sequence[str])
 
 def ad_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the ad stream into a typed table by day, and return that table."""
-    job = ad_events.AdIngest(spark, new_folder(spark, "ad-ingest"))
+    job = ad_events.AdIngest(spark, job_folder(spark, "ad-ingest"))
     job.catch_up(_ad_stream(spark, data_dir))
     return job.clicks()
 
@@ -49,7 +50,7 @@ AD_LOG_INGEST_SQL = f"WITH {sql.AD_CLICKS} SELECT msg_id, ts, day, area, city, u
 
 def ad_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ban users as the stream runs, and list each with their admitted and dropped clicks."""
-    job = blacklist.BlacklistJob(spark, new_folder(spark, "blacklist"))
+    job = blacklist.BlacklistJob(spark, job_folder(spark, "blacklist"))
     job.replay(_ad_deliveries(spark, data_dir))
     return job.bans()
 
@@ -64,14 +65,13 @@ FROM screened WHERE ban_batch IS NOT NULL GROUP BY ALL"""
 def ad_blacklist_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go on banning from an earlier run's blacklist and counters, and list everyone banned."""
     tables = ParquetTables(spark, data_dir)
-    job = blacklist.BlacklistJob(spark, new_folder(spark, "blacklist"))
+    job = blacklist.BlacklistJob(spark, job_folder(spark, "blacklist"))
     job.take_over(tables.banned_users, tables.user_counters)
     job.replay(_ad_deliveries(spark, data_dir))
     return job.bans().drop("admitted_clicks")
 
 
-AD_BLACKLIST_WARM_START_SQL = f"""
-WITH {sql.AD_CLICKS}, counters AS (
+_LISTED_AFTER_WARM_START = f"""{sql.AD_CLICKS}, counters AS (
     SELECT user_id, batch_no,
         coalesce(counter_value, 0) + count(*) OVER (PARTITION BY user_id, day, ad_id ORDER BY batch_no) AS n
     FROM clicks LEFT JOIN stored_user_counter ON counter_key = concat_ws(':', user_id, day, ad_id)
@@ -79,14 +79,17 @@ WITH {sql.AD_CLICKS}, counters AS (
     SELECT user_id, min(batch_no) AS ban_batch FROM counters ANTI JOIN banned_user USING (user_id)
     WHERE n >= 100 GROUP BY user_id
     UNION ALL SELECT user_id, NULL FROM banned_user
-)
+)"""
+
+AD_BLACKLIST_WARM_START_SQL = f"""
+WITH {_LISTED_AFTER_WARM_START}
 SELECT user_id, ban_batch, count(msg_id) FILTER (ban_batch IS NULL OR batch_no > ban_batch) AS dropped_clicks
 FROM listed LEFT JOIN clicks USING (user_id) GROUP BY user_id, ban_batch"""
 
 
 def realtime_ads_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ad-click job, and return its blacklist, counters, totals and rankings as key-value rows."""
-    job = blacklist.AdClickJob(spark, new_folder(spark, "ad-clicks"))
+    job = blacklist.AdClickJob(spark, job_folder(spark, "ad-clicks"))
     job.replay(_ad_deliveries(spark, data_dir))
     return job.key_value_export()
 
@@ -105,7 +108,7 @@ UNION ALL SELECT 'area:ads:top3:' || day, area, top_ads FROM rankings"""
 
 def realtime_ads_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break off the ad-click job halfway, restart it, and return its ledger."""
-    return audit.restart_drill(spark, _ad_deliveries(spark, data_dir), new_folder(spark, "restart-drill"))
+    return audit.restart_drill(spark, _ad_deliveries(spark, data_dir), job_folder(spark, "restart-drill"))
 
 
 REALTIME_ADS_RESTART_SQL = f"""
@@ -119,25 +122,136 @@ FROM ads_log LEFT JOIN screened USING (msg_id, batch_no) GROUP BY batch_no"""
 def ad_topic_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the endless ad-click job on a 5-second clock, and return its ledger.
 
-    A folder stands in for the topic. The job starts on it while it is empty, the stored log is published to
-    it, and the job is stopped once it has caught up. ``python -m shoptrail ads`` does the same on Kafka.
+    A folder stands in for the topic. The job takes its latest position, one delivery of the stored log arrives per
+    tick, and the job is stopped once it has caught up. ``python -m shoptrail ads`` does the same on Kafka.
     """
-    topic = Replay(ParquetTables(spark, data_dir).ad_messages, F.lit(0))
-    job = audit.AuditedAdClickJob(spark, new_folder(spark, "live-ads"))
+    topic, store = _ad_deliveries(spark, data_dir), job_folder(spark, "live-ads")
     # As on a real topic, the clock cuts the batches, so the archive's delivery numbers play no part.
-    query = job.start(topic.stream.withColumn("batch_no", F.lit(None).cast("int")), interval_s=BATCH_INTERVAL_S)
-    try:
-        while topic.pending:
-            topic.release_next()
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    live = StartPosition(spark, store, topic.path).apply(topic.stream)
+    topic.stream = live.withColumn("batch_no", F.lit(None).cast("int"))
+    job = audit.AuditedAdClickJob(spark, store)
+    job.replay(topic, interval_s=BATCH_INTERVAL_S)
     return job.ledger.read()
 
 
+def ad_feed_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the ad feed at its latest position, work off a backlog two deliveries at a time, and account for each."""
+    return audit.outage_drill(spark, _ad_deliveries(spark, data_dir, per_batch=2), job_folder(spark, "outage-drill"))
+
+
+AD_FEED_CATCH_UP_SQL = f"""
+WITH {sql.AD_CLICKS}, deliveries AS (
+    SELECT batch_no, CASE WHEN turn > 1 THEN (turn + 1) // 2 END::INTEGER AS read_in
+    FROM (SELECT batch_no, row_number() OVER (ORDER BY batch_no) AS turn FROM ads_log GROUP BY batch_no)
+), bans AS (
+    SELECT user_id, min(read_in) AS banned_in FROM (
+        SELECT * FROM clicks JOIN deliveries USING (batch_no) WHERE read_in IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY user_id, day, ad_id ORDER BY read_in) = 100
+    ) GROUP BY user_id
+), fates AS (
+    SELECT batch_no, read_in, CASE WHEN read_in IS NULL THEN 'skipped' WHEN ad_id IS NULL THEN 'rejected'
+        WHEN read_in > banned_in THEN 'dropped' ELSE 'admitted' END AS fate
+    FROM ads_log JOIN deliveries USING (batch_no)
+        LEFT JOIN clicks USING (msg_id, batch_no) LEFT JOIN bans USING (user_id)
+)
+SELECT batch_no, read_in, count(*) FILTER (fate = 'skipped') AS skipped_messages,
+    count(*) FILTER (fate = 'rejected') AS rejected_lines, count(*) FILTER (fate = 'dropped') AS dropped_clicks,
+    count(*) FILTER (fate = 'admitted') AS admitted_clicks
+FROM fates GROUP BY batch_no, read_in"""
+
+
+def ad_store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ad-click job, and return the key-value entries that each batch changed."""
+    job = blacklist.AdClickJob(spark, job_folder(spark, "ad-clicks"), feed_changes=True)
+    job.replay(_ad_deliveries(spark, data_dir))
+    return job.change_feed.read()
+
+
+AD_STORE_CHANGE_FEED_SQL = f"""
+WITH {sql.SCREENED_CLICKS}, admitted AS (SELECT * FROM screened WHERE admitted), leaders AS (
+    SELECT t.batch_no, day, area, ad_id, count(*) AS n
+    FROM (SELECT DISTINCT batch_no, day, area FROM admitted) t JOIN admitted a USING (day, area)
+    WHERE a.batch_no <= t.batch_no GROUP BY t.batch_no, day, area, ad_id
+    QUALIFY row_number() OVER (PARTITION BY t.batch_no, day, area ORDER BY n DESC, ad_id) <= 3
+), rankings AS (
+    SELECT batch_no, day, area,
+        '[' || string_agg('{{' || to_json(ad_id)::VARCHAR || ':' || n || '}}', ',' ORDER BY n DESC, ad_id) || ']' AS top
+    FROM leaders GROUP BY batch_no, day, area
+)
+SELECT ban_batch AS batch_no, 'blacklist' AS store_key, user_id AS field, '1' AS content FROM bans
+UNION ALL SELECT batch_no, 'user:day:adsclick', concat_ws(':', user_id, day, ad_id),
+        (sum(count(*)) OVER (PARTITION BY user_id, day, ad_id ORDER BY batch_no))::VARCHAR
+    FROM admitted GROUP BY batch_no, user_id, day, ad_id
+UNION ALL SELECT batch_no, 'day:area:city:adsCount', concat_ws(':', day, area, city, ad_id),
+        (sum(count(*)) OVER (PARTITION BY day, area, city, ad_id ORDER BY batch_no))::VARCHAR
+    FROM admitted GROUP BY batch_no, day, area, city, ad_id
+UNION ALL SELECT batch_no, 'area:ads:top3:' || day, area, top
+    FROM rankings QUALIFY top IS DISTINCT FROM lag(top) OVER (PARTITION BY day, area ORDER BY batch_no)"""
+
+
+def ad_blacklist_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ban users as the stream runs, release them after two days without abuse, and list every ban."""
+    job = expiry.ExpiringBlacklistJob(spark, job_folder(spark, "expiring-blacklist"))
+    job.replay(_ad_deliveries(spark, data_dir))
+    return job.bans()
+
+
+AD_BLACKLIST_EXPIRY_SQL = f"""
+WITH {sql.AD_CLICKS}, clocks AS (
+    SELECT batch_no, max(max(received_at)) OVER (ORDER BY batch_no) AS clock FROM ads_log GROUP BY batch_no
+), due AS (
+    SELECT c.batch_no, min(later.batch_no) AS due_batch
+    FROM clocks c LEFT JOIN clocks later ON epoch_us(later.clock) - epoch_us(c.clock) >= 48 * 3600000000 GROUP BY ALL
+), abuses AS (
+    SELECT DISTINCT user_id, batch_no FROM clicks
+    QUALIFY count(*) OVER (PARTITION BY user_id, day, ad_id ORDER BY batch_no) >= 100
+), starts AS (
+    SELECT *, lag(due_batch) OVER (PARTITION BY user_id ORDER BY batch_no) < batch_no AS banned_anew
+    FROM abuses JOIN due USING (batch_no)
+), terms AS (
+    SELECT user_id, min(batch_no) AS ban_batch, max(batch_no) AS last_abuse_batch,
+        last(due_batch ORDER BY batch_no) AS release_batch
+    FROM (SELECT *, count(*) FILTER (banned_anew) OVER (PARTITION BY user_id ORDER BY batch_no) AS term FROM starts)
+    GROUP BY user_id, term
+)
+SELECT user_id, ban_batch, last_abuse_batch, release_batch,
+    count(*) FILTER (batch_no > ban_batch AND batch_no <= coalesce(release_batch, batch_no)) AS dropped_clicks
+FROM terms JOIN clicks USING (user_id) GROUP BY ALL"""
+
+
+def ad_counter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go on from an earlier run's stores, archive counters after two days, and return both tiers and the bans."""
+    tables = ParquetTables(spark, data_dir)
+    job = expiry.ArchivingJob(spark, job_folder(spark, "tiered-counters"))
+    job.take_over_stores(tables.banned_users, tables.user_counters, tables.city_counters)
+    job.replay(_ad_deliveries(spark, data_dir))
+    return job.contents()
+
+
+AD_COUNTER_RETENTION_SQL = f"""
+WITH {_LISTED_AFTER_WARM_START}, admitted AS (
+    SELECT * FROM clicks c ANTI JOIN listed l ON c.user_id = l.user_id AND coalesce(batch_no > ban_batch, true)
+), counts AS (
+    SELECT 'user' AS store, counter_key AS entry_key, counter_value AS n FROM stored_user_counter
+    UNION ALL SELECT 'city', counter_key, counter_value FROM stored_city_counter
+    UNION ALL SELECT 'user', concat_ws(':', user_id, day, ad_id), 1 FROM admitted
+    UNION ALL SELECT 'city', concat_ws(':', day, area, city, ad_id), 1 FROM admitted
+), dated AS (
+    SELECT *, split_part(entry_key, ':', CASE store WHEN 'user' THEN 2 ELSE 1 END) AS written,
+        try_strptime(written, '%Y-%m-%d') AS d
+    FROM counts
+)
+SELECT store, entry_key, sum(n)::BIGINT AS counter_value,
+    any_value(CASE WHEN strftime(d, '%Y-%m-%d') = written AND length(written) = 10 AND written >= '0001'
+        AND epoch_ms(d) // 86400000 <= (SELECT epoch_us(max(received_at)) // 86400000000 - 2 FROM ads_log)
+        THEN 'archive' ELSE 'live' END) AS tier
+FROM dated GROUP BY store, entry_key
+UNION ALL SELECT 'blacklist', user_id, NULL, 'live' FROM listed"""
+
+
 def ad_clicks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running click totals per day, area, city and ad."""
-    job = ad_totals.DailyTotals(spark, new_folder(spark, "daily-totals"))
+    job = ad_totals.DailyTotals(spark, job_folder(spark, "daily-totals"))
     job.catch_up(_ad_stream(spark, data_dir))
     return job.results.read()
 
@@ -148,7 +262,7 @@ WITH {sql.AD_CLICKS} SELECT day, area, city, ad_id, count(*) AS click_count FROM
 
 def area_ads_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's and area's three most clicked ads published as JSON."""
-    job = ad_totals.AreaRankings(spark, new_folder(spark, "area-rankings"))
+    job = ad_totals.AreaRankings(spark, job_folder(spark, "area-rankings"))
     job.catch_up(_ad_stream(spark, data_dir))
     return job.rankings.read()
 
@@ -160,7 +274,7 @@ SELECT * FROM rankings"""
 
 def ad_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stream into an earlier run's daily totals."""
-    job = ad_totals.DumpedTotals(spark, new_folder(spark, "dumped-totals"))
+    job = ad_totals.DumpedTotals(spark, job_folder(spark, "dumped-totals"))
     job.take_over(ParquetTables(spark, data_dir).city_counters)
     job.catch_up(_ad_stream(spark, data_dir))
     return job.totals()
@@ -177,7 +291,7 @@ FROM stored_city_counter s FULL JOIN added USING (counter_key)"""
 
 def stream_user_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running click counters per user, day and ad."""
-    job = ad_totals.UserCounters(spark, new_folder(spark, "user-counters"))
+    job = ad_totals.UserCounters(spark, job_folder(spark, "user-counters"))
     job.catch_up(_ad_stream(spark, data_dir))
     label = compose_key(*USER_COUNTER_KEY).alias("counter_key")
     return job.results.read().select(*USER_COUNTER_KEY, label, "click_count")
@@ -191,7 +305,7 @@ FROM clicks GROUP BY user_id, day, ad_id"""
 
 def stream_ad_clicks_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ad's clicks over the last hour, moving every ten minutes."""
-    job = ad_totals.LastHourCounts(spark, new_folder(spark, "last-hour"))
+    job = ad_totals.LastHourCounts(spark, job_folder(spark, "last-hour"))
     job.catch_up(_ad_stream(spark, data_dir))
     return job.results.read()
 
@@ -204,7 +318,7 @@ FROM (SELECT *, unnest(range(6)) AS back FROM clicks) GROUP BY ALL"""
 
 def stream_ad_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close hourly ad totals after two hours of grace, and count later clicks apart."""
-    job = ad_totals.ClosedHours(spark, new_folder(spark, "closed-hours"))
+    job = ad_totals.ClosedHours(spark, job_folder(spark, "closed-hours"))
     job.replay(_ad_deliveries(spark, data_dir))
     return job.results.read()
 
@@ -224,7 +338,7 @@ FROM judged GROUP BY ad_id, hour_start_ms"""
 
 def stream_ad_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ad's clicks by gender and age band."""
-    job = ad_totals.AdAudience(spark, new_folder(spark, "ad-audience"), ParquetTables(spark, data_dir))
+    job = ad_totals.AdAudience(spark, job_folder(spark, "ad-audience"), ParquetTables(spark, data_dir))
     job.catch_up(_ad_stream(spark, data_dir))
     return job.results.read()
 
@@ -239,14 +353,14 @@ GROUP BY ALL"""
 
 def stream_approx_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an estimate of the different users that each ad reaches per day."""
-    job = ad_totals.DailyReach(spark, new_folder(spark, "daily-reach"))
+    job = ad_totals.DailyReach(spark, job_folder(spark, "daily-reach"))
     job.catch_up(_ad_stream(spark, data_dir))
     return job.results.read()
 
 
 def stream_ad_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each click on once, however often and however late it is sent again."""
-    job = ad_events.UniqueClicks(spark, new_folder(spark, "unique-clicks"))
+    job = ad_events.UniqueClicks(spark, job_folder(spark, "unique-clicks"))
     job.replay(_ad_deliveries(spark, data_dir))
     return job.clicks.read()
 
@@ -257,7 +371,7 @@ WITH {sql.AD_CLICKS} SELECT ts, area, city, user_id, ad_id, min(batch_no) AS fir
 
 def stream_ad_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect runs of five or more rapid clicks by one user."""
-    job = ad_events.ClickBursts(spark, new_folder(spark, "click-bursts"))
+    job = ad_events.ClickBursts(spark, job_folder(spark, "click-bursts"))
     job.catch_up(_ad_stream(spark, data_dir))
     return job.bursts()
 
@@ -275,7 +389,7 @@ FROM numbered GROUP BY user_id, burst HAVING click_count >= 5"""
 def stream_ad_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the ad and action streams, listing the orders placed within an hour of a click."""
     tables = ParquetTables(spark, data_dir)
-    job = ad_events.OrderMatches(spark, new_folder(spark, "order-matches"))
+    job = ad_events.OrderMatches(spark, job_folder(spark, "order-matches"))
     job.catch_up(tables.stream("ads_log"), tables.stream("user_visit_action"))
     return job.matches.read()
 
@@ -289,7 +403,7 @@ WHERE order_product_ids IS NOT NULL AND lag_ms BETWEEN 0 AND 3600000"""
 
 def stream_category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten best categories published while the log arrives week by week."""
-    job = actions.LiveTopCategories(spark, new_folder(spark, "live-categories"))
+    job = actions.LiveTopCategories(spark, job_folder(spark, "live-categories"))
     job.replay(_weekly_actions(spark, data_dir, job.COLUMNS))
     return job.ranking.read()
 
@@ -302,7 +416,7 @@ FROM (SELECT {sql.CATEGORY_COUNTS} FROM category_events GROUP BY ALL) QUALIFY ra
 
 def stream_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the main flow's conversion rates published while the log arrives week by week."""
-    job = actions.LivePageConversion(spark, new_folder(spark, "live-conversion"), flow_hops(STANDARD_FLOW))
+    job = actions.LivePageConversion(spark, job_folder(spark, "live-conversion"), flow_hops(STANDARD_FLOW))
     job.replay(_weekly_actions(spark, data_dir, job.COLUMNS))
     return job.rates.read()
 

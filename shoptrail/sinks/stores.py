@@ -7,18 +7,19 @@ not finish is not read. Together with Spark's checkpoint, this makes every batch
 from __future__ import annotations
 
 import re
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.workspace import Folder
 
 _SEED = -1
-_VERSION = "written_in"
+_VERSION, _REMOVED, _PERIOD = "written_in", "removed", "period_folder"
 
 
 class StoreAhead(ValueError):
@@ -51,19 +52,54 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._read(Folder(self._spark, self._path).finished_writes())
+        return self.read_numbered().drop("batch")
+
+    def read_numbered(self) -> DataFrame:
+        """Like `read`, with the ``batch`` that stored each row."""
+        return self._read(self._finished())
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read([f"batch={batch_id}"])
+        return self._read([batch_id]).drop("batch")
 
     def batch_count(self) -> int:
-        return len(Folder(self._spark, self._path).finished_writes())
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema)
-        if folders:
+        return len(self._finished())
+
+    def _finished(self) -> list[int]:
+        """Batches are written in order, so only the newest can be unfinished."""
+        names = Folder(self._spark, self._path).names()
+        batches = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        if batches and not Folder(self._spark, f"{self._path}/batch={batches[-1]}").is_finished_write():
+            batches.pop()
+        return batches
+
+    def _read(self, batches: Sequence[int]) -> DataFrame:
+        reader = self._spark.read.schema(StructType([*self._schema]).add("batch", "long"))
+        if batches:
             reader = reader.option("basePath", self._path)
-        return reader.parquet(*[f"{self._path}/{name}" for name in folders]).select(*self._schema.names)
+        stored = reader.parquet(*[f"{self._path}/batch={number}" for number in batches])
+        return stored.selectExpr(*self._schema.names, "batch")
+
+
+class LiveFolder:
+    """Parquet files that a streaming plan joins with. Spark lists them only once, unless it is told to look again."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self._spark, self._path, self._schema = spark, path, schema
+        self._rows: DataFrame | None = None
+
+    def read(self) -> DataFrame:
+        if self._rows is None:
+            Folder(self._spark, self._path).create()
+            self._rows = self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self._path)
+        return self._rows
+
+    def replace(self, rows: DataFrame) -> None:
+        _write_folder(rows, self._path)
+        self.refresh()
+
+    def refresh(self) -> None:
+        if self._rows is not None:
+            self._rows._jdf.queryExecution().analyzed().refresh()
 
 
 class _Span(NamedTuple):
@@ -85,112 +121,139 @@ class KeyedStore(ABC):
 
     An upsert writes the changed keys alone, so its cost does not grow with the store. Readers merge the
     folders. To keep those few, every ``merge_every`` of them are folded into one, then every
-    ``merge_every`` of the folded ones, and so on. Folded files are sorted by key, so put the column that
-    readers filter on first.
+    ``merge_every`` of the folded ones, and so on. Folding runs beside the stream, and no batch waits for it.
+    Folded files are sorted by key, so put the column that readers filter on first.
+
+    With a ``period``, a key column whose values are fit for folder names, readers can ask for some periods only.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, values: str, merge_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: str, values: str, merge_every: int = 16, period: str | None = None
+    ):
         if merge_every < 2:
             raise ValueError("merge_every must be at least 2")
-        self._spark, self._path, self._merge_every = spark, path, merge_every
-        self._schema = f"{keys}, {values}"
+        self._spark, self._path, self._merge_every, self._period = spark, path, merge_every, period
+        self._schema = StructType.fromDDL(f"{keys}, {values}")
         self.keys = StructType.fromDDL(keys).names
         self._values = StructType.fromDDL(values).names
         self._created: set[_Span] = set()
+        self._folding = threading.Thread()
 
     def seed(self, rows: DataFrame) -> None:
-        """Load starting state, one row per key. Does nothing once the store holds anything."""
+        """Load starting state, one row per key; missing values are null. Does nothing once the store holds anything."""
         if not self._spans():
-            self.upsert(rows, _SEED)
+            self.upsert(rows.to(self._schema), _SEED)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch's changes, one row per key. Only the newest batch may be applied again."""
         spans = self._spans()
         if any(span.last > batch_id for span in spans):
             raise StoreAhead(self._path, batch_id)
-        self._write(rows.select(*self.keys, *self._values), _Span(batch_id, batch_id))
-        if batch_id > 0 and batch_id % self._merge_every == 0:
+        self._write(rows.selectExpr(*self._schema.names), _Span(batch_id, batch_id))
+        if batch_id >= self._merge_every and not self._folding.is_alive():
             self._fold_before(batch_id, spans)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` the newest batch."""
         spans = self._current(before)
-        return self._merged(self._read(spans)) if len(spans) > 1 else self._read(spans)
+        return self._visible(self._merged(self._read(spans)) if len(spans) > 1 else self._read(spans))
 
     def changes(self, batch_id: int) -> DataFrame:
-        """The rows that the newest batch wrote."""
-        return self._read([_Span(batch_id, batch_id)])
+        """The rows that the newest batch wrote, if it wrote any."""
+        return self._visible(self._read([span for span in self._spans() if span == (batch_id, batch_id)]))
+
+    def wait_for_folding(self) -> None:
+        if self._folding.is_alive():
+            self._folding.join()
 
     @abstractmethod
     def _merged(self, rows: DataFrame) -> DataFrame:
         """The rows of several folders, reduced to one per key."""
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _fold_before(self, batch_id: int, spans: Sequence[_Span]) -> None:
-        """Fold finished batches. Their folders stay until the next fold, for readers that are under way."""
-        current = _outermost(spans)
-        for span in self._created.intersection(spans).difference(current):
-            Folder(self._spark, f"{self._path}/{span.folder}").remove()
-            self._created.remove(span)
-        width = self._merge_every
-        while batch_id % (width * self._merge_every) == 0:
-            width *= self._merge_every
-        folded = _Span(batch_id - width, batch_id - 1)
-        if folded not in current:
+        """Fold the widest finished stretch of batches that has several folders. They stay until the next fold, for
+        readers that are under way."""
+        current, width, folded = _outermost(spans), self._merge_every, None
+        while width <= batch_id:
+            end = batch_id - batch_id % width
+            stretch, width = _Span(end - width, end - 1), width * self._merge_every
+            folded = stretch if sum(map(stretch.absorbs, current)) > 1 else folded
+        if folded or batch_id % self._merge_every == 0:
+            for span in self._created.intersection(spans).difference(current):
+                Folder(self._spark, f"{self._path}/{span.folder}").remove()
+                self._created.remove(span)
+        if folded:
             rows = self._merged(self._read([span for span in current if folded.absorbs(span)]))
-            self._write(rows.sortWithinPartitions(*self.keys), folded)
+            self._folding = threading.Thread(target=self._write, args=(rows.sortWithinPartitions(*self.keys), folded))
+            self._folding.start()
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
         path = f"{self._path}/{span.folder}"
         if not Folder(self._spark, path).exists():
             self._created.add(span)
-        _write_folder(rows, path)
-
-    def _read(self, spans: Sequence[_Span]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{span.folder}" for span in spans])
+        if self._period:
+            _write_folder(rows.withColumn(_PERIOD, F.col(self._period)), path, [_PERIOD])
+        else:
+            _write_folder(rows, path)
+
+    def _read(self, spans: Sequence[_Span], periods: Collection[str] | None = None) -> DataFrame:
+        paths = [f"{self._path}/{span.folder}" for span in spans]
+        if periods is not None:
+            wanted = {f"{_PERIOD}={period}" for period in periods}
+            paths = [f"{path}/{name}" for path in paths for name in Folder(self._spark, path).names() if name in wanted]
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _current(self, before: int | None) -> list[_Span]:
         return _outermost([span for span in self._spans() if before is None or span.last < before])
 
     def _spans(self) -> list[_Span]:
-        names = Folder(self._spark, self._path).finished_writes()
+        names = Folder(self._spark, self._path).names()
         found = (re.fullmatch(r"batches_(-?[0-9]+)_(-?[0-9]+)", name) for name in names)
-        return [_Span(int(match[1]), int(match[2])) for match in found if match]
+        spans = [_Span(int(match[1]), int(match[2])) for match in found if match]
+        return [span for span in spans if Folder(self._spark, f"{self._path}/{span.folder}").is_finished_write()]
 
 
 class LatestValueStore(KeyedStore):
-    """A keyed store in which an upsert replaces a known key's values."""
+    """A keyed store in which an upsert replaces a known key's values, or removes the key."""
 
     def __init__(self, spark: SparkSession, path: str, keys: str, values: str, merge_every: int = 16):
-        super().__init__(spark, path, keys, f"{values}, {_VERSION} bigint", merge_every)
+        super().__init__(spark, path, keys, f"{values}, {_REMOVED} boolean, {_VERSION} bigint", merge_every)
+        self._files = LiveFolder(spark, path, self._schema)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        super().upsert(rows.withColumn(_VERSION, F.lit(batch_id).cast("long")), batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int, remove: Column | bool = False) -> None:
+        super().upsert(rows.withColumns({_REMOVED: F.lit(remove), _VERSION: F.lit(batch_id).cast("long")}), batch_id)
+        self._files.refresh()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return super().read(before).drop(_VERSION)
+    def retract(self, batch_id: int) -> None:
+        """Undo the newest batch, if that is ``batch_id``."""
+        if Folder(self._spark, f"{self._path}/{_Span(batch_id, batch_id).folder}").exists():
+            self.upsert(self._read([]), batch_id)
+
+    def follow(self) -> DataFrame:
+        """The current rows, for a streaming plan: unlike those of `read`, they change with this object's upserts."""
+        return self._visible(self._merged(self._files.read()))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.max_by(value, _VERSION).alias(value) for value in self._values])
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _VERSION)
+
 
 class CounterStore(KeyedStore):
     """A keyed store in which an upsert adds to a known key's values."""
 
-    def increments(self, before: int | None = None) -> DataFrame:
+    def increments(self, before: int | None = None, periods: Collection[str] | None = None) -> DataFrame:
         """Rows that add up to those of `read`. They save a shuffle for a reader who sums them anyway."""
-        return self._read(self._current(before))
+        return self._read(self._current(before), periods)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.sum(value).alias(value) for value in self._values])
 
 
-class MemberStore(KeyedStore):
-    """A keyed store whose writer adds each key only once, so that reading needs no merge."""
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-
 def _outermost(spans: Sequence[_Span]) -> list[_Span]:
     """The spans that no other one absorbs. Spans either nest or lie apart."""
     kept: list[_Span] = []

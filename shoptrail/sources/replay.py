@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from collections import deque
 
 from pyspark.sql import Column, DataFrame
 
-from shoptrail.sources.streams import file_stream
-from shoptrail.workspace import Folder, scratch_folder
+from shoptrail.workspace import Folder, scratch_folder, store_folder
 
 _PREFIX = "delivery="
 
@@ -17,20 +17,47 @@ class Replay:
 
     Results such as bans depend on where batches end, so a replay has to reproduce those ends. Releasing
     a whole folder at a time does that while each delivery is still written and read by many tasks.
+
+    Where the session names a store, released deliveries stay there, and a later replay leaves them out.
+    With ``per_batch``, the stream reads a backlog that many whole deliveries at a time, oldest first.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column):
-        self._spark = rows.sparkSession
-        root = scratch_folder(self._spark, "replay")
-        self._staged, self._released = f"{root}/staged", f"{root}/released"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._staged)
+    def __init__(self, rows: DataFrame, delivery: Column, per_batch: int | None = None):
+        self._spark, self.schema = rows.sparkSession, rows.schema
+        root = store_folder(self._spark, "replay") or scratch_folder(self._spark, "replay")
+        self._staged, self._released = scratch_folder(self._spark, "staged", root), f"{root}/released"
         Folder(self._spark, self._released).create()
+        self.released = sorted(map(int, Folder(self._spark, self._released).names()))
+        unreleased = rows.where(~delivery.isin(self.released)).withColumn("delivery", delivery)
+        unreleased.write.partitionBy("delivery").parquet(self._staged)
         names = Folder(self._spark, self._staged).names()
         self.pending = deque(sorted(int(name[len(_PREFIX) :]) for name in names if name.startswith(_PREFIX)))
-        self.stream = file_stream(self._spark, f"{self._released}/*", rows.schema)
+
+        self.path, self._files_each, self._arrived_ms = f"{self._released}/*", 0, 0
+        reader = self._spark.readStream.schema(rows.schema)
+        if per_batch and self.pending:
+            self._files_each = max(len(self._files(f"{self._staged}/{_PREFIX}{number}")) for number in self.pending)
+            reader = reader.option("maxFilesPerTrigger", per_batch * self._files_each)
+        self.stream = reader.parquet(self.path)
 
     def release_next(self) -> int:
-        """Make the lowest pending delivery visible to the stream, and return its number."""
+        """Make the lowest pending delivery visible to the stream, and return its number.
+
+        No query may be listing files meanwhile, since not every file system moves a folder in one step.
+        """
         number = self.pending.popleft()
         Folder(self._spark, f"{self._staged}/{_PREFIX}{number}").move_to(f"{self._released}/{number}")
+        if self._files_each:
+            self._line_up(f"{self._released}/{number}")
+        self.released.append(number)
         return number
+
+    def _line_up(self, path: str) -> None:
+        """The stream counts files and orders them by age, so all deliveries get equally many, of rising times."""
+        self._arrived_ms = max(self._arrived_ms + 1_000, time.time_ns() // 1_000_000)
+        names = self._files(path)
+        for name in [*names, *[f"empty-{number}" for number in range(len(names), self._files_each)]]:
+            Folder(self._spark, path).touch(name, self._arrived_ms)
+
+    def _files(self, path: str) -> list[str]:
+        return [name for name in Folder(self._spark, path).names() if name.endswith(".parquet")]

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.workspace import Folder
+
+LATEST, EARLIEST = "latest", "earliest"
 BACKLOG_BYTES_PER_BATCH = 64 * 2**30
+BACKLOG_MESSAGES_PER_BATCH = 100_000_000
 _PARTITION_BITS = 16
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear under ``path``. A backlog is worked off ``bytes_per_batch`` at a time."""
     reader = spark.readStream.schema(schema)
@@ -31,19 +38,56 @@ def text_messages(spark: SparkSession, path: str, bytes_per_batch: int = BACKLOG
     )
 
 
-def kafka_messages(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
+class StartPosition:
+    """Where the job in ``store`` joins the stream of files under ``path``: at the `EARLIEST` or the `LATEST`.
+
+    As with a topic, this is settled at the job's first start. Starting from the latest passes over the files that are
+    there by then, without opening them. Every later start resumes.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, path: str, starting: str = LATEST):
+        if starting not in (LATEST, EARLIEST):
+            raise ValueError(f"starting must be {LATEST} or {EARLIEST}")
+        self._spark, self._record, self._path, self._starting = spark, f"{store}/skipped_files", path, starting
+
+    def apply(self, files: DataFrame) -> DataFrame:
+        """The stream ``files`` from this position on."""
+        skipped = self._skipped()
+        return files.where(~F.col("_metadata.file_path").isin(skipped)) if skipped else files
+
+    def skipped_files(self) -> list[str]:
+        return list(map(unquote, self._skipped()))
+
+    def _skipped(self) -> list[str]:
+        if not Folder(self._spark, self._record).is_finished_write():
+            skips = self._starting == LATEST and Folder(self._spark, self._path).has_matches()
+            present = self._spark.read.format("binaryFile").load([self._path] if skips else [])
+            present.select("_metadata.file_path").write.mode("overwrite").parquet(self._record)
+        return [row.file_path for row in self._spark.read.schema("file_path string").parquet(self._record).collect()]
+
+
+def kafka_messages(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting: str = LATEST,
+    messages_per_batch: int = BACKLOG_MESSAGES_PER_BATCH,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The ad messages of a Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    ``starting`` only applies to a job's first start; after that its checkpoint holds the position.
+    ``starting`` only applies to a job's first start; after that its checkpoint holds the position. A backlog is
+    worked off ``messages_per_batch`` at a time. ``options`` go to the connector, such as ``minPartitions``, and with
+    the prefix ``kafka.`` on to the consumer, such as ``kafka.group.id`` or ``kafka.security.protocol``.
     """
-    records = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting)
-        .load()
-    )
-    return messages_from_records(records)
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting,
+        "maxOffsetsPerTrigger": str(messages_per_batch),
+        **(options or {}),
+    }
+    return messages_from_records(spark.readStream.load(format="kafka", **settings))
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:

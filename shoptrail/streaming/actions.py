@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import categories, pages
 from shoptrail.condition import Hop
 from shoptrail.functions.actions import is_session_step
-from shoptrail.functions.times import hour_text
+from shoptrail.functions.times import calendar_day, hour_text
 from shoptrail.operators.joins import lookup
 from shoptrail.sinks.parquet import ReportTable
 from shoptrail.sinks.stores import CounterStore
 from shoptrail.sources.literals import literal_table
 from shoptrail.streaming.job import StreamJob
+from shoptrail.workspace import freeing_scratch, materialize
 
 
 class LiveTopCategories(StreamJob):
@@ -42,16 +43,19 @@ class LivePageConversion(StreamJob):
 
     A late row can fall between two earlier ones and break their jump. So each batch counts the transitions
     of the sessions it touches twice, with and without its own rows, and adds the difference.
+
+    Views are stored by day, and Spark's state holds the days of each session. A batch reads the days of its own rows
+    and their sessions' nearest days before and after, but no others.
     """
 
     COLUMNS = ("session_id", "action_time", "page_id")
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, store: str, hops: Sequence[Hop]):
         super().__init__(spark, store)
         self._hops = literal_table(spark, hops, pages.HOP_SCHEMA)
-        self._views = CounterStore(
-            spark, f"{store}/views", "session_id string, action_time string, page_id bigint", "weight bigint"
-        )
+        views = "day string, session_id string, action_time string, page_id bigint"
+        self._views = CounterStore(spark, f"{store}/views", views, "weight bigint", period="day")
         self._transitions = CounterStore(
             spark, f"{store}/transitions", "page_id bigint, next_page_id bigint", "view_count bigint"
         )
@@ -60,17 +64,23 @@ class LivePageConversion(StreamJob):
         )
 
     def plan(self, actions: DataFrame) -> DataFrame:
-        return actions.select(*self.COLUMNS)
+        days = F.sort_array(F.collect_set(_day_text())).alias("day_texts")
+        sessions = actions.where(is_session_step()).groupBy("session_id").agg(days)
+        return actions.select(*self.COLUMNS).unionByName(sessions, allowMissingColumns=True)
 
+    @freeing_scratch()
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self._views.upsert(pages.page_views(batch), batch_id)
-        self._transitions.upsert(self._corrections(batch_id), batch_id)
+        counted, is_view = materialize(pages.page_views(batch, by=["day_texts"])), F.col("day_texts").isNull()
+        views = counted.where(is_view).drop("day_texts").withColumn("day_text", _day_text())
+        self._views.upsert(views.withColumn("day", _stored_day()), batch_id)
+        days = _adjacent_days(views, counted.where(~is_view).select("session_id", "day_texts"))
+        earlier = self._views.increments(before=batch_id, periods=days).drop("day")
+        self._transitions.upsert(self._corrections(self._views.changes(batch_id).drop("day"), earlier), batch_id)
         self.rates.replace(pages.hop_rates(self._transitions.increments(), self._hops).drop("hop_no"))
 
-    def _corrections(self, batch_id: int) -> DataFrame:
-        arrived = self._views.changes(batch_id)
+    def _corrections(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         both_versions = (
-            self._surroundings(arrived, batch_id)
+            self._surroundings(arrived, earlier)
             .withColumn("sign", F.explode(F.lit([1, -1])))
             .unionByName(arrived.withColumn("sign", F.lit(1)))
             .groupBy("sign", *self.COLUMNS)
@@ -82,7 +92,7 @@ class LivePageConversion(StreamJob):
             .agg(F.sum(F.col("sign") * F.col("weight")).alias("view_count"))
         )
 
-    def _surroundings(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+    def _surroundings(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         """The earlier views that new ones can end up next to.
 
         Those are all views of a session in an hour that the batch touches, and only the first and the last
@@ -90,7 +100,24 @@ class LivePageConversion(StreamJob):
         """
         hour = hour_text("action_time")
         touched = arrived.groupBy("session_id").agg(F.collect_set(hour).alias("hours"))
-        known = lookup(self._views.increments(before=batch_id).where(is_session_step()), touched, "session_id")
+        known = lookup(earlier.where(is_session_step()), touched, "session_id")
         is_touched, view = F.array_contains("hours", hour), F.struct("action_time", "page_id", "weight")
         ends = known.where(~is_touched).groupBy("session_id", hour).agg(F.array(F.min(view), F.max(view)).alias("ends"))
         return known.where(is_touched).drop("hours").unionByName(ends.select("session_id", F.inline("ends")))
+
+
+def _day_text() -> Column:
+    return F.substring("action_time", 1, len("yyyy-MM-dd"))
+
+
+def _stored_day() -> Column:
+    """Where the views of a ``day_text`` are stored. All that name no real day lie together."""
+    return F.when(calendar_day("day_text").isNotNull(), F.col("day_text")).otherwise("undated")
+
+
+def _adjacent_days(views: DataFrame, sessions: DataFrame) -> list[str]:
+    """The stored days that can hold a neighbour of one of the views; at most as many as the calendar has."""
+    touched = views.select("session_id", "day_text").distinct().join(sessions, "session_id")
+    place = F.array_position("day_texts", F.col("day_text"))
+    around = F.explode(F.filter("day_texts", lambda _, number: F.abs(number + 1 - place) <= 1))
+    return [day for (day,) in touched.select(around.alias("day_text")).select(_stored_day()).distinct().collect()]

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import orders_after_clicks
 from shoptrail.functions.times import HOUR_MS
 from shoptrail.operators.gaps import event_spans, split_at_gaps
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, shuffle_partitions
 from shoptrail.sinks.parquet import read_stored, replace_partitions
 from shoptrail.sinks.stores import BatchLog, CounterStore
 from shoptrail.sources.ad_lines import CLICK_COLUMNS, CLICK_SCHEMA, REJECT_SCHEMA, parse_clicks, rejected_lines
 from shoptrail.streaming.job import StreamJob
-from shoptrail.workspace import run_together
+from shoptrail.workspace import Folder, freeing_scratch, materialize, run_together
 
 
 class AdIngest(StreamJob):
@@ -42,10 +44,11 @@ class UniqueClicks(StreamJob):
     """Passes each different click on once, in the batch in which it first arrives.
 
     ``dropDuplicates`` would send every copy of a click to one task. An aggregation folds copies before the
-    shuffle instead, and a click is new when the batch that updates it is the only one that has seen it.
+    shuffle instead, and a click is new when all its copies so far have come in the present batch.
     """
 
     output_mode = "update"
+    _CLICK = ("ts", "area", "city", "user_id", "ad_id")
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
@@ -53,33 +56,36 @@ class UniqueClicks(StreamJob):
         self.clicks = BatchLog(spark, f"{store}/clicks", schema)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return (
-            parse_clicks(messages)
-            # In a stream this is the batch's start time, which the checkpoint keeps for a repeat.
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("ts", "area", "city", "user_id", "ad_id")
-            .agg(F.min("batch_no").alias("first_batch"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
+        clicks = parse_clicks(messages)
+        so_far = clicks.groupBy(*self._CLICK).agg(F.min("batch_no").alias("first_batch"), F.count("*").alias("copies"))
+        return so_far.unionByName(clicks.select(*self._CLICK, F.lit(-1).alias("copies")), allowMissingColumns=True)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self.clicks.append(batch.where("is_new").fillna(batch_id, ["first_batch"]), batch_id)
+        first_batch = F.coalesce(F.min("first_batch"), F.lit(batch_id)).alias("first_batch")
+        clicks = batch.groupBy(*self._CLICK).agg(first_batch, F.sum("copies").alias("earlier_copies"))
+        self.clicks.append(clicks.where("earlier_copies = 0"), batch_id)
 
 
 class OrderMatches(StreamJob):
     """Joins the ad stream with the action stream, reporting each order that follows a click closely.
 
     Either side may arrive first, and any time later, so both are kept in Spark's state without expiry.
-    More ``salts`` share a busy user among more tasks; the number must not change for an existing store.
+    ``salts`` share a busy user's clicks among tasks, but each costs a copy of every order. So by default their number
+    grows with the square root of the state partitions. The first start fixes it, beside the checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, store: str, within_ms: int = HOUR_MS, salts: int = 4):
+    def __init__(self, spark: SparkSession, store: str, within_ms: int = HOUR_MS, salts: int | None = None):
         super().__init__(spark, store)
         self._within_ms, self._salts = within_ms, salts
         schema = "msg_id bigint, ad_id string, user_id bigint, session_id string, action_time string, lag_ms bigint"
         self.matches = BatchLog(spark, f"{store}/matches", schema)
 
     def plan(self, messages: DataFrame, actions: DataFrame) -> DataFrame:
-        return orders_after_clicks(parse_clicks(messages), actions, self._within_ms, self._salts)
+        record = Folder(self.spark, f"{self.store}/salts")
+        if not record.names():
+            record.touch(str(self._salts or math.ceil(3 * math.sqrt(shuffle_partitions(messages)))))
+        (salts,) = filter(str.isdigit, record.names())
+        return orders_after_clicks(parse_clicks(messages), actions, int(salts), self._within_ms)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         self.matches.append(batch, batch_id)
@@ -91,42 +97,47 @@ class ClickBursts(StreamJob):
     The store counts clicks per run and ad, for short runs too, since a late click can extend or unite any.
     A batch merges its clicks with the stored runs near them, adds the merged runs and takes back the ones
     that went into them. A session window would instead sort all of a user's clicks in one task.
+
+    Stored runs end at midnight, so a batch reads only the days of its own clicks. `bursts` joins them up.
     """
 
     def __init__(self, spark: SparkSession, store: str, gap_ms: int = 60_000):
         super().__init__(spark, store)
         self._gap_ms = gap_ms
-        keys = "user_id string, first bigint, last bigint, ad_id string"
-        self._runs = CounterStore(spark, f"{store}/runs", keys, "weight bigint")
+        keys = "day string, user_id string, first bigint, last bigint, ad_id string"
+        self._runs = CounterStore(spark, f"{store}/runs", keys, "weight bigint", period="day")
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return parse_clicks(messages).select("user_id", "ad_id", "ts")
+        return parse_clicks(messages).select(F.struct("day", "user_id").alias("user_day"), "ad_id", "ts")
 
+    @freeing_scratch()
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = event_spans(batch, "user_id", "ad_id", F.col("ts"), self._gap_ms).persist()
-        try:
-            self._runs.upsert(self._changes(arrived, batch_id), batch_id)
-        finally:
-            arrived.unpersist()
-
-    def _changes(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        reach = arrived.groupBy("user_id").agg(
+        touched = Observation()
+        arrived = event_spans(batch, "user_day", "ad_id", F.col("ts"), self._gap_ms)
+        arrived = materialize(arrived.observe(touched, F.collect_set("user_day.day").alias("days")))
+        stored = self._runs.increments(before=batch_id, periods=touched.get["days"])
+        stored = stored.withColumn("user_day", F.struct("day", "user_id"))
+        self._runs.upsert(self._changes(arrived, stored).select("*", "user_day.*"), batch_id)
+
+    def _changes(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        reach = arrived.groupBy("user_day.day", "user_day.user_id").agg(
             (F.min("first") - self._gap_ms).alias("since"), (F.max("last") + self._gap_ms).alias("until")
         )
         is_near = (F.col("last") >= F.col("since")) & (F.col("first") <= F.col("until"))
-        nearby = self._net(lookup(self._runs.increments(before=batch_id), reach, "user_id").where(is_near))
-        merged = split_at_gaps(arrived.unionByName(nearby), "user_id", "ad_id", self._gap_ms).drop("run_no")
-        return self._net(merged.unionByName(nearby.withColumn("weight", -F.col("weight"))))
-
-    def _net(self, increments: DataFrame) -> DataFrame:
-        return increments.groupBy(*self._runs.keys).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
+        nearby = _net(lookup(stored, reach, ["day", "user_id"]).where(is_near))
+        merged = split_at_gaps(arrived.unionByName(nearby), "user_day", "ad_id", self._gap_ms).drop("run_no")
+        return _net(merged.unionByName(nearby.withColumn("weight", -F.col("weight"))))
 
     def bursts(self, min_clicks: int = 5) -> DataFrame:
         """The runs of at least ``min_clicks`` as they stand now."""
         return (
-            self._runs.read()
-            .where(F.col("weight") > 0)
+            split_at_gaps(self._runs.read().where(F.col("weight") > 0), "user_id", "ad_id", self._gap_ms)
             .groupBy("user_id", F.col("first").alias("first_ms"), F.col("last").alias("last_ms"))
             .agg(F.sum("weight").alias("click_count"), F.count("*").alias("ad_count"))
             .where(F.col("click_count") >= min_clicks)
         )
+
+
+def _net(increments: DataFrame) -> DataFrame:
+    runs = increments.groupBy("user_day", "first", "last", "ad_id").agg(F.sum("weight").alias("weight"))
+    return runs.where(F.col("weight") != 0)

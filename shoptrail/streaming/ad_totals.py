@@ -12,7 +12,7 @@ from shoptrail.analytics.estimates import ad_reach
 from shoptrail.functions.formats import compose_key
 from shoptrail.functions.times import HOUR_MS, period_start
 from shoptrail.sinks.parquet import ReportTable
-from shoptrail.sinks.stores import BatchLog, CounterStore
+from shoptrail.sinks.stores import BatchLog, CounterStore, LatestValueStore
 from shoptrail.sources.ad_lines import CLICK_SCHEMA, parse_clicks
 from shoptrail.sources.literals import literal_table
 from shoptrail.sources.tables import Tables
@@ -64,17 +64,28 @@ class DailyReach(UpsertJob):
         return ad_reach(parse_clicks(messages))
 
 
-class RankingSnapshots(ReportTable):
-    """The top ads of each area, published as one snapshot per day."""
+class RunningRankings:
+    """The top ads of each day and area: by key in ``latest``, and published as one snapshot per day."""
 
-    def __init__(self, spark: SparkSession, path: str, k: int = 3):
-        super().__init__(spark, path, "day string, area string, top_ads string", by="day")
-        self._k = k
+    def __init__(self, spark: SparkSession, store: str, k: int = 3):
+        self._spark, self._k = spark, k
+        self.latest = LatestValueStore(spark, f"{store}/latest_rankings", "day string, area string", "top_ads string")
+        self._snapshots = ReportTable(spark, f"{store}/rankings", "day string, area string, top_ads string", by="day")
+
+    def advance(self, changed_totals: DataFrame, days: Collection[str], batch_id: int) -> None:
+        """Revise the rankings of ``days`` by a batch's changed totals, and leave all other days alone."""
+        if not days:
+            return
+        earlier = self.latest.read(before=batch_id).where(F.col("day").isin(*days))
+        revised = ads.revised_rankings(earlier, changed_totals, self._k)
+        run_together(
+            self._spark,
+            lambda: self.latest.upsert(revised.join(earlier, revised.columns, "left_anti"), batch_id),
+            lambda: self._snapshots.replace(revised),
+        )
 
-    def refresh(self, totals: DataFrame, days: Collection[str]) -> None:
-        """Rank the given days anew from their running totals, and leave all other days alone."""
-        if days:
-            self.replace(ads.area_rankings(totals.where(F.col("day").isin(*days)), self._k))
+    def read(self) -> DataFrame:
+        return self._snapshots.read()
 
 
 class AreaRankings(UpsertJob):
@@ -82,7 +93,7 @@ class AreaRankings(UpsertJob):
 
     def __init__(self, spark: SparkSession, store: str, k: int = 3):
         super().__init__(spark, store, "day string, area string, ad_id string")
-        self.rankings = RankingSnapshots(spark, f"{store}/rankings", k)
+        self.rankings = RunningRankings(spark, store, k)
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return ads.count_clicks(parse_clicks(messages), self.results.keys)
@@ -90,7 +101,7 @@ class AreaRankings(UpsertJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         touched = Observation()
         super().publish(batch.observe(touched, F.collect_set("day").alias("days")), batch_id)
-        self.rankings.refresh(self.results.read(), touched.get["days"])
+        self.rankings.advance(self.results.changes(batch_id), touched.get["days"], batch_id)
 
 
 class DumpedTotals(StreamJob):

@@ -1,4 +1,4 @@
-"""Evidence that the ad-click job counts every click once: a ledger per batch, and a restart drill."""
+"""Evidence that the ad-click job counts every click once: a ledger per batch, and drills of restarts and outages."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.abuse import BAN_THRESHOLD
 from shoptrail.sinks.stores import BatchLog
 from shoptrail.sources.replay import Replay
-from shoptrail.streaming.blacklist import ADMITTED, DROPPED, REJECTED, AdClickJob, ScreenedBatch
+from shoptrail.sources.streams import LATEST, StartPosition
+from shoptrail.streaming.blacklist import OUTCOMES, AdClickJob, Batch, BlacklistJob, is_part, outcome_counts
 
 _LEDGER_SCHEMA = (
     "batch_no int, rejected_lines bigint, dropped_clicks bigint, admitted_clicks bigint, "
@@ -20,35 +21,37 @@ _LEDGER_SCHEMA = (
 
 
 class AuditedAdClickJob(AdClickJob):
-    """The ad-click job with one ``ledger`` row per batch.
+    """The ad-click job with one ``ledger`` row per batch that has messages.
 
-    ``stored_total`` is summed from the stored totals themselves, so it equals the clicks admitted so far
-    only if none was lost or counted twice. That costs a scan of the totals per batch.
+    ``stored_total`` is the sum of the totals, which Spark's state carries along with them. It equals the clicks
+    admitted so far only if none was lost or counted twice. `check_totals` holds it against the stored table.
     """
 
-    def __init__(self, spark: SparkSession, store: str, threshold: int = BAN_THRESHOLD):
-        super().__init__(spark, store, threshold)
+    def __init__(self, spark: SparkSession, store: str, threshold: int = BAN_THRESHOLD, feed_changes: bool = False):
+        super().__init__(spark, store, threshold, feed_changes)
         self.ledger = BatchLog(spark, f"{store}/ledger", _LEDGER_SCHEMA)
 
-    def update(self, batch: ScreenedBatch) -> None:
+    def update(self, batch: Batch) -> None:
         super().update(batch)
-        entries = (
-            self.messages.read_batch(batch.batch_id)
-            .select("outcome")
-            .unionByName(self.blacklist.changes(batch.batch_id).select("user_id"), allowMissingColumns=True)
-            .unionByName(self.totals.increments().select("click_count"), allowMissingColumns=True)
-        )
-        outcome = F.col("outcome")
-        row = entries.agg(
+        if batch.total is None:
+            return
+        outcomes = self.journal.read_batch(batch.batch_id).where(is_part(*OUTCOMES)).select("part")
+        bans = self.blacklist.changes(batch.batch_id).select("user_id")
+        row = outcomes.unionByName(bans, allowMissingColumns=True).agg(
             F.lit(batch.batch_no).alias("batch_no"),
-            F.count_if(outcome == REJECTED).alias("rejected_lines"),
-            F.count_if(outcome == DROPPED).alias("dropped_clicks"),
-            F.count_if(outcome == ADMITTED).alias("admitted_clicks"),
+            *outcome_counts(),
             F.count("user_id").alias("new_bans"),
-            F.coalesce(F.sum("click_count"), F.lit(0)).alias("stored_total"),
+            F.lit(batch.total).cast("long").alias("stored_total"),
         )
         self.ledger.append(row, batch.batch_id)
 
+    def check_totals(self) -> None:
+        """Raise an error unless the stored totals add up to what the ledger says. It scans all of them."""
+        stored = self.totals.read().agg(F.sum("click_count")).first()[0] or 0
+        entered = self.ledger.read().agg(F.max("stored_total")).first()[0] or 0
+        if stored != entered:
+            raise RuntimeError(f"the totals in {self.store} add up to {stored}, but the ledger says {entered}")
+
 
 class _InterruptedJob(AuditedAdClickJob):
     """Stops at the worst moment: the batch is written, but Spark has not yet recorded it as done."""
@@ -76,6 +79,26 @@ def restart_drill(spark: SparkSession, archive: Replay, store: str, threshold: i
             if not failing.interrupted:
                 raise
     restarted = AuditedAdClickJob(spark, store, threshold)
-    restarted.catch_up(archive.stream)
     restarted.replay(archive)
+    restarted.check_totals()
     return restarted.ledger.read()
+
+
+def outage_drill(spark: SparkSession, topic: Replay, store: str, starting: str = LATEST) -> DataFrame:
+    """Join a topic after its first delivery, read the second, and come back when all others are waiting.
+
+    Returns for each delivery the batch it was ``read_in``, and what became of its messages.
+    """
+    position = StartPosition(spark, store, topic.path, starting)
+    for arriving in (1, 1, len(topic.pending)):
+        for _ in range(min(arriving, len(topic.pending))):
+            topic.release_next()
+        job = BlacklistJob(spark, store)
+        job.catch_up(position.apply(topic.stream))
+    skipped = spark.read.schema(topic.schema).parquet(*position.skipped_files()).select("batch_no")
+    messages = job.journal.read_numbered().where(is_part(*OUTCOMES)).unionByName(skipped, allowMissingColumns=True)
+    return messages.groupBy("batch_no").agg(
+        F.max("batch").cast("int").alias("read_in"),
+        F.count_if(F.col("batch").isNull()).alias("skipped_messages"),
+        *outcome_counts(),
+    )

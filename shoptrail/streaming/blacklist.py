@@ -1,25 +1,34 @@
-"""The ad-click job: ban abusive users as the stream runs, and count what the others click."""
+"""The ad-click job: ban abusive users as the stream runs, and count what the others click.
+
+All running counts live in Spark's state store, so a batch sees only the counters that it changes. Besides its own
+messages it reads the blacklist and the top ads of its days, but never a stored counter.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import counter_dumps
 from shoptrail.analytics.abuse import BAN_THRESHOLD
-from shoptrail.analytics.ads import CITY_TOTAL_KEY, USER_COUNTER_KEY, count_clicks
+from shoptrail.analytics.ads import AREA_TOTAL_KEY, CITY_TOTAL_KEY, USER_COUNTER_KEY
 from shoptrail.functions.formats import compose_key
-from shoptrail.operators.joins import with_membership
-from shoptrail.sinks.stores import BatchLog, CounterStore, MemberStore
+from shoptrail.operators.joins import HOT_SHARE, fits_broadcast
+from shoptrail.sinks.stores import BatchLog, LatestValueStore, LiveFolder
 from shoptrail.sources.ad_lines import CLICK_COLUMNS, CLICK_SCHEMA, parse_messages
-from shoptrail.streaming.ad_totals import CITY_TOTAL_KEYS, USER_COUNTER_KEYS, RankingSnapshots
+from shoptrail.sources.streams import file_stream
+from shoptrail.streaming.ad_totals import CITY_TOTAL_KEYS, USER_COUNTER_KEYS, RunningRankings
 from shoptrail.streaming.job import StreamJob
 from shoptrail.workspace import run_together
 
-REJECTED, DROPPED, ADMITTED = "rejected", "dropped", "admitted"
+# The parts of a batch: messages by their outcome, and changed counters by their kind.
+REJECTED, DROPPED, ADMITTED = OUTCOMES = "rejected", "dropped", "admitted"
+PER_USER, PER_CITY, PER_AREA, OVERALL = "per_user", "per_city", "per_area", "overall"
+COUNTER_KEYS = {PER_USER: USER_COUNTER_KEY, PER_CITY: CITY_TOTAL_KEY, PER_AREA: AREA_TOTAL_KEY, OVERALL: ()}
 
 # The names under which readers of a key-value store expect the results.
 BLACKLIST_KEY = "blacklist"
@@ -27,114 +36,213 @@ USER_COUNTERS_KEY = "user:day:adsclick"
 CITY_TOTALS_KEY = "day:area:city:adsCount"
 RANKINGS_KEY_PREFIX = "area:ads:top3"
 
+_INCREMENTS = "part string, key array<string>, click_count bigint"
+_JOURNAL = f"{CLICK_SCHEMA}, batch_no int, line string, reason string, {_INCREMENTS}, raised_us bigint"
+
+
+class Batch(NamedTuple):
+    """What is known of a batch once it is in the journal. A 13-digit time allows under 116,000 different ``days``.
 
-class ScreenedBatch(NamedTuple):
-    """What is left of a batch after screening. A 13-digit time allows under 116,000 different ``days``."""
+    ``clock_us`` is the latest arrival so far, and ``total`` the number of clicks admitted so far.
+    """
 
     batch_id: int
     batch_no: int
-    admitted: DataFrame
     days: list[str]
+    clock_us: int | None
+    total: int | None
+    counters_at_threshold: int
 
 
 class BlacklistJob(StreamJob):
     """Bans a user for good who reaches ``threshold`` clicks on one ad in one day, from the next batch on.
 
-    The filter's output feeds the list that the filter reads, and a streaming plan cannot hold that cycle.
-    So each batch reads the blacklist as it stood before the batch, which also makes it safe to repeat.
-    ``messages`` keeps every message under its outcome: rejected as no click, dropped or admitted.
+    The filter's output feeds the list that the filter reads. The cycle runs through the stored blacklist, which
+    every batch reads afresh. ``journal`` keeps each batch by ``part``: every message under its outcome, and the
+    new value of every counter that changed.
     """
 
+    output_mode = "update"
+    BAN_COLUMNS = "ban_batch int"
+
     def __init__(self, spark: SparkSession, store: str, threshold: int = BAN_THRESHOLD):
         super().__init__(spark, store)
         self.threshold = threshold
-        screened = f"{CLICK_SCHEMA}, batch_no int, line string, reason string, outcome string"
-        self.messages = BatchLog(spark, f"{store}/messages", screened, partition_by=["outcome"])
-        self.user_counters = CounterStore(spark, f"{store}/user_counters", USER_COUNTER_KEYS, "click_count bigint")
-        self.blacklist = MemberStore(spark, f"{store}/blacklist", "user_id string", "ban_batch int")
+        self.journal = BatchLog(spark, f"{store}/journal", _JOURNAL, partition_by=["part"])
+        self.user_counters = LatestValueStore(spark, f"{store}/user_counters", USER_COUNTER_KEYS, "click_count bigint")
+        self.blacklist = LatestValueStore(spark, f"{store}/blacklist", "user_id string", self.BAN_COLUMNS)
+        self._busiest_banned = LiveFolder(spark, f"{store}/busiest_banned", "user_id string")
+        self._carried = f"{store}/carried_counters"
 
-    def take_over(self, blacklist: DataFrame, user_counter_dump: DataFrame) -> None:
+    def take_over(self, blacklist: DataFrame, user_counter_dump: DataFrame, *other_counters: DataFrame) -> None:
         """Start from an earlier run's bans and counters. Has no effect on a store that is already in use."""
-        banned = blacklist.select("user_id", F.lit(None).cast("int").alias("ban_batch")).distinct()
+        if self.has_started():
+            return
+        counters = counter_dumps.user_counters(user_counter_dump).withColumn("key", F.array(*USER_COUNTER_KEY))
+        increments = counters.select(F.lit(PER_USER).alias("part"), "key", "click_count")
         run_together(
             self.spark,
-            lambda: self.blacklist.seed(banned),
-            lambda: self.user_counters.seed(counter_dumps.user_counters(user_counter_dump)),
+            lambda: self.blacklist.seed(blacklist.select("user_id").distinct()),
+            lambda: reduce(DataFrame.union, other_counters, increments).write.mode("overwrite").parquet(self._carried),
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return parse_messages(messages)
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self.update(self._screen(batch, batch_id))
-
-    def update(self, batch: ScreenedBatch) -> None:
-        """Raise the counters of the admitted clicks, and ban their users where one reaches the threshold."""
-        self.user_counters.upsert(count_clicks(batch.admitted, USER_COUNTER_KEY), batch.batch_id)
-        banned = (
-            self.user_counters.increments()
-            .where(F.col("day").isin(batch.days))
-            .join(self.user_counters.changes(batch.batch_id), list(USER_COUNTER_KEY), "left_semi")
-            .groupBy(*USER_COUNTER_KEY)
-            .agg(F.sum("click_count").alias("click_count"))
-            .where(F.col("click_count") >= self.threshold)
-            .select("user_id")
-            .distinct()
+        screened = self._screened(parse_messages(messages))
+        arrival = F.zeroifnull(F.unix_micros("received_at")).alias("raised_us")
+        counters = (
+            screened.select(F.inline(F.array(*self.increments())), arrival)
+            .where(F.col("part").isNotNull())
+            .unionByName(file_stream(self.spark, f"{self._carried}/*.parquet", _INCREMENTS), allowMissingColumns=True)
+            .groupBy("part", "key")
+            .agg(F.sum("click_count").alias("click_count"), F.max("raised_us").alias("raised_us"))
         )
-        self.blacklist.upsert(banned.withColumn("ban_batch", F.lit(batch.batch_no)), batch.batch_id)
+        return screened.unionByName(counters, allowMissingColumns=True)
+
+    def increments(self) -> list[Column]:
+        """What a screened message adds to the running counters."""
+        return [increment(OVERALL, amount=is_part(ADMITTED)), F.when(is_part(ADMITTED), increment(PER_USER))]
+
+    def prepare(self) -> None:
+        """Take back the bans of a batch that Spark is going to repeat, so that it is screened as the first time."""
+        self.blacklist.retract(self.next_batch_id())
 
-    def _screen(self, messages: DataFrame, batch_id: int) -> ScreenedBatch:
-        """Store the batch by outcome. Later steps read that copy instead of parsing the source again."""
-        flagged = with_membership(messages, self.blacklist.read(before=batch_id), "user_id", "banned")
-        outcome = F.when(F.col("reason").isNotNull(), REJECTED).when(F.col("banned"), DROPPED).otherwise(ADMITTED)
-        is_admitted = F.col("outcome") == ADMITTED
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         seen = Observation()
-        screened = flagged.withColumn("outcome", outcome).observe(
-            seen,
-            F.coalesce(F.max("batch_no"), F.lit(batch_id)).alias("batch_no"),
-            F.collect_set(F.when(is_admitted, F.col("day"))).alias("days"),
-        )
-        self.messages.append(screened, batch_id)
-        admitted = self.messages.read_batch(batch_id).where(is_admitted)
-        return ScreenedBatch(batch_id, seen.get["batch_no"], admitted, list(seen.get["days"]))
+        facts = {
+            "batch_no": F.coalesce(F.max("batch_no"), F.lit(batch_id)),
+            "days": F.collect_set(F.when(is_part(ADMITTED), F.col("day"))),
+            "clock_us": F.max("raised_us"),
+            "total": F.max(F.when(is_part(OVERALL), F.col("click_count"))),
+            "counters_at_threshold": F.count_if(self._is_abuse()),
+        }
+        self.journal.append(batch.observe(seen, *[fact.alias(name) for name, fact in facts.items()]), batch_id)
+        self.update(Batch(batch_id, **{**seen.get, "days": list(seen.get["days"])}))
+
+    def update(self, batch: Batch) -> None:
+        """Bring the stored results up to date with a batch in the journal."""
+        run_together(self.spark, *[partial(step, batch) for step in self.steps()])
+        self._note_busiest_banned(batch)
+
+    def steps(self) -> list[Callable[[Batch], None]]:
+        """The updates that can run side by side."""
+        return [partial(self.store_counters, self.user_counters, PER_USER), self.update_bans]
+
+    def store_counters(self, store: LatestValueStore, kind: str, batch: Batch) -> None:
+        store.upsert(self.changed_counters(kind, batch), batch.batch_id)
+
+    def update_bans(self, batch: Batch) -> None:
+        if batch.counters_at_threshold:
+            self.blacklist.upsert(self.abusers(batch).withColumn("ban_batch", F.lit(batch.batch_no)), batch.batch_id)
+
+    def changed_counters(self, kind: str, batch: Batch) -> DataFrame:
+        """The counters of one kind that the batch changed, with their running ``click_count``."""
+        key = [F.col("key")[place].alias(name) for place, name in enumerate(COUNTER_KEYS[kind])]
+        return self.journal.read_batch(batch.batch_id).where(is_part(kind)).select(*key, "click_count")
+
+    def abusers(self, batch: Batch) -> DataFrame:
+        """The users with a counter that the batch raised and that stands at the threshold or above."""
+        abused = self.journal.read_batch(batch.batch_id).where(self._is_abuse())
+        return abused.select(F.col("key")[USER_COUNTER_KEY.index("user_id")].alias("user_id")).distinct()
+
+    def _is_abuse(self) -> Column:
+        return is_part(PER_USER) & F.col("raised_us").isNotNull() & (F.col("click_count") >= self.threshold)
+
+    def _screened(self, messages: DataFrame) -> DataFrame:
+        """Add each message's outcome as ``part``.
+
+        Spark broadcasts the blacklist while it is small, and else shuffles the batch by user. The banned users who
+        were busiest in the batch before are then settled by a broadcast of their own. Like rejected lines, their
+        messages go into the shuffle under scattered keys, which no user has since they hold a comma.
+        """
+        busiest = self._busiest_banned.read().withColumn("is_busiest", F.lit(True))
+        listed = self.blacklist.follow().select(F.col("user_id").alias("listed"))
+        rejected, is_busiest = F.col("reason").isNotNull(), F.col("is_busiest").isNotNull()
+        scattered = F.concat(F.lit(","), F.hash("msg_id", "received_at", "ts", "line").cast("string"))
+        join_key = F.when(rejected | is_busiest, scattered).otherwise(F.col("user_id"))
+        outcome = F.when(rejected, REJECTED).when(is_busiest | F.col("listed").isNotNull(), DROPPED).otherwise(ADMITTED)
+        marked = messages.join(F.broadcast(busiest), "user_id", "left")
+        return marked.join(listed, join_key == F.col("listed"), "left").select(*messages.columns, outcome.alias("part"))
+
+    def _note_busiest_banned(self, batch: Batch) -> None:
+        if fits_broadcast(self.blacklist.follow().select("user_id")) and not self._busiest_banned.read().inputFiles():
+            return
+        dropped = self.journal.read_batch(batch.batch_id).where(is_part(DROPPED)).groupBy("user_id").count()
+        still_banned = dropped.join(self.blacklist.read(), "user_id", "left_semi")
+        self._busiest_banned.replace(still_banned.orderBy(F.desc("count")).limit(round(1 / HOT_SHARE)).drop("count"))
 
     def admitted_clicks(self) -> DataFrame:
         """The clicks that passed the blacklist, for jobs further down the line."""
-        return self.messages.read().where(F.col("outcome") == ADMITTED).select(*CLICK_COLUMNS)
+        return self.journal.read().where(is_part(ADMITTED)).select(*CLICK_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The lines that were no clicks, unchanged, with their reasons."""
-        return self.messages.read().where(F.col("outcome") == REJECTED).select("msg_id", "batch_no", "line", "reason")
+        return self.journal.read().where(is_part(REJECTED)).select("msg_id", "batch_no", "line", "reason")
 
     def bans(self) -> DataFrame:
         """Each banned user, with the batch of the ban and their admitted and dropped clicks."""
-        counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_clicks") for name in (ADMITTED, DROPPED)]
-        clicks = self.messages.read().groupBy("user_id").agg(*counts)
-        return self.blacklist.read().join(clicks, "user_id", "left").fillna(0, clicks.columns[1:])
+        banned, counts = self.blacklist.read(), [f"{name}_clicks" for name in (ADMITTED, DROPPED)]
+        clicks = self.journal.read().where(is_part(ADMITTED, DROPPED)).groupBy("user_id").agg(*outcome_counts())
+        # Spark moves the semi-join below the aggregation wherever it can broadcast the blacklist.
+        their_clicks = clicks.join(banned, "user_id", "left_semi").select("user_id", *counts)
+        return banned.join(their_clicks, "user_id", "left").fillna(0, counts)
 
 
 class AdClickJob(BlacklistJob):
-    """The blacklist, plus daily totals and area rankings of the admitted clicks. Nothing is taken back."""
+    """The blacklist, plus daily totals and area rankings of the admitted clicks. Nothing is taken back.
 
-    def __init__(self, spark: SparkSession, store: str, threshold: int = BAN_THRESHOLD):
+    With ``feed_changes``, each batch also appends the key-value entries that it changed to ``change_feed``.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, threshold: int = BAN_THRESHOLD, feed_changes: bool = False):
         super().__init__(spark, store, threshold)
-        self.totals = CounterStore(spark, f"{store}/totals", CITY_TOTAL_KEYS, "click_count bigint")
-        self.rankings = RankingSnapshots(spark, f"{store}/rankings")
+        self._feed_changes = feed_changes
+        self.totals = LatestValueStore(spark, f"{store}/totals", CITY_TOTAL_KEYS, "click_count bigint")
+        self.rankings = RunningRankings(spark, store)
+        feed = "batch_no int, store_key string, field string, content string"
+        self.change_feed = BatchLog(spark, f"{store}/change_feed", feed)
+
+    def increments(self) -> list[Column]:
+        return [*super().increments(), *[F.when(is_part(ADMITTED), increment(kind)) for kind in (PER_CITY, PER_AREA)]]
 
-    def update(self, batch: ScreenedBatch) -> None:
-        run_together(self.spark, partial(super().update, batch), partial(self._update_totals, batch))
+    def steps(self) -> list[Callable[[Batch], None]]:
+        return [*super().steps(), partial(self.store_counters, self.totals, PER_CITY), self._update_rankings]
 
-    def _update_totals(self, batch: ScreenedBatch) -> None:
-        self.totals.upsert(count_clicks(batch.admitted, CITY_TOTAL_KEY), batch.batch_id)
-        self.rankings.refresh(self.totals.increments(), batch.days)
+    def update(self, batch: Batch) -> None:
+        super().update(batch)
+        if self._feed_changes:
+            changed = self._entries(lambda store: store.changes(batch.batch_id))
+            self.change_feed.append(changed.withColumn("batch_no", F.lit(batch.batch_no)), batch.batch_id)
+
+    def _update_rankings(self, batch: Batch) -> None:
+        self.rankings.advance(self.changed_counters(PER_AREA, batch), batch.days, batch.batch_id)
 
     def key_value_export(self) -> DataFrame:
         """All results as (``store_key``, ``field``, ``content``), ready to load into a key-value store."""
+        return self._entries(LatestValueStore.read)
+
+    def _entries(self, rows_of: Callable[[LatestValueStore], DataFrame]) -> DataFrame:
         count = F.col("click_count").cast("string")
         parts = [
-            self.blacklist.read().select(F.lit(BLACKLIST_KEY), "user_id", F.lit("1")),
-            self.user_counters.read().select(F.lit(USER_COUNTERS_KEY), compose_key(*USER_COUNTER_KEY), count),
-            self.totals.read().select(F.lit(CITY_TOTALS_KEY), compose_key(*CITY_TOTAL_KEY), count),
-            self.rankings.read().select(compose_key(F.lit(RANKINGS_KEY_PREFIX), "day"), "area", "top_ads"),
+            rows_of(self.blacklist).select(F.lit(BLACKLIST_KEY), "user_id", F.lit("1")),
+            rows_of(self.user_counters).select(F.lit(USER_COUNTERS_KEY), compose_key(*USER_COUNTER_KEY), count),
+            rows_of(self.totals).select(F.lit(CITY_TOTALS_KEY), compose_key(*CITY_TOTAL_KEY), count),
+            rows_of(self.rankings.latest).select(compose_key(F.lit(RANKINGS_KEY_PREFIX), "day"), "area", "top_ads"),
         ]
         return reduce(DataFrame.union, parts).toDF("store_key", "field", "content")
+
+
+def is_part(*parts: str) -> Column:
+    return F.col("part").isin(*parts)
+
+
+def increment(kind: str, *key: Column, amount: Column | None = None) -> Column:
+    """An addition, by default of 1, to the running counter of ``kind`` under ``key``, by default its usual one."""
+    parts = F.array(*(key or COUNTER_KEYS[kind])).cast("array<string>")
+    amount = F.lit(1) if amount is None else amount
+    return F.struct(F.lit(kind).alias("part"), parts.alias("key"), amount.cast("long").alias("click_count"))
+
+
+def outcome_counts() -> list[Column]:
+    """``rejected_lines``, ``dropped_clicks`` and ``admitted_clicks``, as aggregates over the journal."""
+    names = ("rejected_lines", "dropped_clicks", "admitted_clicks")
+    return [F.count_if(is_part(outcome)).alias(name) for outcome, name in zip(OUTCOMES, names)]

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.session import state_defaults
 from shoptrail.sinks.stores import LatestValueStore
 from shoptrail.sources.replay import Replay
+from shoptrail.workspace import Folder
 
 
 class StreamJob(ABC):
@@ -34,42 +35,64 @@ class StreamJob(ABC):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Store what one batch of `plan` gave."""
 
+    def prepare(self) -> None:
+        """Called before each start."""
+
+    def has_started(self) -> bool:
+        """Whether any batch has begun on this store."""
+        return bool(Folder(self.spark, f"{self.store}/checkpoint/offsets").names())
+
+    def next_batch_id(self) -> int:
+        """The first batch that Spark has not recorded as done."""
+        commits = Folder(self.spark, f"{self.store}/checkpoint/commits").names()
+        return max((int(name) + 1 for name in commits if name.isdigit()), default=0)
+
     def start(self, *streams: DataFrame, interval_s: float | None = None) -> StreamingQuery:
         """Start a batch every ``interval_s`` without end or, without one, stop once the input is used up."""
-        return self._start(self._writer(streams, interval_s))
+        return self._start(streams, self.publish, interval_s)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, and return."""
-        _finish(self.start(*streams))
-
-    def replay(self, archive: Replay, deliveries: int | None = None) -> None:
-        """Process the archive's next ``deliveries``, or all that are left, as one batch each."""
-        writer = self._writer([archive.stream])
-        for _ in range(len(archive.pending) if deliveries is None else deliveries):
-            # Released while no query is listing files, since not every file system moves a folder in one step.
-            archive.release_next()
-            _finish(self._start(writer))
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with state_defaults(self.spark):
-            return writer.start()
-
-    def _writer(self, streams: Sequence[DataFrame], interval_s: float | None = None) -> DataStreamWriter:
+        query = self.start(*streams)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def replay(self, archive: Replay, deliveries: int | None = None, interval_s: float = 0) -> None:
+        """Process the archive's next ``deliveries``, or all that are left, as one batch each of one running query."""
+        if archive.released or not archive.pending:
+            self.catch_up(archive.stream)
+        held_back = 0 if deliveries is None else max(len(archive.pending) - deliveries, 0)
+        if len(archive.pending) == held_back:
+            return
+
+        def publish_and_release(batch: DataFrame, batch_id: int) -> None:
+            self.publish(batch, batch_id)
+            if len(archive.pending) > held_back:
+                archive.release_next()
+
+        archive.release_next()
+        query = self._start([archive.stream], publish_and_release, interval_s)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _start(
+        self, streams: Sequence[DataFrame], sink: Callable[[DataFrame, int], None], interval_s: float | None
+    ) -> StreamingQuery:
         trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
-        return (
-            self.plan(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store}/checkpoint")
-            .foreachBatch(self.publish)
-            .trigger(**trigger)
-        )
-
-
-def _finish(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        with state_defaults(self.spark):
+            self.prepare()
+            return (
+                self.plan(*streams)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.store}/checkpoint")
+                .foreachBatch(sink)
+                .trigger(**trigger)
+                .start()
+            )
 
 
 class UpsertJob(StreamJob):

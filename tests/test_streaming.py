@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,11 +13,11 @@ from shoptrail.condition import flow_hops
 from shoptrail.queries import streams, upkeep
 from shoptrail.queries.settings import STANDARD_FLOW
 from shoptrail.queries.shared_sql import AD_CLICKS
-from shoptrail.sources.streams import messages_from_records
+from shoptrail.sources.streams import kafka_messages, messages_from_records
 from shoptrail.sources.tables import ParquetTables
-from shoptrail.streaming import actions, ad_events, ad_totals, audit, blacklist
+from shoptrail.streaming import actions, ad_events, ad_totals, audit, blacklist, expiry
 from tests.odd_shop import DELIVERIES, odd_tables
-from tests.support import Inbox, action, assert_same_rows, duck, frame, message, rows_of
+from tests.support import Inbox, action, assert_same_rows, duck, frame, message, rows_of, work_done
 
 ODD = odd_tables()
 BATCHES = {
@@ -132,13 +133,30 @@ def test_page_conversion(run_with_restarts, expected):
 
 
 def test_the_whole_ad_click_job(run_with_restarts, expected):
-    job = run_with_restarts(audit.AuditedAdClickJob)
+    job = run_with_restarts(audit.AuditedAdClickJob, 100, True)
+    job.check_totals()
+    assert_same_rows(job.change_feed.read(), expected(streams.AD_STORE_CHANGE_FEED_SQL))
     assert_same_rows(job.bans(), expected(streams.AD_BLACKLIST_SQL))
     assert_same_rows(job.key_value_export(), expected(streams.REALTIME_ADS_RUN_SQL))
     assert_same_rows(job.ledger.read(), expected(streams.REALTIME_ADS_RESTART_SQL))
     assert_same_rows(job.quarantine(), expected(upkeep.AD_LOG_REJECTS_SQL))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_expiring_bans(spark, run_with_restarts, expected, broadcast_limit):
+    with session.temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        job = run_with_restarts(expiry.ExpiringBlacklistJob)
+    assert_same_rows(job.bans(), expected(streams.AD_BLACKLIST_EXPIRY_SQL))
+    assert job.ledger.read().where("event = 'ban'").count() == job.bans().count()
+
+
+def test_archived_counters(spark, odd_shop, run_with_restarts, expected):
+    tables = ParquetTables(spark, odd_shop)
+    earlier = tables.banned_users, tables.user_counters, tables.city_counters
+    job = run_with_restarts(expiry.ArchivingJob, prepare=lambda job: job.take_over_stores(*earlier))
+    assert_same_rows(job.contents(), expected(streams.AD_COUNTER_RETENTION_SQL))
+
+
 def test_blacklist_taken_over(spark, odd_shop, run_with_restarts, expected):
     tables = ParquetTables(spark, odd_shop)
     earlier = tables.banned_users, tables.user_counters
@@ -154,7 +172,7 @@ def test_a_ban_starts_with_the_next_batch_of_a_running_job(spark, tmp_path, stor
         [],
         ["1553126401000,S,Dune,u1,4", "1553040004000,N,Birch,u2,4"],
     ]
-    inbox, job = Inbox(spark, tmp_path / "inbox", "ads_log"), blacklist.AdClickJob(spark, store, threshold=2)
+    inbox, job = Inbox(spark, tmp_path / "inbox", "ads_log"), blacklist.AdClickJob(spark, store, 2, feed_changes=True)
     query = job.start(inbox.stream, interval_s=0.1)
     try:
         for lines in batches:
@@ -164,6 +182,8 @@ def test_a_ban_starts_with_the_next_batch_of_a_running_job(spark, tmp_path, stor
         query.stop()
     assert rows_of(job.bans()) == [("u1", 1, 3, 1)]
     assert job.admitted_clicks().count() == 7
+    replayed = {(key, field): content for _, key, field, content in rows_of(job.change_feed.read())}
+    assert_same_rows(job.key_value_export(), [(*entry, content) for entry, content in replayed.items()])
     assert rows_of(job.rankings.read()) == [
         ("2019-03-20", "N", '[{"1":3},{"2":1},{"3":1}]'),
         ("2019-03-21", "N", '[{"2":1}]'),
@@ -180,6 +200,57 @@ def test_a_batch_republishes_only_the_days_it_touches(spark, tmp_path, store):
     assert files[0][0] == files[1][0] and files[0][1] != files[1][1]
 
 
+def rows_read_by_second_batch(spark, job, folder, table, first, second):
+    inbox = Inbox(spark, folder, table)
+    inbox.deliver(first)
+    job.catch_up(inbox.stream)
+    inbox.deliver(second)
+    with work_done(spark) as work:
+        job.catch_up(inbox.stream)
+    return work["read"]
+
+
+@pytest.mark.parametrize("kind", [audit.AuditedAdClickJob, ad_totals.AreaRankings])
+def test_a_batch_reads_none_of_the_counters_of_its_day(spark, tmp_path, store, kind):
+    clicks = [message(number, f"5,N,Ash,u{number},{number}") for number in range(5_000)]
+    job = kind(spark, store)
+    assert rows_read_by_second_batch(spark, job, tmp_path / "inbox", "ads_log", clicks, clicks[:10]) < 200
+
+
+def test_a_batch_of_bursts_reads_no_other_day(spark, tmp_path, store):
+    history = [message(number, f"{86_400_000 + number * 61_000},N,Ash,u,1") for number in range(3_000)]
+    around = [message(0, "5,N,Ash,u,1"), message(1, "999000000,N,Ash,u,1")]
+    job = ad_events.ClickBursts(spark, store)
+    assert rows_read_by_second_batch(spark, job, tmp_path / "inbox", "ads_log", history, around) < 100
+
+
+def test_a_batch_of_page_views_reads_only_its_sessions_nearest_days(spark, tmp_path, store):
+    history = [action(f"other {number}", "2024-01-12 10:00:00", page_id=9) for number in range(3_000)]
+    history += [action("s", "2024-01-10 23:00:00", page_id=1), action("s", "2024/01/01", page_id=3)]
+    late = [action("s", "2024-01-14 01:00:00", page_id=2)]
+    job = actions.LivePageConversion(spark, store, flow_hops([1, 2, 3]))
+    assert rows_read_by_second_batch(spark, job, tmp_path / "inbox", "user_visit_action", history, late) < 200
+    assert rows_of(job.rates.read()) == [("1->2", 1, 1, 1.0), ("2->3", 1, 1, 1.0)]
+
+
+def test_a_burst_runs_across_midnight(spark, tmp_path, store):
+    inbox, job = Inbox(spark, tmp_path / "inbox", "ads_log"), ad_events.ClickBursts(spark, store)
+    inbox.deliver([message(ts, f"{ts},N,Ash,u,1") for ts in range(86_300_000, 86_600_000, 60_000)])
+    job.catch_up(inbox.stream)
+    assert rows_of(job.bursts()) == [("u", 86_300_000, 86_540_000, 5, 1)]
+
+
+def test_a_busy_users_clicks_spread_over_many_state_partitions(spark, tmp_path, store):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "20")
+    clicks, orders = (Inbox(wide, tmp_path / table, table) for table in ("ads_log", "user_visit_action"))
+    clicks.deliver([message(number, "5,N,Ash,13,1") for number in range(300)])
+    ad_events.OrderMatches(wide, store).catch_up(clicks.stream, orders.stream)
+    state = wide.read.format("statestore").option("joinSide", "left").load(f"{store}/checkpoint")
+    assert state.select("partition_id").distinct().count() > 6
+    assert "14" in os.listdir(f"{store}/salts")
+
+
 def test_a_cluster_keeps_state_on_disk_without_changing_the_session(spark, monkeypatch, run_with_restarts, expected):
     monkeypatch.setattr(session, "is_local_mode", lambda spark: False)
     job = run_with_restarts(ad_totals.DailyTotals)
@@ -218,7 +289,22 @@ def test_kafka_records_become_messages_with_different_ids(spark):
     assert messages.first().line == "5,岚,Ash,u,1"
 
 
+def test_a_topic_takes_consumer_settings_and_bounds_its_batches(spark):
+    connector, schema = Mock(), "partition int, offset long, timestamp timestamp, value binary"
+    connector.readStream.load.return_value = frame(spark, [], schema)
+    kafka_messages(connector, "broker:9092", "ads", messages_per_batch=500, options={"kafka.group.id": "shop"})
+    assert connector.readStream.load.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "ads",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "500",
+        "kafka.group.id": "shop",
+    }
+
+
 def test_the_live_rehearsal_accounts_for_every_message(spark, odd_shop):
     ledger = streams.ad_topic_live_run(spark, odd_shop).collect()
     assert sum(row.rejected_lines + row.dropped_clicks + row.admitted_clicks for row in ledger) == len(ODD["ads_log"])
     assert max(row.stored_total for row in ledger) == sum(row.admitted_clicks for row in ledger)
+    assert len(ledger) == len(DELIVERIES) and sum(row.dropped_clicks for row in ledger) > 0
