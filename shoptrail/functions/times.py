@@ -12,7 +12,7 @@ HOUR_MS = HOUR_S * SECOND_MS
 DAY_MS = DAY_S * SECOND_MS
 
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def calendar_day(text: str) -> Column:
@@ -23,12 +23,12 @@ def calendar_day(text: str) -> Column:
 def epoch_seconds(text: str) -> Column:
     """The epoch second of a column written exactly ``yyyy-MM-dd HH:mm:ss``; null for anything else."""
     well_formed = F.col(text).rlike(_DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-    return F.when(well_formed, (F.col(text).try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("long"))
+    return F.when(well_formed, (F.col(text).try_cast("timestamp_ntz") - F.expr(EPOCH)).cast("long"))
 
 
 def time_text(seconds: Column) -> Column:
     """An epoch second as ``yyyy-MM-dd HH:mm:ss``; the inverse of `epoch_seconds`."""
-    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)).cast("string")
+    return F.timestamp_add("SECOND", seconds, F.expr(EPOCH)).cast("string")
 
 
 def day_text(millis: Column) -> Column:

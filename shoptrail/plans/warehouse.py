@@ -22,7 +22,7 @@ def load_warehouse(
     value cannot tell empty text from null; `plans.log_upkeep` writes the partitioned copies.
     """
     spark = files.spark
-    run_together(spark, *[partial(files.check, name) for name in names])
+    files.check(*names)
     placement = "LOCATION :location" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placement}", {"location": location})
 

@@ -1,10 +1,14 @@
-"""The declared schemas of the input tables. Nothing is inferred from data."""
+"""The declared schemas of the input tables. Stored tables are checked against them, never filled up with nulls."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from shoptrail.functions.times import EPOCH, time_text
+
+ACTION_LOG = "user_visit_action"
 TEXT, INT, BIGINT = StringType(), IntegerType(), LongType()
 
 
@@ -13,7 +17,7 @@ def _schema(**columns: DataType) -> StructType:
 
 
 SCHEMAS = {
-    "user_visit_action": _schema(
+    ACTION_LOG: _schema(
         action_date=TEXT,
         user_id=BIGINT,
         session_id=TEXT,
@@ -37,6 +41,8 @@ SCHEMAS = {
     "stored_user_counter": _schema(counter_key=TEXT, counter_value=BIGINT),
     "stored_city_counter": _schema(counter_key=TEXT, counter_value=BIGINT),
 }
+# Other names under which a column may be stored.
+ALIASES = {"action_date": "date"}
 
 
 class SchemaMismatch(ValueError):
@@ -44,15 +50,32 @@ class SchemaMismatch(ValueError):
 
 
 def bind_schema(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns of ``table``, by name and in declared order. Further columns are dropped."""
-    found = {field.name: field.dataType for field in rows.schema}
-    problems = []
+    """The declared columns of ``table``, by name or alias and in declared order. Further columns are dropped.
+
+    The log's day may be stored as a date, and its time as a timestamp. They come back as text, in UTC.
+    """
+    found, columns, problems = dict(rows.dtypes), [], []
     for field in SCHEMAS[table]:
-        if field.name not in found:
+        name = field.name if field.name in found else ALIASES.get(field.name)
+        if name not in found:
             problems.append(f"{field.name} is missing")
-        elif found[field.name] != field.dataType:
-            actual, declared = found[field.name].simpleString(), field.dataType.simpleString()
-            problems.append(f"{field.name} is {actual}, not {declared}")
+        elif (column := _as_declared(F.col(name), found[name], field)) is None:
+            problems.append(f"{name} is {found[name]}, not {field.dataType.simpleString()}")
+        else:
+            columns.append(column.alias(field.name))
     if problems:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
-    return rows.select(*SCHEMAS[table].names)
+    return rows.select(*columns)
+
+
+def _as_declared(column: Column, kind: str, field: StructField) -> Column | None:
+    match field.name, kind:
+        case "action_date", "date":
+            return column.cast("string")
+        case "action_time", "timestamp":
+            return time_text(F.unix_seconds(column))
+        case "action_time", "timestamp_ntz":
+            return F.substring_index(column.cast("string"), ".", 1)
+        case "received_at", "timestamp_ntz":
+            return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(EPOCH), column))
+    return column if kind == field.dataType.simpleString() else None

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoptrail.sources.ad_lines import parse_clicks
-from shoptrail.sources.schemas import SCHEMAS, SchemaMismatch, bind_schema
+from shoptrail.sources.schemas import SchemaMismatch, bind_schema
 from shoptrail.sources.streams import BACKLOG_BYTES_PER_BATCH, file_stream
+from shoptrail.workspace import Folder, run_together
 
 
 class Tables(ABC):
@@ -19,7 +22,11 @@ class Tables(ABC):
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
-        """The table ``name`` with its declared schema."""
+        """The table ``name`` with its declared schema. Raises `SchemaMismatch` if it is missing or has another."""
+
+    def check(self, *names: str) -> None:
+        """Raise `SchemaMismatch` now, before a job writes anything, if one of the tables would."""
+        run_together(self.spark, *[partial(self.table, name) for name in names])
 
     @property
     def actions(self) -> DataFrame:
@@ -68,19 +75,24 @@ class ParquetTables(Tables):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        self._stored_schemas: dict[str, StructType] = {}
 
     def table(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet").selectExpr(*schema.names)
-
-    def check(self, name: str) -> None:
-        """Raise `SchemaMismatch` if the files differ from the declaration; a read would only give nulls."""
-        bind_schema(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), name)
+        stored = self.spark.read.schema(self._stored_schema(name)).parquet(f"{self.folder}/{name}.parquet")
+        return bind_schema(stored, name)
 
     def stream(self, name: str, bytes_per_batch: int = BACKLOG_BYTES_PER_BATCH) -> DataFrame:
         """The table's files as a stream, read in place."""
         # Written as a pattern, because the file source accepts a single file only in that form.
-        return file_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", SCHEMAS[name], bytes_per_batch)
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return bind_schema(file_stream(self.spark, pattern, self._stored_schema(name), bytes_per_batch), name)
+
+    def _stored_schema(self, name: str) -> StructType:
+        if name not in self._stored_schemas:
+            if not Folder(self.spark, f"{self.folder}/{name}.parquet").exists():
+                raise SchemaMismatch(f"the folder {self.folder} has no table {name}")
+            self._stored_schemas[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet").schema
+        return self._stored_schemas[name]
 
 
 class CatalogTables(Tables):
