@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.condition import Condition
-from shoptrail.operators.joins import skew_join
+from shoptrail.operators.joins import fits_broadcast, lookup, skew_join
 
 
 def within_dates(condition: Condition) -> Column:
@@ -35,3 +37,16 @@ def select_cohort(actions: DataFrame, users: DataFrame, condition: Condition) ->
     """
     members = users.where(within_ages(condition)).select("user_id")
     return skew_join(actions.where(within_dates(condition)), members, "user_id", "left_semi").select(*actions.columns)
+
+
+def count_cohort(
+    actions: DataFrame, users: DataFrame, condition: Condition, count: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """Partial counts of the cohort's actions, for the caller to add up. ``count`` takes actions and further keys.
+
+    No action is shuffled: if the users are too many to broadcast, they are joined with counts per user.
+    """
+    dated, members = actions.where(within_dates(condition)), users.where(within_ages(condition)).select("user_id")
+    if fits_broadcast(members):
+        return count(dated.join(F.broadcast(members), "user_id", "left_semi"), [])
+    return lookup(count(dated, ["user_id"]), members, "user_id", "left_semi")

@@ -9,15 +9,17 @@ from shoptrail.analytics import quality
 from shoptrail.sinks.parquet import by_partition, replace_table
 from shoptrail.sources.ad_lines import rejected_lines
 from shoptrail.sources.tables import Tables
-from shoptrail.workspace import run_together
+from shoptrail.workspace import freeing_scratch, materialize, run_together
 
 
+@freeing_scratch()
 def validate_actions(tables: Tables, output: str) -> DataFrame:
     """Sort the log into ``<output>/valid``, by date, and ``<output>/quarantine``, with verdicts.
 
-    Returns the stored rows' count per logged date and verdict.
+    Each row is judged once, into a copy that both outputs read. Returns the stored rows' count per logged date
+    and verdict.
     """
-    judged = quality.with_verdict(tables.actions, tables.users, tables.cities)
+    judged = materialize(quality.with_verdict(tables.actions, tables.users, tables.cities))
     is_ok = F.col("verdict") == quality.OK
     good = by_partition(judged.where(is_ok).drop("verdict"), "action_date")
     valid, quarantined = run_together(

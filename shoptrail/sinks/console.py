@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import threading
+from itertools import islice
+
 from pyspark.sql import DataFrame
 
+_PAGE_ROWS = 500
+# Reports that are published side by side are still printed one after the other.
+_CONSOLE = threading.Lock()
+
 
-def print_report(title: str, report: DataFrame, max_rows: int = 1_000) -> None:
-    """Print a report without cutting any cell short. Spark says so if there are more than ``max_rows``."""
-    print(title)
-    report.show(max_rows, truncate=False)
+def print_report(title: str, report: DataFrame) -> None:
+    """Print every row of a report, in pages, without cutting a cell short. One partition is fetched at a time."""
+    rows = report.toLocalIterator()
+    page = list(islice(rows, _PAGE_ROWS))
+    with _CONSOLE:
+        print(title)
+        while True:
+            cells = [report.columns, *[["NULL" if value is None else str(value) for value in row] for row in page]]
+            widths = [max(map(len, column)) for column in zip(*cells)]
+            print("\n".join(" | ".join(map(str.ljust, row, widths)).rstrip() for row in cells), end="\n\n")
+            if not (page := list(islice(rows, _PAGE_ROWS))):
+                return

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.session import is_local_mode
-from shoptrail.workspace import materialize, single_machine_root
+from shoptrail.workspace import freeing_scratch, materialize, single_machine_root
 
 URL_SETTING = "spark.shoptrail.jdbc.url"
 
@@ -53,6 +54,7 @@ class Database:
         # Stands for null text while staged, since Spark cannot put a null into a VARCHAR of every database.
         self._null_text = uuid.uuid4().hex
 
+    @freeing_scratch()
     def refresh(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table's rows but keep its definition, indexes and grants. Creates a missing table."""
         with self._staged(rows) as staged_rows:
@@ -60,6 +62,7 @@ class Database:
             self.execute(prepare, self._insert(name, rows, staged_rows))
         return self.read(name)
 
+    @freeing_scratch()
     def recreate(self, name: str, rows: DataFrame) -> DataFrame:
         """Drop the table and build it anew with the columns of ``rows``.
 
@@ -83,6 +86,13 @@ class Database:
         ]
         return self._spark.read.jdbc(self._url, name, predicates=ranges, properties=self._properties)
 
+    def even_cuts(self, rows: DataFrame, column: str) -> list[str]:
+        """Values of ``column`` that cut ``rows`` into one range for each connection."""
+        ranges = rows.select(column).dropna().repartitionByRange(self._connections, column)
+        lowest = ranges.groupBy(F.spark_partition_id()).agg(F.min(column)).collect()
+        # Every collation orders lower-case letters and digits alike.
+        return sorted({re.match("[0-9a-z]*", value)[0] for _, value in lowest})[1:]
+
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         with self._connection() as connection:

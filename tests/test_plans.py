@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import ads, areas, categories, estimates, orders, pages, search, sessions, tasks, users
-from shoptrail.analytics.cohort import select_cohort
+from shoptrail.analytics.cohort import count_cohort, select_cohort
 from shoptrail.condition import Condition
 from shoptrail.operators.joins import lookup, skew_join
 from shoptrail.operators.ordered import running_total, with_neighbours
@@ -90,6 +90,15 @@ def test_cohort_bounds_and_column_choice_reach_the_scans(tables):
     assert not re.search("session_id|search_keyword|username", plan)
 
 
+@pytest.mark.parametrize("count", [categories.category_counts, categories.session_click_counts])
+def test_category_reports_filter_and_count_before_they_shuffle(tables, count):
+    plan = final_plan(count_cohort(tables.actions, tables.users, CONDITION, count))
+    [(above_scan, scan)] = re.findall(r"(?s)Exchange((?:(?!Exchange).)*)(FileScan[^\n]*user_visit_action[^\n]*)", plan)
+    assert "partial_count" in above_scan and "SPARK_PARTITION_ID" not in plan
+    if count is categories.session_click_counts:
+        assert re.search(r"PushedFilters: .*Not\(EqualTo\(click_category_id,-1\)\).*IsNotNull\(session_id\)", scan)
+
+
 def test_top_k_per_group_is_cut_before_the_shuffle(tables):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(areas.top_products(tables.actions, tables.cities)))
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(search.top_keywords(tables.actions, tables.cities)))

@@ -119,6 +119,7 @@ def test_folding_keeps_the_values_and_bounds_the_folders(spark, store, kind, exp
     keyed.seed(table(spark, ("seeded", 1)))
     for batch_id in [*range(9), 8, 9]:
         keyed.upsert(table(spark, ("a", batch_id)), batch_id)
+        keyed.wait_for_folding()
     assert rows_of(keyed.read()) == [("a", expected[0]), ("seeded", 1)]
     assert rows_of(keyed.read(before=9)) == [("a", expected[1]), ("seeded", 1)]
     assert len(os.listdir(store)) <= 5
@@ -132,6 +133,7 @@ def test_folding_leaves_the_folders_of_earlier_runs(spark, store):
     earlier, counters = set(os.listdir(store)), reopened()
     for batch_id in range(5):
         counters.upsert(table(spark, ("a", 1)), batch_id)
+        counters.wait_for_folding()
     assert earlier <= set(os.listdir(store))
     assert rows_of(counters.read()) == [("a", 5)]
 
@@ -139,3 +141,18 @@ def test_folding_leaves_the_folders_of_earlier_runs(spark, store):
 def test_the_console_does_not_cut_cells(spark, capsys):
     print_report("Title", table(spark, ("x" * 300, 1)))
     assert "x" * 300 in capsys.readouterr().out
+
+
+def test_the_console_prints_every_row_of_a_long_report(spark, capsys):
+    print_report("Title", spark.range(1_500).select(F.concat(F.lit("tied-"), "id").alias("name")))
+    assert {line for line in capsys.readouterr().out.split() if "-" in line} == {f"tied-{row}" for row in range(1_500)}
+
+
+def test_a_followed_store_shows_upserts_removals_and_retractions(spark, store):
+    keyed = LatestValueStore(spark, store, "name string", "amount bigint")
+    followed = keyed.follow()
+    keyed.upsert(table(spark, ("a", 1), ("b", 1)), 0)
+    keyed.upsert(table(spark, ("a", 2), ("b", 2)), 1, remove=F.col("name") == "b")
+    assert rows_of(followed.select("*")) == rows_of(keyed.read()) == [("a", 2)]
+    keyed.retract(1)
+    assert rows_of(followed.select("*")) == [("a", 1), ("b", 1)]
