@@ -11,19 +11,23 @@ from shoptrail.functions.formats import ratio
 from shoptrail.functions.times import HOUR_MS, period_no
 from shoptrail.models.evaluation import report_quality
 from shoptrail.sinks.parquet import replace_table
-from shoptrail.workspace import materialize
+from shoptrail.workspace import freeing_scratch, materialize
 
 HOURS = 24
-# More clicks than this by one user in one hour are a burst, which says little about the next day.
-_ORDINARY_CLICKS = 10
+_BASELINE_HOURS = 120
 
 
-def forecast_day(clicks: DataFrame, day: str, output: str, history_days: int = 5) -> DataFrame:
+@freeing_scratch()
+def forecast_day(clicks: DataFrame, day: str, output: str, recency_days: float = 3) -> DataFrame:
     """Forecast ``day`` for every area that had a click before it, beside the clicks it really got.
 
-    The forecast is the area's ordinary clicks per day, spread over the hours as all areas' clicks are,
-    since a small area has too few to show its own rhythm. It is stored as ``<output>/forecast``, and its
-    absolute error beside that of a flat hourly mean as ``<output>/quality``.
+    Every earlier click counts, with a weight that halves over the first ``recency_days`` and never reaches 0. An hour's
+    volume is the weighted median of that hour on earlier days, over all areas, since a small area has too few clicks to
+    show its own rhythm. An area's part of it is its weighted share of the clicks, in which n clicks of one user in one
+    hour count as the root of n: a burst says little about the next day.
+
+    The forecast is stored as ``<output>/forecast``, and its absolute error beside that of a flat hourly mean as
+    ``<output>/quality``.
     """
     first_hour = (date.fromisoformat(day) - date(1970, 1, 1)).days * HOURS
     hour = F.col("hour")
@@ -31,31 +35,31 @@ def forecast_day(clicks: DataFrame, day: str, output: str, history_days: int = 5
         clicks.groupBy("area", (period_no(F.col("ts"), HOUR_MS) - first_hour).alias("hour"), "user_id")
         .count()
         .groupBy("area", "hour")
-        .agg(F.sum("count").alias("clicks"), F.sum(F.least("count", F.lit(_ORDINARY_CLICKS))).alias("ordinary"))
+        .agg(F.sum("count").alias("clicks"), F.sum(F.sqrt("count")).alias("damped"))
         .withColumn("hour_of_day", F.pmod(hour, F.lit(HOURS)).cast("int"))
     )
-    is_recent = hour.between(-history_days * HOURS, -1)
-    recent = hourly.where(is_recent)
-    rhythm = recent.groupBy("hour_of_day").agg(F.sum("ordinary").alias("at_hour"))
-    hour_share = F.coalesce(ratio("at_hour", recent.agg(F.sum("ordinary")).scalar()), F.lit(0.0))
-    daily_means = [
-        (F.sum(F.when(is_recent, F.col(name)).otherwise(0)) / history_days).alias(f"daily_{name}")
-        for name in ("clicks", "ordinary")
-    ]
+    history, recency = hourly.where(hour < 0), 1 / (1 + (hour / (HOURS * recency_days)) ** 2)
+    volumes = (
+        history.groupBy("hour_of_day", "hour")
+        .agg(F.sum("clicks").alias("clicks"))
+        .groupBy("hour_of_day")
+        .agg(F.percentile("clicks", 0.5, F.ceil(recency * 1_000_000)).alias("volume"))
+    )
+    presence = F.sum(recency * F.col("damped"))
+    flat_mean = F.sum(F.when(hour >= -_BASELINE_HOURS, F.col("clicks")).otherwise(0)) / _BASELINE_HOURS
     actual = hourly.where(hour.between(0, HOURS - 1)).select("area", "hour_of_day", "clicks")
     forecast = (
-        hourly.where(hour < 0)
-        .groupBy("area")
-        .agg(*daily_means)
+        history.groupBy("area")
+        .agg(presence.alias("presence"), flat_mean.alias("flat_clicks"))
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
-        .join(rhythm, "hour_of_day", "left")
+        .join(volumes, "hour_of_day", "left")
         .join(actual, ["area", "hour_of_day"], "left")
         .select(
             "area",
             "hour_of_day",
             F.zeroifnull("clicks").alias("actual_clicks"),
-            (F.col("daily_ordinary") * hour_share).alias("forecast_clicks"),
-            (F.col("daily_clicks") / HOURS).alias("flat_clicks"),
+            (F.zeroifnull("volume") * ratio("presence", history.agg(presence).scalar())).alias("forecast_clicks"),
+            "flat_clicks",
         )
     )
     stored = replace_table(forecast, f"{output}/forecast")

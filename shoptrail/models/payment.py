@@ -11,6 +11,7 @@ from shoptrail.functions.actions import KINDS, action_kind, age_band
 from shoptrail.functions.times import time_text
 from shoptrail.models.classifier import fit_classifier, with_score
 from shoptrail.models.evaluation import report_quality, roc_auc
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_k
 from shoptrail.workspace import materialize
 
@@ -47,11 +48,9 @@ def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
     payments = steps.where(F.col("pay_category_ids").isNotNull())
     traits = users.select("user_id", "professional", "gender", age_band().cast("string").alias("age_band"))
     paid = F.coalesce(F.col("last_payment") > F.col("start") + OPENING_S, F.lit(False))
-    return (
-        openings.join(payments.groupBy("session_id").agg(F.max("second").alias("last_payment")), "session_id", "left")
-        .join(traits, "user_id", "left")
-        .select("session_id", "start", paid.alias("paid"), *FEATURES)
-    )
+    last_payments = payments.groupBy("session_id").agg(F.max("second").alias("last_payment"))
+    sessions = lookup(openings.join(last_payments, "session_id", "left"), traits, "user_id", "left")
+    return sessions.select("session_id", "start", paid.alias("paid"), *FEATURES)
 
 
 def train_and_score(actions: DataFrame, users: DataFrame, first_test_day: str, output: str) -> DataFrame:

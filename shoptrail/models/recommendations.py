@@ -1,22 +1,26 @@
-"""Recommending products that a user has not clicked yet."""
+"""Recommending products that a user has not clicked yet.
+
+Products fall into families that sessions browse together. A product's score for a user is its share of all users,
+plus its part of the user's clicks in its family. Within a family that order is the same for everyone, so the best
+products are found exactly, from all histories and all products, at a cost proportional to the histories.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.products import co_click_edges, product_clicks
+from shoptrail.analytics.products import PRIOR_CO_CLICKS, co_click_pulls, product_clicks
 from shoptrail.functions.formats import ratio
 from shoptrail.models.evaluation import report_quality
-from shoptrail.operators.joins import spread
+from shoptrail.operators.graphs import communities
+from shoptrail.operators.joins import lookup, spread
 from shoptrail.operators.ranking import number_rows, top_k
 from shoptrail.sinks.parquet import ReportFolder
-from shoptrail.workspace import materialize, run_together
+from shoptrail.workspace import freeing_scratch, materialize, run_together
 
 _PAIR = ["user_id", "product_id"]
 _RANKS_PER_TASK = 4_096
-# Added to every product's co-clicks, so that one chance meeting of two rare products is no strong tie.
-_PRIOR_CLICKS = 20
 
 
 def click_histories(actions: DataFrame) -> DataFrame:
@@ -24,49 +28,56 @@ def click_histories(actions: DataFrame) -> DataFrame:
     return product_clicks(actions).groupBy(*_PAIR).agg(F.count("*").alias("clicks"))
 
 
-def related_products(actions: DataFrame, neighbours: int = 15) -> DataFrame:
-    """The nearest-neighbour model: what sessions click most around each product, and with what ``share``."""
-    edges = materialize(co_click_edges(actions, reach=2))
-    nearest = top_k(edges, neighbours, [F.desc("weight"), "target"], ["source"])
-    totals = edges.groupBy("source").agg((F.sum("weight") + _PRIOR_CLICKS).alias("total"))
-    return nearest.join(totals, "source").select("source", "target", ratio("weight", "total").alias("share"))
+def product_families(actions: DataFrame, reach: int = 2, passes: int = 4) -> DataFrame:
+    """The ``family`` of each co-clicked product, and its ``cohesion``: the share of co-clicks that stay inside it."""
+    pulls = materialize(co_click_pulls(actions, reach))
+    families = communities(pulls.select("source", "target", F.col("pull").alias("weight")), passes)
+    labelled = lookup(pulls, families.toDF("source", "family"), "source")
+    labelled = lookup(labelled, families.toDF("target", "met"), "target")
+    inside = F.sum(F.when(F.col("family") == F.col("met"), F.col("weight")).otherwise(0))
+    cohesion = labelled.groupBy("family").agg((inside / (F.sum("weight") + PRIOR_CO_CLICKS)).alias("cohesion"))
+    return lookup(families.toDF("product_id", "family"), cohesion, "family")
 
 
-def popular_unseen(histories: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` unclicked products with the most users, or all that are left.
+def popular_unseen(histories: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """For each user and ``family`` that they clicked in, its ``k`` unclicked ``members`` with the most ``users``.
 
-    Their ``score`` is the share of all users who clicked them. A user who clicked n products finds them among
-    the n + k most popular, so only those places are looked up. The work is proportional to the histories, not to
-    users times products.
+    Adds the user's ``family_clicks`` and the sum ``family_users``. A user who clicked n products of a family finds
+    them among its n + k most popular, so only those places are looked up.
     """
-    audiences = histories.groupBy("product_id").agg(F.count("*").alias("users"))
-    popularity = number_rows(audiences, [F.desc("users"), "product_id"], "place")
-    depths = histories.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
-    blocks = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_TASK))))
-    places = spread(blocks, "user_id", "start").select(
-        "user_id", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_TASK - 1, "depth"))).alias("place")
+    ranked = materialize(number_rows(members, ["family", F.desc("users"), "product_id"], "place"))
+    families = ranked.groupBy("family").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.sum("users").alias("family_users")
     )
-    unseen = places.join(popularity, "place").join(histories, _PAIR, "left_anti")
-    score = ratio("users", depths.agg(F.count("*")).scalar())
-    return top_k(unseen, k, ["place"], ["user_id"]).select(*_PAIR, score.alias("score"))
-
-
-def recommend(histories: DataFrame, related: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` best new products, scored by their popularity plus their ties to the user's clicks."""
-    suggested = (
-        histories.join(related, F.col("product_id") == F.col("source"))
-        .select("user_id", F.col("target").alias("product_id"), (F.col("clicks") * F.col("share")).alias("score"))
-        .unionByName(popular)
-        .groupBy(*_PAIR)
-        .agg(F.sum("score").alias("score"))
-        .join(histories, _PAIR, "left_anti")
+    interests = (
+        lookup(histories, ranked.select("product_id", "family"), "product_id")
+        .groupBy("user_id", "family")
+        .agg(F.sum("clicks").alias("family_clicks"), (F.count("*") + k).alias("depth"))
     )
-    # Sums of doubles differ in their last bits from run to run; that must not decide a tie.
-    best_first = [F.round("score", 12).desc(), "product_id"]
-    return top_k(suggested, k, best_first, ["user_id"]).select("user_id", "ranks", "product_id")
+    blocks = (
+        lookup(interests, families, "family")
+        .withColumn("last", F.least("last", F.col("first") + F.col("depth") - 1))
+        .withColumn("start", F.explode(F.sequence("first", "last", F.lit(_RANKS_PER_TASK))))
+    )
+    place = F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_TASK - 1, "last")))
+    places = spread(blocks, "user_id", "start").select("user_id", "family_clicks", "family_users", place.alias("place"))
+    unseen = lookup(places, ranked, "place").join(histories, _PAIR, "left_anti")
+    return top_k(unseen, k, ["place"], ["user_id", "family"])
+
 
+def recommend(related: DataFrame, popular: DataFrame, all_users: Column, k: int, family_weight: float) -> DataFrame:
+    """Each user's ``k`` best new products, from the `popular_unseen` of their families and of the whole shop."""
+    popularity = ratio("users", all_users)
+    affinity = F.col("family_clicks") * F.col("cohesion") * ratio("users", "family_users")
+    scored = related.select(*_PAIR, (popularity + family_weight * affinity).alias("score"))
+    best = scored.union(popular.select(*_PAIR, popularity)).groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    return top_k(best, k, [F.desc("score"), "product_id"], ["user_id"]).select("user_id", "ranks", "product_id")
 
-def train_and_publish(actions: DataFrame, first_test_day: str, output: str, k: int = 10) -> DataFrame:
+
+@freeing_scratch()
+def train_and_publish(
+    actions: DataFrame, first_test_day: str, output: str, k: int = 10, passes: int = 4, family_weight: float = 0.5
+) -> DataFrame:
     """Recommend from the clicks dated before ``first_test_day``, replacing ``<output>/recommendations``.
 
     ``<output>/quality`` gets the number of them that were clicked later, beside that for popular products.
@@ -75,13 +86,22 @@ def train_and_publish(actions: DataFrame, first_test_day: str, output: str, k: i
     earlier = actions.where(F.col("action_date") < first_test_day)
     later = product_clicks(actions.where(F.col("action_date") >= first_test_day)).select(*_PAIR).distinct()
     histories = materialize(click_histories(earlier))
+    audiences = histories.groupBy("product_id").agg(F.count("*").alias("users"))
+
+    def offers(members: DataFrame) -> DataFrame:
+        return materialize(popular_unseen(histories, members, k))
+
     related, popular = run_together(
-        spark, lambda: materialize(related_products(earlier)), lambda: materialize(popular_unseen(histories, k))
+        spark,
+        lambda: offers(audiences.join(product_families(earlier, passes=passes), "product_id")),
+        lambda: offers(audiences.withColumn("family", F.lit(0))),
     )
-    stored = ReportFolder(spark, output).refresh("recommendations", recommend(histories, related, popular, k))
+    all_users = histories.agg(F.count_distinct("user_id")).scalar()
+    best = recommend(related, popular, all_users, k, family_weight)
+    stored = ReportFolder(spark, output).refresh("recommendations", best)
 
-    def hits(offers: DataFrame) -> Column:
-        return offers.join(later, _PAIR, "left_semi").agg(F.count("*")).scalar()
+    def hits(offered: DataFrame) -> Column:
+        return offered.join(later, _PAIR, "left_semi").agg(F.count("*")).scalar()
 
     report_quality(spark.range(1).select(hits(stored).alias("hits"), hits(popular).alias("popularity_hits")), output)
     return stored

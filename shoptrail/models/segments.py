@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.actions import is_category_click
 from shoptrail.functions.formats import ratio
-from shoptrail.operators.ranking import top_k
+from shoptrail.operators.joins import skew_join
+from shoptrail.operators.ranking import number_rows
 from shoptrail.sinks.parquet import replace_table
-from shoptrail.workspace import materialize
-
-# This many of the most clicked categories get an axis each; any others share the first axis.
-MAX_AXES = 256
+from shoptrail.workspace import freeing_scratch, materialize
 
 
+@freeing_scratch()
 def interest_segments(actions: DataFrame, output: str, segments: int = 8, min_clicks: int = 5) -> DataFrame:
     """Give each user with ``min_clicks`` a ``segment``, by k-means on their clicks' shares per category.
 
@@ -29,31 +29,29 @@ def interest_segments(actions: DataFrame, output: str, segments: int = 8, min_cl
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector("shares"))
         # The row solver also copes with fewer different profiles than segments.
         kmeans = KMeans(k=segments, seed=1, maxIter=20, tol=1e-3, solver="row", predictionCol="segment")
-        assigned = kmeans.fit(points).transform(points)
+        assigned = kmeans.fit(profiles).transform(profiles)
     users = replace_table(assigned.select("user_id", "click_count", "segment"), f"{output}/users")
     replace_table(_mean_profiles(counts, users), f"{output}/profiles")
     return users
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("category_id").agg(F.sum("clicks").alias("total"))
-    main = [row.category_id for row in top_k(totals, MAX_AXES, [F.desc("total"), "category_id"]).collect()]
-    axis = F.array_position(F.lit(sorted(main)).cast("array<bigint>"), F.col("category_id"))
-    users = (
-        counts.groupBy("user_id", axis.alias("axis"))
-        .agg(F.sum("clicks").alias("clicks"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("clicks").alias("click_count"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "clicks"))).alias("by_axis"),
-        )
+    """Each user's ``click_count``, and as ``features`` their shares: a sparse vector with one axis per category."""
+    axes = materialize(number_rows(counts.select("category_id").distinct(), ["category_id"], "axis"))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("axis") - 1).alias("axis"), "clicks")))
+    users = skew_join(counts, axes, "category_id").groupBy("user_id")
+    users = users.agg(F.sum("clicks").alias("click_count"), entries.alias("entries"))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(axes.count()).alias("size"),
+        F.col("entries.axis").alias("indices"),
+        F.transform("entries.clicks", lambda clicks: ratio(clicks, "click_count")).alias("values"),
     )
-    axes = F.sequence(F.lit(0).cast("long"), F.lit(len(main)))
-    shares = F.transform(axes, lambda axis: ratio(F.zeroifnull(F.try_element_at("by_axis", axis)), "click_count"))
-    return users.select("user_id", "click_count", shares.alias("shares"))
+    # Spark has no function that makes a sparse vector, but it reads one from JSON.
+    parsed = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))
+    return users.select("user_id", "click_count", parsed.vector.alias("features"))
 
 
 def _mean_profiles(counts: DataFrame, users: DataFrame) -> DataFrame:

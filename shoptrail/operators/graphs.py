@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
-from shoptrail.sources.literals import literal_table
+from shoptrail.operators.joins import lookup, tiled_join
 from shoptrail.workspace import IterationState, materialize
 
-# Up to this many states, a chain's matrix (8 MB at most) is solved directly.
-DIRECT_SOLVE_STATES = 1_000
+# A chain's matrix is squared while that takes no more products than this for each core, or than a few plain steps.
+_PRODUCTS_PER_CORE = 500_000
 # A node with more outgoing edges than this sends its score from several tasks.
 _EDGES_PER_TILE = 10_000
 _ITERATIONS_PER_SAVE = 7
@@ -58,6 +56,24 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
+def communities(edges: DataFrame, passes: int) -> DataFrame:
+    """The ``community`` of each ``node`` of symmetric edges (``source``, ``target``, ``weight``), by label propagation.
+
+    In each pass a node takes the label with the most weight around it (Raghavan, Albert and Kumara, 2007). Its own
+    label weighs like its strongest edge, and a tie goes to the least label, so two nodes don't swap theirs for ever.
+    """
+    loops = edges.groupBy("source").agg(F.max("weight").alias("weight")).withColumn("target", F.col("source"))
+    votes, state = materialize(edges.unionByName(loops)), IterationState(edges.sparkSession)
+    labels = loops.select("source", "target").toDF("node", "community")
+    for _ in range(passes):
+        tallies = lookup(votes, labels.toDF("target", "community"), "target").groupBy("source", "community")
+        # Sums of doubles differ in their last bits from run to run; that must not decide a tie.
+        tallies = tallies.agg((-F.round(F.sum("weight"), 9)).alias("deficit"))
+        winners = tallies.groupBy("source").agg(F.min(F.struct("deficit", "community")).community)
+        labels, _ = state.save(winners.toDF("node", "community"))
+    return labels
+
+
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` on an edge (``source``, ``target``, ``weight``).
 
@@ -98,71 +114,79 @@ def _lumped_links(edges: DataFrame) -> DataFrame:
     )
     sends = F.col("degree") > 0
     tiles = F.ceil(F.when(sends, F.col("degree")).otherwise(node_count) / _EDGES_PER_TILE)
-    return (
-        edges.join(nodes, "source")
+    links = (
+        lookup(edges, nodes, "source")
         .unionByName(from_null_node, allowMissingColumns=True)
         .select("source", "target", F.col("weight") / F.col("total"), F.pmod(F.xxhash64("target"), tiles))
         .toDF("source", "target", "share", "tile")
-        .join(nodes.select("source", sends, tiles).toDF("target", "target_sends", "target_tiles"), "target")
-        .unionByName(loop, allowMissingColumns=True)
     )
+    targets = nodes.select("source", sends, tiles).toDF("target", "target_sends", "target_tiles")
+    return lookup(links, targets, "target").unionByName(loop, allowMissingColumns=True)
 
 
-def absorption_chances(
-    states: DataFrame, moves: DataFrame, direct_limit: int = DIRECT_SOLVE_STATES, tolerance: float = 1e-12
-) -> DataFrame:
+def absorption_chances(states: DataFrame, moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """For each ``node`` of an absorbing Markov chain, the ``chance`` of ever reaching the goal.
 
     ``states`` gives each node's chance ``direct`` of reaching it in one step, and ``moves`` the ``share`` of
     steps from ``source`` to ``target``. The rest is lost, and some way out must exist from every node.
+
+    Squaring the matrix doubles the steps that it covers, but fills it in. So it is squared while that is cheap, and
+    then applied until no node's chance of being undecided, which bounds its error, exceeds ``tolerance``.
     """
-    few = states.select("node", "direct").limit(direct_limit + 1).collect()
-    if not 0 < len(few) <= direct_limit:
-        return _iterate_chances(*_without_loops(states, moves), tolerance)
-    place = {state.node: number for number, state in enumerate(few)}
-    steps = np.zeros((len(few), len(few)))
-    for source, target, share in moves.select("source", "target", "share").collect():
-        steps[place[source], place[target]] = share
-    chances = _solve_chances(steps, np.array([state.direct for state in few]))
-    schema = f"node {states.schema['node'].dataType.simpleString()}, chance double"
-    return literal_table(states.sparkSession, zip(place, chances.tolist()), schema)
-
-
-def _solve_chances(steps: np.ndarray, direct: np.ndarray) -> np.ndarray:
-    """Solve only for the states that can reach the goal, so that the others get exactly 0."""
-    able = frontier = direct > 0
-    while frontier.any():
-        frontier = steps[:, frontier].any(axis=1) & ~able
-        able = able | frontier
-    chances = np.zeros(len(direct))
-    chances[able] = np.linalg.solve(np.eye(able.sum()) - steps[np.ix_(able, able)], direct[able])
-    return chances
-
-
-def _without_loops(states: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The chain as seen when it leaves a node. Staying changes no chance, but would slow the iteration down."""
+    state = IterationState(states.sparkSession)
+    budget = _PRODUCTS_PER_CORE * states.sparkSession.sparkContext.defaultParallelism
+    matrix, entries = state.save(_without_loops(states, moves))
+    while entries:
+        products, undecided = _outlook(matrix)
+        if undecided <= tolerance or products > max(budget, _ITERATIONS_PER_SAVE * entries):
+            break
+        matrix, entries = state.save(_squared(matrix))
+    return _iterate_chances(matrix, tolerance)
+
+
+def _without_loops(states: DataFrame, moves: DataFrame) -> DataFrame:
+    """The chain as seen when it leaves a node, with a null ``target`` for the goal. Staying changes no chance."""
     is_loop = F.col("source") == F.col("target")
     loops = moves.where(is_loop).select("source", F.col("share").alias("stays"))
-    leaves = 1 - F.zeroifnull("stays")
-    states = states.join(loops, F.col("node") == F.col("source"), "left")
-    moves = moves.where(~is_loop).join(loops, "source", "left")
-    return (
-        materialize(states.select("node", (F.col("direct") / leaves).alias("direct"))),
-        materialize(moves.select("source", "target", (F.col("share") / leaves).alias("share"))),
-    )
+    to_goal = states.select("node", F.lit(None), "direct")
+    entries = moves.where(~is_loop).select("source", "target", "share").union(to_goal)
+    leaving = (F.col("share") / (1 - F.zeroifnull("stays"))).alias("share")
+    return lookup(entries, loops, "source", "left").select("source", "target", leaving)
 
 
-def _iterate_chances(states: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
-    """Look one step further per iteration. ``open``, the chance of being undecided yet, bounds the error."""
-    state = IterationState(states.sparkSession)
-    first_step = states.select("node", F.col("direct").alias("chance"), F.lit(0.0).alias("open"))
-    known, error = state.save(first_step.withColumn("open", F.lit(1.0)), F.max("open"))
-    measures = ("chance", "open")
+def _outlook(matrix: DataFrame) -> tuple[int, float]:
+    """The number of products in the matrix's square, and the greatest chance of being undecided after one stride."""
+    leaving = matrix.groupBy("source").agg(F.count("*").alias("ways_out"), _share_to(goal=False).alias("open"))
+    entering = matrix.groupBy(F.col("target").alias("source")).agg(F.count("*").alias("ways_in"))
+    products = F.sum(F.col("ways_out") * F.zeroifnull("ways_in"))
+    return leaving.join(entering, "source", "left").agg(products, F.max("open")).first()
+
+
+def _squared(matrix: DataFrame) -> DataFrame:
+    first = matrix.where(F.col("target").isNotNull()).toDF("source", "via", "first_share")
+    sizes = first.groupBy("via").agg(F.count("*").alias("size"))
+    first, second = (lookup(side, sizes, "via") for side in (first, matrix.toDF("via", "target", "share")))
+    paths = tiled_join(first, second, "via", size="size", split_by="source")
+    longer = paths.select("source", "target", F.col("first_share") * F.col("share"))
+    reached = matrix.where(F.col("target").isNull())
+    return reached.union(longer).groupBy("source", "target").agg(F.sum("share").alias("share"))
+
+
+def _share_to(goal: bool) -> Column:
+    return F.sum(F.when(F.col("target").isNull() == goal, F.col("share")).otherwise(0))
+
+
+def _iterate_chances(matrix: DataFrame, tolerance: float) -> DataFrame:
+    """Look one stride further per iteration. ``open`` is the chance of being undecided yet."""
+    state, measures = IterationState(matrix.sparkSession), ("chance", "open")
+    stride = matrix.groupBy("source").agg(_share_to(goal=True), _share_to(goal=False)).toDF("node", *measures)
+    reached = matrix.where(F.col("target").isNull()).select("source", "share", F.lit(0.0)).toDF("node", *measures)
+    known, error = state.save(stride, F.max("open"))
     while error and error > tolerance:
         for _ in range(_ITERATIONS_PER_SAVE):
-            later = lookup(moves, known.withColumnRenamed("node", "target"), "target").select(
+            later = lookup(matrix, known.withColumnRenamed("node", "target"), "target").select(
                 F.col("source").alias("node"), *[(F.col("share") * F.col(name)).alias(name) for name in measures]
             )
-            known = first_step.unionByName(later).groupBy("node").agg(*[F.sum(name).alias(name) for name in measures])
+            known = reached.unionByName(later).groupBy("node").agg(*[F.sum(name).alias(name) for name in measures])
         known, error = state.save(known, F.max("open"))
     return known.drop("open")

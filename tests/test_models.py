@@ -1,5 +1,6 @@
 """Each model on held-out data against a simple baseline, and on odd rows."""
 
+import json
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -127,6 +128,15 @@ class TestRecommendations:
             assert offers[user].keys() <= known - own
             assert sorted(offers[user].values()) == list(range(1, min(10, len(known - own)) + 1))
 
+    def test_a_sixteenth_neighbour_can_be_recommended(self, spark, store):
+        rows = [action(None, user_id=1, click_product_id=product) for product in range(16)]
+        for neighbour in range(1, 17):
+            for visit in range(20 - neighbour):
+                rows += [action(f"{neighbour}/{visit}", user_id=2, click_product_id=seen) for seen in (0, neighbour)]
+        rows += [action(None, user_id=user, click_product_id=100 + user % 20) for user in range(10, 70)]
+        offers = recommendations.train_and_publish(frame(spark, rows, "user_visit_action"), FIRST_TEST_DAY, store)
+        assert offers.where("user_id = 1 AND ranks = 1").first().product_id == 16
+
 
 class TestSegments:
     def test_eight_segments_explain_much_of_the_variance(self, spark, sample, store):
@@ -151,6 +161,13 @@ class TestSegments:
         found = dict(assigned.select("user_id", "segment").collect())
         assert found.keys() == {1, 2, 3} and found[1] == found[2] != found[3]
 
+    def test_rarely_clicked_categories_tell_groups_apart(self, spark, store):
+        common = [action(user_id=0, click_category_id=category) for category in range(1, 301)] * 30
+        rare = [action(user_id=user, click_category_id=1_000 + user % 4) for user in range(1, 21)] * 5
+        assigned = segments.interest_segments(frame(spark, common + rare, "user_visit_action"), store)
+        groups = {(row.user_id % 4, row.segment) for row in assigned.where("user_id > 0").collect()}
+        assert len(groups) == len({segment for _, segment in groups}) == 4
+
 
 class TestForecast:
     def test_the_daily_rhythm_beats_a_flat_mean(self, spark, sample, store):
@@ -172,6 +189,14 @@ class TestForecast:
         actual = f"SELECT area, hour(epoch_ms(ts)), count(*) FROM clicks WHERE day = '{FORECAST_DAY}' GROUP BY ALL"
         assert_same_rows(found.where("actual_clicks > 0").drop("forecast_clicks"), exact(odd, actual))
 
+    def test_an_eleventh_click_and_one_six_days_back_reach_the_model(self, spark, store):
+        yesterday, day_ms = 1_706_313_600_000, 86_400_000
+        rows = [("ten", yesterday, "u")] * 10 + [("eleven", yesterday, "u")] * 11
+        rows += [("old", yesterday - 5 * day_ms, "u")]
+        found = forecast.forecast_day(frame(spark, rows, "area string, ts bigint, user_id string"), FORECAST_DAY, store)
+        by_area = {row.area: row.forecast_clicks for row in found.where("hour_of_day = 0").collect()}
+        assert by_area["eleven"] > by_area["ten"] > by_area["old"] > 0
+
 
 class TestVectors:
     def test_products_clicked_together_later_are_closer_than_others(self, sample):
@@ -189,3 +214,25 @@ class TestVectors:
         actions = odd.actions.unionByName(frame(spark, [action(None, None, click_product_id=404)], "user_visit_action"))
         lengths = {row.product_id: np.linalg.norm(row.vector) for row in vectors.product_vectors(actions).collect()}
         assert lengths == pytest.approx(dict.fromkeys([*range(1, 21), 404], 1.0))
+
+    def test_nearest_products_are_found_and_clicked_together_later(self, spark, sample, store):
+        found = vectors.publish_similar_products(sample.actions, FIRST_TEST_DAY, store).toArrow().to_pandas()
+        firsts = found[found.ranks == 1].sort_values("product_id")
+        matrix = np.array([*map(json.loads, firsts.vector)])
+        own, other = (firsts.product_id.searchsorted(found[end]) for end in ("product_id", "neighbour_id"))
+        assert found.groupby("product_id").neighbour_id.nunique().eq(10).all() and (own != other).all()
+        assert found.similarity.to_numpy() == pytest.approx((matrix[own] * matrix[other]).sum(axis=1))
+        tenth_best = np.array([np.partition(matrix @ vector, -11)[-11] for vector in matrix])
+        assert (found.similarity >= tenth_best[own] - 1e-9).mean() > 0.92
+        later = f"""SELECT click_product_id, list(DISTINCT session_id) FROM timed_steps
+            WHERE action_time >= '{FIRST_TEST_DAY}' GROUP BY ALL"""
+        sessions = defaultdict(set, {product: set(ids) for product, ids in exact(sample, later)})
+        pairs = zip(found.product_id, found.neighbour_id)
+        assert [*found.co_clicked] == [bool(sessions[one] & sessions[two]) for one, two in pairs]
+        assert quality(spark, store).co_clicked == found.co_clicked.sum() > quality(spark, store).popularity_co_clicked
+
+    def test_few_products_get_all_the_others(self, spark, store):
+        rows = [action(str(product // 2), click_product_id=product) for product in range(9)]
+        found = vectors.publish_similar_products(frame(spark, rows, "user_visit_action"), FIRST_TEST_DAY, store)
+        assert found.columns == ["product_id", "ranks", "neighbour_id", "similarity", "co_clicked", "vector"]
+        assert rows_of(found.select("product_id", "ranks")) == [(n, rank) for n in range(9) for rank in range(1, 9)]
