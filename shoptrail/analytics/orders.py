@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.sessions import timed_actions
-from shoptrail.functions.actions import ID_LISTS
+from shoptrail.functions.actions import ID_LISTS, is_product_click
 from shoptrail.functions.formats import ratio
 from shoptrail.functions.lists import basket, list_items, numeric_id
 from shoptrail.functions.times import HOUR_S, period_no, time_text
 from shoptrail.operators.itemsets import frequent_itemsets
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.ordered import with_latest_event
 from shoptrail.operators.ranking import top_k
+from shoptrail.workspace import materialize
 
 PAYMENT_WAIT_S = 1_800
 
@@ -93,17 +96,24 @@ def bundle_candidates(actions: DataFrame, min_baskets: int = 5, max_size: int =
 
 
 def companion_products(actions: DataFrame, k: int = 5, min_baskets: int = 2) -> DataFrame:
-    """For each product, the ``k`` products most often ordered with it, with confidence and lift."""
-    singles, pairs = frequent_itemsets(order_baskets(actions), min_baskets, max_size=2)
-    both_ways = (
-        pairs.withColumn("pair", F.explode(F.array("items", F.reverse("items"))))
-        .select(F.col("pair")[0], F.col("pair")[1], "basket_count")
-        .toDF("product_id", "partner_id", "pair_count")
+    """For each product, the ``k`` products most often ordered with it, with confidence and lift.
+
+    Pairs that only the copies of one basket hold all have the same count, and ties go to the least ids. So such a
+    basket offers each of its products just its first ``k`` + 1, however long it is and however often it was sent.
+    """
+    baskets = materialize(order_baskets(actions))
+    _, pairs = frequent_itemsets(baskets, min_baskets, max_size=2, min_different=2)
+    offers = (
+        pairs.union(baskets.where(F.col("weight") >= min_baskets))
+        .select("basket_count", F.slice("items", 1, k + 1).alias("firsts"), F.explode("items").alias("product_id"))
+        .withColumn("partner_id", F.explode(F.array_remove("firsts", F.col("product_id"))))
+        .groupBy("product_id", "partner_id")
+        .agg(F.max("basket_count").alias("pair_count"))
     )
-    best = top_k(both_ways, k, [F.desc("pair_count"), "partner_id"], ["product_id"])
+    best = top_k(offers, k, [F.desc("pair_count"), "partner_id"], ["product_id"])
+    counts = baskets.select("weight", F.explode("items").alias("item")).groupBy("item").agg(F.sum("weight"))
     for role in ("product", "partner"):
-        counts = singles.select(F.col("items")[0].alias(f"{role}_id"), F.col("basket_count").alias(f"{role}_baskets"))
-        best = best.join(counts, f"{role}_id")
+        best = lookup(best, counts.toDF(f"{role}_id", f"{role}_baskets"), f"{role}_id")
     confidence = ratio("pair_count", "product_baskets")
     return best.select(
         "product_id",
@@ -113,3 +123,35 @@ def companion_products(actions: DataFrame, k: int = 5, min_baskets: int = 2) ->
         ratio(confidence, ratio("partner_baskets", _basket_total(actions))).alias("lift"),
         "ranks",
     )
+
+
+def purchase_journeys(actions: DataFrame) -> DataFrame:
+    """For each user and clicked product: when they first clicked it, then ordered it and then paid for it.
+
+    ``click_count`` and ``session_count`` cover their clicks up to the order. Each stage is an aggregate and a
+    look-up, so the many visits of a shared account to one product are never sorted in one task.
+    """
+    pair, time = ["user_id", "product"], F.col("action_time")
+    clicked = F.when(is_product_click(), F.array(F.col("click_product_id").cast("string")))
+    stages = {"click": clicked, "order": F.split("order_product_ids", ","), "pay": F.split("pay_product_ids", ",")}
+    by_stage = F.map_from_arrays(F.lit(list(stages)), F.array(*stages.values()))
+    events = materialize(
+        timed_actions(actions)
+        .select("user_id", "session_id", time, F.explode(by_stage).alias("stage", "products"))
+        .withColumn("product", F.explode("products"))
+        .groupBy("stage", *pair, "session_id", time)
+        .count()
+    )
+    clicks = events.where(F.col("stage") == "click")
+    journeys = materialize(clicks.groupBy(*pair).agg(F.min(time).alias("click_time")))
+    for before, stage in pairwise(stages):
+        in_time = lookup(events.where(F.col("stage") == stage), journeys, pair).where(time >= F.col(f"{before}_time"))
+        reached = in_time.groupBy(*pair).agg(F.min(time).alias(f"{stage}_time"))
+        journeys = journeys.join(reached, pair, "left")
+    return (
+        lookup(clicks, journeys, pair)
+        .where(time <= F.coalesce("order_time", time))
+        .withColumn("product_id", F.col("product").try_cast("long"))
+        .groupBy("user_id", "product_id", "click_time", "order_time", "pay_time")
+        .agg(F.sum("count").alias("click_count"), F.count_distinct("session_id").alias("session_count"))
+    )

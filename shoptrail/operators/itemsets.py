@@ -14,13 +14,13 @@ _ITEMS_PER_TASK = 32
 _GIANT_ITEMS = 1_000
 
 
-def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> list[DataFrame]:
+def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int, min_different: int = 1) -> list[DataFrame]:
     """For each size from 1 to ``max_size``, the sorted ``items`` found in ``basket_count >= min_count``.
 
     ``baskets`` has sorted sets ``items``, each with the ``weight`` of its copies. A set grows only by items
     that are themselves frequent with its prefix (Zaki, "Scalable Algorithms for Association Mining", 2000),
     so a bulk order of rare products costs little. FP-growth has no size limit and would enumerate every
-    subset of a repeated bulk order.
+    subset of a repeated bulk order. A set must also lie in ``min_different`` rows of ``baskets``.
     """
     tails = materialize(
         baskets.select(
@@ -30,34 +30,33 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> list
             F.col("items").alias("tail"),
         )
     )
-    giants = _giants(tails, min_count - 1)
+    giants = _giants(tails, min_count - 1, min_different - 1)
     singles = tails.select("basket", "weight", "prefix", F.explode("tail").alias("item"))
     is_giant = F.col("basket").isin(giants)
     candidates = singles.where(~is_giant)
     levels = []
     while True:
-        counts = candidates.groupBy("prefix", "item").agg(F.sum("weight").alias("basket_count"))
+        counts = _add_up(candidates.withColumns({"basket_count": F.col("weight"), "different": F.lit(1)}))
         if giants:
             counts = _plus_giants(counts, singles.where(is_giant).drop("prefix"))
-        frequent = materialize(counts.where(F.col("basket_count") >= min_count))
+        is_frequent = (F.col("basket_count") >= min_count) & (F.col("different") >= min_different)
+        frequent = materialize(counts.where(is_frequent))
         levels.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "basket_count"))
         if len(levels) == max_size:
             return levels
-        tails = (
-            candidates.join(frequent, ["prefix", "item"], "left_semi")
-            .groupBy("basket", "weight", "prefix")
-            .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-            .where(F.size("tail") > 1)
-        )
-        candidates = _extend(materialize(tails))
+        candidates = extend_sets(candidates.join(frequent, ["prefix", "item"], "left_semi"))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("prefix", "item").agg(*[F.sum(name).alias(name) for name in ("basket_count", "different")])
 
 
-def _giants(tails: DataFrame, max_weight: int) -> list[int]:
-    """The longest giant baskets that weigh ``max_weight`` at most, too little to make a set frequent alone."""
-    longest = tails.where(F.size("tail") > _GIANT_ITEMS).orderBy(F.size("tail").desc()).limit(max_weight)
+def _giants(tails: DataFrame, max_weight: int, max_rows: int) -> list[int]:
+    """The longest giant baskets, as long as they are too light or too few to make a set frequent alone."""
+    longest = tails.where(F.size("tail") > _GIANT_ITEMS).orderBy(F.size("tail").desc()).limit(max(max_weight, max_rows))
     giants = []
     for basket, weight in longest.select("basket", "weight").collect():
-        if weight <= max_weight:
+        if weight <= max_weight or len(giants) < max_rows:
             giants.append(basket)
             max_weight -= weight
     return giants
@@ -71,24 +70,27 @@ def _plus_giants(counts: DataFrame, giant_items: DataFrame) -> DataFrame:
         .groupBy("prefix", "item", "basket", "weight")
         .count()
         .where(F.col("count") == F.size("prefix") + 1)
-        .select("prefix", "item", F.col("weight").alias("basket_count"))
+        .select("prefix", "item", F.col("weight").alias("basket_count"), F.lit(1).alias("different"))
     )
-    return counts.unionByName(held).groupBy("prefix", "item").agg(F.sum("basket_count").alias("basket_count"))
+    return _add_up(counts.unionByName(held))
 
 
-def _extend(tails: DataFrame) -> DataFrame:
-    """Move each item of a basket's tail to the prefix in turn, and offer the items after it."""
-    last = F.size("tail") - 1
-    blocks = tails.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_ITEMS_PER_TASK))))
-    place = F.col("place")
+def extend_sets(sets: DataFrame) -> DataFrame:
+    """The sets with one more member: each two rows that differ only in their last ``item`` give one.
+
+    A set is its sorted ``prefix`` and its ``item``. All other columns tell whose it is, and are kept.
+    """
+    holder = sets.drop("prefix", "item").columns
+    tails = sets.groupBy(*holder, "prefix").agg(F.sort_array(F.collect_list("item")).alias("tail"))
+    last, place = F.size("tail") - 1, F.col("place")
+    start = F.explode(F.sequence(F.lit(1), last, F.lit(_ITEMS_PER_TASK)))
     return (
-        spread(blocks, "basket", "prefix", "start")
+        spread(materialize(tails.where(last > 0)).withColumn("start", start), *holder, "prefix", "start")
         .withColumn("place", F.explode(F.sequence("start", F.least(F.col("start") + _ITEMS_PER_TASK - 1, last))))
         .select(
-            "basket",
-            "weight",
+            *holder,
             F.array_append("prefix", F.element_at("tail", place)).alias("prefix"),
             F.slice("tail", place + 1, F.size("tail")).alias("tail"),
         )
-        .select("basket", "weight", "prefix", F.explode("tail").alias("item"))
+        .select(*holder, "prefix", F.explode("tail").alias("item"))
     )

@@ -1,15 +1,19 @@
 """Finding sets that overlap, exactly, without comparing all the sets that share an element.
 
-Both operators use prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
-Cleaning", 2006): two sets that share many elements also share one of their rarer ones, so the most common
-elements never have to propose a pair. Their input has one row per different ``owner`` and ``element``.
+Small sets meet only under several of their elements at once, so one chance meeting makes no row. Large sets, which
+have too many such combinations, look up their elements one by one. Prefix filtering (Chaudhuri et al., "A Primitive
+Operator for Similarity Joins in Data Cleaning", 2006) keeps the most common elements from proposing pairs. The input
+has one row per different ``owner`` and ``element``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.itemsets import extend_sets
 from shoptrail.operators.joins import lookup, tiled_join
 from shoptrail.operators.ordered import running_total
 from shoptrail.operators.ranking import top_k
@@ -19,6 +23,7 @@ from shoptrail.workspace import materialize
 _ELEMENTS_PER_TASK = 50_000
 # The number of rare elements that two sets must share to be compared in full.
 _PREFIX_MATCHES = 2
+_SMALL_SET = 48
 
 
 def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
@@ -37,19 +42,21 @@ def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int =
 
     placed = materialize(_rarest_first(materialize(memberships), min_size))
     size, other_size = F.col("size"), F.col("other_size")
-    smaller = placed.where(in_prefix("place", size, needed(size, size)))
-    least_partner = F.greatest(F.lit(min_size), size * min_similarity)
-    larger = placed.where(in_prefix("place", size, needed(size, least_partner))).withColumnsRenamed(
-        {"owner": "other", "size": "other_size", "place": "other_place"}
-    )
+    least_overlap = needed(size, F.greatest(F.lit(min_size), size * min_similarity))
+    is_small, is_tiny = size <= _SMALL_SET, least_overlap < _PREFIX_MATCHES
+    meets_large = size > _SMALL_SET * min_similarity
+    short_prefix, long_prefix = (placed.where(in_prefix("place", size, n)) for n in (needed(size, size), least_overlap))
+    as_smaller = _signatures(short_prefix, by_twos=is_small, singly=is_tiny | meets_large)
+    as_larger = _signatures(long_prefix, by_twos=is_small & ~is_tiny, singly=is_tiny | ~is_small)
+    larger = as_larger.withColumnsRenamed({"owner": "other", "size": "other_size", "place": "other_place"})
     overlap = needed(size, other_size)
     candidates = (
-        tiled_join(larger, smaller, "element", size="owners", split_by="other")
+        tiled_join(larger, as_smaller, "signature", size="owners", split_by="other")
         .where(F.struct(size, "owner") < F.struct(other_size.alias("size"), F.col("other").alias("owner")))
         .where((overlap <= size) & in_prefix("place", size, overlap) & in_prefix("other_place", other_size, overlap))
         .groupBy("owner", "other", "size", "other_size")
-        .count()
-        .where(F.col("count") >= F.least(overlap, F.lit(_PREFIX_MATCHES)))
+        .agg(F.sum(F.size("signature")).alias("matches"))
+        .where(F.col("matches") >= F.least(overlap, F.lit(_PREFIX_MATCHES)))
     )
     elements = placed.select("owner", "element")
     return (
@@ -67,6 +74,18 @@ def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int =
     )
 
 
+def _signatures(prefixes: DataFrame, by_twos: Column, singly: Column) -> DataFrame:
+    """The lists of one or two elements under which sets meet, with the last ``place`` and a bound on ``owners``."""
+    entries = prefixes.select("owner", "size", F.struct("place", "element", "owners").alias("item"))
+    singles = entries.withColumn("prefix", F.slice(F.array("item"), 1, 0))
+    members = F.array_append("prefix", F.col("item"))
+    return (
+        singles.where(singly)
+        .unionByName(extend_sets(singles.where(by_twos)))
+        .select("owner", "size", "item.place", members.element.alias("signature"), members[0].owners.alias("owners"))
+    )
+
+
 def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     """Add the set's ``size``, the element's number of ``owners``, and its ``place`` in the set by rarity."""
     sizes = memberships.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
@@ -95,7 +114,7 @@ def connecting_links(memberships: DataFrame, min_shared: int) -> DataFrame:
             F.sum("count").alias("size"),
         )
         .where(F.col("size") >= min_shared)
-        .select("owner", F.coalesce("anchor", "owner").alias("anchor"))
+        .select("owner", F.coalesce("anchor", "owner").alias("anchor"), (F.col("size") > _SMALL_SET).alias("large"))
     )
     commonest = (
         top_k(shared, min_shared, [F.desc("owners"), "element"], ["owner"])
@@ -103,15 +122,32 @@ def connecting_links(memberships: DataFrame, min_shared: int) -> DataFrame:
         .agg(F.collect_list(F.when(F.col("ranks") < min_shared, F.col("element"))).alias("commonest"))
     )
     profiles = materialize(anchors.join(commonest, "owner"))
-    rare = shared.join(profiles, "owner").where(~F.array_contains("commonest", F.col("element")))
-    candidates = materialize(_pairs_across_anchors(rare.select("element", "owners", "owner", "anchor")))
-    anchored = profiles.select(F.col("owner").alias("source"), F.col("anchor").alias("target"))
+    described = lookup(shared, profiles, "owner")
+    rare = described.where(~F.array_contains("commonest", F.col("element")))
+    candidates = materialize(_pairs_across_anchors(rare.select("element", "owners", "owner", "anchor", "large")))
     confirmed = _add_common_elements(candidates, profiles, shared).where(F.col("shared") >= min_shared)
-    return anchored.where(F.col("source") != F.col("target")).unionByName(confirmed.drop("shared"))
+    among_small = _links_among_small(described.where(~F.col("large")), min_shared)
+    links = confirmed.select("source", "target").union(profiles.select("owner", "anchor")).union(among_small)
+    return links.where(F.col("source") != F.col("target"))
+
+
+def _links_among_small(rows: DataFrame, min_shared: int) -> DataFrame:
+    """Grow the combinations of elements that owners of different anchors share. All who hold one of ``min_shared``
+    elements are linked, so an edge to the least of them is enough."""
+    no_elements = F.slice(F.array("element"), 1, 0)
+    sets = rows.select("owner", "anchor", no_elements.alias("prefix"), F.col("element").alias("item"))
+    for size in range(1, min_shared + 1):
+        holders = sets.groupBy("prefix", "item").agg(
+            F.min("owner").alias("least"), (F.min("anchor") != F.max("anchor")).alias("mixed")
+        )
+        held = lookup(sets, materialize(holders.where("mixed")), ["prefix", "item"])
+        if size == min_shared:
+            return held.select("owner", "least").distinct()
+        sets = extend_sets(held.select(*sets.columns))
 
 
 def _pairs_across_anchors(rows: DataFrame) -> DataFrame:
-    """Count the elements ``shared`` by owners of different anchors, starting from each element's minority."""
+    """Count the elements ``shared`` by owners of different anchors, one of them large, from each element's minority."""
     majorities = (
         rows.groupBy("element", "anchor")
         .count()
@@ -121,13 +157,15 @@ def _pairs_across_anchors(rows: DataFrame) -> DataFrame:
     )
     mixed = lookup(rows, majorities, "element").withColumn("in_majority", F.col("anchor") == F.col("majority"))
     minority = mixed.where(~F.col("in_majority")).select(
-        "element", "owners", F.col("owner").alias("other"), F.col("anchor").alias("other_anchor")
+        "element", "owners", *[F.col(name).alias(f"other_{name}") for name in ("owner", "anchor", "large")]
     )
-    met_once = F.col("in_majority") | (F.col("owner") < F.col("other"))
+    meet = partial(tiled_join, key="element", size="owners", split_by="owner")
+    met_once = F.col("in_majority") | (F.col("owner") < F.col("other_owner"))
     return (
-        tiled_join(mixed, minority, "element", size="owners", split_by="owner")
+        meet(mixed.where("large"), minority.join(mixed.where("large").select("element").distinct(), "element", "semi"))
+        .unionByName(meet(mixed.where("NOT large"), minority.where("other_large")))
         .where((F.col("anchor") != F.col("other_anchor")) & met_once)
-        .groupBy(F.least("owner", "other").alias("source"), F.greatest("owner", "other").alias("target"))
+        .groupBy(F.least("owner", "other_owner").alias("source"), F.greatest("owner", "other_owner").alias("target"))
         .agg(F.count("*").alias("shared"))
     )
 

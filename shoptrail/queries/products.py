@@ -180,3 +180,28 @@ SELECT a.item AS product_id, b.item AS partner_id, count(*) AS pair_count, pair_
     row_number() OVER (PARTITION BY a.item ORDER BY pair_count DESC, b.item) AS ranks
 FROM counted a JOIN counted b ON a.basket = b.basket AND a.item <> b.item
 GROUP BY a.item, b.item, a.n, b.n HAVING pair_count >= 2 QUALIFY ranks <= 5"""
+
+
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's way from the first click on a product to its order and payment, across sessions."""
+    return orders.purchase_journeys(ParquetTables(spark, data_dir).actions)
+
+
+PURCHASE_JOURNEYS_SQL = f"""
+WITH {sql.TYPED_ACTIONS}, timed AS (SELECT * FROM typed WHERE t IS NOT NULL), clicks AS (
+    SELECT user_id, click_product_id AS product_id, product_id::VARCHAR AS item, action_time, session_id
+    FROM timed WHERE click_product_id <> -1
+), journeys AS (
+    SELECT c.user_id, product_id, click_time, order_time, pay_time
+    FROM (SELECT user_id, product_id, item, min(action_time) AS click_time FROM clicks GROUP BY ALL) c
+    ASOF LEFT JOIN (
+        SELECT user_id, unnest(string_split(order_product_ids, ',')) AS item, action_time AS order_time FROM timed
+    ) o ON c.user_id = o.user_id AND c.item = o.item AND click_time <= order_time
+    ASOF LEFT JOIN (
+        SELECT user_id, unnest(string_split(pay_product_ids, ',')) AS item, action_time AS pay_time FROM timed
+    ) p ON c.user_id = p.user_id AND c.item = p.item AND order_time <= pay_time
+)
+SELECT user_id, product_id, click_time, order_time, pay_time, count(*) AS click_count,
+    count(DISTINCT session_id) AS session_count
+FROM journeys JOIN clicks USING (user_id, product_id)
+WHERE order_time IS NULL OR action_time <= order_time GROUP BY ALL"""

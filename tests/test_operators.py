@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.analytics.orders import companion_products
 from shoptrail.operators import graphs, itemsets, overlaps
 from shoptrail.operators.gaps import split_at_gaps
 from shoptrail.operators.graphs import absorption_chances, connected_components, page_rank
@@ -16,7 +17,7 @@ from shoptrail.operators.joins import lookup, tiled_join
 from shoptrail.operators.ordered import running_total, with_latest_event, with_neighbours
 from shoptrail.operators.ranking import number_rows, rank_by_count
 from shoptrail.operators.sequences import frequent_patterns, steps_reached
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import action, assert_same_rows, frame, rows_of, work_done
 
 
 @pytest.fixture
@@ -156,16 +157,27 @@ def test_page_rank_equals_the_matrix_iteration(spark, rng, monkeypatch, dead_end
     assert_same_rows(page_rank(edges, iterations=7), zip(nodes, scores.tolist()))
 
 
-@pytest.mark.parametrize("direct_limit", [100, 2], ids=["solved", "iterated"])
-def test_absorption_chances_solve_the_chain(spark, direct_limit):
+def test_absorption_chances_solve_the_chain(spark):
     states = frame(spark, [(1, 0.0), (2, 0.5), (3, 0.0), (4, 2.0**-30)], "node int, direct double")
     shares = [(1, 2, 0.1), (2, 1, 0.1), (1, 3, 0.5), (3, 3, 0.1), (4, 4, 1 - 2.0**-30)]
     moves = frame(spark, shares, "source int, target int, share double")
-    chances = dict(absorption_chances(states, moves, direct_limit).collect())
+    chances = dict(absorption_chances(states, moves).collect())
     assert chances == pytest.approx({1: 0.05 / 0.99, 2: 0.5 / 0.99, 3: 0, 4: 1}, abs=1e-11)
     assert chances[3] == 0
 
 
+@pytest.mark.parametrize("size", [120, 2_000])
+def test_absorption_chances_match_a_direct_solve(spark, rng, size):
+    steps, direct = np.zeros((size, size)), np.array([rng.choice([0, 0, 0.05]) for _ in range(size)])
+    for source in range(size):
+        steps[source, rng.sample(range(size), 3)] = [0.4, 0.2, 0.1]
+    states = frame(spark, enumerate(direct), "node int, direct double")
+    shares = [(*edge, steps[edge]) for edge in zip(*steps.nonzero())]
+    moves = frame(spark, shares, "source int, target int, share double")
+    found = [chance for _, chance in rows_of(absorption_chances(states, moves))]
+    assert found == pytest.approx(np.linalg.solve(np.eye(size) - steps, direct), abs=1e-11)
+
+
 @pytest.mark.parametrize("giant_above", [1_000, 20])
 def test_itemsets_count_long_and_repeated_baskets_whole(spark, rng, monkeypatch, giant_above):
     monkeypatch.setattr(itemsets, "_GIANT_ITEMS", giant_above)
@@ -215,6 +227,7 @@ def membership_table(spark, sets):
 
 @pytest.mark.parametrize(("minimum", "min_size"), [(0.5, 5), (0.3, 1), (1.0, 1)])
 def test_similar_sets_misses_no_pair(spark, rng, monkeypatch, minimum, min_size):
+    monkeypatch.setattr(overlaps, "_SMALL_SET", 10)
     monkeypatch.setattr(overlaps, "_ELEMENTS_PER_TASK", 8)
     sets = [{0, *rng.sample(range(18), rng.randint(0, 12))} for _ in range(70)] + [{50}, {50}]
     expected = [
@@ -227,7 +240,9 @@ def test_similar_sets_misses_no_pair(spark, rng, monkeypatch, minimum, min_size)
 
 
 @pytest.mark.parametrize("min_shared", [1, 3])
-def test_connecting_links_give_the_same_components_as_all_links(spark, rng, min_shared):
+@pytest.mark.parametrize("small_up_to", [0, 3, 48])
+def test_connecting_links_give_the_same_components_as_all_links(spark, rng, monkeypatch, min_shared, small_up_to):
+    monkeypatch.setattr(overlaps, "_SMALL_SET", small_up_to)
     crowded = [set(rng.sample([-1, -2, -3], min_shared - 1)) for _ in range(150)]
     sets = [hot | set(rng.sample(range(2000 // min_shared), 3)) for hot in crowded]
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= min_shared]
@@ -239,3 +254,23 @@ def test_connecting_links_give_the_same_components_as_all_links(spark, rng, min_
 def test_a_large_group_in_step_needs_one_link_per_member(spark):
     memberships = spark.range(10_000).select("id", F.explode(F.lit([1, 2, 3]))).toDF("owner", "element")
     assert overlaps.connecting_links(memberships, 3).count() == 9_999
+
+
+def test_crowded_elements_cost_in_proportion_to_their_owners(spark):
+    def shuffled_rows(owners):
+        slots = F.explode(F.array(*[F.pmod(F.xxhash64("id", F.lit(click)), F.lit(400)) for click in range(6)]))
+        memberships = spark.range(owners).select("id", slots).toDF("owner", "element").distinct()
+        with work_done(spark) as work:
+            overlaps.connecting_links(memberships, 3).count()
+        return work["shuffled"]
+
+    assert shuffled_rows(20_000) < 2.5 * shuffled_rows(10_000)
+
+
+def test_a_resent_giant_order_makes_no_millions_of_pairs(spark):
+    giant = ",".join(f"p{number:04}" for number in range(3_000))
+    orders = [action(order_product_ids=ids) for ids in (giant, giant, "p2000,p2999")]
+    with work_done(spark) as work:
+        found = rows_of(companion_products(frame(spark, orders, "user_visit_action")))
+    assert len(found) == 15_000 and work["shuffled"] < 200_000
+    assert [row[1:3] for row in found[-5:]] == [("p0000", 2), ("p0001", 2), ("p0002", 2), ("p0003", 2), ("p2000", 3)]
