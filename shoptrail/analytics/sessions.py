@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import KINDS, action_kind
 from shoptrail.functions.formats import band_start, ratio
 from shoptrail.functions.times import HOUR_S, epoch_seconds, period_start, time_text
+from shoptrail.operators.ordered import running_total
 from shoptrail.sources.literals import literal_table
 from shoptrail.workspace import materialize
 
@@ -115,3 +116,49 @@ def sample_by_hour(actions: DataFrame, one_in: int = 10) -> DataFrame:
             ratio("in_hour", "quota").alias("weight"),
         )
     )
+
+
+def concurrency(actions: DataFrame) -> DataFrame:
+    """For each hour with an action: the sessions open in it, and how many are open at once at its peak and on average.
+
+    A session raises the load in its first second and lowers it after its last. Those changes are added up per
+    second before anything is sorted, so an hour is at most 3,600 rows however many sessions it has.
+    """
+    second, load = F.col("second"), F.col("load")
+    hour = period_start(second, HOUR_S)
+    sessions = (
+        timed_steps(actions)
+        .groupBy("session_id")
+        .agg(F.min(second).alias("start"), (F.max(second) + 1).alias("end"), F.collect_set(hour).alias("hours"))
+    )
+
+    def change(at: Column, by: int) -> Column:
+        return F.struct(at.alias("second"), F.lit(by).alias("change"))
+
+    active_hours = F.transform("hours", lambda start: change(start, 0))
+    seconds = (
+        sessions.select(F.inline(F.concat(F.array(change(F.col("start"), 1), change(F.col("end"), -1)), active_hours)))
+        .groupBy("second")
+        .agg(
+            F.sum("change").alias("net"),
+            F.count_if(F.col("change") == 1).alias("starts"),
+            F.bool_or(F.col("change") == 0).alias("is_active"),
+        )
+    )
+    until = F.coalesce(F.lead(second).over(Window.partitionBy("hour").orderBy(second)), F.col("hour") + HOUR_S)
+    return (
+        running_total(seconds, [], ["second"], hour, F.col("net"), "load")
+        .withColumn("hour", hour)
+        .withColumn("lasts", until - second)
+        .groupBy("hour")
+        .agg(
+            F.bool_or("is_active").alias("is_active"),
+            time_text(F.col("hour")).alias("hour_start"),
+            F.sum(F.when(second == F.col("hour"), load).otherwise(F.col("starts"))).alias("open_sessions"),
+            F.max(load).alias("peak_sessions"),
+            time_text(F.min_by(second, F.struct(-load, second))).alias("peak_time"),
+            (F.sum(load * F.col("lasts")) / HOUR_S).alias("mean_sessions"),
+        )
+        .where("is_active")
+        .drop("hour", "is_active")
+    )

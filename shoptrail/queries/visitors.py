@@ -9,7 +9,7 @@ from shoptrail.plans.exports import export_session_sample
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.reports import cohort_actions
 from shoptrail.sources.tables import ParquetTables
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import job_folder
 
 _KIND_COUNTS = """count(*) FILTER (kind = 'search') AS search_count, count(*) FILTER (kind = 'click') AS click_count,
     count(*) FILTER (kind = 'order') AS order_count, count(*) FILTER (kind = 'pay') AS pay_count"""
@@ -51,7 +51,7 @@ GROUP BY bands.measure, band_start"""
 
 def session_sample_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a repeatable tenth of each hour's sessions with all their actions, and list the sessions."""
-    return export_session_sample(ParquetTables(spark, data_dir), new_folder(spark, "session-sample"))
+    return export_session_sample(ParquetTables(spark, data_dir), job_folder(spark, "session-sample"))
 
 
 SESSION_SAMPLE_BY_HOUR_SQL = f"""
@@ -156,3 +156,25 @@ SELECT s.keyword, click_category_id AS category_id, count(*) AS click_count,
     count(DISTINCT c.session_id) AS session_count
 FROM steps c ASOF JOIN searches s ON c.session_id = s.session_id AND c.action_time > s.action_time
 WHERE click_category_id <> -1 GROUP BY ALL"""
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions are open at the same moment in each hour, at the peak and on average."""
+    return sessions.concurrency(ParquetTables(spark, data_dir).actions)
+
+
+CONCURRENT_SESSIONS_SQL = f"""
+WITH {sql.TYPED_ACTIONS}, spans AS (
+    SELECT epoch(min(t))::BIGINT AS first, epoch(max(t))::BIGINT AS last FROM timed_steps GROUP BY session_id
+), stays AS (
+    SELECT hour, greatest(first, hour) AS since, least(last + 1, hour + 3600) AS until
+    FROM (SELECT DISTINCT epoch(date_trunc('hour', t))::BIGINT AS hour FROM timed_steps)
+    JOIN spans ON first < hour + 3600 AND last >= hour
+), peaks AS (
+    SELECT hour, second, count(*) AS load FROM (SELECT hour, unnest(range(since, until)) AS second FROM stays)
+    GROUP BY hour, second QUALIFY row_number() OVER (PARTITION BY hour ORDER BY load DESC, second) = 1
+)
+SELECT strftime(epoch_ms(hour * 1000), '%Y-%m-%d %H:%M:%S') AS hour_start, count(*) AS open_sessions,
+    load AS peak_sessions, strftime(epoch_ms(second * 1000), '%Y-%m-%d %H:%M:%S') AS peak_time,
+    sum(until - since) / 3600 AS mean_sessions
+FROM stays JOIN peaks USING (hour) GROUP BY hour, load, second"""
