@@ -7,22 +7,27 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics.abuse import BAN_THRESHOLD, BATCH_INTERVAL_S
-from shoptrail.condition import InvalidCondition
+from shoptrail.condition import Condition, InvalidCondition
+from shoptrail.models.abuse import score_users
+from shoptrail.models.payment import score_sessions
+from shoptrail.plans.erasure import erase_users
+from shoptrail.plans.imports import ImportedLog
 from shoptrail.plans.reports import Destination, ReportRun
 from shoptrail.plans.warehouse import WAREHOUSE_TABLES, load_warehouse
 from shoptrail.queries.catalog import all_queries
-from shoptrail.session import open_session
+from shoptrail.session import open_session, temporary_defaults
 from shoptrail.sinks.console import print_report
 from shoptrail.sinks.jdbc import Database
 from shoptrail.sinks.parquet import ReportFolder
+from shoptrail.sources import streams
 from shoptrail.sources.schemas import SCHEMAS, SchemaMismatch
-from shoptrail.sources.streams import BACKLOG_BYTES_PER_BATCH, file_stream, kafka_messages, text_messages
 from shoptrail.sources.tables import CatalogTables, ParquetTables
 from shoptrail.streaming.audit import AuditedAdClickJob
 from shoptrail.streaming.blacklist import AdClickJob
+from shoptrail.workspace import STORE_SETTING, freeing_scratch
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     try:
-        args.run(args)
+        with freeing_scratch():
+            args.run(args)
     except (InvalidCondition, SchemaMismatch) as problem:
         log.error("nothing was written: %s", problem)
         return 1
@@ -66,11 +72,16 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--folder", help="folder in which Parquet files of ad messages arrive")
     source.add_argument("--text", metavar="FOLDER", help="folder in which text files of ad lines arrive")
     ads.add_argument("--topic", default="ads_log", help="Kafka topic (default: %(default)s)")
+    ads.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="Kafka source setting")
+    starts = (streams.LATEST, streams.EARLIEST)
+    ads.add_argument("--start", choices=starts, help="first position (default: latest on Kafka, earliest on files)")
+    ads.add_argument("--max-batch", type=int, metavar="SIZE", help="most messages (Kafka) or bytes (files) per batch")
     ads.add_argument("--store", required=True, help="shared folder for the checkpoint and all results")
     ads.add_argument("--threshold", type=int, default=BAN_THRESHOLD, help="clicks to a ban (default: %(default)s)")
     ads.add_argument("--interval", type=float, default=BATCH_INTERVAL_S, help="batch seconds (default: %(default)s)")
     ads.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     ads.add_argument("--audit", action="store_true", help="also write one ledger row per batch")
+    ads.add_argument("--feed", action="store_true", help="also store the key-value entries that each batch changes")
     ads.add_argument("--take-over", metavar="FOLDER", help="tables with an earlier blacklist and user counters")
 
     load = command("load", _load_warehouse)
@@ -79,10 +90,30 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--location", help="folder for the tables' data (default: the catalog's own)")
     load.add_argument("--tables", nargs="+", choices=SCHEMAS, default=WAREHOUSE_TABLES, help="default: %(default)s")
 
+    delivery = command("import", _import_delivery)
+    delivery.add_argument("delivery", help="Parquet data with actions; its path names it in the ledger")
+    delivery.add_argument("--input", required=True, help="folder of Parquet tables with the users")
+    delivery.add_argument("--store", required=True, help="shared folder for the imported log")
+    delivery.add_argument("--output", required=True, help="folder or JDBC URL for the two report tables")
+    delivery.add_argument("--condition", default="{}", help="the condition as JSON text")
+
+    erase = command("erase", _erase_users)
+    erase.add_argument("--users", required=True, help="Parquet data with the user_id of everyone to erase")
+    erase.add_argument("--tables", required=True, help="folder of Parquet tables, which are rewritten in place")
+    erase.add_argument("--journal", required=True, help="folder for this request's receipt; name it again to resume")
+
+    score = command("score", _score)
+    score.add_argument("kind", choices=("payment", "abuse"))
+    score.add_argument("--model", required=True, help="the folder in which a model query has stored its model")
+    score.add_argument("--input", required=True, help="folder of Parquet tables")
+    score.add_argument("--output", help="folder to store the scores in (default: print them)")
+
     query = command("query", _run_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="a name from the list command")
     query.add_argument("--input", required=True, help="folder of Parquet tables")
     query.add_argument("--output", help="folder to store the result in, under the query's name (default: print it)")
+    query.add_argument("--store", help="shared folder that keeps the query's models and state; name it again to resume")
+    query.add_argument("--limit", type=int, help="return only so many rows")
 
     command("list", _list_queries)
     return parser
@@ -111,17 +142,23 @@ def _destination(spark: SparkSession, output: str) -> Destination:
 def _run_ad_job(args: argparse.Namespace) -> None:
     """Keep the blacklist, daily ad totals and area rankings current."""
     spark = open_session("shoptrail ads")
-    job = (AuditedAdClickJob if args.audit else AdClickJob)(spark, args.store, args.threshold)
+    job = (AuditedAdClickJob if args.audit else AdClickJob)(spark, args.store, args.threshold, args.feed)
     if args.take_over:
         earlier = ParquetTables(spark, args.take_over)
         job.take_over(earlier.banned_users, earlier.user_counters)
+    job.start(_ad_messages(spark, args), interval_s=None if args.once else args.interval).awaitTermination()
+
+
+def _ad_messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.kafka:
-        messages = kafka_messages(spark, args.kafka, args.topic)
-    elif args.text:
-        messages = text_messages(spark, args.text)
-    else:
-        messages = file_stream(spark, args.folder, SCHEMAS["ads_log"], BACKLOG_BYTES_PER_BATCH)
-    job.start(messages, interval_s=None if args.once else args.interval).awaitTermination()
+        options = dict(option.split("=", 1) for option in args.option)
+        limit = args.max_batch or streams.BACKLOG_MESSAGES_PER_BATCH
+        return streams.kafka_messages(spark, args.kafka, args.topic, args.start or streams.LATEST, limit, options)
+    position = streams.StartPosition(spark, args.store, args.text or args.folder, args.start or streams.EARLIEST)
+    limit = args.max_batch or streams.BACKLOG_BYTES_PER_BATCH
+    if args.text:
+        return position.apply(streams.text_messages(spark, args.text, limit))
+    return position.apply(streams.file_stream(spark, args.folder, SCHEMAS["ads_log"], limit))
 
 
 def _load_warehouse(args: argparse.Namespace) -> None:
@@ -130,14 +167,46 @@ def _load_warehouse(args: argparse.Namespace) -> None:
     load_warehouse(ParquetTables(spark, args.input), args.database, args.location, args.tables)
 
 
+def _import_delivery(args: argparse.Namespace) -> None:
+    """Import a delivery of the action log, then publish and print the category and conversion reports."""
+    spark = open_session("shoptrail import")
+    imported = ImportedLog(ParquetTables(spark, args.input), args.store)
+    imported.check("user_info")
+    Condition.from_json(args.condition)
+    if not imported.add(args.delivery.rstrip("/"), spark.read.parquet(args.delivery)):
+        log.info("%s was imported before", args.delivery)
+    imported.publish_reports(_destination(spark, args.output), args.condition)
+
+
+def _erase_users(args: argparse.Namespace) -> None:
+    """Erase users from the master data, both logs, the blacklist and the user counters."""
+    spark = open_session("shoptrail erase")
+    print_report("Receipt", erase_users(spark.read.parquet(args.users), args.tables, args.journal))
+
+
+def _score(args: argparse.Namespace) -> None:
+    """Score new sessions or ad users with a saved model."""
+    tables = ParquetTables(open_session("shoptrail score"), args.input)
+    if args.kind == "payment":
+        scores = score_sessions(tables.actions, tables.users, args.model)
+    else:
+        scores = score_users(tables.ad_clicks, args.model)
+    _deliver(f"{args.kind}_scores", scores, args.output)
+
+
 def _run_query(args: argparse.Namespace) -> None:
     """Run a ready-made query."""
     spark = open_session(f"shoptrail {args.name}")
-    result = all_queries()[args.name](spark, args.input)
-    if args.output:
-        ReportFolder(spark, args.output).refresh(args.name, result)
+    with temporary_defaults(spark, {STORE_SETTING: f"{args.store}/{args.name}"} if args.store else {}):
+        result = all_queries()[args.name](spark, args.input)
+    _deliver(args.name, result if args.limit is None else result.limit(args.limit), args.output)
+
+
+def _deliver(name: str, rows: DataFrame, output: str | None) -> None:
+    if output:
+        ReportFolder(rows.sparkSession, output).refresh(name, rows)
     else:
-        print_report(args.name, result)
+        print_report(name, rows)
 
 
 def _list_queries(args: argparse.Namespace) -> None:

@@ -1,12 +1,14 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail import cli
 from shoptrail.queries.catalog import all_queries
 from shoptrail.session import DEFAULTS
 from shoptrail.streaming.audit import AuditedAdClickJob
-from tests.support import Inbox, message, rows_of
+from tests.odd_shop import odd_tables
+from tests.support import Inbox, message, rows_of, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -31,6 +33,44 @@ def test_an_unusable_condition_fails_before_any_write(odd_shop, store, condition
     assert not os.path.exists(store)
 
 
+def test_a_column_named_date_is_accepted_and_a_wrong_schema_leaves_the_reports(spark, tmp_path, store):
+    shop = write_tables(tmp_path / "shop", **odd_tables())
+    log = pq.read_table(f"{shop}/user_visit_action.parquet").rename_columns({"action_date": "date"})
+    mistyped = log.drop_columns("page_id").append_column("page_id", log["page_id"].cast("string"))
+    outcomes = []
+    for variant in (log, log.drop_columns("date"), mistyped):
+        pq.write_table(variant, f"{shop}/user_visit_action.parquet")
+        status = cli.main(["reports", "--input", shop, "--output", store, "--task", "task-07"])
+        stored = [rows_of(spark.read.parquet(f"{store}/{name}")) for name in sorted(os.listdir(store))]
+        outcomes.append((status, stored))
+    reports = outcomes[0][1]
+    assert all(reports) and outcomes == [(0, reports), (1, reports), (1, reports)]
+
+
+def test_a_second_run_on_the_same_store_resumes_the_feed(spark, tmp_path, store):
+    log = [message(number, "5,N,Ash,u,1", batch_no=number) for number in range(2)]
+    for arrived in (log[:1], [message(0, "no longer readable"), log[1]]):
+        places = ["--input", write_tables(tmp_path / "shop", ads_log=arrived), "--output", str(tmp_path)]
+        assert cli.main(["query", "ad_store_change_feed", *places, "--store", store]) == 0
+    feed = spark.read.parquet(f"{tmp_path}/ad_store_change_feed").where("store_key = 'user:day:adsclick'")
+    assert rows_of(feed.select("batch_no", "content")) == [(0, "1"), (1, "2")]
+
+
+def test_a_stored_model_scores_new_data(spark, odd_shop, store):
+    assert cli.main(["query", "session_payment_model", "--input", odd_shop, "--store", store, "--limit", "1"]) == 0
+    model = f"{store}/session_payment_model/payment-model"
+    assert cli.main(["score", "payment", "--model", model, "--input", odd_shop, "--output", store]) == 0
+    assert not spark.read.parquet(f"{store}/payment_scores").where("score BETWEEN 0 AND 1").isEmpty()
+
+
+def test_starting_from_the_latest_skips_earlier_files_and_a_restart_resumes(spark, tmp_path, store):
+    (tmp_path / "inbox").mkdir()
+    for ad in ("before the start", "during the outage"):
+        (tmp_path / "inbox" / f"{ad} 100%.log").write_text(f"5,N,Ash,u,{ad}\n")
+        assert cli.main(["ads", "--text", f"{tmp_path}/inbox", "--store", store, "--start", "latest", "--once"]) == 0
+    assert rows_of(AuditedAdClickJob(spark, store).admitted_clicks().select("ad_id")) == [("during the outage",)]
+
+
 def test_the_ad_job_takes_its_threshold(spark, tmp_path, store):
     Inbox(spark, tmp_path / "inbox", "ads_log").deliver([message(number, "5,N,Ash,u,1") for number in range(3)])
     places = ["--folder", str(tmp_path / "inbox"), "--store", store]
