@@ -30,11 +30,11 @@ CATEGORY_CUES = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8)
 _LONGEST_FEATURE_BYTES = 64
 _FAMILY_SHINGLE = 5
-# A feature must be this many times more common inside a category than outside, at a G statistic for p < 0.005.
-_MIN_LIFT, _MIN_G = 4, 7.88
+# A feature must be this many times more common inside a category than outside, at a G statistic for p < 0.0001.
+_MIN_LIFT, _MIN_G = 10, 15.1
 
 
 @dataclass(frozen=True)
@@ -161,6 +161,7 @@ def _fit_link(
     """Ridge logistic regression on the ``used`` examples.
 
     Features are scaled by their log-count ratios (Wang and Manning, 2012), so telling ones are held back least.
+    The category's few examples weigh as much in all as the many others.
     """
     inside, outside = used & truth, used & ~truth
     if not inside.any():
@@ -168,14 +169,15 @@ def _fit_link(
     prior = (inside.sum() + 1) / (used.sum() + 2)
     seen_inside, seen_outside = (np.bincount(features, side[texts], size) for side in (inside, outside))
     scale = np.log1p(seen_inside / prior) - np.log1p(seen_outside / (1 - prior))
+    weights = inside * (1 - prior) / prior + outside
 
     def link(point: np.ndarray) -> Link:
         return Link(category, point[:size] * scale, point[size:-1], point[-1])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         predicted = link(point).predict(texts, features, earlier)
-        loss = -np.log(np.where(truth, predicted, 1 - predicted)[used] + 1e-300).sum()
-        errors = (predicted - truth) * used
+        loss = -weights @ np.log(np.where(truth, predicted, 1 - predicted) + 1e-300)
+        errors = (predicted - truth) * weights
         gradient = np.r_[np.bincount(features, errors[texts], size) * scale, errors @ earlier, errors.sum()]
         return loss + point @ point / 2, gradient + point
 
@@ -183,21 +185,24 @@ def _fit_link(
 
 
 class _Forms:
-    """The features of a chunk's words: each word, and its stems with a star at the cut."""
+    """The features of a chunk's words: each word, its stems as ``stem*``, and ``stem+`` for two words of that stem."""
 
     def __init__(self, texts: pa.Array):
         words = Tokens(texts, NON_ALPHANUMERIC, lower=True)
         self._words, vocabulary = factorize(words.values)
         self._texts = owners_of(words.bounds)
-        stems = [pc.binary_replace_slice(vocabulary, size, 2**31 - 1, "*") for size in _STEM_BYTES]
+        stems = [pc.binary_replace_slice(vocabulary, size, 2**31 - 1, mark) for mark in "*+" for size in _STEM_BYTES]
         self.names = pa.concat_arrays([vocabulary, *stems])
 
     def pairs(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of text and feature, given a code for each of ``names``; -1 leaves it out."""
+        by_kind = codes.reshape(1 + 2 * len(_STEM_BYTES), -1)
+        wanted = (by_kind >= 0).any(axis=0)[self._words]
+        texts, words = np.divmod(distinct((self._texts << 32 | self._words)[wanted]), 1 << 32)
         pairs = []
-        for of_word in np.split(codes, 1 + len(_STEM_BYTES)):
-            found = of_word[self._words]
-            pairs.append((self._texts << 32 | found)[found >= 0])
+        for kind, of_word in enumerate(by_kind):
+            found = np.sort((texts << 32 | of_word[words])[of_word[words] >= 0])
+            pairs.append(found[~run_heads(found) if kind > len(_STEM_BYTES) else run_heads(found)])
         return np.divmod(distinct(np.concatenate(pairs)), 1 << 32)
 
 
@@ -217,7 +222,8 @@ def _count_features(sides: Sequence[tuple[str, int]], chunks: Iterator[pa.Record
         codes, names = factorize(forms.names)
         texts, features = forms.pairs(codes)
         on_side = [chunk[name].fill_null(-1).to_numpy() == value for name, value in sides]
-        yield [names, *[np.bincount(features[side[texts]], minlength=len(names)) for side in on_side]]
+        seen = np.flatnonzero(np.bincount(features))
+        yield [names.take(seen), *[np.bincount(features[side[texts]], minlength=len(names))[seen] for side in on_side]]
 
 
 def _known_features(known: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
