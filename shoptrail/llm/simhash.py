@@ -58,7 +58,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns: that with the least id."""
     firsts = materialize(_grouped(docs, shingle, max_distance).select("first.rank_id", "first.text_hash").distinct())
     copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.lit(0)))
-    return identified(docs).join(firsts, IDENTITY, "semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    different = identified(docs).withColumn("copy", copy).where("copy = 1")
+    return different.join(firsts.hint("merge"), IDENTITY).select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
