@@ -85,7 +85,8 @@ class CaptureIndex:
     def _find(self, key_ranges: DataFrame) -> DataFrame:
         listed = self._spark.read.schema(_PARTS).parquet(f"{self._folder}/parts").collect()
         parts = [part.asDict() for part in sorted(listed)]
-        routed = map_records(key_ranges.dropna().distinct(), partial(_route, parts), "part int, low string, high string")
+        wanted = key_ranges.dropna().distinct()
+        routed = map_records(wanted, partial(_route, parts), "part int, low string, high string")
         by_part = routed.repartitionById(max(len(parts), 1), "part").sortWithinPartitions("part", "low")
         entries = map_records(by_part, partial(_search, f"{self._folder}/blocks", parts), "entry string")
         return entries.select(F.inline(F.array(F.from_json("entry", self._schema))))

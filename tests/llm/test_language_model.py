@@ -55,8 +55,8 @@ def test_base_scores_match_plain_counting(spark, shipped_words):
     model = train_language_model(documents(spark, training), frequent_words=20, slices=1, shipped_words=shipped_words)
     assert len(model.vocabulary.words) <= shipped_words
     counts = Counter(token for text in training for token in [*words_of(lower(text)), None])
-    docs = with_clashing_columns(documents(spark, [*enumerate(texts), (3, texts[3]), (None, texts[0])]), "rare", "score")
-    found = score_texts(docs, model).collect()
+    docs = documents(spark, [*enumerate(texts), (3, texts[3]), (None, texts[0])])
+    found = score_texts(with_clashing_columns(docs, "rare", "score"), model).collect()
     assert len(found) == len(texts) + 2 and model.tokens == counts.total()
     for row in found:
         seen = [counts[token] for token in [*words_of(lower(texts[row.doc_id or 0])), None]]

@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame
 
 MODEL_FILE = Path(os.environ["TOKENIZER_DIR"]) / PIECE_MODEL_FILE
-FRAGMENTS = [" ", "   ", "\n", "a", "aa", "ab", "the", "ing", "tion", "=", "--", "*", "0", "é", "语", "🦜", "\0", "<s>", "▁"]
+FRAGMENTS = [*" \na=*0é语🦜\0▁", "   ", "aa", "ab", "the", "ing", "tion", "--", "<s>"]
 
 
 @pytest.fixture(scope="module")

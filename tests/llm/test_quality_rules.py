@@ -103,5 +103,6 @@ def test_an_older_ledger_gives_no_verdict_on_newer_rules(ledger):
 
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
-    assert [row.n_words for row in build_ledger(documents(spark, [(1, "a"), (1, "a"), (None, "a")])).collect()] == [1] * 3
+    docs = documents(spark, [(1, "a"), (1, "a"), (None, "a")])
+    assert [row.n_words for row in build_ledger(docs).collect()] == [1] * 3
     assert ablations(build_ledger(documents(spark, []))).collect() == []

@@ -61,7 +61,7 @@ def test_a_revisit_alone_finds_its_response(spark, archive):
 
 
 def test_lookups_across_blocks_by_domain_and_without_a_match(spark, archive):
-    urls = frame(spark, [("hot.example.net",), ("http://hot.example.net/",), ("http://zzz.zz/",), ("a.b",)], "url string")
+    urls = frame(spark, zip(["hot.example.net", "http://hot.example.net/", "http://zzz.zz/", "a.b"]), "url string")
     assert page_ids(archive.index.find_urls(urls)) == [*range(100, 140)]
     domains = frame(spark, [("example.com",), ("blog.example.com",), (None,)], "domain string")
     assert set(page_ids(archive.index.find_domains(domains))) == {1, 6, 7}
