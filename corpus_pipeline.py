@@ -76,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, stored = read_table(spark, sf_dir, "documents"), IterationState(spark)
     *filters, (_, last) = STAGES
     for _, stage in filters:
-        docs, _ = stored.save(stage(spark, docs, sf_dir), F.count("*"))
+        docs, _ = stored.save(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
 
 
