@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import distinct, factorize, flat_lists, index_in, lists_by_owner, owners_of, segment_at
+from shoptrail.llm.arrays import (
+    distinct,
+    factorize,
+    flat_lists,
+    index_in,
+    lists_by_owner,
+    owners_of,
+    run_heads,
+    segment_at,
+)
 from shoptrail.llm.fitting import labelled_sample, minimize, sigmoid
 from shoptrail.llm.frames import annotate, map_chunks
 from shoptrail.llm.tokens import NON_ALPHANUMERIC, Tokens
