@@ -95,6 +95,9 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per `IDENTITY`; null where it has none."""
+    """Add the columns of ``findings``, which has at most one row per `IDENTITY`; null where it has none.
+
+    Findings grow with the corpus and compress too well to judge by their stored size, so they are never broadcast.
+    """
     added = findings.drop(*IDENTITY).columns
-    return identified(docs.drop(*added)).join(findings, IDENTITY, "left").select("row.*", *added)
+    return identified(docs.drop(*added)).join(findings.hint("merge"), IDENTITY, "left").select("row.*", *added)
