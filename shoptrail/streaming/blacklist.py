@@ -104,7 +104,9 @@ class BlacklistJob(StreamJob):
 
     def prepare(self) -> None:
         """Take back the bans of a batch that Spark is going to repeat, so that it is screened as the first time."""
-        self.blacklist.retract(self.next_batch_id())
+        batch_id = self.next_batch_id()
+        self.journal.check_not_ahead(batch_id)
+        self.blacklist.retract(batch_id)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         seen = Observation()

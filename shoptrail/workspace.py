@@ -35,6 +35,10 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with the file system that Spark takes it to mean, for libraries that have other defaults."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -190,6 +190,17 @@ def test_a_ban_starts_with_the_next_batch_of_a_running_job(spark, tmp_path, stor
     ]
 
 
+def test_a_lost_checkpoint_costs_no_ban(spark, tmp_path, store):
+    inbox, job = Inbox(spark, tmp_path / "inbox", "ads_log"), blacklist.BlacklistJob(spark, store, threshold=1)
+    for _ in range(2):
+        inbox.deliver([message(0, "5,N,Ash,u,1")])
+        job.catch_up(inbox.stream)
+    job.store = str(tmp_path / "no checkpoint here")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job.catch_up(inbox.stream)
+    assert rows_of(job.bans()) == [("u", 0, 1, 1)]
+
+
 def test_a_batch_republishes_only_the_days_it_touches(spark, tmp_path, store):
     inbox, job = Inbox(spark, tmp_path / "inbox", "ads_log"), ad_totals.AreaRankings(spark, store)
     files = []
