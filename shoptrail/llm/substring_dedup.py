@@ -30,6 +30,7 @@ from shoptrail.llm.arrays import (
     flat_bytes,
     merge_spans,
     pair_hash,
+    ranges,
     run_heads,
     segment_at,
 )
@@ -43,7 +44,7 @@ _FINDINGS = f"rank_id long, text_hash long, spans {SPANS}"
 # Keys need only differ within a bucket, whose size is fixed. A chance match of short keys merely keeps a candidate.
 _CANDIDATE = np.dtype([("key_low", "<u4"), ("key_high", "<u2"), ("place", "<u4")])
 _VERDICT = np.dtype([("key_low", "<u4"), ("key_high", "<u4"), ("place", "<u4"), ("earliest_id", "<i8")])
-_COPY = np.dtype([("place", "<u4"), ("original", "<u4")])
+_COPIED_RUN = np.dtype([("place", "<i4"), ("original", "<i4"), ("windows", "<i4")])
 _DOCUMENT = np.dtype([("rank_id", "<i8"), ("text_hash", "<i8"), ("words", "<i8")])
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 # Buckets land on partitions at random, so it takes several per partition to fill them evenly.
@@ -64,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: in
     state = IterationState(docs.sparkSession)
     *_, (level, packets) = _levels(docs, state, min(first_length, window), window)
     spans = packets.groupBy("shard").applyInArrow(lambda rows: _later_spans(level, rows), _FINDINGS)
-    spans, _ = state.save(spans, F.count("*"))
+    spans, _ = state.save(spans)
     with_spans = attach(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
     return annotate(with_spans, _cut, "n_words long, n_removed long, kept_text string", "text", "spans")
 
@@ -169,7 +170,7 @@ def _probes(
     if level.is_last:
         records["earliest_id"] = ids[sent]
     heads = np.flatnonzero(run_heads(buckets))
-    content = records.tobytes() + np.rec.fromarrays([places[copies], places[originals]], dtype=_COPY).tobytes()
+    content = records.tobytes() + _copied_runs(places[copies], places[originals]).tobytes()
     bounds = np.append(heads * records.itemsize, [records.nbytes, len(content)])
     packets = {
         "bucket": np.append(buckets[heads], -1 - shard),
@@ -180,6 +181,12 @@ def _probes(
     return pa.record_batch(packets)
 
 
+def _copied_runs(places: np.ndarray, originals: np.ndarray) -> np.ndarray:
+    """The windows that repeat an earlier one of their shard, as runs in which both places advance together."""
+    heads = np.flatnonzero(run_heads(places - np.arange(len(places))) | run_heads(places - originals))
+    return np.rec.fromarrays([places[heads], originals[heads], np.diff(heads, append=len(places))], dtype=_COPIED_RUN)
+
+
 def _keep_repeated(level: _Level, rows: pa.Table) -> pa.Table:
     """A bucket's packets with only the records whose key occurs twice or more."""
     if rows["bucket"][0].as_py() < 0:
@@ -206,10 +213,11 @@ class _Shard:
         self.bounds = bounds_of(self.documents["words"])
         self.records, packet_bounds = _unpack(answers["records"], level.record)
         self.buckets = np.repeat(answers["bucket"].to_numpy(), np.diff(packet_bounds))
-        copies, _ = _unpack(own["records"], _COPY)
+        runs, _ = _unpack(own["records"], _COPIED_RUN)
+        copies, originals = (ranges(runs[side], runs["windows"]) for side in ("place", "original"))
         self.record_at = np.full(self.bounds[-1], -1)
         self.record_at[self.records["place"]] = np.arange(len(self.records))
-        self.record_at[copies["place"]] = self.record_at[copies["original"]]
+        self.record_at[copies] = self.record_at[originals]
         self.places = np.flatnonzero(self.record_at >= 0)
         self.owners = segment_at(self.bounds, self.places)
 
