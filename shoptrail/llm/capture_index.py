@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.frames import map_records
 from shoptrail.llm.members import MemberReader, write_members
 from shoptrail.operators.joins import shuffle_partitions
+from shoptrail.workspace import Folder
 
 _PARTS = "first string, last string, file string, offset long, length long"
 # Scheme, user, host, port, path and query of a URL.
@@ -59,7 +60,7 @@ class CaptureIndex:
     """The index in ``folder``, whose entries have the columns of ``schema``, ``url_key`` among them."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark, self._folder, self._schema = spark, folder, schema
+        self._spark, self._folder, self._schema = spark, Folder(spark, folder).uri(), schema
 
     def write(self, captures: DataFrame, block_lines: int = 1_000, parts: int | None = None) -> None:
         """Index ``captures`` in at most ``parts`` parts, by default one per shuffle partition."""

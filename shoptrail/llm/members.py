@@ -65,4 +65,4 @@ class MemberReader:
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
     if folder.startswith(("/", "file:")):
         return LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

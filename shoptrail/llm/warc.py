@@ -19,7 +19,7 @@ from shoptrail.llm.capture_index import CaptureIndex, url_key
 from shoptrail.llm.frames import map_records
 from shoptrail.llm.members import MemberReader, write_members
 from shoptrail.operators.joins import shuffle_partitions, skew_join
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Folder, materialize
 
 CAPTURES = (
     "url_key string, page_id long, record_id string, record_type string, original_key string, original_record string, "
@@ -34,7 +34,7 @@ class WebArchive:
     """The archive files and their `CaptureIndex` in ``folder``, which all executors must be able to reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._records = f"{folder}/records"
+        self._records = Folder(spark, f"{folder}/records").uri()
         self.index = CaptureIndex(spark, f"{folder}/index", CAPTURES)
 
     def write(

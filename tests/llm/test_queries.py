@@ -69,6 +69,11 @@ def test_every_document_gets_one_complete_row(spark, odd_corpus, query):
     assert not any(None in tuple(row) for row in rows)
 
 
+@pytest.mark.parametrize("query", [*STATEMENTS, *OTHER_QUERIES])
+def test_tables_of_nothing_but_nulls(spark, tmp_path, query):
+    assert len(query(spark, write_corpus(tmp_path, **dict.fromkeys(TABLES, [{}, {}]))).collect()) == 2
+
+
 def test_quality_is_predicted_on_held_out_labels(spark, sample_shop):
     labels = queries.read_table(spark, sample_shop, "labels")
     rows = queries.quality_scores(spark, sample_shop).join(labels, "doc_id").where("held_out").collect()
