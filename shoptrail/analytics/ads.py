@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,23 +24,32 @@ def count_clicks(clicks: DataFrame, by: Sequence[str]) -> DataFrame:
     return clicks.groupBy(*by).agg(F.count("*").alias("click_count"))
 
 
-def top_ads(totals: DataFrame, k: int = 3, combine: Callable[[str], Column] = F.sum) -> DataFrame:
-    """Per day and area, the array ``ranked`` of the ``k`` ads with the greatest combined ``click_count``."""
-    per_ad = totals.groupBy(*AREA_TOTAL_KEY).agg(combine("click_count").alias("click_count"))
+def top_ads(totals: DataFrame, k: int = 3) -> DataFrame:
+    """Per day and area, the array ``ranked`` of the ``k`` ads with the greatest summed ``click_count``."""
+    return _ranked(totals.groupBy(*AREA_TOTAL_KEY).agg(F.sum("click_count").alias("click_count")), k)
+
+
+def _ranked(per_ad: DataFrame, k: int, *also: Column) -> DataFrame:
     best = top_k(per_ad, k, [F.desc("click_count"), "ad_id"], ["day", "area"])
     ranked = F.sort_array(F.collect_list(F.struct("ranks", "ad_id", "click_count")))
-    return best.groupBy("day", "area").agg(ranked.alias("ranked"))
+    return best.groupBy("day", "area").agg(ranked.alias("ranked"), *also)
 
 
-def revised_rankings(rankings: DataFrame, changed_totals: DataFrame, k: int = 3) -> DataFrame:
-    """The JSON text ``top_ads`` per day and area, from the earlier one and the running totals that changed since.
+def contenders(rankings: DataFrame, changed_totals: DataFrame) -> DataFrame:
+    """The leaders of earlier ``rankings``, and the ads whose running totals have ``changed`` since.
 
-    Totals only grow, so the new leaders are among the earlier leaders and the changed ads.
+    Totals only grow, so the new leaders are among these, each with the greatest of its counts.
     """
     entries = rankings.withColumn("entry", F.explode(F.from_json("top_ads", "array<map<string, long>>")))
     leaders = entries.select("day", "area", F.explode("entry").alias("ad_id", "click_count"))
-    ranked = top_ads(leaders.unionByName(changed_totals), k, combine=F.max)
-    return ranked.select("day", "area", F.to_json(ranking_entries(F.col("ranked"))).alias("top_ads"))
+    return leaders.withColumn("changed", F.lit(False)).unionByName(changed_totals.withColumn("changed", F.lit(True)))
+
+
+def revised_rankings(ads: DataFrame, k: int = 3) -> DataFrame:
+    """Per day and area, the best of the `contenders` as the JSON text ``top_ads``, and whether it has ``changed``."""
+    changed = F.bool_or("changed").alias("changed")
+    ranked = _ranked(ads.groupBy(*AREA_TOTAL_KEY).agg(F.max("click_count").alias("click_count"), changed), k, changed)
+    return ranked.select("day", "area", F.to_json(ranking_entries(F.col("ranked"))).alias("top_ads"), "changed")
 
 
 def daily_ranking_documents(totals: DataFrame, k: int = 3) -> DataFrame:

@@ -37,14 +37,14 @@ def _write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 class BatchLog:
     """An append-only table, laid out as ``batch=<number>/`` folders."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self._spark, self._path, self._partition_by = spark, path, partition_by
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path = spark, path
         self._schema = StructType.fromDDL(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch. Only the newest batch may be stored again."""
         self.check_not_ahead(batch_id)
-        _write_folder(rows.select(*self._schema.names), f"{self._path}/batch={batch_id}", self._partition_by)
+        _write_folder(rows.selectExpr(*self._schema.names), f"{self._path}/batch={batch_id}")
 
     def check_not_ahead(self, batch_id: int) -> None:
         if Folder(self._spark, f"{self._path}/batch={batch_id + 1}").exists():
@@ -232,6 +232,10 @@ class LatestValueStore(KeyedStore):
         if Folder(self._spark, f"{self._path}/{_Span(batch_id, batch_id).folder}").exists():
             self.upsert(self._read([]), batch_id)
 
+    def versions(self, before: int) -> DataFrame:
+        """The rows of `read`, and some that these replaced. They save a shuffle for a reader who does not mind."""
+        return self._visible(self._read(self._current(before)))
+
     def follow(self) -> DataFrame:
         """The current rows, for a streaming plan: unlike those of `read`, they change with this object's upserts."""
         return self._visible(self._merged(self._files.read()))

@@ -54,6 +54,8 @@ def bind_schema(rows: DataFrame, table: str) -> DataFrame:
 
     The log's day may be stored as a date, and its time as a timestamp. They come back as text, in UTC.
     """
+    if rows.schema == SCHEMAS[table]:
+        return rows
     found, columns, problems = dict(rows.dtypes), [], []
     for field in SCHEMAS[table]:
         name = field.name if field.name in found else ALIASES.get(field.name)

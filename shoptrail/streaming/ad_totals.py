@@ -17,7 +17,7 @@ from shoptrail.sources.ad_lines import CLICK_SCHEMA, parse_clicks
 from shoptrail.sources.literals import literal_table
 from shoptrail.sources.tables import Tables
 from shoptrail.streaming.job import StreamJob, UpsertJob
-from shoptrail.workspace import run_together
+from shoptrail.workspace import in_few_tasks, run_together
 
 CITY_TOTAL_KEYS = "day string, area string, city string, ad_id string"
 USER_COUNTER_KEYS = "day string, user_id string, ad_id string"
@@ -72,16 +72,16 @@ class RunningRankings:
         self.latest = LatestValueStore(spark, f"{store}/latest_rankings", "day string, area string", "top_ads string")
         self._snapshots = ReportTable(spark, f"{store}/rankings", "day string, area string, top_ads string", by="day")
 
-    def advance(self, changed_totals: DataFrame, days: Collection[str], batch_id: int) -> None:
-        """Revise the rankings of ``days`` by a batch's changed totals, and leave all other days alone."""
+    def advance(self, changed_totals: DataFrame, days: Collection[str], batch_id: int, size: int) -> None:
+        """Revise the rankings of ``days`` by up to ``size`` changed totals, and leave all other days alone."""
         if not days:
             return
-        earlier = self.latest.read(before=batch_id).where(F.col("day").isin(*days))
-        revised = ads.revised_rankings(earlier, changed_totals, self._k)
+        earlier = self.latest.versions(before=batch_id).where(F.col("day").isin(*days))
+        revised = ads.revised_rankings(in_few_tasks(ads.contenders(earlier, changed_totals), size), self._k)
         run_together(
             self._spark,
-            lambda: self.latest.upsert(revised.join(earlier, revised.columns, "left_anti"), batch_id),
-            lambda: self._snapshots.replace(revised),
+            lambda: self.latest.upsert(revised.where("changed"), batch_id),
+            lambda: self._snapshots.replace(revised.drop("changed")),
         )
 
     def read(self) -> DataFrame:
@@ -99,9 +99,9 @@ class AreaRankings(UpsertJob):
         return ads.count_clicks(parse_clicks(messages), self.results.keys)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        touched = Observation()
-        super().publish(batch.observe(touched, F.collect_set("day").alias("days")), batch_id)
-        self.rankings.advance(self.results.changes(batch_id), touched.get["days"], batch_id)
+        touched, facts = Observation(), [F.collect_set("day").alias("days"), F.count("*").alias("size")]
+        super().publish(batch.observe(touched, *facts), batch_id)
+        self.rankings.advance(self.results.changes(batch_id), batch_id=batch_id, **touched.get)
 
 
 class DumpedTotals(StreamJob):

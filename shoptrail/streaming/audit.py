@@ -35,7 +35,7 @@ class AuditedAdClickJob(AdClickJob):
         super().update(batch)
         if batch.total is None:
             return
-        outcomes = self.journal.read_batch(batch.batch_id).where(is_part(*OUTCOMES)).select("part")
+        outcomes = batch.rows.where(is_part(*OUTCOMES)).select("part")
         bans = self.blacklist.changes(batch.batch_id).select("user_id")
         row = outcomes.unionByName(bans, allowMissingColumns=True).agg(
             F.lit(batch.batch_no).alias("batch_no"),

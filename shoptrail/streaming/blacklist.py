@@ -23,7 +23,7 @@ from shoptrail.sources.ad_lines import CLICK_COLUMNS, CLICK_SCHEMA, parse_messag
 from shoptrail.sources.streams import file_stream
 from shoptrail.streaming.ad_totals import CITY_TOTAL_KEYS, USER_COUNTER_KEYS, RunningRankings
 from shoptrail.streaming.job import StreamJob
-from shoptrail.workspace import run_together
+from shoptrail.workspace import in_few_tasks, run_together
 
 # The parts of a batch: messages by their outcome, and changed counters by their kind.
 REJECTED, DROPPED, ADMITTED = OUTCOMES = "rejected", "dropped", "admitted"
@@ -43,7 +43,8 @@ _JOURNAL = f"{CLICK_SCHEMA}, batch_no int, line string, reason string, {_INCREME
 class Batch(NamedTuple):
     """What is known of a batch once it is in the journal. A 13-digit time allows under 116,000 different ``days``.
 
-    ``clock_us`` is the latest arrival so far, and ``total`` the number of clicks admitted so far.
+    ``clock_us`` is the latest arrival so far, and ``total`` the number of clicks admitted so far. ``rows`` are the
+    batch's ``size`` entries in the journal.
     """
 
     batch_id: int
@@ -52,6 +53,8 @@ class Batch(NamedTuple):
     clock_us: int | None
     total: int | None
     counters_at_threshold: int
+    rows: DataFrame
+    size: int
 
 
 class BlacklistJob(StreamJob):
@@ -68,7 +71,7 @@ class BlacklistJob(StreamJob):
     def __init__(self, spark: SparkSession, store: str, threshold: int = BAN_THRESHOLD):
         super().__init__(spark, store)
         self.threshold = threshold
-        self.journal = BatchLog(spark, f"{store}/journal", _JOURNAL, partition_by=["part"])
+        self.journal = BatchLog(spark, f"{store}/journal", _JOURNAL)
         self.user_counters = LatestValueStore(spark, f"{store}/user_counters", USER_COUNTER_KEYS, "click_count bigint")
         self.blacklist = LatestValueStore(spark, f"{store}/blacklist", "user_id string", self.BAN_COLUMNS)
         self._busiest_banned = LiveFolder(spark, f"{store}/busiest_banned", "user_id string")
@@ -116,9 +119,12 @@ class BlacklistJob(StreamJob):
             "clock_us": F.max("raised_us"),
             "total": F.max(F.when(is_part(OVERALL), F.col("click_count"))),
             "counters_at_threshold": F.count_if(self._is_abuse()),
+            "size": F.count("*"),
         }
         self.journal.append(batch.observe(seen, *[fact.alias(name) for name, fact in facts.items()]), batch_id)
-        self.update(Batch(batch_id, **{**seen.get, "days": list(seen.get["days"])}))
+        known = seen.get
+        rows = in_few_tasks(self.journal.read_batch(batch_id), known["size"])
+        self.update(Batch(batch_id, rows=rows, **{**known, "days": list(known["days"])}))
 
     def update(self, batch: Batch) -> None:
         """Bring the stored results up to date with a batch in the journal."""
@@ -139,11 +145,11 @@ class BlacklistJob(StreamJob):
     def changed_counters(self, kind: str, batch: Batch) -> DataFrame:
         """The counters of one kind that the batch changed, with their running ``click_count``."""
         key = [F.col("key")[place].alias(name) for place, name in enumerate(COUNTER_KEYS[kind])]
-        return self.journal.read_batch(batch.batch_id).where(is_part(kind)).select(*key, "click_count")
+        return batch.rows.where(is_part(kind)).select(*key, "click_count")
 
     def abusers(self, batch: Batch) -> DataFrame:
         """The users with a counter that the batch raised and that stands at the threshold or above."""
-        abused = self.journal.read_batch(batch.batch_id).where(self._is_abuse())
+        abused = batch.rows.where(self._is_abuse())
         return abused.select(F.col("key")[USER_COUNTER_KEY.index("user_id")].alias("user_id")).distinct()
 
     def _is_abuse(self) -> Column:
@@ -168,7 +174,7 @@ class BlacklistJob(StreamJob):
     def _note_busiest_banned(self, batch: Batch) -> None:
         if fits_broadcast(self.blacklist.follow().select("user_id")) and not self._busiest_banned.read().inputFiles():
             return
-        dropped = self.journal.read_batch(batch.batch_id).where(is_part(DROPPED)).groupBy("user_id").count()
+        dropped = batch.rows.where(is_part(DROPPED)).groupBy("user_id").count()
         still_banned = dropped.join(self.blacklist.read(), "user_id", "left_semi")
         self._busiest_banned.replace(still_banned.orderBy(F.desc("count")).limit(round(1 / HOT_SHARE)).drop("count"))
 
@@ -207,7 +213,7 @@ class AdClickJob(BlacklistJob):
         return [*super().increments(), *[F.when(is_part(ADMITTED), increment(kind)) for kind in (PER_CITY, PER_AREA)]]
 
     def steps(self) -> list[Callable[[Batch], None]]:
-        return [*super().steps(), partial(self.store_counters, self.totals, PER_CITY), self._update_rankings]
+        return [self._update_rankings, *super().steps(), partial(self.store_counters, self.totals, PER_CITY)]
 
     def update(self, batch: Batch) -> None:
         super().update(batch)
@@ -216,7 +222,7 @@ class AdClickJob(BlacklistJob):
             self.change_feed.append(changed.withColumn("batch_no", F.lit(batch.batch_no)), batch.batch_id)
 
     def _update_rankings(self, batch: Batch) -> None:
-        self.rankings.advance(self.changed_counters(PER_AREA, batch), batch.days, batch.batch_id)
+        self.rankings.advance(self.changed_counters(PER_AREA, batch), batch.days, batch.batch_id, batch.size)
 
     def key_value_export(self) -> DataFrame:
         """All results as (``store_key``, ``field``, ``content``), ready to load into a key-value store."""

@@ -124,8 +124,7 @@ class ArchivingJob(BlacklistJob):
     def _store_in_tiers(self, batch: Batch) -> None:
         day_place = F.coalesce(*[F.when(is_part(name), key.index("day") + 1) for name, key in _STORE_KEYS.items()])
         changed = (
-            self.journal.read_batch(batch.batch_id)
-            .where(is_part(*_STORE_KEYS))
+            batch.rows.where(is_part(*_STORE_KEYS))
             .withColumn("day", F.split_part(F.col("key")[0], F.lit(":"), day_place))
             .select(F.unix_date(calendar_day("day")), "part", F.col("key")[0], "click_count")
             .toDF(*self.live.keys, "counter_value")

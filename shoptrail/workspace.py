@@ -24,6 +24,7 @@ STORE_SETTING = "spark.shoptrail.store"
 _SCRATCH = f"scratch-{uuid.uuid4().hex}"
 # Without this, the shuffle files of a finished step stay on disk until the next garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROWS_PER_TASK = 250_000
 _scratch_in_scope: contextvars.ContextVar[list[Folder]] = contextvars.ContextVar("scratch_in_scope")
 
 
@@ -172,6 +173,11 @@ class IterationState:
         self._path = None
 
 
+def in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """About ``count`` rows in no more tasks than they fill. A small batch then needs no shuffle, and makes one file."""
+    return rows.coalesce(count // _ROWS_PER_TASK + 1)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time; wait for all, then return or raise in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
