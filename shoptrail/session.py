@@ -14,6 +14,14 @@ DISK_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Hadoop's local file system keeps checksums of its own and renames atomically. Spark's default way to commit a file
+# adds nothing to that, but starts several helper processes for each one.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even when the next step then needs a shuffle of its own.
@@ -34,13 +42,14 @@ def open_session(name: str, hive: bool = False) -> SparkSession:
     return spark
 
 
-def state_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+def state_defaults(spark: SparkSession, checkpoint_uri: str) -> AbstractContextManager[None]:
     """Settings for the state of a stream that starts within the block. Its checkpoint then keeps them.
 
     A cluster keeps state on disk. Local mode gets one state partition per core instead of Spark's 200.
     """
     per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return temporary_defaults(spark, per_core if is_local_mode(spark) else DISK_STATE)
+    local = per_core | (LOCAL_CHECKPOINTS if checkpoint_uri.startswith("file:") else {})
+    return temporary_defaults(spark, local if is_local_mode(spark) else DISK_STATE)
 
 
 @contextmanager

@@ -83,7 +83,7 @@ class StreamJob(ABC):
         self, streams: Sequence[DataFrame], sink: Callable[[DataFrame, int], None], interval_s: float | None
     ) -> StreamingQuery:
         trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
-        with state_defaults(self.spark):
+        with state_defaults(self.spark, Folder(self.spark, self.store).uri()):
             self.prepare()
             return (
                 self.plan(*streams)
