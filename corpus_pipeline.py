@@ -37,7 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null and empty texts pass unchanged, and repeated rows do not cut each other.
     """
     cleaned = remove_repeated_runs(docs.select(*DOCUMENT_COLUMNS))
-    return _with_kept_text(cleaned, changed=F.col("n_removed_lines") > 0, has_words=F.col("kept_text").rlike(r"\S"))
+    cut = _with_kept_text(cleaned, changed=F.col("n_removed_lines") > 0, has_words=F.col("kept_text").rlike(r"\S"))
+    return cut.select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +52,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the ten-word passages of ``benchmark``, and drop the documents that this empties.
 
-    Null and empty texts pass unchanged, and repeated rows are cut alike.
+    A cut brings the words around it together. Where these then form a passage themselves, the document goes too, so
+    none is left in the result. Null and empty texts pass unchanged, and repeated rows are cut alike.
     """
-    cleaned = decontaminate(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
-    return _with_kept_text(cleaned, changed=F.col("n_hit") > 0, has_words=F.col("n_hit") < F.col("n_words"))
+    benchmark, hit = read_table(spark, sf_dir, "benchmark"), F.col("n_hit") > 0
+    found = decontaminate(docs.select(*DOCUMENT_COLUMNS), benchmark)
+    cut = _with_kept_text(found, changed=hit, has_words=F.col("n_hit") < F.col("n_words"))
+    remains = cut.select(F.struct(*DOCUMENT_COLUMNS).alias("row"), F.when(hit, F.col("text")).alias("text"))
+    return decontaminate(remains, benchmark).where(~hit).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,4 +90,4 @@ def _with_kept_text(docs: DataFrame, changed: Column, has_words: Column) -> Data
         "text": F.when(changed, F.col("kept_text")).otherwise(F.col("text")),
         "n_chars": F.when(changed, F.length("kept_text")).otherwise(F.col("n_chars")),
     }
-    return docs.where(~changed | has_words).withColumns(edits).select(*DOCUMENT_COLUMNS)
+    return docs.where(~changed | has_words).withColumns(edits)

@@ -50,7 +50,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     found = docs.withColumns({"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         if number:
-            found, _ = state.save(found)
+            found, _ = state.save(found.drop("kept_text"))
         found = annotate(found, partial(_search_shard, _Phrases(items, window)), _RESULT, "text", "spans", "item_ids")
     return found.withColumn("item_ids", F.array_sort(F.array_distinct(F.array_compact("item_ids"))))
 

@@ -103,5 +103,14 @@ def test_stages_take_repeated_rows_and_further_columns(spark, odd_corpus):
     assert tokenized.count() == 6
 
 
+def test_a_cut_leaves_no_new_benchmark_passage_behind(spark, tmp_path):
+    nested = QUESTION.replace(" rivers ", f" {QUESTION} rivers ")
+    texts = [f"Intro {nested} outro", f"Intro {QUESTION} outro", "Intro only", None]
+    documents = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, documents=documents, benchmark=[(1, QUESTION)])
+    kept = corpus_pipeline.cut_benchmark_passages(spark, queries.read_table(spark, folder, "documents"), folder)
+    assert dict(kept.select("doc_id", "text").collect()) == {1: "Intro  outro", 2: "Intro only", 3: None}
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
