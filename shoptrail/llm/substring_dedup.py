@@ -5,7 +5,8 @@ Rosenberg, 1972), and exists only where both halves occur in another document to
 
 A shard is one chunk of documents. At each level it folds its equal windows, packs a record for each into one row
 per hash bucket, and gets back the records that met their like. A passage in a third of the corpus thus reaches its
-bucket at most twice per shard. What a shard must remember travels in a row of its own, under a negative bucket.
+bucket at most twice per shard, and the bucket answers these records as they stream by. What a shard must remember
+travels in a row of its own, under a negative bucket.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,8 @@ _DOCUMENT = np.dtype([("rank_id", "<i8"), ("text_hash", "<i8"), ("words", "<i8")
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 # Buckets land on partitions at random, so it takes several per partition to fill them evenly.
 _BUCKETS_PER_PARTITION = 4
+# A bucket takes in this many new records before it answers. Only one with a very common window gets more.
+_RECORDS_PER_ROUND = 2 << 20
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: int = 16) -> DataFrame:
@@ -123,7 +127,10 @@ def _levels(
 
 
 def _matched(level: _Level, probes: DataFrame) -> DataFrame:
-    return probes.groupBy("bucket").applyInArrow(lambda rows: _keep_repeated(level, rows), _PACKETS)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _keep_repeated(level, batches)
+
+    return probes.groupBy("bucket").applyInArrow(answer, _PACKETS)
 
 
 def _extended(level: _Level, packets: DataFrame) -> DataFrame:
@@ -187,20 +194,59 @@ def _copied_runs(places: np.ndarray, originals: np.ndarray) -> np.ndarray:
     return np.rec.fromarrays([places[heads], originals[heads], np.diff(heads, append=len(places))], dtype=_COPIED_RUN)
 
 
-def _keep_repeated(level: _Level, rows: pa.Table) -> pa.Table:
+def _keep_repeated(
+    level: _Level, batches: Iterator[pa.RecordBatch], per_round: int = _RECORDS_PER_ROUND
+) -> Iterator[pa.RecordBatch]:
     """A bucket's packets with only the records whose key occurs twice or more."""
-    if rows["bucket"][0].as_py() < 0:
-        return rows
-    records, bounds = _unpack(rows["records"], level.record)
-    codes, keys = factorize(_keys(records))
-    repeated = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    records, codes, bounds = records.take(repeated), codes[repeated], np.searchsorted(repeated, bounds)
-    if level.is_last:
-        earliest = np.full(len(keys), LAST_ID)
-        np.minimum.at(earliest, codes, np.ascontiguousarray(records["earliest_id"]))
-        records["earliest_id"] = earliest[codes]
-    packed = binary_array(records.tobytes(), bounds * records.itemsize).cast(rows["records"].type)
-    return rows.set_column(rows.column_names.index("records"), "records", packed).filter(np.diff(bounds) > 0)
+    first = next(batches)
+    if first["bucket"][0].as_py() < 0:
+        yield from chain([first], batches)
+        return
+    bucket = _Bucket(level, first["bucket"][0].as_py(), first.schema)
+    for batch in chain([first], batches):
+        if bucket.new_records >= per_round:
+            yield bucket.answers(final=False)
+        bucket.add(batch)
+    yield bucket.answers(final=True)
+
+
+class _Bucket:
+    """The records that still wait for an answer: those that have not met their like and, at the last level, those
+    with their key's least id so far. So memory follows a bucket's keys, and not the documents that share them."""
+
+    def __init__(self, level: _Level, number: int, schema: pa.Schema):
+        self._level, self._number, self._schema = level, number, schema
+        self._waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.new_records = 0
+
+    def add(self, packets: pa.RecordBatch) -> None:
+        records, bounds = _unpack(pa.chunked_array([packets["records"]]), self._level.record)
+        shards = np.repeat(packets["shard"].to_numpy(), np.diff(bounds))
+        self._waiting.append((records.view(np.uint8), shards, np.zeros(len(records), bool)))
+        self.new_records += len(records)
+
+    def answers(self, final: bool) -> pa.RecordBatch:
+        """The packets of the repeated records that are settled. If no more will come, all are."""
+        content, shards, repeated = map(np.concatenate, zip(*self._waiting))
+        records = content.view(self._level.record)
+        codes, keys = factorize(_keys(records))
+        repeated |= np.bincount(codes)[codes] > 1
+        if self._level.is_last:
+            ids, earliest = records["earliest_id"].copy(), np.full(len(keys), LAST_ID)
+            np.minimum.at(earliest, codes, ids)
+            records["earliest_id"] = earliest[codes]
+            waits = ids == earliest[codes]
+        else:
+            waits = ~repeated
+        held, settled = np.flatnonzero(waits & (not final)), np.flatnonzero(repeated & (~waits | final))
+        self._waiting, self.new_records = [(records.take(held).view(np.uint8), shards[held], repeated[held])], 0
+        return self._packets(records.take(settled), shards[settled])
+
+    def _packets(self, records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+        heads = np.flatnonzero(run_heads(shards))
+        packed = binary_array(records.tobytes(), np.append(heads, len(records)) * records.itemsize)
+        columns = [np.full(len(heads), self._number), shards[heads], packed, pa.nulls(len(heads), pa.binary())]
+        return pa.record_batch(columns, self._schema.names).cast(self._schema)
 
 
 class _Shard:

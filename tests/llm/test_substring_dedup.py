@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shoptrail.llm.substring_dedup import longest_shared_windows, remove_repeated_passages
+from shoptrail.llm.substring_dedup import _keep_repeated, _Level, longest_shared_windows, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, windows, with_clashing_columns, words_of
 
 
@@ -53,3 +55,32 @@ def test_doubling_goes_on_until_nothing_survives(spark):
     texts = [numbers(0, 300), numbers(5, 128), numbers(200, 63), numbers(280, 15), "same " * 200, None]
     found = longest_shared_windows(documents(spark, texts)).orderBy("doc_id").collect()
     assert [row.shared_length for row in found] == [128, 128, 32, 0, 0, 0]
+
+
+@pytest.mark.parametrize("length", [16, 50])
+def test_a_bucket_answers_a_window_of_every_shard_as_it_streams_by(length):
+    level, ids, read = _Level(length, 50, 1), np.random.default_rng(0).permutation(2_000) // 2, []
+
+    def packets():
+        for shard, doc_id in enumerate(ids):
+            records = np.zeros(3, level.record)
+            # One window of all shards, one of two shards far apart, and one of this shard alone.
+            records["key_low"], records["place"] = (0, 1 + shard % 1_000, 5_000 + shard), range(3)
+            if level.is_last:
+                records["earliest_id"] = doc_id
+            read.append(shard)
+            columns = {"bucket": [0], "shard": [shard], "records": [records.tobytes()]}
+            yield pa.record_batch({**columns, "documents": pa.nulls(1, pa.binary())})
+
+    answers, common, most_waiting = {}, 0, 0
+    for batch in _keep_repeated(level, packets(), per_round=90):
+        most_waiting = max(most_waiting, len(read) - common)
+        for packet in batch.to_pylist():
+            for record in np.frombuffer(packet["records"], level.record):
+                answers[packet["shard"], record["place"]] = record
+                common += record["place"] == 0
+    assert set(answers) == {(shard, place) for shard in range(2_000) for place in (0, 1)}
+    assert common == 2_000 and most_waiting < 40
+    for (shard, place), record in answers.items() if level.is_last else ():
+        least = ids[shard % 1_000 :: 1_000].min() if place else 0
+        assert (record["earliest_id"] < ids[shard]) == (least < ids[shard])
