@@ -128,12 +128,11 @@ class BlacklistJob(StreamJob):
 
     def update(self, batch: Batch) -> None:
         """Bring the stored results up to date with a batch in the journal."""
-        run_together(self.spark, *[partial(step, batch) for step in self.steps()])
-        self._note_busiest_banned(batch)
+        run_together(self.spark, *[partial(step, batch) for step in (*self.steps(), self._prepare_next_screening)])
 
     def steps(self) -> list[Callable[[Batch], None]]:
-        """The updates that can run side by side."""
-        return [partial(self.store_counters, self.user_counters, PER_USER), self.update_bans]
+        """The updates that can run side by side, and beside that of the bans."""
+        return [partial(self.store_counters, self.user_counters, PER_USER)]
 
     def store_counters(self, store: LatestValueStore, kind: str, batch: Batch) -> None:
         store.upsert(self.changed_counters(kind, batch), batch.batch_id)
@@ -171,6 +170,10 @@ class BlacklistJob(StreamJob):
         marked = messages.join(F.broadcast(busiest), "user_id", "left")
         return marked.join(listed, join_key == F.col("listed"), "left").select(*messages.columns, outcome.alias("part"))
 
+    def _prepare_next_screening(self, batch: Batch) -> None:
+        self.update_bans(batch)
+        self._note_busiest_banned(batch)
+
     def _note_busiest_banned(self, batch: Batch) -> None:
         if fits_broadcast(self.blacklist.follow().select("user_id")) and not self._busiest_banned.read().inputFiles():
             return

@@ -119,7 +119,7 @@ class ArchivingJob(BlacklistJob):
         return [*super().increments(), *[F.when(is_part(ADMITTED), addition) for addition in joined]]
 
     def steps(self) -> list[Callable[[Batch], None]]:
-        return [self.update_bans, self._store_in_tiers]
+        return [self._store_in_tiers]
 
     def _store_in_tiers(self, batch: Batch) -> None:
         day_place = F.coalesce(*[F.when(is_part(name), key.index("day") + 1) for name, key in _STORE_KEYS.items()])
