@@ -22,6 +22,16 @@ LOCAL_CHECKPOINTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# What must be set before a session opens. All of it shortens the fixed cost of a stream's batch or a loop's step.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Do not record the call site of every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch generates more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # An application has one user. Without a class loader per session, its streams share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even when the next step then needs a shuffle of its own.
@@ -31,12 +41,7 @@ DEFAULTS = {
 
 def open_session(name: str, hive: bool = False) -> SparkSession:
     """Open a session on whatever cluster ``spark-submit`` names, optionally with the Hive metastore."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        # Recording the call site of every column expression would slow down each batch of a stream.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName(name).config(map=STARTUP)
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
     _set_if_unset(spark, DEFAULTS)
     return spark

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shoptrail.session import STARTUP
 from tests.odd_shop import odd_tables
 from tests.support import write_tables
 
@@ -15,12 +16,11 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP)
         .config("spark.ui.showConsoleProgress", "false")
         # Some tests add up the rows of their stages, so Spark must not forget any. Their tasks it may.
         .config("spark.ui.retainedStages", "1000000")
         .config("spark.ui.retainedTasks", "1")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # A zone with an odd offset and daylight saving: no result may depend on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")

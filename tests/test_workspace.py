@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.session import LOCAL_CHECKPOINTS, state_defaults
 from shoptrail.sinks.jdbc import configured_database
 from shoptrail.workspace import (
     SHARED_FOLDER_SETTING,
@@ -60,3 +61,10 @@ def test_a_job_frees_its_own_intermediate_data_and_no_other(spark):
     with freeing_scratch():
         inside = [stored_file(), *run_together(spark, stored_file)]
     assert [*map(os.path.exists, [outside, *inside])] == [True, False, False]
+
+
+@pytest.mark.parametrize(("uri", "applied"), [("file:/stores/ads", True), ("hdfs://cluster/stores/ads", False)])
+def test_only_a_local_checkpoint_is_committed_the_short_way(spark, uri, applied):
+    with state_defaults(spark, uri):
+        assert [spark.conf.get(key, None) == value for key, value in LOCAL_CHECKPOINTS.items()] == [applied] * 2
+    assert not any(spark.conf.get(key, None) for key in LOCAL_CHECKPOINTS)
