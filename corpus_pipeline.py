@@ -16,7 +16,7 @@ from shoptrail.llm.line_dedup import remove_repeated_runs
 from shoptrail.llm.queries import default_piece_model, read_table
 from shoptrail.llm.simhash import drop_near_duplicates
 from shoptrail.llm.toxicity import score_toxicity, train_chain
-from shoptrail.workspace import IterationState
+from shoptrail.workspace import IterationState, materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -59,7 +59,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     found = decontaminate(docs.select(*DOCUMENT_COLUMNS), benchmark)
     cut = _with_kept_text(found, changed=hit, has_words=F.col("n_hit") < F.col("n_words"))
     remains = cut.select(F.struct(*DOCUMENT_COLUMNS).alias("row"), F.when(hit, F.col("text")).alias("text"))
-    return decontaminate(remains, benchmark).where(~hit).select("row.*")
+    # Stored in between, or every task would hold a Python worker for each of the two searches.
+    return decontaminate(materialize(remains), benchmark).where(~hit).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
