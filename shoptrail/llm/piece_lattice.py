@@ -48,6 +48,8 @@ class _Lattice:
     def __init__(self, model: PieceModel, letters: np.ndarray):
         self._model = model
         starts, pieces = _occurrences(model, letters)
+        if model.merges and model.is_user_defined.any():
+            starts, pieces = _reserve_user_defined(model, starts, pieces)
         lengths = model.lengths[pieces]
         known = np.zeros(len(letters), bool)
         known[starts[lengths == 1]] = True
@@ -126,6 +128,18 @@ class _Lattice:
             ends = ends[~self._is_cut[ends]] + 1
 
 
+def _reserve_user_defined(model: PieceModel, starts: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """BPE takes user-defined pieces from the left, longest first, before it merges. Edges that overlap these go."""
+    ends, candidates = starts + model.lengths[pieces], np.flatnonzero(model.is_user_defined[pieces])
+    taken = []
+    for edge in candidates[np.lexsort((-ends[candidates], starts[candidates]))].tolist():
+        if not taken or starts[edge] >= ends[taken[-1]]:
+            taken.append(edge)
+    stays = np.searchsorted(ends[taken], starts, "right") == np.searchsorted(starts[taken], ends)
+    stays[taken] = True
+    return starts[stays], pieces[stays]
+
+
 def _occurrences(model: PieceModel, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and id of every occurrence of a piece, by two binary searches per piece in the suffix array."""
     longest = model.spellings.shape[1]

@@ -16,6 +16,8 @@ from shoptrail.llm.arrays import factorize
 SPACE_MARK = "▁"
 # By this much an unknown character scores below the worst piece of a unigram model.
 _UNKNOWN_PENALTY = 10
+# A user-defined piece of a unigram model scores this much for each byte after its first, and so above all others.
+_USER_DEFINED_BONUS = 0.1
 
 
 class Merges:
@@ -82,6 +84,7 @@ class PieceModel:
     spellings: np.ndarray
     lengths: np.ndarray
     scores: np.ndarray
+    is_user_defined: np.ndarray
     merges: Merges | None
     unknown: int
     byte_pieces: np.ndarray | None
@@ -107,13 +110,13 @@ def load_piece_model(path: str) -> PieceModel:
     trainer, rules = proto.trainer_spec, proto.normalizer_spec
     if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or trainer.treat_whitespace_as_suffix:
         raise ValueError("only unigram and BPE models that put the space before a word are supported")
-    if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces):
-        raise ValueError("models with user-defined or unused pieces are not supported")
+    if any(piece.type == kinds.UNUSED for piece in proto.pieces):
+        raise ValueError("models with unused pieces are not supported")
 
     ids, byte_ids, surfaces, model = {}, {}, [], PieceModel()
     for number, piece in enumerate(proto.pieces):
         surface = b""
-        if piece.type == kinds.NORMAL:
+        if piece.type in (kinds.NORMAL, kinds.USER_DEFINED):
             text = piece.piece.replace(SPACE_MARK, " ")
             ids[text], surface = number, text.encode()
         elif piece.type == kinds.BYTE:
@@ -123,10 +126,13 @@ def load_piece_model(path: str) -> PieceModel:
             model.unknown, surface = number, trainer.unk_surface.encode()
         surfaces.append(surface)
 
-    model.scores = np.array([piece.score for piece in proto.pieces])
-    model.scores[model.unknown] = model.scores[list(ids.values())].min() - _UNKNOWN_PENALTY
-    model.merges = Merges(ids, model.scores) if trainer.model_type == TrainerSpec.BPE else None
-    texts = sorted(model.merges.reachable if model.merges else ids)
+    model.is_user_defined = np.array([piece.type == kinds.USER_DEFINED for piece in proto.pieces])
+    learned = {text: number for text, number in ids.items() if not model.is_user_defined[number]}
+    bonuses = [_USER_DEFINED_BONUS * (len(surface) - 1) for surface in surfaces]
+    model.scores = np.where(model.is_user_defined, bonuses, [piece.score for piece in proto.pieces])
+    model.scores[model.unknown] = model.scores[list(learned.values())].min() - _UNKNOWN_PENALTY
+    model.merges = Merges(learned, model.scores) if trainer.model_type == TrainerSpec.BPE else None
+    texts = sorted([*(model.merges.reachable if model.merges else learned), *(ids.keys() - learned.keys())])
     model.searchable = np.array([ids[text] for text in texts])
     model.spellings = np.array(texts).view(np.uint32).reshape(len(texts), -1)
     model.lengths = np.ones(len(surfaces), np.int64)

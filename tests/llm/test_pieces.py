@@ -63,6 +63,26 @@ def test_a_unigram_model_takes_the_best_path(tmp_path):
     assert decode_lists(model, ids).to_pylist() == library.decode(ids.to_pylist())
 
 
+@pytest.mark.parametrize("kind", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
+def test_user_defined_pieces_get_the_ids_of_the_library(tmp_path, kind):
+    proto, chance = ModelProto.FromString(MODEL_FILE.read_bytes()), np.random.default_rng(0)
+    proto.trainer_spec.model_type = kind
+    # The scores and the markers, which overlap each other, are made up for the test.
+    for piece in proto.pieces if kind == TrainerSpec.UNIGRAM else ():
+        piece.score = chance.uniform(-12, -2)
+    markers = ["<turn>", "<turn>user", "user:", "▁<sep>", "🦜", "\n"]
+    for marker in markers:
+        proto.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+    (path := tmp_path / "markers.model").write_bytes(proto.SerializeToString())
+    model, library = load_piece_model(path), SentencePieceProcessor(model_file=str(path))
+    fragments = [*markers, " ", "<sep>", "<tu", "rn>", "user", ":", "the", "ing", "é", "🦉"]
+    texts = ["".join(chance.permutation(fragments)[: chance.integers(12)]) for _ in range(2_000)]
+    ids = encode_texts(model, pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert decode_lists(model, ids).to_pylist() == [text.replace("▁", " ") for text in texts]
+    assert encode_texts(model, pa.array(["no marker", None])).to_pylist() == library.encode(["no marker", ""])
+
+
 def test_odd_rows_round_trip_through_spark(spark, model, library):
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(documents(spark, rows), "piece_ids", "decoded_text")
