@@ -2,11 +2,15 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus tables. All but
 the last return the columns of ``documents``. `run` stores each result as Parquet before the next stage reads it, so a
-lost executor costs no more than a part of one stage.
+lost executor costs no more than a part of one stage. `run_into`, which is also this file's command, keeps these
+results, so that a lost application costs no more than one stage.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +20,13 @@ from shoptrail.llm.line_dedup import remove_repeated_runs
 from shoptrail.llm.queries import default_piece_model, read_table
 from shoptrail.llm.simhash import drop_near_duplicates
 from shoptrail.llm.toxicity import score_toxicity, train_chain
-from shoptrail.workspace import IterationState, materialize
+from shoptrail.session import open_session
+from shoptrail.sinks.console import print_report
+from shoptrail.sources.literals import literal_table
+from shoptrail.workspace import Folder, IterationState, freeing_scratch, materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,9 +94,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but keep every stage's result under ``output``, and skip the stages that are finished there.
+
+    Name the same ``output`` to resume, and a new one for other input. Every attempt at a stage has its own folder,
+    so nothing is overwritten. Returns per ``stage`` its ``rows_in`` and ``rows_out``, whether it was ``reused``,
+    and the ``folder`` with its result.
+    """
+    docs, report = read_table(spark, sf_dir, "documents"), []
+    for number, (name, stage) in enumerate(STAGES, 1):
+        home = f"{output}/{number}_{name}"
+        attempts = len(Folder(spark, home).names())
+        reused = Folder(spark, f"{home}/attempt-{attempts}").is_finished_write()
+        folder = f"{home}/attempt-{attempts if reused else attempts + 1}"
+        if not reused:
+            with freeing_scratch():
+                stage(spark, docs, sf_dir).write.option(_MARK_FINISHED, "true").parquet(folder)
+        rows_in, docs = docs.count(), spark.read.parquet(folder)
+        report.append((name, rows_in, docs.count(), reused, folder))
+    return literal_table(spark, report, "stage string, rows_in long, rows_out long, reused boolean, folder string")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training tokens, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="shared folder for all results; name it again to resume")
+    args = parser.parse_args(argv)
+    print_report("Stages", run_into(open_session("corpus pipeline"), args.input, args.output))
+
+
 def _with_kept_text(docs: DataFrame, changed: Column, has_words: Column) -> DataFrame:
     edits = {
         "text": F.when(changed, F.col("kept_text")).otherwise(F.col("text")),
         "n_chars": F.when(changed, F.length("kept_text")).otherwise(F.col("n_chars")),
     }
     return docs.where(~changed | has_words).withColumns(edits)
+
+
+if __name__ == "__main__":
+    main()

@@ -112,5 +112,29 @@ def test_a_cut_leaves_no_new_benchmark_passage_behind(spark, tmp_path):
     assert dict(kept.select("doc_id", "text").collect()) == {1: "Intro  outro", 2: "Intro only", 3: None}
 
 
+def test_an_interrupted_pipeline_resumes_at_the_stage_that_broke(spark, odd_corpus, store, monkeypatch, capsys):
+    started = []
+
+    def with_text(spark, docs, folder):
+        started.append("with_text")
+        return docs.dropna(subset="text")
+
+    def planted(spark, docs, folder):
+        started.append("planted")
+        breaks = started.count("planted") == 1
+        return docs.where("assert_true(doc_id < 0, 'lost') IS NULL" if breaks else "doc_id BETWEEN 200 AND 299")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("with_text", with_text), ("planted", planted)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run_into(spark, odd_corpus, store)
+    total = 100 + len(PLANTED) + len(ODD_TEXTS)
+    assert [*map(tuple, corpus_pipeline.run_into(spark, odd_corpus, store).collect())] == [
+        ("with_text", total, total - 1, True, f"{store}/1_with_text/attempt-1"),
+        ("planted", total - 1, len(PLANTED), False, f"{store}/2_planted/attempt-2"),
+    ]
+    corpus_pipeline.main(["--input", odd_corpus, "--output", store])
+    assert started == ["with_text", "planted", "planted"] and "2_planted/attempt-2" in capsys.readouterr().out
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
