@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -17,6 +18,11 @@ _COMPRESSION_LEVEL = 4
 _MAX_FILE_BYTES = 1 << 30
 _MAX_FILE_MEMBERS = 100_000
 _OPEN_FILES = 32
+# A scan inflates so much at a time, which deflate can make about a thousand times larger at most.
+_SCAN_BYTES = 1 << 14
+_BUFFER_BYTES = 1 << 22
+_HEAD_BYTES = 1 << 20
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
 def write_members(folder: str, suffix: str, members: Iterator[tuple[bytes, dict]]) -> Iterator[dict]:
@@ -43,6 +49,24 @@ def write_members(folder: str, suffix: str, members: Iterator[tuple[bytes, dict]
         yield from ({**facts, "file": name} for facts in placed)
 
 
+def scan_members(folder: str, file: str) -> Iterator[tuple[bytes, int, dict]]:
+    """Each member's first megabyte, its whole size, and its ``file``, ``offset`` and ``length``, in bounded memory."""
+    files, root = _open_folder(folder)
+    with files.open_input_stream(f"{root}/{file}", compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        offset, packed = 0, b""
+        while packed := packed or stream.read(_SCAN_BYTES):
+            member, head, size, length = zlib.decompressobj(_GZIP_FORMAT), b"", 0, 0
+            while not member.eof:
+                if not (packed := packed or stream.read(_SCAN_BYTES)):
+                    raise OSError(f"{file} ends inside the member at byte {offset}")
+                content = member.decompress(packed)
+                head += content[: _HEAD_BYTES - len(head)]
+                size, length = size + len(content), length + len(packed) - len(member.unused_data)
+                packed = member.unused_data
+            yield head, size, {"file": file, "offset": offset, "length": length}
+            offset += length
+
+
 class MemberReader:
     """Reads members from the files of one folder, and keeps the last few files open."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.capture_index import CaptureIndex, url_key
 from shoptrail.llm.frames import map_records
-from shoptrail.llm.members import MemberReader, write_members
+from shoptrail.llm.members import MemberReader, scan_members, write_members
 from shoptrail.operators.joins import shuffle_partitions, skew_join
 from shoptrail.workspace import Folder, materialize
 
@@ -26,15 +27,23 @@ CAPTURES = (
     "file string, offset long, length long"
 )
 RECORDS = "page_id long, url string, captured_at string, record_type string, refers_to long, payload binary"
+_SCANNED = (
+    "url string, page_id long, record_id string, record_type string, refers_to string, digest string, "
+    "file string, offset long, length long"
+)
+_CAPTURE_TYPES = ("response", "resource", "conversion", "revisit")
 _NO_URL = "about:blank"
 _END_OF_HEAD = b"\r\n\r\n"
 
 
 class WebArchive:
-    """The archive files and their `CaptureIndex` in ``folder``, which all executors must be able to reach."""
+    """Archive files and their `CaptureIndex` in ``folder``, or the files apart from it in ``records``.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._records = Folder(spark, f"{folder}/records").uri()
+    All executors must be able to reach both. Fill a new archive with either `write` or `index_files`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, records: str | None = None):
+        self._spark, self._records = spark, Folder(spark, records or f"{folder}/records").uri()
         self.index = CaptureIndex(spark, f"{folder}/index", CAPTURES)
 
     def write(
@@ -70,11 +79,33 @@ class WebArchive:
         captures = materialize(map_records(rows, partial(_write_records, self._records, date), CAPTURES))
         self.index.write(captures, block_lines)
 
+    def index_files(self, block_lines: int = 1_000) -> None:
+        """Index the ``.warc.gz`` files that are already there, at any depth, such as a crawler's. They stay unchanged.
+
+        Records without content, such as requests, are passed over. A revisit is tied to the record that it names,
+        or else to one with its payload digest. URLs are indexed as the records spell them. A file that is cut short,
+        or not gzipped record by record, fails the job. No files give an empty index.
+        """
+        listing = self._spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+        files = listing.load(self._records).select(F.substr("path", F.lit(len(self._records) + 2)).alias("file"))
+        scanned = map_records(files, partial(_scan_records, self._records), _SCANNED)
+        scanned = materialize(scanned.withColumn("url_key", url_key(F.col("url"))))
+
+        is_revisit = F.col("record_type") == "revisit"
+        handles = scanned.where(~is_revisit).withColumn("handle", F.explode(F.array("record_id", "digest")))
+        original = F.min(F.struct(F.col("record_id").alias("original_record"), F.col("url_key").alias("original_key")))
+        originals = handles.groupBy("handle").agg(original.alias("original")).select("handle", "original.*")
+        revisits = scanned.where(is_revisit).withColumn("handle", F.coalesce("refers_to", "digest"))
+        tied = skew_join(revisits, materialize(originals), "handle", "left")
+        captures = tied.unionByName(scanned.where(~is_revisit), allowMissingColumns=True)
+        self.index.write(materialize(captures.drop("handle", "url", "refers_to", "digest")), block_lines)
+
     def read(self, captures: DataFrame) -> DataFrame:
         """The `RECORDS` of ``captures`` from the index, each by one range read.
 
         A revisit gets the payload of its response, which is found through the index too, and as ``refers_to`` that
-        record's page id. A payload that does not match its record's digest fails the job.
+        record's page id. Payloads come as they were stored, without undoing any HTTP encoding. One that is missing,
+        or does not match its record's digest, fails the job.
         """
         place = F.struct("file", "offset", "length")
         captures = materialize(captures)
@@ -139,30 +170,72 @@ def _digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _has_digest(payload: bytes, labelled_digest: str) -> bool:
+    """Writers differ in their algorithm, and in whether they spell its result in base 16 or 32."""
+    algorithm, _, value = labelled_digest.upper().partition(":")
+    digest = hashlib.new(algorithm.replace("-", ""), payload).digest()
+    return value.rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+
+
+def _scan_records(folder: str, files: Iterator[dict]) -> Iterator[dict]:
+    for listed in files:
+        for start, size, place in scan_members(folder, listed["file"]):
+            head = start.partition(_END_OF_HEAD)[0]
+            fields = _fields(head)
+            closing_bytes = size - len(head + _END_OF_HEAD) - int(fields.get("content-length", 0))
+            if not head.startswith(b"WARC/") or not 0 <= closing_bytes <= len(_END_OF_HEAD):
+                raise OSError(f"the gzip member at {place} is not exactly one WARC record")
+            if fields["warc-type"] in _CAPTURE_TYPES:
+                yield {
+                    **place,
+                    "url": _url(fields),
+                    "page_id": _page_id(fields),
+                    "record_id": fields["warc-record-id"],
+                    "record_type": fields["warc-type"],
+                    "refers_to": fields.get("warc-refers-to"),
+                    "digest": fields.get("warc-payload-digest"),
+                }
+
+
 def _read_records(folder: str, captures: Iterator[dict]) -> Iterator[dict]:
     with closing(MemberReader(folder)) as reader:
         for capture in captures:
             (fields, payload), original = _parse(reader.read(**capture["place"])), {}
             if capture["original"]:
                 original, payload = _parse(reader.read(**capture["original"]))
-            if _digest(payload) != fields["WARC-Payload-Digest"]:
+            is_orphan, digest = fields["warc-type"] == "revisit" and not original, fields.get("warc-payload-digest")
+            if is_orphan or (digest and not _has_digest(payload, digest)):
                 raise OSError(f"the payload of the record at {capture['place']} is missing or damaged")
             yield {
                 "page_id": _page_id(fields),
-                "url": fields["WARC-Target-URI"],
-                "captured_at": fields["WARC-Date"],
-                "record_type": fields["WARC-Type"],
+                "url": _url(fields),
+                "captured_at": fields["warc-date"],
+                "record_type": fields["warc-type"],
                 "refers_to": _page_id(original),
                 "payload": payload,
             }
 
 
 def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
-    """A record's named fields, and the body of its HTTP message."""
+    """A record's fields and its payload: the body of its HTTP message, or else its whole block."""
     head, _, rest = record.partition(_END_OF_HEAD)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])].partition(_END_OF_HEAD)[2]
+    fields = _fields(head)
+    block = rest[: int(fields["content-length"])]
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    return fields, block.partition(_END_OF_HEAD)[2] if is_http else block
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """The named fields by their lower-case names. A line that starts with white space continues the one above."""
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _url(fields: dict[str, str]) -> str:
+    """The target URI, without the angle brackets that WARC 1.0 puts around it."""
+    uri = fields["warc-target-uri"]
+    return uri[1:-1] if uri.startswith("<") and uri.endswith(">") else uri
 
 
 def _page_id(fields: dict[str, str]) -> int | None:
-    return int(fields["Page-ID"]) if "Page-ID" in fields else None
+    return int(fields["page-id"]) if "page-id" in fields else None

@@ -1,5 +1,7 @@
 import gzip
+import hashlib
 import json
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -109,6 +111,63 @@ def test_a_revisit_without_its_response_is_an_error(spark, archive):
         archive.read(captures.withColumn("original_key", F.lit("gone"))).collect()
 
 
+def test_an_index_can_be_rebuilt_from_the_files(spark, archive, folder, store):
+    rebuilt = WebArchive(spark, store, records=f"{folder}/records")
+    rebuilt.index_files(block_lines=3)
+    domains = frame(spark, zip(["example.com", "example.org", "example.net"]), "domain string")
+    captures = rows_of(rebuilt.index.find_domains(domains))
+    assert captures == rows_of(archive.index.find_domains(domains)) and len(captures) > 40
+
+
+def crawled(kind, number, block, *fields):
+    """A WARC 1.0 record in another writer's style, made up for the test."""
+    named = [f"warc-type:{kind}", f"WARC-Record-ID: <urn:x:{number}>", f"WARC-Target-URI: <http://a.example/{number}>"]
+    head = ["WARC/1.0", *named, "WARC-Date:\r\n\t2020-01-01T00:00:00Z", *fields, f"CONTENT-LENGTH: {len(block)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_the_files_of_another_writer(spark, tmp_path, store):
+    body, http = random.Random(0).randbytes(3 << 20), "Content-Type: application/http;msgtype=response"
+    digest = f"WARC-Payload-Digest: SHA-256:{hashlib.sha256(body).hexdigest()}"
+    files = {
+        "a.warc.gz": [
+            crawled("warcinfo", 0, b"software: none"),
+            crawled("request", 1, b"GET / HTTP/1.1\r\n\r\n"),
+            crawled("response", 2, b"HTTP/1.1 200 OK\r\n\r\n" + body, http, digest),
+            crawled("resource", 3, b"two\r\n\r\nparts"),
+        ],
+        "later day/b.warc.gz": [
+            crawled("revisit", 4, b"", digest),
+            crawled("revisit", 5, b"", "WARC-Refers-To: <urn:x:3>"),
+        ],
+        "empty.warc.gz": [],
+        "other.gz": [b"no archive"],
+    }
+    (tmp_path / "crawl/later day").mkdir(parents=True)
+    for name, records in files.items():
+        (tmp_path / "crawl" / name).write_bytes(b"".join(map(gzip.compress, records)))
+    archive = WebArchive(spark, store, records=f"file://{tmp_path}/crawl/")
+    archive.index_files()
+    records = archive.read(archive.index.find_domains(frame(spark, [("a.example",)], "domain string"))).collect()
+    payloads = {2: body, 3: b"two\r\n\r\nparts", 4: body, 5: b"two\r\n\r\nparts"}
+    assert sorted((row.url, row.captured_at, row.payload) for row in records) == [
+        (f"http://a.example/{number}", "2020-01-01T00:00:00Z", payload) for number, payload in payloads.items()
+    ]
+
+
+@pytest.mark.parametrize(("copies", "end", "problem"), [(1, -9, "ends inside"), (2, None, "not exactly one")])
+def test_files_that_range_reads_cannot_serve_are_refused(spark, tmp_path, store, copies, end, problem):
+    (tmp_path / "bad.warc.gz").write_bytes(gzip.compress(crawled("resource", 1, b"text") * copies)[:end])
+    with pytest.raises(PythonException, match=problem):
+        WebArchive(spark, store, records=str(tmp_path)).index_files()
+
+
+def test_a_folder_without_archive_files(spark, tmp_path, store):
+    archive = WebArchive(spark, store, records=str(tmp_path))
+    archive.index_files()
+    assert archive.index.find_urls(frame(spark, PAGES, TABLES["pages"])).collect() == []
+
+
 def test_an_empty_table(spark, tmp_path):
     archive = WebArchive(spark, f"file://{tmp_path}")
     archive.write(frame(spark, [], TABLES["pages"]))
