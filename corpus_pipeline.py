@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import pieces
 from shoptrail.llm.decontamination import decontaminate
-from shoptrail.llm.line_dedup import remove_repeated_runs
+from shoptrail.llm.line_dedup import remove_repeated_lines
 from shoptrail.llm.queries import default_piece_model, read_table
 from shoptrail.llm.simhash import drop_near_duplicates
 from shoptrail.llm.toxicity import score_toxicity, train_chain
@@ -40,11 +40,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of three or more lines that stand earlier in the corpus, and drop the documents that this empties.
+    """Cut the later copies of runs of lines, long lines and boilerplate, and drop the documents that this empties.
 
     Null and empty texts pass unchanged, and repeated rows do not cut each other.
     """
-    cleaned = remove_repeated_runs(docs.select(*DOCUMENT_COLUMNS))
+    cleaned = remove_repeated_lines(docs.select(*DOCUMENT_COLUMNS))
     cut = _with_kept_text(cleaned, changed=F.col("n_removed_lines") > 0, has_words=F.col("kept_text").rlike(r"\S"))
     return cut.select(*DOCUMENT_COLUMNS)
 

@@ -2,6 +2,7 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every few consecutive lines, a gram, and keeps the least
 hash of each window of grams. Equal runs that fill a window choose the same gram, so no repeat is missed.
+Runs too short to fill a window are all counted by their hashes instead.
 """
 
 from __future__ import annotations
@@ -29,13 +30,23 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3, gram: int = 2) -> Da
     A null or empty text has no lines, and an empty ``kept_text``. Rows with the same id and text are one
     document, so neither deletes the other. Null ids, further columns and empty tables follow `frames`.
     """
-    if not 1 <= gram <= min_run:
-        raise ValueError("gram must lie between 1 and min_run")
-    fingerprints = materialize(winnow(docs, min_run, gram))
-    shared = materialize(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    matches = skew_join(fingerprints, shared, "fingerprint", "semi")
-    runs = materialize(_merged(_later_copies(materialize(_extensions(matches, min_run)))))
-    return _cut(attach(docs, runs))
+    return _without(docs, _in_long_runs(docs, min_run, gram))
+
+
+def remove_repeated_lines(
+    docs: DataFrame, min_run: int = 3, gram: int = 2, min_chars: int = 50, min_documents: int = 5
+) -> DataFrame:
+    """Like `remove_repeated_runs`, but also delete the later copies of shorter runs, down to single lines.
+
+    Such a run goes if its lines hold ``min_chars`` characters together, as a copied paragraph does, or if it stands
+    in ``min_documents`` documents, as boilerplate does. What is both brief and rare, such as a "Yes." in two
+    documents, repeats by chance and stays. So does the first copy of every line.
+    """
+    in_long_runs = _in_long_runs(docs, min_run, gram)
+    if min_run == 1:
+        return _without(docs, in_long_runs)
+    is_copied = (F.max("chars") >= min_chars) | (F.count_distinct(*IDENTITY) >= min_documents)
+    return _without(docs, in_long_runs.union(_later_copies(materialize(_short_runs(docs, min_run)), is_copied)))
 
 
 def winnow(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
@@ -61,52 +72,82 @@ def winnow(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
     return docs.select(*identity(), "text").select(*IDENTITY, F.inline(_let(_line_hashes(), fingerprints)))
 
 
-def _line_hashes() -> Column:
+def _line_hashes(with_chars: bool = False) -> Column:
     """The ``hash`` of each line that is not blank, with its ``number`` among all lines and its ``rank`` among these."""
-    hashed = F.transform(
-        F.split("text", "\n"),
-        lambda line, number: F.struct(F.xxhash64(F.btrim(line, F.lit(_PADDING))).alias("hash"), number.alias("number")),
-    )
+
+    def describe(line: Column, number: Column) -> Column:
+        chars = [F.length(line).alias("chars")] if with_chars else []
+        return F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), *chars)
+
+    hashed = F.transform(F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING))), describe)
     filled = F.filter(hashed, lambda line: line["hash"] != F.xxhash64(F.lit("")))
     return F.transform(filled, lambda line, rank: line.withField("rank", rank))
 
 
-def _extensions(matches: DataFrame, min_run: int) -> DataFrame:
-    """Extend each matched gram up and down to ``min_run`` lines, in every way."""
-    context = F.col("context")
+def _recurring(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another row has too."""
+    rows = materialize(rows)
+    return skew_join(rows, materialize(rows.groupBy(key).count().where("count > 1").drop("count")), key, "semi")
+
+
+def _in_long_runs(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
+    """The lines in later copies of ``min_run`` lines. Each matched gram is extended up and down, in every way."""
+    if not 1 <= gram <= min_run:
+        raise ValueError("gram must lie between 1 and min_run")
+    matches, context = _recurring(winnow(docs, min_run, gram), "fingerprint"), F.col("context")
     run = F.explode(F.transform(_starts(context, min_run), lambda start: F.slice(context, start, min_run)))
-    first, last = F.col("run")[0], F.col("run")[min_run - 1]
-    return matches.select(*IDENTITY, run.alias("run")).select(
-        *IDENTITY,
-        F.col("run.hash").alias("hashes"),
-        F.struct(
-            first["rank"].alias("first_rank"),
-            last["rank"].alias("last_rank"),
-            first["number"].alias("first"),
-            last["number"].alias("last"),
-        ).alias("span"),
-    )
+    return _later_copies(materialize(matches.select(*IDENTITY, run.alias("run")).select(_run_columns())))
+
+
+def _short_runs(docs: DataFrame, min_run: int) -> DataFrame:
+    """Every run of fewer than ``min_run`` lines that each recur, with its ``chars``. No other can be a repeat."""
+    lines, run = F.col("lines"), F.col("run")
+    hashed = docs.select(*identity(), "text").select(*IDENTITY, F.inline(_line_hashes(with_chars=True)))
+    in_order = F.sort_array(F.collect_set(F.struct("rank", "number", "hash", "chars")))
+    by_document = _recurring(hashed, "hash").groupBy(*IDENTITY).agg(in_order.alias("lines"))
+
+    def runs_of(length: int) -> Column:
+        runs = F.transform(_starts(lines, length), lambda start: F.slice(lines, start, length))
+        unbroken = F.filter(runs, lambda part: part[length - 1]["rank"] - part[0]["rank"] == length - 1)
+        return F.coalesce(unbroken, F.array())
+
+    runs = by_document.select(*IDENTITY, F.explode(F.concat(*map(runs_of, range(1, min_run)))).alias("run"))
+    chars = F.aggregate(run, F.lit(0), lambda total, line: total + line["chars"])
+    return runs.select(*_run_columns(), chars.alias("chars"))
+
+
+def _run_columns() -> list[Column | str]:
+    """A ``run`` as its document, the ``hashes`` of its lines and their ``places``."""
+    places = F.transform("run", lambda line: F.struct(line["rank"].alias("rank"), line["number"].alias("number")))
+    return [*IDENTITY, F.col("run.hash").alias("hashes"), places.alias("places")]
+
+
+def _later_copies(runs: DataFrame, having: Column | bool = True) -> DataFrame:
+    """The ``place`` of each line in a run that agrees with an earlier one, if the aggregate ``having`` holds for the
+    copies. Each meets only the earliest, so no pairs arise."""
+    position = F.struct(*IDENTITY, F.col("places")[0]["rank"].alias("rank"))
+    goes = (F.count("*") > 1) & having
+    earliest = runs.groupBy("hashes").agg(F.min(position).alias("earliest"), goes.alias("goes"))
+    repeated = materialize(earliest.where("goes").drop("goes"))
+    later = skew_join(runs.select(*IDENTITY, "hashes", "places"), repeated, "hashes")
+    return later.where(position > F.col("earliest")).select(*IDENTITY, F.explode("places").alias("place"))
 
 
-def _later_copies(extensions: DataFrame) -> DataFrame:
-    """The extensions that agree with an earlier one. Each meets only the earliest, so no pairs arise."""
-    position = F.struct(*IDENTITY, "span.first")
-    earliest = extensions.groupBy("hashes").agg(F.min(position).alias("earliest"), F.count("*").alias("copies"))
-    repeated = materialize(earliest.where("copies > 1").drop("copies"))
-    return skew_join(extensions, repeated, "hashes").where(position > F.col("earliest")).select(*IDENTITY, "span")
+def _without(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    return _cut(attach(docs, materialize(_merged(lines))))
 
 
-def _merged(copies: DataFrame) -> DataFrame:
-    """Chain each document's spans that overlap or touch into the longest runs."""
-    spans = F.col("spans")
+def _merged(lines: DataFrame) -> DataFrame:
+    """Chain each document's lines that follow one another into the longest runs."""
+    places = F.col("places")
 
     def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later["first_rank"] > earlier["last_rank"] + 1, F.lit(True))
+        return F.coalesce(later["rank"] > earlier["rank"] + 1, F.lit(True))
 
-    opening = F.filter(spans, lambda span, at: apart(F.get(spans, at - 1), span))
-    closing = F.filter(spans, lambda span, at: apart(span, F.get(spans, at + 1)))
-    runs = F.arrays_zip(opening["first"].alias("first"), closing["last"].alias("last"))
-    by_document = copies.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    opening = F.filter(places, lambda place, at: apart(F.get(places, at - 1), place))
+    closing = F.filter(places, lambda place, at: apart(place, F.get(places, at + 1)))
+    runs = F.arrays_zip(opening["number"].alias("first"), closing["number"].alias("last"))
+    by_document = lines.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("place")).alias("places"))
     return by_document.select(*IDENTITY, runs.alias("removed_runs"))
 
 

@@ -16,7 +16,7 @@ from shoptrail.llm import pieces, quality_rules
 from shoptrail.llm.decontamination import decontaminate
 from shoptrail.llm.language_model import score_texts, train_language_model
 from shoptrail.llm.line_crf import score_quality, train_line_model
-from shoptrail.llm.line_dedup import remove_repeated_runs
+from shoptrail.llm.line_dedup import remove_repeated_lines
 from shoptrail.llm.piece_model import PieceModel, load_piece_model
 from shoptrail.llm.simhash import near_duplicate_groups
 from shoptrail.llm.substring_dedup import remove_repeated_passages
@@ -151,8 +151,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its runs of three or more lines that stand earlier in the corpus."""
-    cleaned = remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document without the runs of lines, long lines and boilerplate lines that stand earlier in the corpus."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     runs = F.size("removed_runs").cast("long").alias("n_removed_runs")
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", runs, F.col("kept_text").alias("text"))
 

@@ -1,9 +1,12 @@
 import random
+from collections import defaultdict
 
 import pytest
 
-from shoptrail.llm.line_dedup import remove_repeated_runs, winnow
-from tests.llm.corpus import ODD_TEXTS, documents, windows, with_clashing_columns
+import corpus_pipeline
+from shoptrail.llm import queries
+from shoptrail.llm.line_dedup import remove_repeated_lines, remove_repeated_runs, winnow
+from tests.llm.corpus import ODD_TEXTS, documents, windows, with_clashing_columns, write_corpus
 
 
 def brute_force(texts, min_run):
@@ -53,3 +56,40 @@ def test_an_empty_table_and_no_python_on_the_executors(spark):
     assert remove_repeated_runs(docs).collect() == []
     for result in (winnow(docs, 3, 2), remove_repeated_runs(docs)):
         assert "Python" not in result._jdf.queryExecution().toString()
+
+
+def test_a_common_footer_and_a_long_line_go_in_the_query_and_the_stage(spark, tmp_path):
+    # The footer and the paragraph are made up for the test.
+    footer, paragraph = "Share this page", " ".join(f"word{number}" for number in range(60))
+    texts = [*(f"Story {number}\n{footer}" for number in range(60)), f"Yes.\nA\n{paragraph}", f"{paragraph}\nB\nYes."]
+    expected = dict(enumerate([texts[0], *(f"Story {number}" for number in range(1, 60)), texts[60], "B\nYes."]))
+    folder = write_corpus(tmp_path, documents=[{"doc_id": number, "text": text} for number, text in enumerate(texts)])
+    staged = corpus_pipeline.drop_repeated_lines(spark, queries.read_table(spark, folder, "documents"), folder)
+    for result in (queries.repeated_line_removal(spark, folder), staged):
+        assert dict(result.select("doc_id", "text").collect()) == expected
+
+
+@pytest.mark.parametrize(("min_run", "gram"), [(1, 1), (3, 2), (5, 2)])
+def test_exactly_the_later_runs_of_many_lines_characters_or_documents_go(spark, min_run, gram):
+    chance = random.Random(min_run)
+    choices = [*(f"{number}{'é' * chance.choice([0, 10, 23, 24, 47, 48])}" for number in range(150)), *["", " "] * 15]
+    chance.shuffle(choices)
+    stretches = [choices[start : start + size] for start in range(len(choices)) for size in (1, 1, 2, 2, 3, 7)]
+    texts = [*("\n".join(sum(chance.choices(stretches, k=4), [])) for _ in range(60)), *ODD_TEXTS]
+    filled, copies, removed = [*brute_force(texts, 10**6)], defaultdict(list), set()
+    for doc, lines in enumerate(filled):
+        for length in range(1, min_run + 1):
+            for start, run in enumerate(windows(lines, length)):
+                copies[run].append((doc, start))
+    for run, places in copies.items():
+        if len(run) == min_run or len("".join(run)) >= 50 or len({doc for doc, _ in places}) >= 5:
+            removed.update((doc, start + step) for doc, start in places[1:] for step in range(len(run)))
+    expected = [[line for at, line in enumerate(lines) if (doc, at) not in removed] for doc, lines in enumerate(filled)]
+    found = remove_repeated_lines(documents(spark, texts), min_run, gram).orderBy("doc_id").collect()
+    assert [*brute_force([row.kept_text for row in found], 10**6)] == expected
+
+
+def test_copies_within_a_document_and_repeated_rows_make_no_boilerplate(spark):
+    text = "\n".join(f"Yes.\n{number}" for number in range(6))
+    docs = with_clashing_columns(documents(spark, [*[(1, text)] * 6, (None, "Yes.")]), "hash", "chars", "lines")
+    assert [row.n_removed_lines for row in remove_repeated_lines(docs).collect()] == [0] * 7
