@@ -1,16 +1,17 @@
 """Scoring texts with a neural language model that is trained on the whole corpus.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and an end token, written as the empty word. The
-network of `log_bilinear` predicts symbols: one for each frequent word, and one for each class of word endings. A rarer
-word takes its share of its class by its smoothed count. So every word of the corpus has a probability of its own, and
-they add up to 1 with one unseen word per class.
+network of `log_bilinear` predicts symbols: one for each frequent word, and one for each class of word endings. Within
+a class, `word_trees` predicts the word, with embeddings for all words of a minimum count. Words too rare to learn from
+share one leaf by their smoothed counts. So every word of the corpus has a probability of its own, and they add up to 1
+with one unseen word per class.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,12 +24,14 @@ from shoptrail.llm.arrays import factorize, flat_bytes, index_in, lists_by_owner
 from shoptrail.llm.frames import annotate, map_chunks
 from shoptrail.llm.log_bilinear import LogBilinear
 from shoptrail.llm.tokens import Tokens
+from shoptrail.llm.word_trees import WordTrees
 from shoptrail.operators.joins import skew_join
-from shoptrail.workspace import materialize
+from shoptrail.workspace import IterationState, materialize
 
 SMOOTHING = 0.1
 _ENDING_CLASSES = 510
 _LONGEST_SHIPPED_BYTES = 64
+_SENT_ROWS = 8192
 _PARTIAL_SCORES = (
     "n_tokens long, n_known long, log_counts double, log_gain double, rare array<struct<word: binary, times: long>>"
 )
@@ -45,20 +48,33 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` is the table of every training ``word`` with its ``count``; it grows with the corpus."""
+    """``counts`` is the table of every training ``word`` with its ``count``; it grows with the corpus.
+
+    So do the ``tree_words``, which have no symbol of their own but a leaf in the ``trees``.
+    """
 
     counts: DataFrame
     tokens: int
     distinct_tokens: int
     vocabulary: Vocabulary
     network: LogBilinear
+    tree_words: pa.Array
+    trees: WordTrees
 
 
 def train_language_model(
-    docs: DataFrame, frequent_words: int = 1_500, dimensions: int = 16, slices: int = 3, shipped_words: int = 250_000
+    docs: DataFrame,
+    frequent_words: int = 1_500,
+    dimensions: int = 16,
+    slices: int = 3,
+    shipped_words: int = 250_000,
+    min_count: int = 50,
 ) -> LanguageModel:
     """Count and learn from every token of ``docs``.
 
+    Every word seen ``min_count`` times gets embeddings of its own, and all tasks carry these. The ``frequent_words``
+    commonest words are predicted directly, the others by way of their class.
+
     The documents are dealt into ``slices``. For one slice after the other, every task trains the current network on
     its share, and the results are averaged by their numbers of tokens (McDonald, Hall and Mann, 2010). Tasks carry
     the counts of at most ``shipped_words`` words; the others are joined in when scoring.
@@ -77,11 +93,16 @@ def train_language_model(
     masses = np.append(np.maximum(by_ending @ [1, SMOOTHING] - taken_out, 0) + SMOOTHING, own_masses)
     vocabulary = Vocabulary(words, word_counts, masses)
 
+    tree_words, tree_counts = _by_falling_count(counts.where(F.col("count") >= min_count))
+    in_class = index_in(tree_words, words[:frequent_words]) < 0
+    tree_words = tree_words.filter(in_class)
+    trees = WordTrees.untrained(masses, _endings(tree_words), tree_counts[in_class] + SMOOTHING, dimensions)
+
     network = LogBilinear.untrained(masses / masses.sum(), dimensions)
     for number in range(slices):
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), slices) == number).select("text")
-        network = _train_and_average(texts, vocabulary, network, seed=number)
-    return LanguageModel(counts, *by_ending.sum(axis=0).tolist(), vocabulary, network)
+        network, trees = _train_and_average(texts, vocabulary, network, tree_words, trees, seed=number)
+    return LanguageModel(counts, *by_ending.sum(axis=0).tolist(), vocabulary, network, tree_words, trees)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -91,7 +112,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or blank text is an end token alone. Repeated rows and null ids keep their rows, further columns are left
     out, and an empty table gives an empty result.
     """
-    kernel = partial(_score_chunk, model.vocabulary, model.network, model.network.log_normalisers())
+    log_normalisers = model.network.log_normalisers()
+    kernel = partial(_score_chunk, model.vocabulary, model.network, log_normalisers, model.tree_words, model.trees)
     scored = annotate(docs.select("doc_id", "text"), kernel, _PARTIAL_SCORES).drop("text")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
@@ -117,29 +139,46 @@ def _commonest(counts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
     short = counts.where(F.length("word") <= _LONGEST_SHIPPED_BYTES)
     histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit).toArrow()
     fitting = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) <= limit]
-    chosen = short.where(F.col("count") >= int(fitting[-1]) if fitting.size else F.lit(False))
-    table = chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return _by_falling_count(short.where(F.col("count") >= int(fitting[-1]) if fitting.size else F.lit(False)))
+
+
+def _by_falling_count(counts: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    table = counts.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     return table["word"].combine_chunks().cast(pa.large_binary()), table["count"].to_numpy()
 
 
-def _train_and_average(texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, seed: int) -> LogBilinear:
+def _train_and_average(
+    texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, tree_words: pa.Array, trees: WordTrees, seed: int
+) -> tuple[LogBilinear, WordTrees]:
+    """A row of the trees is averaged over the tasks that changed it, so a task sends no more than its text touches."""
+
     def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         own, tokens = LogBilinear(network.unigram, network.state), 0
+        own_trees = replace(trees, state=trees.state.copy())
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for chunk in chunks:
             stream = _TokenStream(chunk["text"])
-            own.learn(stream.trigrams(vocabulary, index_in(stream.words, vocabulary.words)), random)
+            symbols = stream.symbols(vocabulary, index_in(stream.words, vocabulary.words))
+            own.learn(stream.trigrams(symbols), random)
+            own_trees.learn(stream.trigrams(stream.leaves(symbols, tree_words, trees)), random)
             tokens += len(stream.ids)
         if tokens:
             yield [np.arange(len(own.state)), np.full(len(own.state), tokens), *own.state.T]
+        changed = np.flatnonzero((own_trees.state != trees.state).any(axis=1))
+        for start in range(0, len(changed), _SENT_ROWS):
+            rows = changed[start : start + _SENT_ROWS]
+            yield [rows + len(own.state), np.full(len(rows), tokens), *own_trees.state[rows].T]
 
     cells = [f"cell_{number}" for number in range(network.state.shape[1])]
-    states = map_chunks(texts, train, "row long, tokens long, " + ", ".join(f"{cell} double" for cell in cells))
-    means = [(F.sum(F.col(cell) * F.col("tokens")) / F.sum("tokens")).alias(cell) for cell in cells]
-    averaged = states.groupBy("row").agg(*means).toArrow().sort_by("row")
-    if not len(averaged):
-        return network
-    return LogBilinear(network.unigram, np.column_stack([averaged[cell].to_numpy() for cell in cells]))
+    states = map_chunks(texts, train, "row long, tokens long, " + ", ".join(f"{cell} float" for cell in cells))
+    means = [(F.sum(F.col(cell) * F.col("tokens")) / F.sum("tokens")).cast("float").alias(cell) for cell in cells]
+    stored = IterationState(texts.sparkSession)
+    averaged = stored.save(states.groupBy("row").agg(*means))[0].toArrow()
+    stored.release()
+    state = np.vstack([network.state, trees.state])
+    state[averaged["row"].to_numpy()] = np.column_stack([averaged[cell].to_numpy() for cell in cells])
+    network_state, tree_state = np.split(state, [len(network.state)])
+    return LogBilinear(network.unigram, network_state), replace(trees, state=tree_state)
 
 
 class _TokenStream:
@@ -152,13 +191,21 @@ class _TokenStream:
         self.words = pa.concat_arrays([words, pa.array([b""], words.type)])
         self.bounds = tokens.bounds + np.arange(len(tokens.bounds))
 
-    def trigrams(self, vocabulary: Vocabulary, ranks: np.ndarray) -> np.ndarray:
-        """Each token's symbol after those of the two tokens before it. End tokens stand in before a text's start."""
+    def symbols(self, vocabulary: Vocabulary, ranks: np.ndarray) -> np.ndarray:
+        """The symbol of each word: its own, or else that of its class."""
         own = ranks + _ENDING_CLASSES
-        symbol_of = np.where((ranks >= 0) & (own < len(vocabulary.masses)), own, _endings(self.words))
-        symbols = symbol_of.astype(np.int32)[self.ids]
-        trigrams = np.column_stack([np.roll(symbols, 2), np.roll(symbols, 1), symbols])
-        trigrams[self.bounds[:-1], 0] = symbol_of[-1]
+        return np.where((ranks >= 0) & (own < len(vocabulary.masses)), own, _endings(self.words))
+
+    def leaves(self, symbols: np.ndarray, tree_words: pa.Array, trees: WordTrees) -> np.ndarray:
+        """The leaf of each word: its own, or else that of its symbol."""
+        places = index_in(self.words, tree_words)
+        return trees.leaves[np.where(places >= 0, places + len(trees.leaves) - len(tree_words), symbols)]
+
+    def trigrams(self, code_of: np.ndarray) -> np.ndarray:
+        """Each token's code after those of the two tokens before it. End tokens stand in before a text's start."""
+        codes = code_of.astype(np.int32)[self.ids]
+        trigrams = np.column_stack([np.roll(codes, 2), np.roll(codes, 1), codes])
+        trigrams[self.bounds[:-1], 0] = code_of[-1]
         return trigrams
 
 
@@ -176,12 +223,21 @@ def _count_tokens(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [stream.words, _endings(stream.words), np.bincount(stream.ids)]
 
 
-def _score_chunk(vocabulary: Vocabulary, network: LogBilinear, log_normalisers: np.ndarray, texts: pa.Array) -> list:
+def _score_chunk(
+    vocabulary: Vocabulary,
+    network: LogBilinear,
+    log_normalisers: np.ndarray,
+    tree_words: pa.Array,
+    trees: WordTrees,
+    texts: pa.Array,
+) -> list:
     """What a task can tell of each text, and the words whose counts it lacks."""
     stream = _TokenStream(texts)
     ranks = index_in(stream.words, vocabulary.words)
-    trigrams, owners = stream.trigrams(vocabulary, ranks), owners_of(stream.bounds)
+    symbols = stream.symbols(vocabulary, ranks)
+    trigrams, owners = stream.trigrams(symbols), owners_of(stream.bounds)
     log_gains = network.log_probabilities(trigrams, log_normalisers) - np.log(vocabulary.masses)[trigrams[:, 2]]
+    log_gains += trees.log_gains(stream.trigrams(stream.leaves(symbols, tree_words, trees)))
     log_counts = np.append(np.log10(vocabulary.counts + SMOOTHING), 0)[ranks]
 
     is_rare = (ranks < 0)[stream.ids]

@@ -60,9 +60,9 @@ class LogBilinear:
         by_predicted = (missed * true + (mistaken @ false).reshape(true.shape))[:, :-1]
         gradient = np.zeros((len(self.state), outputs.shape[1]), np.float32)
         by_input, by_output, by_position = np.split(gradient, [len(inputs), 2 * len(inputs)])
-        by_input[:, :-1] = _sum_rows(trigrams[:, :2], by_predicted @ positions.T, len(inputs))
-        by_output += _sum_rows(trigrams[:, 2], missed * predicted, len(inputs))
-        by_output += _sum_rows(noise, mistaken.transpose(0, 2, 1) @ grouped, len(inputs))
+        by_input[:, :-1] = sum_rows(trigrams[:, :2], by_predicted @ positions.T, len(inputs))
+        by_output += sum_rows(trigrams[:, 2], missed * predicted, len(inputs))
+        by_output += sum_rows(noise, mistaken.transpose(0, 2, 1) @ grouped, len(inputs))
         by_position[:, :-1] = context.T @ by_predicted
         return gradient
 
@@ -107,7 +107,7 @@ class LogBilinear:
         return context, predicted
 
 
-def _sum_rows(symbols: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
+def sum_rows(symbols: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` symbols, the sum of the vectors that stand where it does."""
     width = vectors.size // symbols.size
     cells = symbols.reshape(-1, 1) * width + np.arange(width)

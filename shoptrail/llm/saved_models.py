@@ -7,7 +7,7 @@ array, in NumPy's own format. Nothing is pickled, so loading a model runs no cod
 from __future__ import annotations
 
 import io
-from dataclasses import asdict
+from dataclasses import asdict, fields
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,10 @@ from shoptrail.llm.language_model import LanguageModel, Vocabulary
 from shoptrail.llm.line_crf import LineModel
 from shoptrail.llm.log_bilinear import LogBilinear
 from shoptrail.llm.toxicity import Chain, Link
+from shoptrail.llm.word_trees import WordTrees
 
 # Weights mean something only with the features that they were trained on, so changed features take a new version.
-_CHAIN, _LINE_MODEL, _LANGUAGE_MODEL = "toxicity chain v1", "line model v1", "language model v1"
+_CHAIN, _LINE_MODEL, _LANGUAGE_MODEL = "toxicity chain v1", "line model v1", "language model v2"
 
 
 def save_chain(spark: SparkSession, chain: Chain, folder: str) -> None:
@@ -63,6 +64,8 @@ def save_language_model(spark: SparkSession, model: LanguageModel, folder: str)
         "masses": model.vocabulary.masses,
         "unigram": model.network.unigram,
         "state": model.network.state,
+        **_packed(model.tree_words, "tree_word"),
+        **{f"tree_{name}": values for name, values in asdict(model.trees).items()},
     }
     _write(spark, folder, _LANGUAGE_MODEL, parameters)
 
@@ -71,16 +74,18 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     stored = _read(spark, folder, _LANGUAGE_MODEL)
     vocabulary = Vocabulary(_unpacked(stored), stored["counts"], stored["masses"])
     network = LogBilinear(stored["unigram"], stored["state"])
-    return LanguageModel(spark.read.parquet(f"{folder}/counts"), *stored["totals"].tolist(), vocabulary, network)
+    trees = WordTrees(*(stored[f"tree_{field.name}"] for field in fields(WordTrees)))
+    counts = spark.read.parquet(f"{folder}/counts")
+    return LanguageModel(counts, *stored["totals"].tolist(), vocabulary, network, _unpacked(stored, "tree_word"), trees)
 
 
-def _packed(words: pa.Array) -> dict[str, np.ndarray]:
+def _packed(words: pa.Array, name: str = "word") -> dict[str, np.ndarray]:
     content, bounds = flat_bytes(words)
-    return {"word_bytes": np.frombuffer(content, np.uint8), "word_bounds": bounds}
+    return {f"{name}_bytes": np.frombuffer(content, np.uint8), f"{name}_bounds": bounds}
 
 
-def _unpacked(stored: dict[str, np.ndarray]) -> pa.Array:
-    return binary_array(stored["word_bytes"].tobytes(), stored["word_bounds"])
+def _unpacked(stored: dict[str, np.ndarray], name: str = "word") -> pa.Array:
+    return binary_array(stored[f"{name}_bytes"].tobytes(), stored[f"{name}_bounds"])
 
 
 def _write(spark: SparkSession, folder: str, kind: str, parameters: dict[str, ArrayLike]) -> None:

@@ -8,6 +8,8 @@ import pytest
 
 from shoptrail.llm.language_model import score_texts, train_language_model
 from shoptrail.llm.log_bilinear import LogBilinear
+from shoptrail.llm.saved_models import load_language_model, save_language_model
+from shoptrail.llm.word_trees import WordTrees
 from tests.llm.corpus import ODD_TEXTS, documents, lower, prose, with_clashing_columns, words_of
 
 
@@ -75,6 +77,28 @@ def test_word_order_is_learned_and_a_score_depends_on_its_text_alone(spark):
     assert fluent.score > fluent.base_score + 2 and shuffled.score < shuffled.base_score - 2
 
 
+def test_words_of_one_ending_beyond_the_frequent_ones_are_told_apart(spark, store):
+    chance, phrases = random.Random(0), ["the baker kneading", "the diver swimming"]
+    docs = documents(spark, [" ".join(chance.choices(phrases, k=300)) for _ in range(900)])
+    model = train_language_model(docs, frequent_words=1, shipped_words=1)
+    save_language_model(spark, model, store)
+    texts = documents(spark, [" ".join(phrases), "the baker swimming the diver kneading"])
+    for scorer in (model, load_language_model(spark, store)):
+        fluent, swapped = score_texts(texts, scorer).orderBy("doc_id").collect()
+        assert fluent.base_score == pytest.approx(swapped.base_score) and fluent.score > swapped.score + 1
+
+
+def test_the_chances_within_each_class_add_up_to_one():
+    chance = np.random.default_rng(2)
+    symbols, masses = np.append(np.arange(4), chance.integers(3, size=40)), chance.uniform(0.1, 90, 44)
+    totals = np.bincount(symbols, masses)
+    trees = WordTrees.untrained(totals, symbols[4:], masses[4:], dimensions=3)
+    trees.state[:] = chance.normal(0, 0.7, trees.state.shape)
+    for context in chance.integers(44, size=(5, 2)):
+        gains = trees.log_gains(np.array([[*context, leaf] for leaf in trees.leaves]))
+        assert gains.std() > 0.1 and np.bincount(symbols, masses * np.exp(gains)) == pytest.approx(totals, rel=1e-4)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
