@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,13 +123,21 @@ def order_attribution(clicks: DataFrame, actions: DataFrame, lookback_ms: int =
     return count_clicks(clicks, ["ad_id"]).join(credited, "ad_id", "left").fillna(0)
 
 
-def orders_after_clicks(clicks: DataFrame, actions: DataFrame, salts: int, within_ms: int = HOUR_MS) -> DataFrame:
+def orders_after_clicks(
+    clicks: DataFrame, actions: DataFrame, salts: int | Mapping[str, int], within_ms: int = HOUR_MS
+) -> DataFrame:
     """Every click and order of one user where the order follows within ``within_ms``. Works on streams too.
 
     Time is cut into periods of that length, and an order looks into its own period and the one before, so it
     meets only nearby clicks. A live batch lies within one period, so a user's clicks are also dealt over
-    ``salts`` keys, and the much rarer orders are copied to each of them.
+    ``salts`` keys, and the much rarer orders are copied to each of them. Given as a mapping, ``salts`` names the busy
+    users with their numbers of keys, and everyone else has one.
     """
+    if isinstance(salts, Mapping):
+        users_with = {count: [user for user in salts if salts[user] == count] for count in sorted({*salts.values()})}
+        keys = F.coalesce(*[F.when(F.col("user").isin(users), count) for count, users in users_with.items()], F.lit(1))
+    else:
+        keys = F.lit(salts)
     ordered_ms = F.col("second") * SECOND_MS
     period = period_no(ordered_ms, within_ms)
     orders = timed_orders(actions).select(
@@ -143,8 +151,8 @@ def orders_after_clicks(clicks: DataFrame, actions: DataFrame, salts: int, withi
     return (
         clicks.select("msg_id", "ad_id", "ts", F.col("user_id").alias("user"))
         .withColumn("period", period_no(F.col("ts"), within_ms))
-        .withColumn("salt", F.pmod(F.hash("msg_id", "ts"), F.lit(salts)))
-        .join(orders.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), ["user", "period", "salt"])
+        .withColumn("salt", F.pmod(F.hash("msg_id", "ts"), keys))
+        .join(orders.withColumn("salt", F.explode(F.sequence(F.lit(0), keys - 1))), ["user", "period", "salt"])
         .withColumn("lag_ms", ordered_ms - F.col("ts"))
         .where(F.col("lag_ms").between(0, within_ms))
         .select("msg_id", "ad_id", "user_id", "session_id", "action_time", "lag_ms")

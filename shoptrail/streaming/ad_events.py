@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from shoptrail.analytics.ads import orders_after_clicks
 from shoptrail.functions.times import HOUR_MS
 from shoptrail.operators.gaps import event_spans, split_at_gaps
 from shoptrail.operators.joins import lookup, shuffle_partitions
-from shoptrail.sinks.parquet import read_stored, replace_partitions
+from shoptrail.sinks.parquet import read_stored, replace_partitions, replace_table
 from shoptrail.sinks.stores import BatchLog, CounterStore
 from shoptrail.sources.ad_lines import CLICK_COLUMNS, CLICK_SCHEMA, REJECT_SCHEMA, parse_clicks, rejected_lines
+from shoptrail.sources.literals import literal_table
 from shoptrail.streaming.job import StreamJob
-from shoptrail.workspace import Folder, freeing_scratch, materialize, run_together
+from shoptrail.workspace import Folder, freeing_scratch, materialize, run_together, scratch_folder
 
 
 class AdIngest(StreamJob):
@@ -70,22 +72,61 @@ class OrderMatches(StreamJob):
     """Joins the ad stream with the action stream, reporting each order that follows a click closely.
 
     Either side may arrive first, and any time later, so both are kept in Spark's state without expiry.
-    ``salts`` share a busy user's clicks among tasks, but each costs a copy of every order. So by default their number
-    grows with the square root of the state partitions. The first start fixes it, beside the checkpoint.
+    Salts share a busy user's clicks among tasks, but each costs a copy of that user's orders. So a user gets as many as
+    their share of the waiting clicks fills state partitions, which for nearly everyone is one. The most is ``salts``,
+    which by default grows with the square root of the partitions.
+
+    The first start fixes the salts, beside the checkpoint. Name in ``busy_users`` those who should get the most
+    although the waiting clicks don't show it. Salts never change the matches.
     """
 
-    def __init__(self, spark: SparkSession, store: str, within_ms: int = HOUR_MS, salts: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        within_ms: int = HOUR_MS,
+        salts: int | None = None,
+        busy_users: Collection[str] = (),
+    ):
         super().__init__(spark, store)
-        self._within_ms, self._salts = within_ms, salts
+        self._within_ms, self._salts, self._busy_users = within_ms, salts, busy_users
         schema = "msg_id bigint, ad_id string, user_id bigint, session_id string, action_time string, lag_ms bigint"
         self.matches = BatchLog(spark, f"{store}/matches", schema)
 
     def plan(self, messages: DataFrame, actions: DataFrame) -> DataFrame:
-        record = Folder(self.spark, f"{self.store}/salts")
+        record, per_user = Folder(self.spark, f"{self.store}/salts"), f"{self.store}/user_salts"
+        clicks, partitions = parse_clicks(messages), shuffle_partitions(messages)
         if not record.names():
-            record.touch(str(self._salts or math.ceil(3 * math.sqrt(shuffle_partitions(messages)))))
-        (salts,) = filter(str.isdigit, record.names())
-        return orders_after_clicks(parse_clicks(messages), actions, int(salts), self._within_ms)
+            most = self._salts or math.ceil(3 * math.sqrt(partitions))
+            busy = self._filled_partitions(clicks, partitions) | dict.fromkeys(self._busy_users, most)
+            capped = [(user, min(filled, most)) for user, filled in busy.items()]
+            replace_table(literal_table(self.spark, capped, "user_id string, salts int"), per_user)
+            record.touch(str(most))
+        if Folder(self.spark, per_user).exists():
+            salts = dict(self.spark.read.parquet(per_user).collect())
+        else:
+            # In a store without that table, every user has the most.
+            (salts,) = map(int, filter(str.isdigit, record.names()))
+        return orders_after_clicks(clicks, actions, salts, self._within_ms)
+
+    def _filled_partitions(self, clicks: DataFrame, partitions: int) -> dict[str, int]:
+        """The users whose share of a waiting batch exceeds one of ``partitions``, with the number that it fills."""
+        filled: dict[str, int] = {}
+
+        @freeing_scratch()
+        def count(batch: DataFrame, _: int) -> None:
+            counts = materialize(batch.groupBy("user_id").count())
+            fills = F.ceil(F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
+            for user, number in counts.select("user_id", fills.alias("fills")).where("fills > 1").collect():
+                filled[user] = max(filled.get(user, 1), number)
+
+        writer = clicks.select("user_id").writeStream.foreachBatch(count).trigger(availableNow=True)
+        query = writer.option("checkpointLocation", scratch_folder(self.spark, "busy-users")).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return filled
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         self.matches.append(batch, batch_id)
