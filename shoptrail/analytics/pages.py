@@ -13,7 +13,7 @@ from shoptrail.functions.actions import event_day, is_session_step
 from shoptrail.functions.formats import hop_label, percent, ratio
 from shoptrail.functions.times import HOUR_S, hour_text, period_no
 from shoptrail.operators.graphs import absorption_chances
-from shoptrail.operators.ordered import with_neighbours
+from shoptrail.operators.ordered import count_in_slices, with_neighbours
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.sequences import frequent_patterns, steps_reached
 from shoptrail.sources.literals import literal_table
@@ -22,15 +22,20 @@ from shoptrail.workspace import materialize
 HOP_SCHEMA = "hop_no bigint, page_id bigint, next_page_id bigint"
 
 
-def page_views(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per session, time and page, with the ``weight`` of its copies. Nulls are kept."""
+def page_views(actions: DataFrame, by: Sequence[str] = (), sliced: bool = False) -> DataFrame:
+    """One row per session, time and page, with the ``weight`` of its copies. Nulls are kept.
+
+    If ``sliced``, the views of a session's hour stay together and get it as their ``slice``; see `count_in_slices`.
+    """
+    if sliced:
+        return count_in_slices(actions, [*by, "session_id"], ["action_time", "page_id"], hour_text("action_time"))
     return actions.groupBy(*by, "session_id", "action_time", "page_id").agg(F.count("*").alias("weight"))
 
 
 def in_session_order(views: DataFrame, before: int = 0, after: int = 0, by: Sequence[str] = ()) -> DataFrame:
     """`page_views` with the pages around them. A session runs by time text, and within a second by page."""
-    order = ["action_time", "page_id"]
-    return with_neighbours(views, [*by, "session_id"], order, hour_text("action_time"), ["page_id"], before, after)
+    hour = F.col("slice") if "slice" in views.columns else hour_text("action_time")
+    return with_neighbours(views, [*by, "session_id"], ["action_time", "page_id"], hour, ["page_id"], before, after)
 
 
 def transition_counts(actions: DataFrame, per: Sequence[Column] = ()) -> DataFrame:

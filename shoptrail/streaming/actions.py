@@ -12,6 +12,7 @@ from shoptrail.condition import Hop
 from shoptrail.functions.actions import is_session_step
 from shoptrail.functions.times import calendar_day, hour_text
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.ordered import count_in_slices
 from shoptrail.sinks.parquet import ReportTable
 from shoptrail.sinks.stores import CounterStore
 from shoptrail.sources.literals import literal_table
@@ -70,7 +71,8 @@ class LivePageConversion(StreamJob):
 
     @freeing_scratch()
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        counted, is_view = materialize(pages.page_views(batch, by=["day_texts"])), F.col("day_texts").isNull()
+        counted = materialize(pages.page_views(batch, by=["day_texts"], sliced=True).drop("slice"))
+        is_view = F.col("day_texts").isNull()
         views = counted.where(is_view).drop("day_texts").withColumn("day_text", _day_text())
         self._views.upsert(views.withColumn("day", _stored_day()), batch_id)
         days = _adjacent_days(views, counted.where(~is_view).select("session_id", "day_texts"))
@@ -83,11 +85,11 @@ class LivePageConversion(StreamJob):
             self._surroundings(arrived, earlier)
             .withColumn("sign", F.explode(F.lit([1, -1])))
             .unionByName(arrived.withColumn("sign", F.lit(1)))
-            .groupBy("sign", *self.COLUMNS)
-            .agg(F.sum("weight").alias("weight"))
         )
+        hour = hour_text("action_time")
+        views = count_in_slices(both_versions, ["sign", "session_id"], ["action_time", "page_id"], hour, "weight")
         return (
-            pages.in_session_order(both_versions, after=1, by=["sign"])
+            pages.in_session_order(views, after=1, by=["sign"])
             .groupBy("page_id", F.col("next_1_page_id").alias("next_page_id"))
             .agg(F.sum(F.col("sign") * F.col("weight")).alias("view_count"))
         )
