@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from shoptrail.analytics.cohort import within_ages, within_dates
 from shoptrail.analytics.pages import HOP_SCHEMA, hop_rates
 from shoptrail.condition import Condition
 from shoptrail.functions.times import hour_text
-from shoptrail.operators.joins import skew_join
+from shoptrail.operators.joins import lookup, partitions_for, skew_join
 from shoptrail.operators.ordered import with_neighbours
 from shoptrail.sources.literals import literal_table
 
@@ -21,6 +21,7 @@ from shoptrail.sources.literals import literal_table
 Tasks = Mapping[str, Condition | None]
 
 _STEP = "struct<task_id string, page_id bigint, next_page_id bigint>"
+_TASKS_PER_MASK = 63
 
 
 def cohort_sizes(actions: DataFrame, users: DataFrame, tasks: Tasks) -> DataFrame:
@@ -82,34 +83,46 @@ def flow_conversions(actions: DataFrame, users: DataFrame, tasks: Tasks) -> Data
 
 
 def matching_sessions(actions: DataFrame, users: DataFrame, cities: DataFrame, tasks: Tasks) -> DataFrame:
-    """Each task's sessions in which every list of the condition is met by some row of the cohort."""
-    located = skew_join(actions.where(F.col("session_id").isNotNull()), cities, "city_id", "left")
-    rows = _with_traits(located, users, "professional", "gender")
-    verdicts = [
-        F.when(_in_cohort(condition), F.struct(F.lit(task_id), _unmet_lists(condition)))
-        for task_id, condition in _usable(tasks).items()
-    ]
+    """Each task's sessions in which every list of the condition is met by some row of the cohort.
+
+    Every test gives a mask with one bit per task, so the log is folded by session before it meets users or tasks.
+    """
+    usable = list(_usable(tasks).items())
+    groups = [dict(usable[start : start + _TASKS_PER_MASK]) for start in range(0, len(usable) or 1, _TASKS_PER_MASK)]
+    return reduce(DataFrame.unionByName, [_matching_by_masks(actions, users, cities, group) for group in groups])
+
+
+def _matching_by_masks(actions: DataFrame, users: DataFrame, cities: DataFrame, tasks: Tasks) -> DataFrame:
+    def meets(column: str, field: str) -> Column:
+        lists = [getattr(condition, field) for condition in tasks.values()]
+        return _mask(F.col(column).cast("string").isin(*wanted) if wanted else F.lit(True) for wanted in lists)
+
+    of_actions = {"city_name": "cities", "search_keyword": "keywords", "click_category_id": "category_ids"}
+    of_users = {"professional": "professionals", "gender": "genders"}
+    cells = (
+        skew_join(actions.where(F.col("session_id").isNotNull()), cities, "city_id", "left")
+        .groupBy("session_id", "user_id", _mask(map(within_dates, tasks.values())).alias("dates"))
+        .agg(F.count("*").alias("rows"), *[F.bit_or(meets(*test)).alias(test[1]) for test in of_actions.items()])
+    )
+    ages = _mask(map(within_ages, tasks.values())).alias("ages")
+    traits = users.select("user_id", ages, *[meets(*test).alias(test[1]) for test in of_users.items()])
+    all_met = reduce(Column.bitwiseAND, map(F.bit_or, [*of_actions.values(), *of_users.values()]))
     return (
-        rows.select("session_id", F.inline(F.array(*verdicts).cast("array<struct<task_id string, unmet int>>")))
-        .where(F.col("task_id").isNotNull())
-        .groupBy("task_id", "session_id")
-        .agg(F.count("*").alias("action_count"), F.bit_and("unmet").alias("unmet"))
-        .where(F.col("unmet") == 0)
-        .drop("unmet")
+        lookup(cells, traits, "user_id")
+        .repartition(partitions_for(actions), "session_id")
+        .select("*", F.posexplode(F.lit([*tasks]).cast("array<string>")).alias("bit", "task_id"))
+        .where(F.getbit(F.col("dates").bitwiseAND(F.col("ages")), "bit") == 1)
+        .groupBy("task_id", "bit", "session_id")
+        .agg(F.sum("rows").alias("action_count"), all_met.alias("met"))
+        .where(F.getbit("met", "bit") == 1)
+        .drop("bit", "met")
     )
 
 
-def _unmet_lists(condition: Condition) -> Column:
-    """One bit for each list of the condition that is set and that this row does not meet."""
-    tests: Sequence[tuple[Column, Sequence[str]]] = (
-        (F.col("professional"), condition.professionals),
-        (F.col("gender"), condition.genders),
-        (F.col("city_name"), condition.cities),
-        (F.col("search_keyword"), condition.keywords),
-        (F.col("click_category_id").cast("string"), condition.category_ids),
-    )
-    bits = [F.when(value.isin(*wanted), 0).otherwise(1 << bit) for bit, (value, wanted) in enumerate(tests) if wanted]
-    return reduce(Column.bitwiseOR, bits, F.lit(0))
+def _mask(tests: Iterable[Column]) -> Column:
+    """One bit for each test, set where it is true."""
+    bits = [F.when(test, 1 << bit).otherwise(0).cast("long") for bit, test in enumerate(tests)]
+    return reduce(Column.bitwiseOR, bits, F.lit(0).cast("long"))
 
 
 def _with_traits(actions: DataFrame, users: DataFrame, *traits: str) -> DataFrame:

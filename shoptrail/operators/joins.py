@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # A key is hot from this share of the rows on, so there are at most a thousand.
 HOT_SHARE = 0.001
 TILE_ROWS = 512
+ROWS_PER_PARTITION = 500_000
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
 # Salts land on partitions at random, so a key needs several for each partition that it should fill.
@@ -52,6 +53,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(table: DataFrame) -> int:
+    """Enough partitions for all cores, and for a task's share of the stored table not to grow with it."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_PARTITION))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner puts the table's size within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
