@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import ID_LISTS, event_day
 from shoptrail.functions.lists import is_malformed_list
 from shoptrail.functions.times import calendar_day, epoch_seconds
-from shoptrail.operators.joins import with_membership
+from shoptrail.operators.joins import partitions_for, with_membership
 from shoptrail.sources.literals import literal_table
 
 OK = "ok"
@@ -33,8 +33,13 @@ def with_verdict(actions: DataFrame, users: DataFrame, cities: DataFrame) -> Dat
 
 
 def without_resends(actions: DataFrame) -> DataFrame:
-    """One of each group of identical actions, with its ``event_day``."""
-    return actions.distinct().withColumn("event_day", event_day())
+    """One of each group of identical actions, with its ``event_day``.
+
+    The log is first cut into stretches of time of a bounded number of rows. A task then holds only its own stretch,
+    and has few days to write.
+    """
+    order = dict.fromkeys(["event_day", "action_time", *actions.columns])
+    return actions.withColumn("event_day", event_day()).repartitionByRange(partitions_for(actions), *order).distinct()
 
 
 def compaction_summary(actions: DataFrame, kept: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def compact_actions(tables: Tables, output: str) -> DataFrame:
 
     Rows without a valid time go to the null partition. Returns what was kept and removed per day.
     """
-    kept = by_partition(quality.without_resends(tables.actions), "event_day")
+    kept = quality.without_resends(tables.actions)
     return quality.compaction_summary(tables.actions, replace_table(kept, f"{output}/compacted", ["event_day"]))
 
 
