@@ -7,20 +7,20 @@ products are found exactly, from all histories and all products, at a cost propo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.products import PRIOR_CO_CLICKS, co_click_pulls, product_clicks
 from shoptrail.functions.formats import ratio
 from shoptrail.models.evaluation import report_quality
 from shoptrail.operators.graphs import communities
-from shoptrail.operators.joins import lookup, spread
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import number_rows, top_k
 from shoptrail.sinks.parquet import ReportFolder
 from shoptrail.workspace import freeing_scratch, materialize, run_together
 
 _PAIR = ["user_id", "product_id"]
-_RANKS_PER_TASK = 4_096
+_PLACES_PER_LIST = 4_096
 
 
 def click_histories(actions: DataFrame) -> DataFrame:
@@ -42,27 +42,32 @@ def product_families(actions: DataFrame, reach: int = 2, passes: int = 4) -> Dat
 def popular_unseen(histories: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """For each user and ``family`` that they clicked in, its ``k`` unclicked ``members`` with the most ``users``.
 
-    Adds the user's ``family_clicks`` and the sum ``family_users``. A user who clicked n products of a family finds
-    them among its n + k most popular, so only those places are looked up.
+    Adds the user's ``family_clicks`` and the sum ``family_users``. The products are found as the first gaps between
+    the places, by popularity, of those that the user clicked. So only ``k`` places per user and family become rows.
     """
     ranked = materialize(number_rows(members, ["family", F.desc("users"), "product_id"], "place"))
     families = ranked.groupBy("family").agg(
         F.min("place").alias("first"), F.max("place").alias("last"), F.sum("users").alias("family_users")
     )
-    interests = (
-        lookup(histories, ranked.select("product_id", "family"), "product_id")
-        .groupBy("user_id", "family")
-        .agg(F.sum("clicks").alias("family_clicks"), (F.count("*") + k).alias("depth"))
+    clicked = (
+        lookup(histories, ranked.select("product_id", "family", "place"), "product_id")
+        .groupBy("user_id", "family", F.floor(F.col("place") / _PLACES_PER_LIST).alias("list_no"))
+        .agg(F.sum("clicks").alias("clicks"), F.collect_list("place").alias("seen"))
     )
-    blocks = (
-        lookup(interests, families, "family")
-        .withColumn("last", F.least("last", F.col("first") + F.col("depth") - 1))
-        .withColumn("start", F.explode(F.sequence("first", "last", F.lit(_RANKS_PER_TASK))))
+    # A list answers for the places since the list before it, and the last one for the rest of the family too.
+    in_order, highest = Window.partitionBy("user_id", "family").orderBy("list_no"), F.array_max("seen")
+    start = F.coalesce(F.lag(highest).over(in_order) + 1, "first")
+    end = F.when(F.lead("list_no").over(in_order).isNull(), F.col("last")).otherwise(highest)
+    candidates = F.sequence("start", F.least("end", F.col("start") + F.size("seen") + k - 1))
+    places = (
+        lookup(clicked, families, "family")
+        .withColumns({"start": start, "end": end})
+        .withColumn("gaps", F.slice(F.array_except(candidates, "seen"), 1, k))
+        .groupBy("user_id", "family", "family_users")
+        .agg(F.sum("clicks").alias("family_clicks"), F.sort_array(F.flatten(F.collect_list("gaps"))).alias("gaps"))
+        .select("user_id", "family_clicks", "family_users", F.posexplode(F.slice("gaps", 1, k)).alias("ranks", "place"))
     )
-    place = F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_TASK - 1, "last")))
-    places = spread(blocks, "user_id", "start").select("user_id", "family_clicks", "family_users", place.alias("place"))
-    unseen = lookup(places, ranked, "place").join(histories, _PAIR, "left_anti")
-    return top_k(unseen, k, ["place"], ["user_id", "family"])
+    return lookup(places, ranked, "place").withColumn("ranks", F.col("ranks").cast("long") + 1)
 
 
 def recommend(related: DataFrame, popular: DataFrame, all_users: Column, k: int, family_weight: float) -> DataFrame:
@@ -70,8 +75,10 @@ def recommend(related: DataFrame, popular: DataFrame, all_users: Column, k: int,
     popularity = ratio("users", all_users)
     affinity = F.col("family_clicks") * F.col("cohesion") * ratio("users", "family_users")
     scored = related.select(*_PAIR, (popularity + family_weight * affinity).alias("score"))
-    best = scored.union(popular.select(*_PAIR, popularity)).groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    return top_k(best, k, [F.desc("score"), "product_id"], ["user_id"]).select("user_id", "ranks", "product_id")
+    best_first = [F.desc("score"), "product_id"]
+    offers = top_k(scored, k, best_first, ["user_id"]).drop("ranks").union(popular.select(*_PAIR, popularity))
+    best = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    return top_k(best, k, best_first, ["user_id"]).select("user_id", "ranks", "product_id")
 
 
 @freeing_scratch()
