@@ -75,9 +75,10 @@ def train_language_model(
     Every word seen ``min_count`` times gets embeddings of its own, and all tasks carry these. The ``frequent_words``
     commonest words are predicted directly, the others by way of their class.
 
-    The documents are dealt into ``slices``. For one slice after the other, every task trains the current network on
-    its share, and the results are averaged by their numbers of tokens (McDonald, Hall and Mann, 2010). Tasks carry
-    the counts of at most ``shipped_words`` words; the others are joined in when scoring.
+    The documents are dealt into ``slices``. For one slice after the other, one task per core trains the current
+    network on its share, and the results are averaged by their numbers of tokens (McDonald, Hall and Mann, 2010). So
+    the number of models to average does not grow with the corpus. Tasks carry the counts of at most ``shipped_words``
+    words; the others are joined in when scoring.
 
     A null text is an end token alone, and repeated rows count each time. No documents give an untrained model.
     """
@@ -99,8 +100,9 @@ def train_language_model(
     trees = WordTrees.untrained(masses, _endings(tree_words), tree_counts[in_class] + SMOOTHING, dimensions)
 
     network = LogBilinear.untrained(masses / masses.sum(), dimensions)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     for number in range(slices):
-        texts = docs.where(F.pmod(F.xxhash64("doc_id"), slices) == number).select("text")
+        texts = docs.where(F.pmod(F.xxhash64("doc_id"), slices) == number).select("text").coalesce(cores)
         network, trees = _train_and_average(texts, vocabulary, network, tree_words, trees, seed=number)
     return LanguageModel(counts, *by_ending.sum(axis=0).tolist(), vocabulary, network, tree_words, trees)
 

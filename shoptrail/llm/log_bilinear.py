@@ -38,7 +38,8 @@ class LogBilinear:
 
     def learn(self, trigrams: np.ndarray, random: np.random.Generator) -> None:
         """One pass of noise-contrastive estimation (Mnih and Teh, 2012) with unigram noise, in random order."""
-        weights, squares = np.hsplit(self.state, 2)
+        weights, stored_squares = np.hsplit(self.state, 2)
+        squares = stored_squares.copy()
         order = np.resize(random.permutation(len(trigrams)), -(-len(trigrams) // _GROUP_TOKENS) * _GROUP_TOKENS)
         noise = random.choice(len(self.unigram), (len(order) // _GROUP_TOKENS, _NOISE_SAMPLES), p=self.unigram)
         for start in range(0, len(order), _STEP_TOKENS):
@@ -46,6 +47,7 @@ class LogBilinear:
             gradient = self.gradient(trigrams.take(order[start : start + _STEP_TOKENS], axis=0), noise[groups])
             squares += gradient * gradient
             weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
+        stored_squares[:] = squares
 
     def gradient(self, trigrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the loss of telling each token from the ``noise`` symbols of its group."""
@@ -109,6 +111,10 @@ class LogBilinear:
 
 def sum_rows(symbols: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` symbols, the sum of the vectors that stand where it does."""
-    width = vectors.size // symbols.size
-    cells = symbols.reshape(-1, 1) * width + np.arange(width)
-    return np.bincount(cells.ravel(), vectors.ravel(), size * width).reshape(size, width)
+    vectors = np.ascontiguousarray(vectors, np.float32).reshape(symbols.size, -1)
+    # Two floats add up like one complex number, which halves the scattered additions.
+    packed = vectors if vectors.shape[1] % 2 else vectors.view(np.complex64)
+    sums = np.zeros((size, packed.shape[1]), packed.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(symbols.ravel(), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), packed.ravel())
+    return sums.view(np.float32)

@@ -61,47 +61,60 @@ class WordTrees:
 
     def learn(self, trigrams: np.ndarray, random: np.random.Generator) -> None:
         """One pass of Adagrad over trigrams of leaves, in random order. A step touches only the rows that it uses."""
-        inputs, outputs = np.hsplit(self.state, 2)
+        parts = inputs, input_squares, outputs, output_squares = self._parts()
         order = random.permutation(np.flatnonzero(self.roots[trigrams[:, 2]]))
         for start in range(0, len(order), _STEP_TOKENS):
-            batch = trigrams[order[start : start + _STEP_TOKENS]]
-            tokens, forks, right, contexts, vectors = self._paths(batch)
-            errors = (sigmoid(self.log_odds[forks] + np.einsum("ij,ij->i", contexts, vectors)) - right)[:, None]
-            by_context = sum_rows(tokens, errors * vectors, len(batch))
-            _descend(outputs, forks, errors * contexts)
-            _descend(inputs, batch[:, :2].ravel(), np.hstack([by_context[:, ::-1], by_context]))
+            batch = trigrams.take(order[start : start + _STEP_TOKENS], axis=0)
+            tokens, forks, right, contexts, vectors = self._paths(batch, inputs, outputs)
+            errors = (sigmoid(self.log_odds.take(forks) + np.einsum("ij,ij->i", contexts, vectors)) - right)[:, None]
+            by_context = sum_rows(tokens, np.multiply(vectors, errors, out=vectors), len(batch))
+            _descend(outputs, output_squares, forks, np.multiply(contexts, errors, out=contexts))
+            _descend(inputs, input_squares, batch[:, :2].ravel(), np.hstack([by_context[:, ::-1], by_context]))
+        np.concatenate(parts, axis=1, out=self.state)
 
     def log_gains(self, trigrams: np.ndarray) -> np.ndarray:
         """The natural log of each last leaf's chance within its class, less that of its share by the counts."""
+        inputs, _, outputs, _ = self._parts()
         gains, forked = np.zeros(len(trigrams)), np.flatnonzero(self.roots[trigrams[:, 2]])
         for start in range(0, len(forked), _STEP_TOKENS):
             batch = forked[start : start + _STEP_TOKENS]
-            tokens, forks, right, contexts, vectors = self._paths(trigrams[batch])
+            tokens, forks, right, contexts, vectors = self._paths(trigrams.take(batch, axis=0), inputs, outputs)
             signs = 1 - 2 * right.astype(np.float32)
-            against, shifts = signs * self.log_odds[forks], signs * np.einsum("ij,ij->i", contexts, vectors)
-            gains[batch] = np.bincount(tokens, np.logaddexp(0, against) - np.logaddexp(0, against + shifts))
+            against, shifts = signs * self.log_odds.take(forks), signs * np.einsum("ij,ij->i", contexts, vectors)
+            gains[batch] = np.bincount(tokens, _softplus(against) - _softplus(against + shifts))
         return gains
 
-    def _paths(self, trigrams: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _parts(self) -> list[np.ndarray]:
+        """Copies of the four parts of ``state``. Rows are gathered much faster from an array without gaps."""
+        half = self.state.shape[1] // 2
+        return [part.copy() for part in np.hsplit(self.state, [half - 1, half, 2 * half - 1])]
+
+    def _paths(self, trigrams: np.ndarray, inputs: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per fork on the way to a last leaf: the trigram, the fork, the side taken, the context and the fork's vector.
 
         The context is the sum of two embeddings, the earlier one reversed so that their order matters.
         """
-        tokens, forks, levels = np.arange(len(trigrams)), self.roots[trigrams[:, 2]], []
+        leaves = trigrams[:, 2].copy()
+        tokens, forks, levels = np.arange(len(trigrams)), self.roots.take(leaves), []
         while len(tokens):
-            right = trigrams[tokens, 2] >= forks
+            right = leaves.take(tokens) >= forks
             levels.append((tokens, forks, right))
             forks = self.children.take(2 * forks + right)
-            tokens, forks = tokens[forks > 0], forks[forks > 0]
+            deeper = np.flatnonzero(forks > 0)
+            tokens, forks = tokens.take(deeper), forks.take(deeper)
         tokens, forks, right = map(np.concatenate, zip(*levels))
-        inputs, outputs = np.hsplit(self.state, 2)
-        contexts = inputs[trigrams[:, 0], :-1][:, ::-1] + inputs[trigrams[:, 1], :-1]
-        return tokens, forks, right, contexts.take(tokens, axis=0), outputs[forks, :-1]
+        contexts = inputs.take(trigrams[:, 0], axis=0)[:, ::-1] + inputs.take(trigrams[:, 1], axis=0)
+        return tokens, forks, right, contexts.take(tokens, axis=0), outputs.take(forks, axis=0)
 
 
-def _descend(table: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+def _descend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
     codes, used = factorize(rows)
-    summed, cells = sum_rows(codes, gradients, len(used)).astype(np.float32), table[used.to_numpy()]
-    cells[:, -1] += np.einsum("ij,ij->i", summed, summed) / summed.shape[1]
-    cells[:, :-1] -= summed * (_LEARNING_RATE / np.sqrt(cells[:, -1:]))
-    table[used.to_numpy()] = cells
+    summed, used = sum_rows(codes, gradients, len(used)), used.to_numpy()
+    so_far = squares.take(used) + np.einsum("ij,ij->i", summed, summed) / summed.shape[1]
+    squares.put(used, so_far)
+    summed *= (_LEARNING_RATE / np.sqrt(so_far))[:, None]
+    table[used] = table.take(used, axis=0) - summed
+
+
+def _softplus(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))

@@ -11,6 +11,7 @@ from shoptrail.llm.log_bilinear import LogBilinear
 from shoptrail.llm.saved_models import load_language_model, save_language_model
 from shoptrail.llm.word_trees import WordTrees
 from tests.llm.corpus import ODD_TEXTS, documents, lower, prose, with_clashing_columns, words_of
+from tests.support import work_done
 
 
 @pytest.fixture
@@ -99,6 +100,15 @@ def test_the_chances_within_each_class_add_up_to_one():
         assert gains.std() > 0.1 and np.bincount(symbols, masses * np.exp(gains)) == pytest.approx(totals, rel=1e-4)
 
 
+def test_more_input_partitions_do_not_mean_more_models_to_average(spark):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(5 * cores, numPartitions=5 * cores).selectExpr("id AS doc_id", "'red apples grow' AS text")
+    with work_done(spark) as work:
+        model = train_language_model(docs, slices=1)
+    assert model.tokens == 4 * 5 * cores
+    assert work["shuffled"] < 2 * cores * len(model.network.state)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
