@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,10 +114,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or blank text is an end token alone. Repeated rows and null ids keep their rows, further columns are left
     out, and an empty table gives an empty result.
     """
-    log_normalisers = model.network.log_normalisers()
+    # A worker reads a broadcast once, whereas it keeps a closure's bytes and unpacks them again for every task.
+    log_normalisers = docs.sparkSession.sparkContext.broadcast(model.network.log_normalisers())
     kernel = partial(_score_chunk, model.vocabulary, model.network, log_normalisers, model.tree_words, model.trees)
     scored = annotate(docs.select("doc_id", "text"), kernel, _PARTIAL_SCORES).drop("text")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    log_normalisers.destroy()
 
     rare = skew_join(scored.select("row", F.inline("rare")), model.counts.drop("ending"), "word", "left")
     times, count = F.col("times"), F.zeroifnull("count")
@@ -228,7 +230,7 @@ def _count_tokens(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
 def _score_chunk(
     vocabulary: Vocabulary,
     network: LogBilinear,
-    log_normalisers: np.ndarray,
+    log_normalisers: Broadcast[np.ndarray],
     tree_words: pa.Array,
     trees: WordTrees,
     texts: pa.Array,
@@ -238,7 +240,7 @@ def _score_chunk(
     ranks = index_in(stream.words, vocabulary.words)
     symbols = stream.symbols(vocabulary, ranks)
     trigrams, owners = stream.trigrams(symbols), owners_of(stream.bounds)
-    log_gains = network.log_probabilities(trigrams, log_normalisers) - np.log(vocabulary.masses)[trigrams[:, 2]]
+    log_gains = network.log_probabilities(trigrams, log_normalisers.value) - np.log(vocabulary.masses)[trigrams[:, 2]]
     log_gains += trees.log_gains(stream.trigrams(stream.leaves(symbols, tree_words, trees)))
     log_counts = np.append(np.log10(vocabulary.counts + SMOOTHING), 0)[ranks]
 
