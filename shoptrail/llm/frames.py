@@ -12,17 +12,20 @@ Every operator follows the same rules for odd rows, unless its docstring says ot
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from contextlib import AbstractContextManager
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.llm.arrays import bounds_of, run_heads
+from shoptrail.session import temporary_defaults
 
 # A task works on about this many bytes of text at a time. A longer text is never cut.
 CHUNK_SIZE = 4 << 20
@@ -39,6 +42,28 @@ def chunk_slices(values: pa.Array, size: int = CHUNK_SIZE) -> list[slice]:
     return list(map(slice, cuts, cuts[1:]))
 
 
+def regrouped(batches: Iterable[pa.Array], size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
+    """The runs that `chunk_slices` would cut from all the texts together, wherever their batches end."""
+
+    def numbered() -> Iterator[tuple[int, pa.Array]]:
+        bounds = [0]
+        for texts in batches:
+            bounds = bounds[-1] + bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
+            for start, end in pairwise([*np.flatnonzero(run_heads(bounds[:-1] // size)).tolist(), len(texts)]):
+                yield bounds[start] // size, texts[start:end]
+
+    for _, parts in groupby(numbered(), itemgetter(0)):
+        yield pa.concat_arrays([texts for _, texts in parts])
+
+
+def chunk_sized_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Actions within the block hand Python about one chunk at a time, unless the session sets its own batch size.
+
+    By default a batch holds up to 64 MB, which each task keeps several times over outside the executor's heap.
+    """
+    return temporary_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_SIZE)})
+
+
 def annotate(rows: DataFrame, kernel: Callable[..., Sequence], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of ``schema``, without a shuffle.
 

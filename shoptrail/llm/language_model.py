@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import factorize, flat_bytes, index_in, lists_by_owner, owners_of, run_heads
-from shoptrail.llm.frames import annotate, map_chunks
+from shoptrail.llm.frames import annotate, chunk_sized_batches, map_chunks, regrouped
 from shoptrail.llm.log_bilinear import LogBilinear
 from shoptrail.llm.tokens import Tokens
 from shoptrail.llm.word_trees import WordTrees
@@ -83,7 +84,8 @@ def train_language_model(
     A null text is an end token alone, and repeated rows count each time. No documents give an untrained model.
     """
     per_chunk = map_chunks(docs.select("text"), _count_tokens, "word binary, ending int, count long")
-    counts = materialize(per_chunk.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+    with chunk_sized_batches(docs.sparkSession):
+        counts = materialize(per_chunk.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     by_ending = np.zeros((_ENDING_CLASSES, 2), np.int64)
     for ending, *totals in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         by_ending[ending] = totals
@@ -93,6 +95,8 @@ def train_language_model(
     taken_out = np.bincount(_endings(words[:frequent_words]), own_masses, _ENDING_CLASSES)
     masses = np.append(np.maximum(by_ending @ [1, SMOOTHING] - taken_out, 0) + SMOOTHING, own_masses)
     vocabulary = Vocabulary(words, word_counts, masses)
+    # A slice would take the bytes of all words along to the tasks.
+    frequent = Vocabulary(pa.concat_arrays([words[:frequent_words]]), word_counts[:frequent_words], masses)
 
     tree_words, tree_counts = _by_falling_count(counts.where(F.col("count") >= min_count))
     in_class = index_in(tree_words, words[:frequent_words]) < 0
@@ -103,7 +107,7 @@ def train_language_model(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     for number in range(slices):
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), slices) == number).select("text").coalesce(cores)
-        network, trees = _train_and_average(texts, vocabulary, network, tree_words, trees, seed=number)
+        network, trees = _train_and_average(texts, frequent, network, tree_words, trees, seed=number)
     return LanguageModel(counts, *by_ending.sum(axis=0).tolist(), vocabulary, network, tree_words, trees)
 
 
@@ -114,12 +118,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or blank text is an end token alone. Repeated rows and null ids keep their rows, further columns are left
     out, and an empty table gives an empty result.
     """
-    # A worker reads a broadcast once, whereas it keeps a closure's bytes and unpacks them again for every task.
-    log_normalisers = docs.sparkSession.sparkContext.broadcast(model.network.log_normalisers())
-    kernel = partial(_score_chunk, model.vocabulary, model.network, log_normalisers, model.tree_words, model.trees)
-    scored = annotate(docs.select("doc_id", "text"), kernel, _PARTIAL_SCORES).drop("text")
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    log_normalisers.destroy()
+    parts = model.vocabulary, model.network, model.network.log_normalisers(), model.tree_words, model.trees
+    with _shared(docs.sparkSession, parts) as shared, chunk_sized_batches(docs.sparkSession):
+        scored = annotate(docs.select("doc_id", "text"), partial(_score_chunk, shared), _PARTIAL_SCORES).drop("text")
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     rare = skew_join(scored.select("row", F.inline("rare")), model.counts.drop("ending"), "word", "left")
     times, count = F.col("times"), F.zeroifnull("count")
@@ -138,6 +140,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+@contextmanager
+def _shared(spark: SparkSession, parts: tuple) -> Iterator[Broadcast[tuple]]:
+    """Broadcast parts of a model until the block ends.
+
+    A worker reads a broadcast once, whereas it keeps a closure's bytes and unpacks them again for every task.
+    """
+    shared = spark.sparkContext.broadcast(parts)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _commonest(counts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
     """At most ``limit`` words with their counts, in falling order. The cut is read from a histogram of the counts."""
     short = counts.where(F.length("word") <= _LONGEST_SHIPPED_BYTES)
@@ -155,32 +170,18 @@ def _train_and_average(
     texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, tree_words: pa.Array, trees: WordTrees, seed: int
 ) -> tuple[LogBilinear, WordTrees]:
     """A row of the trees is averaged over the tasks that changed it, so a task sends no more than its text touches."""
-
-    def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        own, tokens = LogBilinear(network.unigram, network.state), 0
-        own_trees = replace(trees, state=trees.state.copy())
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for chunk in chunks:
-            stream = _TokenStream(chunk["text"])
-            symbols = stream.symbols(vocabulary, index_in(stream.words, vocabulary.words))
-            own.learn(stream.trigrams(symbols), random)
-            own_trees.learn(stream.trigrams(stream.leaves(symbols, tree_words, trees)), random)
-            tokens += len(stream.ids)
-        if tokens:
-            yield [np.arange(len(own.state)), np.full(len(own.state), tokens), *own.state.T]
-        changed = np.flatnonzero((own_trees.state != trees.state).any(axis=1))
-        for start in range(0, len(changed), _SENT_ROWS):
-            rows = changed[start : start + _SENT_ROWS]
-            yield [rows + len(own.state), np.full(len(rows), tokens), *own_trees.state[rows].T]
-
     cells = [f"cell_{number}" for number in range(network.state.shape[1])]
-    states = map_chunks(texts, train, "row long, tokens long, " + ", ".join(f"{cell} float" for cell in cells))
+    schema = "row long, tokens long, " + ", ".join(f"{cell} float" for cell in cells)
     means = [(F.sum(F.col(cell) * F.col("tokens")) / F.sum("tokens")).cast("float").alias(cell) for cell in cells]
     stored = IterationState(texts.sparkSession)
-    averaged = stored.save(states.groupBy("row").agg(*means))[0].toArrow()
-    stored.release()
+    parts = vocabulary, network, tree_words, trees
+    with _shared(texts.sparkSession, parts) as shared, chunk_sized_batches(texts.sparkSession):
+        states = map_chunks(texts, partial(_train_share, shared, seed), schema)
+        averaged, _ = stored.save(states.groupBy("row").agg(*means))
     state = np.vstack([network.state, trees.state])
-    state[averaged["row"].to_numpy()] = np.column_stack([averaged[cell].to_numpy() for cell in cells])
+    for batch in averaged.toArrow().to_batches():
+        state[batch["row"].to_numpy()] = np.column_stack([batch[cell].to_numpy() for cell in cells])
+    stored.release()
     network_state, tree_state = np.split(state, [len(network.state)])
     return LogBilinear(network.unigram, network_state), replace(trees, state=tree_state)
 
@@ -195,15 +196,24 @@ class _TokenStream:
         self.words = pa.concat_arrays([words, pa.array([b""], words.type)])
         self.bounds = tokens.bounds + np.arange(len(tokens.bounds))
 
+    def places_in(self, *word_lists: pa.Array) -> np.ndarray:
+        """For each list, the place of each word in it, or -1. The hash table holds the chunk's words, not theirs."""
+        found = index_in(pa.concat_arrays(word_lists), self.words)
+        # Arrow would keep the memory of its hash tables, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
+        places = np.full((len(word_lists), len(self.words) + 1), -1, np.int32)
+        for row, ids in zip(places, np.split(found, np.cumsum([*map(len, word_lists)]))):
+            row[ids] = np.arange(len(ids))
+        return places[:, :-1]
+
     def symbols(self, vocabulary: Vocabulary, ranks: np.ndarray) -> np.ndarray:
         """The symbol of each word: its own, or else that of its class."""
         own = ranks + _ENDING_CLASSES
         return np.where((ranks >= 0) & (own < len(vocabulary.masses)), own, _endings(self.words))
 
-    def leaves(self, symbols: np.ndarray, tree_words: pa.Array, trees: WordTrees) -> np.ndarray:
+    def leaves(self, vocabulary: Vocabulary, symbols: np.ndarray, places: np.ndarray, trees: WordTrees) -> np.ndarray:
         """The leaf of each word: its own, or else that of its symbol."""
-        places = index_in(self.words, tree_words)
-        return trees.leaves[np.where(places >= 0, places + len(trees.leaves) - len(tree_words), symbols)]
+        return trees.leaves[np.where(places >= 0, places + len(vocabulary.masses), symbols)]
 
     def trigrams(self, code_of: np.ndarray) -> np.ndarray:
         """Each token's code after those of the two tokens before it. End tokens stand in before a text's start."""
@@ -227,21 +237,36 @@ def _count_tokens(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [stream.words, _endings(stream.words), np.bincount(stream.ids)]
 
 
-def _score_chunk(
-    vocabulary: Vocabulary,
-    network: LogBilinear,
-    log_normalisers: Broadcast[np.ndarray],
-    tree_words: pa.Array,
-    trees: WordTrees,
-    texts: pa.Array,
-) -> list:
+def _train_share(shared: Broadcast[tuple], seed: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Train a copy of the model on one task's texts, and yield the rows that changed."""
+    vocabulary, network, tree_words, trees = shared.value
+    own, tokens = LogBilinear(network.unigram, network.state), 0
+    own_trees = replace(trees, state=trees.state.copy())
+    random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+    for texts in regrouped(chunk["text"] for chunk in chunks):
+        stream = _TokenStream(texts)
+        ranks, places = stream.places_in(vocabulary.words, tree_words)
+        symbols = stream.symbols(vocabulary, ranks)
+        own.learn(stream.trigrams(symbols), random)
+        own_trees.learn(stream.trigrams(stream.leaves(vocabulary, symbols, places, trees)), random)
+        tokens += len(stream.ids)
+    if tokens:
+        yield [np.arange(len(own.state)), np.full(len(own.state), tokens), *own.state.T]
+    changed = np.flatnonzero((own_trees.state != trees.state).any(axis=1))
+    for start in range(0, len(changed), _SENT_ROWS):
+        rows = changed[start : start + _SENT_ROWS]
+        yield [rows + len(own.state), np.full(len(rows), tokens), *own_trees.state[rows].T]
+
+
+def _score_chunk(shared: Broadcast[tuple], texts: pa.Array) -> list:
     """What a task can tell of each text, and the words whose counts it lacks."""
+    vocabulary, network, log_normalisers, tree_words, trees = shared.value
     stream = _TokenStream(texts)
-    ranks = index_in(stream.words, vocabulary.words)
+    ranks, places = stream.places_in(vocabulary.words, tree_words)
     symbols = stream.symbols(vocabulary, ranks)
     trigrams, owners = stream.trigrams(symbols), owners_of(stream.bounds)
-    log_gains = network.log_probabilities(trigrams, log_normalisers.value) - np.log(vocabulary.masses)[trigrams[:, 2]]
-    log_gains += trees.log_gains(stream.trigrams(stream.leaves(symbols, tree_words, trees)))
+    log_gains = network.log_probabilities(trigrams, log_normalisers) - np.log(vocabulary.masses)[trigrams[:, 2]]
+    log_gains += trees.log_gains(stream.trigrams(stream.leaves(vocabulary, symbols, places, trees)))
     log_counts = np.append(np.log10(vocabulary.counts + SMOOTHING), 0)[ranks]
 
     is_rare = (ranks < 0)[stream.ids]

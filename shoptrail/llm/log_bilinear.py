@@ -75,14 +75,16 @@ class LogBilinear:
         symbols for all contexts are a matrix product.
         """
         inputs, outputs, positions = (part.astype(float) for part in self._parts())
-        earlier, later = (inputs @ matrix @ outputs[:, :-1].T for matrix in np.split(positions, 2))
+        first, second = np.split(positions, 2)
+        later = inputs @ second @ outputs[:, :-1].T
         later += outputs[:, -1] + np.log(self.unigram)
-        peaks = [scores.max(axis=1, keepdims=True) for scores in (earlier, later)]
-        for scores, peak in zip((earlier, later), peaks):
-            np.exp(np.subtract(scores, peak, out=scores), out=scores)
-        table = (peaks[0] + peaks[1].T).astype(np.float32)
+        later_peaks = _exponentiate(later)
+        table = np.empty(later.shape, np.float32)
         for start in range(0, len(table), _NORMALISER_BATCH):
-            table[start : start + _NORMALISER_BATCH] += np.log(earlier[start : start + _NORMALISER_BATCH] @ later.T)
+            rows = slice(start, start + _NORMALISER_BATCH)
+            earlier = inputs[rows] @ first @ outputs[:, :-1].T
+            table[rows] = _exponentiate(earlier) + later_peaks.T
+            table[rows] += np.log(earlier @ later.T)
         return table
 
     def log_probabilities(self, trigrams: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
@@ -109,6 +111,13 @@ class LogBilinear:
         return context, predicted
 
 
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
+    """Replace the scores by their exponentials relative to each row's peak, and return the peaks."""
+    peaks = scores.max(axis=1, keepdims=True)
+    np.exp(np.subtract(scores, peaks, out=scores), out=scores)
+    return peaks
+
+
 def sum_rows(symbols: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` symbols, the sum of the vectors that stand where it does."""
     vectors = np.ascontiguousarray(vectors, np.float32).reshape(symbols.size, -1)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shoptrail.llm.arrays import bounds_of, factorize
+from shoptrail.llm.arrays import bounds_of
 from shoptrail.llm.fitting import sigmoid
 from shoptrail.llm.log_bilinear import sum_rows
 
@@ -61,35 +61,32 @@ class WordTrees:
 
     def learn(self, trigrams: np.ndarray, random: np.random.Generator) -> None:
         """One pass of Adagrad over trigrams of leaves, in random order. A step touches only the rows that it uses."""
-        parts = inputs, input_squares, outputs, output_squares = self._parts()
+        halves = self._halves()
         order = random.permutation(np.flatnonzero(self.roots[trigrams[:, 2]]))
         for start in range(0, len(order), _STEP_TOKENS):
             batch = trigrams.take(order[start : start + _STEP_TOKENS], axis=0)
-            tokens, forks, right, contexts, vectors = self._paths(batch, inputs, outputs)
+            tokens, forks, right, contexts, vectors = self._paths(batch)
             errors = (sigmoid(self.log_odds.take(forks) + np.einsum("ij,ij->i", contexts, vectors)) - right)[:, None]
-            by_context = sum_rows(tokens, np.multiply(vectors, errors, out=vectors), len(batch))
-            _descend(outputs, output_squares, forks, np.multiply(contexts, errors, out=contexts))
-            _descend(inputs, input_squares, batch[:, :2].ravel(), np.hstack([by_context[:, ::-1], by_context]))
-        np.concatenate(parts, axis=1, out=self.state)
+            by_context = sum_rows(tokens, vectors * errors, len(batch))
+            _descend(halves, 2 * forks + 1, np.multiply(contexts, errors, out=contexts))
+            _descend(halves, 2 * batch[:, :2].ravel(), np.hstack([by_context[:, ::-1], by_context]))
 
     def log_gains(self, trigrams: np.ndarray) -> np.ndarray:
         """The natural log of each last leaf's chance within its class, less that of its share by the counts."""
-        inputs, _, outputs, _ = self._parts()
         gains, forked = np.zeros(len(trigrams)), np.flatnonzero(self.roots[trigrams[:, 2]])
         for start in range(0, len(forked), _STEP_TOKENS):
             batch = forked[start : start + _STEP_TOKENS]
-            tokens, forks, right, contexts, vectors = self._paths(trigrams.take(batch, axis=0), inputs, outputs)
+            tokens, forks, right, contexts, vectors = self._paths(trigrams.take(batch, axis=0))
             signs = 1 - 2 * right.astype(np.float32)
             against, shifts = signs * self.log_odds.take(forks), signs * np.einsum("ij,ij->i", contexts, vectors)
             gains[batch] = np.bincount(tokens, _softplus(against) - _softplus(against + shifts))
         return gains
 
-    def _parts(self) -> list[np.ndarray]:
-        """Copies of the four parts of ``state``. Rows are gathered much faster from an array without gaps."""
-        half = self.state.shape[1] // 2
-        return [part.copy() for part in np.hsplit(self.state, [half - 1, half, 2 * half - 1])]
+    def _halves(self) -> np.ndarray:
+        """A view of ``state`` with leaf n in row 2n and fork n in row 2n + 1. It has no gaps, so gathering is fast."""
+        return self.state.reshape(2 * len(self.state), -1)
 
-    def _paths(self, trigrams: np.ndarray, inputs: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _paths(self, trigrams: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per fork on the way to a last leaf: the trigram, the fork, the side taken, the context and the fork's vector.
 
         The context is the sum of two embeddings, the earlier one reversed so that their order matters.
@@ -103,17 +100,24 @@ class WordTrees:
             deeper = np.flatnonzero(forks > 0)
             tokens, forks = tokens.take(deeper), forks.take(deeper)
         tokens, forks, right = map(np.concatenate, zip(*levels))
-        contexts = inputs.take(trigrams[:, 0], axis=0)[:, ::-1] + inputs.take(trigrams[:, 1], axis=0)
-        return tokens, forks, right, contexts.take(tokens, axis=0), outputs.take(forks, axis=0)
-
-
-def _descend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
-    codes, used = factorize(rows)
-    summed, used = sum_rows(codes, gradients, len(used)), used.to_numpy()
-    so_far = squares.take(used) + np.einsum("ij,ij->i", summed, summed) / summed.shape[1]
-    squares.put(used, so_far)
-    summed *= (_LEARNING_RATE / np.sqrt(so_far))[:, None]
-    table[used] = table.take(used, axis=0) - summed
+        wanted = 2 * trigrams[:, 0], 2 * trigrams[:, 1], 2 * forks + 1
+        earlier, later, vectors = (self._halves().take(rows, axis=0)[:, :-1] for rows in wanted)
+        return tokens, forks, right, (earlier[:, ::-1] + later).take(tokens, axis=0), vectors
+
+
+def _descend(table: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+    # One place of each row survives in ``codes``, which finds the distinct rows without hashing or sorting.
+    rows, places, codes = rows.astype(np.intp), np.arange(len(rows), dtype=np.int32), np.empty(len(table), np.int32)
+    codes[rows] = places
+    used = rows.compress(codes.take(rows) == places)
+    codes[used] = places[: len(used)]
+    summed = sum_rows(codes.take(rows), gradients, len(used))
+    stored = table.take(used, axis=0)
+    stored[:, -1] += np.einsum("ij,ij->i", summed, summed) / summed.shape[1]
+    summed *= (_LEARNING_RATE / np.sqrt(stored[:, -1]))[:, None]
+    stored[:, :-1] -= summed
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(used, stored.view(whole_row))
 
 
 def _softplus(values: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from shoptrail.llm.frames import annotate, chunk_slices
+from shoptrail.llm.frames import annotate, chunk_slices, regrouped
 from shoptrail.llm.tokens import Tokens
 from tests.llm.corpus import ODD_TEXTS, documents, lower, with_clashing_columns, words_of
 
@@ -13,6 +13,14 @@ def test_chunks_cover_all_texts_and_cut_none():
     assert chunk_slices(texts[:0]) == []
 
 
+def test_regrouped_chunks_do_not_depend_on_the_batches():
+    texts = pa.array(["aaaa", None, "b" * 30, "cc", "", "dddddddd", "e"])
+    for rows in range(1, len(texts) + 1):
+        batches = [texts[:0], *(texts[start : start + rows] for start in range(0, len(texts), rows))]
+        assert list(regrouped(batches, 10)) == [texts[:3], texts[3:6], texts[6:]]
+    assert list(regrouped([])) == []
+
+
 def test_tokens_of_a_slice_stay_within_their_texts():
     texts = ["skipped", "no", "gap", *ODD_TEXTS]
     tokens = Tokens(pa.array(texts)[1:], lower=True)

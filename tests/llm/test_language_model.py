@@ -1,11 +1,14 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
 
+from shoptrail.llm import language_model
+from shoptrail.llm.frames import CHUNK_SIZE, annotate, map_chunks
 from shoptrail.llm.language_model import score_texts, train_language_model
 from shoptrail.llm.log_bilinear import LogBilinear
 from shoptrail.llm.saved_models import load_language_model, save_language_model
@@ -109,6 +112,40 @@ def test_more_input_partitions_do_not_mean_more_models_to_average(spark):
     assert work["shuffled"] < 2 * cores * len(model.network.state)
 
 
+def test_learning_and_scoring_make_no_copy_of_the_embeddings():
+    words, chance = 100_000, np.random.default_rng(3)
+    trees = WordTrees.untrained(np.array([words + 1.0]), np.zeros(words, int), np.ones(words), dimensions=16)
+    trigrams = chance.integers(words, size=(100, 3))
+    tracemalloc.start()
+    trees.learn(trigrams, chance)
+    gains = trees.log_gains(trigrams)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert gains.sum() > 0 and peak < trees.state.nbytes / 4
+
+
+def test_tasks_hold_about_one_chunk_of_text_at_a_time(spark, monkeypatch):
+    rows, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(chunk, texts):
+        rows.add(len(texts))
+        oversized.add(int(texts.get_total_buffer_size() > 1.5 * CHUNK_SIZE))
+        return chunk
+
+    def watched_map(docs, job, schema):
+        return map_chunks(docs, lambda chunks: job(watched(chunk, chunk["text"]) for chunk in chunks), schema)
+
+    def watched_annotate(docs, kernel, schema):
+        return annotate(docs, lambda texts: kernel(watched(texts, texts)), schema)
+
+    monkeypatch.setattr(language_model, "map_chunks", watched_map)
+    monkeypatch.setattr(language_model, "annotate", watched_annotate)
+    docs = spark.range(48, numPartitions=1).selectExpr("id AS doc_id", f"rpad(id, {CHUNK_SIZE // 16}, ' ') AS text")
+    scores = score_texts(docs, train_language_model(docs, slices=1)).collect()
+    assert [(row.n_tokens, row.n_known) for row in scores] == [(2, 2)] * 48
+    assert (rows.value, oversized.value) == (3 * 48, 0)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
