@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import categories, pages
@@ -67,24 +67,23 @@ class LivePageConversion(StreamJob):
     def plan(self, actions: DataFrame) -> DataFrame:
         days = F.sort_array(F.collect_set(_day_text())).alias("day_texts")
         sessions = actions.where(is_session_step()).groupBy("session_id").agg(days)
-        return actions.select(*self.COLUMNS).unionByName(sessions, allowMissingColumns=True)
+        # A session's only day shows in its new views as well.
+        longer_sessions = sessions.where(F.size("day_texts") > 1)
+        return actions.select(*self.COLUMNS).unionByName(longer_sessions, allowMissingColumns=True)
 
     @freeing_scratch()
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         counted = materialize(pages.page_views(batch, by=["day_texts"], sliced=True).drop("slice"))
-        is_view = F.col("day_texts").isNull()
-        views = counted.where(is_view).drop("day_texts").withColumn("day_text", _day_text())
+        views = counted.where(F.col("day_texts").isNull()).withColumn("day_text", _day_text())
         self._views.upsert(views.withColumn("day", _stored_day()), batch_id)
-        days = _adjacent_days(views, counted.where(~is_view).select("session_id", "day_texts"))
-        earlier = self._views.increments(before=batch_id, periods=days).drop("day")
-        self._transitions.upsert(self._corrections(self._views.changes(batch_id).drop("day"), earlier), batch_id)
+        self._transitions.upsert(self._corrections(counted, batch_id), batch_id)
         self.rates.replace(pages.hop_rates(self._transitions.increments(), self._hops).drop("hop_no"))
 
-    def _corrections(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _corrections(self, counted: DataFrame, batch_id: int) -> DataFrame:
         both_versions = (
-            self._surroundings(arrived, earlier)
+            self._surroundings(counted, batch_id)
             .withColumn("sign", F.explode(F.lit([1, -1])))
-            .unionByName(arrived.withColumn("sign", F.lit(1)))
+            .unionByName(self._views.changes(batch_id).drop("day").withColumn("sign", F.lit(1)))
         )
         hour = hour_text("action_time")
         views = count_in_slices(both_versions, ["sign", "session_id"], ["action_time", "page_id"], hour, "weight")
@@ -94,22 +93,29 @@ class LivePageConversion(StreamJob):
             .agg(F.sum(F.col("sign") * F.col("weight")).alias("view_count"))
         )
 
-    def _surroundings(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _surroundings(self, counted: DataFrame, batch_id: int) -> DataFrame:
         """The earlier views that new ones can end up next to.
 
         Those are all views of a session in an hour that the batch touches, and only the first and the last
-        of its other hours. A session of weeks is thus not sorted again for every batch.
+        of its other hours. A session of weeks is thus not sorted again for every batch. The weight of a first or
+        last view does not matter: no new view falls between its copies, so their jumps cancel out.
         """
-        hour = hour_text("action_time")
-        touched = arrived.groupBy("session_id").agg(F.collect_set(hour).alias("hours"))
-        known = lookup(earlier.where(is_session_step()), touched, "session_id")
-        is_touched, view = F.array_contains("hours", hour), F.struct("action_time", "page_id", "weight")
-        ends = known.where(~is_touched).groupBy("session_id", hour).agg(F.array(F.min(view), F.max(view)).alias("ends"))
-        return known.where(is_touched).drop("hours").unionByName(ends.select("session_id", F.inline("ends")))
+        if batch_id == 0:
+            return self._views.increments(periods=[]).drop("day")
+        seen = Observation()
+        nearby = materialize(_adjacent_days(counted).observe(seen, F.collect_set(_stored_day()).alias("days")))
+        earlier = self._views.increments(before=batch_id, periods=list(seen.get["days"])).where(is_session_step())
+        known = lookup(earlier.withColumn("day_text", _day_text()), nearby, ["session_id", "day_text"])
+        hour, view = hour_text("action_time"), F.struct("action_time", "page_id")
+        return (
+            known.groupBy("session_id", hour, F.when(F.array_contains("hours", hour), view))
+            .agg(F.array_distinct(F.array(F.min(view), F.max(view))).alias("ends"), F.sum("weight").alias("weight"))
+            .select("session_id", F.inline("ends"), "weight")
+        )
 
 
-def _day_text() -> Column:
-    return F.substring("action_time", 1, len("yyyy-MM-dd"))
+def _day_text(time: Column | str = "action_time") -> Column:
+    return F.substring(time, 1, len("yyyy-MM-dd"))
 
 
 def _stored_day() -> Column:
@@ -117,9 +123,19 @@ def _stored_day() -> Column:
     return F.when(calendar_day("day_text").isNotNull(), F.col("day_text")).otherwise("undated")
 
 
-def _adjacent_days(views: DataFrame, sessions: DataFrame) -> list[str]:
-    """The stored days that can hold a neighbour of one of the views; at most as many as the calendar has."""
-    touched = views.select("session_id", "day_text").distinct().join(sessions, "session_id")
-    place = F.array_position("day_texts", F.col("day_text"))
-    around = F.explode(F.filter("day_texts", lambda _, number: F.abs(number + 1 - place) <= 1))
-    return [day for (day,) in touched.select(around.alias("day_text")).select(_stored_day()).distinct().collect()]
+def _adjacent_days(counted: DataFrame) -> DataFrame:
+    """Each session and ``day_text`` that can hold a neighbour of a new view, with the ``hours`` that have new views."""
+    sessions = (
+        counted.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.collect_set(hour_text("action_time")).alias("hours"), F.first("day_texts", True).alias("day_texts"))
+        .withColumn("new_days", F.array_distinct(F.transform("hours", lambda hour: _day_text(hour))))
+        .withColumn("day_texts", F.coalesce("day_texts", "new_days"))
+    )
+    around = F.array(*[F.get("day_texts", F.col("place") + step) for step in (-1, 0, 1)])
+    hours = F.filter("hours", lambda hour: _day_text(hour) == F.col("day_text"))
+    return (
+        sessions.select("*", F.posexplode("day_texts").alias("place", "day_text"))
+        .where(F.arrays_overlap("new_days", around))
+        .select("session_id", "day_text", hours.alias("hours"))
+    )

@@ -1,8 +1,12 @@
 """The rows that a batch of the live conversion rates moves."""
 
+import random
+
 from shoptrail.condition import flow_hops
+from shoptrail.queries.settings import STANDARD_FLOW
+from shoptrail.queries.streams import STREAM_PAGE_CONVERSION_SQL
 from shoptrail.streaming.actions import LivePageConversion
-from tests.support import action, frame, rows_of, work_done
+from tests.support import Inbox, action, assert_same_rows, duck, frame, rows_of, work_done, write_tables
 
 
 def test_a_batch_shuffles_its_views_only_to_store_and_to_order_them(spark, store):
@@ -16,3 +20,37 @@ def test_a_batch_shuffles_its_views_only_to_store_and_to_order_them(spark, store
         job.publish(job.plan(frame(spark, views, "user_visit_action")), 0)
     assert rows_of(job.rates.read()) == [("1->2", 1_500, 1_500, 1.0)]
     assert work["shuffled"] < 2.5 * len(views)
+
+
+def test_a_batch_finds_the_days_and_hours_of_its_sessions_in_one_pass(spark, tmp_path, store):
+    inbox = Inbox(spark, tmp_path / "inbox", "user_visit_action")
+    job = LivePageConversion(spark, store, flow_hops([1, 2]))
+    inbox.deliver([action(str(session), "2024-01-09 23:00:00", page_id=1) for session in range(50)])
+    job.catch_up(inbox.stream)
+    views = [
+        action(str(session), f"2024-01-10 10:00:{second:02}", page_id=2)
+        for session in range(50)
+        for second in range(60)
+    ]
+    inbox.deliver(views)
+    with work_done(spark) as work:
+        job.catch_up(inbox.stream)
+    assert rows_of(job.rates.read()) == [("1->2", 50, 50, 1.0)]
+    assert work["read"] < 5.5 * len(views)
+
+
+def test_null_odd_and_repeated_views_give_the_right_rates_after_every_batch(spark, tmp_path, store):
+    # The malformed times are made up for the test.
+    times = [None, "", "2024", "2024-01-11", "2024-01-11T10:00:00", "2024-02-30 10:00:00", "soon"]
+    times += [f"2024-01-{day} {hour}:00:0{second}" for day in range(10, 16) for hour in (10, 23) for second in range(3)]
+    sessions, pick = [None, "", *["busy"] * 10, *map(str, range(30))], random.Random(7).choice
+    inbox, delivered = Inbox(spark, tmp_path / "inbox", "user_visit_action"), []
+    job = LivePageConversion(spark, store, flow_hops(STANDARD_FLOW))
+    for number, size in enumerate((400, 40, 0, 40)):
+        views = [action(pick(sessions), pick(times), page_id=pick([1, 2, 3, 4])) for _ in range(size)]
+        views += views[:10] + delivered[: size // 4]
+        inbox.deliver(views)
+        job.catch_up(inbox.stream)
+        delivered += views
+        shop = write_tables(tmp_path / f"shop-{number}", user_visit_action=delivered)
+        assert_same_rows(job.rates.read(), duck(shop).execute(STREAM_PAGE_CONVERSION_SQL).fetchall())
