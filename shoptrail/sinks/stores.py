ad_counter_retention: move expiring counters in one pass

Symptom: Whenever the day moved on, the archive and the live store each read the live store's whole history and joined it with the batch, so every move cost more than the one before.
Evidence: On 2,000,000 messages it read 44,052,115 rows in 77 scans and 100 stages and shuffled 387 MB; the two tier writes read 3.0 million rows in the second batch and 7.2 million in the sixth.
Fix: Read only the days that turn old since the previous batch's clock, through a filter that Parquet can use, merge them with the batch once, and take the live store's removals from what the archive has just stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2878 -> 1918 s, shuffle 4.45 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 5.05 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 15136 -> 9365 s, shuffle 22.73 -> 13.24 GB, spill 9.23 -> 3.83 GB, read 46.41 -> 27.93 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 1275 -> 1007 MB; with hot keys, at 1 GB of input CPU 2445 -> 2130 s, shuffle 4.44 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 5.05 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -236,6 +236,12 @@ class LatestValueStore(KeyedStore):
         """The rows of `read`, and some that these replaced. They save a shuffle for a reader who does not mind."""
         return self._visible(self._read(self._current(before)))
 
+    def overlay(self, rows: DataFrame, batch_id: int, keys: Column) -> DataFrame:
+        """A batch's ``rows`` on top of the earlier rows that pass a filter on their ``keys``. Nothing is written."""
+        stored = self._read(self._current(batch_id)).where(keys)
+        newer = rows.withColumns({_REMOVED: F.lit(False), _VERSION: F.lit(batch_id)})
+        return self._visible(self._merged(stored.unionByName(newer)))
+
     def follow(self) -> DataFrame:
         """The current rows, for a streaming plan: unlike those of `read`, they change with this object's upserts."""
         return self._visible(self._merged(self._files.read()))

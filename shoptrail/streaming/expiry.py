@@ -98,12 +98,14 @@ class ArchivingJob(BlacklistJob):
     ones in ``archive``. A key without a real day stays live.
 
     A batch writes each counter that it changes to the tier of its day. The live store is read only when the arrival
-    day moves on. Spark's state keeps every count, so a late click adds to an archived counter and can still ban.
+    day moves on, and only for the days that then turn old, so ``keep_days`` must stay the same for a store. Spark's
+    state keeps every count, so a late click adds to an archived counter and can still ban.
     """
 
     def __init__(self, spark: SparkSession, store: str, threshold: int = BAN_THRESHOLD, keep_days: int = 2):
         super().__init__(spark, store, threshold)
         self._keep_days = keep_days
+        self._previous: Batch | None = None
         columns = "day_no int, store string, entry_key string", "counter_value bigint"
         self.live = LatestValueStore(spark, f"{store}/live", *columns)
         self.archive = LatestValueStore(spark, f"{store}/archive", *columns)
@@ -130,21 +132,39 @@ class ArchivingJob(BlacklistJob):
             .toDF(*self.live.keys, "counter_value")
         )
         earlier_clock = self._clock_before(batch.batch_id)
-        is_old, was_old = self._is_old(batch.clock_us), self._is_old(earlier_clock)
-        if earlier_clock is None or earlier_clock // _DAY_US != (batch.clock_us or earlier_clock) // _DAY_US:
-            expired = self.live.read(before=batch.batch_id).where(is_old)
-            changed = changed.unionByName(expired.join(changed, self.live.keys, "left_anti"))
-        run_together(
-            self.spark,
-            lambda: self.archive.upsert(changed.where(is_old), batch.batch_id),
-            lambda: self.live.upsert(changed.where(~was_old), batch.batch_id, remove=is_old),
-        )
+        is_old, expiring = self._is_old(batch.clock_us), self._expiring(earlier_clock, batch.clock_us)
+        old, recent = changed.where(is_old), changed.where(~is_old)
+        if batch.batch_id == 0 or expiring is None:
+            run_together(
+                self.spark,
+                lambda: self.archive.upsert(old, batch.batch_id),
+                lambda: self.live.upsert(recent, batch.batch_id),
+            )
+        else:
+            self.archive.upsert(self.live.overlay(old, batch.batch_id, expiring), batch.batch_id)
+            moved = self.archive.changes(batch.batch_id).where(expiring)
+            self.live.upsert(recent.unionByName(moved), batch.batch_id, remove=is_old)
+        self._previous = batch
+
+    def _last_old_day(self, clock_us: int | None) -> int | None:
+        return None if clock_us is None else clock_us // _DAY_US - self._keep_days
 
     def _is_old(self, clock_us: int | None) -> Column:
-        last_old_day = F.lit(None if clock_us is None else clock_us // _DAY_US - self._keep_days)
-        return F.coalesce(F.col("day_no") <= last_old_day, F.lit(False))
+        return F.coalesce(F.col("day_no") <= F.lit(self._last_old_day(clock_us)), F.lit(False))
+
+    def _expiring(self, earlier_clock_us: int | None, clock_us: int | None) -> Column | None:
+        """The days that turn old between two clocks, if any, as a filter by which Parquet can skip the others."""
+        day, archived, last = F.col("day_no"), self._last_old_day(earlier_clock_us), self._last_old_day(clock_us)
+        if last is None or last == archived:
+            return None
+        if archived is None:
+            return day <= last
+        # A range cannot rule out a file that also holds a stray click from the future, but a single day can.
+        return day == last if last == archived + 1 else day.between(archived + 1, last)
 
     def _clock_before(self, batch_id: int) -> int | None:
+        if self._previous and self._previous.batch_id == batch_id - 1:
+            return self._previous.clock_us
         overall = self.journal.read_batch(batch_id - 1).where(is_part(OVERALL)).first() if batch_id else None
         return overall and overall.raised_us
 
