@@ -17,7 +17,7 @@ from shoptrail.sources.ad_lines import CLICK_SCHEMA, parse_clicks
 from shoptrail.sources.literals import literal_table
 from shoptrail.sources.tables import Tables
 from shoptrail.streaming.job import StreamJob, UpsertJob
-from shoptrail.workspace import in_few_tasks, run_together
+from shoptrail.workspace import freeing_scratch, in_few_tasks, materialize, run_together
 
 CITY_TOTAL_KEYS = "day string, area string, city string, ad_id string"
 USER_COUNTER_KEYS = "day string, user_id string, ad_id string"
@@ -72,12 +72,14 @@ class RunningRankings:
         self.latest = LatestValueStore(spark, f"{store}/latest_rankings", "day string, area string", "top_ads string")
         self._snapshots = ReportTable(spark, f"{store}/rankings", "day string, area string, top_ads string", by="day")
 
+    @freeing_scratch()
     def advance(self, changed_totals: DataFrame, days: Collection[str], batch_id: int, size: int) -> None:
         """Revise the rankings of ``days`` by up to ``size`` changed totals, and leave all other days alone."""
         if not days:
             return
         earlier = self.latest.versions(before=batch_id).where(F.col("day").isin(*days))
-        revised = ads.revised_rankings(in_few_tasks(ads.contenders(earlier, changed_totals), size), self._k)
+        contenders = in_few_tasks(ads.contenders(earlier, changed_totals), size)
+        revised = materialize(ads.revised_rankings(contenders, self._k))
         run_together(
             self._spark,
             lambda: self.latest.upsert(revised.where("changed"), batch_id),

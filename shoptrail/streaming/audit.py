@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.abuse import BAN_THRESHOLD
@@ -13,6 +13,7 @@ from shoptrail.sinks.stores import BatchLog
 from shoptrail.sources.replay import Replay
 from shoptrail.sources.streams import LATEST, StartPosition
 from shoptrail.streaming.blacklist import OUTCOMES, AdClickJob, Batch, BlacklistJob, is_part, outcome_counts
+from shoptrail.workspace import in_few_tasks
 
 _LEDGER_SCHEMA = (
     "batch_no int, rejected_lines bigint, dropped_clicks bigint, admitted_clicks bigint, "
@@ -30,16 +31,21 @@ class AuditedAdClickJob(AdClickJob):
     def __init__(self, spark: SparkSession, store: str, threshold: int = BAN_THRESHOLD, feed_changes: bool = False):
         super().__init__(spark, store, threshold, feed_changes)
         self.ledger = BatchLog(spark, f"{store}/ledger", _LEDGER_SCHEMA)
+        self._outcomes = Observation()
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Count the messages by outcome on their way into the journal."""
+        self._outcomes = Observation()
+        super().publish(batch.observe(self._outcomes, *outcome_counts()), batch_id)
 
     def update(self, batch: Batch) -> None:
         super().update(batch)
         if batch.total is None:
             return
-        outcomes = batch.rows.where(is_part(*OUTCOMES)).select("part")
-        bans = self.blacklist.changes(batch.batch_id).select("user_id")
-        row = outcomes.unionByName(bans, allowMissingColumns=True).agg(
+        bans = in_few_tasks(self.blacklist.changes(batch.batch_id), batch.counters_at_threshold)
+        row = bans.agg(
             F.lit(batch.batch_no).alias("batch_no"),
-            *outcome_counts(),
+            *[F.lit(count).cast("long").alias(name) for name, count in self._outcomes.get.items()],
             F.count("user_id").alias("new_bans"),
             F.lit(batch.total).cast("long").alias("stored_total"),
         )
